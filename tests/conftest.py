@@ -3,10 +3,15 @@ from pathlib import Path
 
 import pytest
 
+from tests.brute_force import ExpectedModel
+from tests.messy import write_messy_data
+from tests.support import Stopped, stop_after_commit
 from tillbook.operators.ordered import SMALL_GROUP_SETTING
+from tillbook.plans.jobs import full_refresh
 from tillbook.session import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from tillbook.sources.csv_files import write_csv
+from tillbook.sources.raw import RawLayer
+from tillbook.sources.schemas import LOAD_TIME, RAW_TABLES
 
 
 @pytest.fixture(scope="session")
@@ -38,6 +43,39 @@ def medium_data() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
 
 
+@pytest.fixture(scope="session")
+def messy_data(tmp_path_factory) -> str:
+    return write_messy_data(tmp_path_factory.mktemp("messy"))
+
+
+def as_csv(spark, data_dir: str, folder: Path) -> str:
+    raw = RawLayer(spark, data_dir)
+    for table in RAW_TABLES:
+        write_csv(raw[table].drop(LOAD_TIME), f"{folder}/{table}.csv")
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def messy_csv(spark, messy_data, tmp_path_factory) -> str:
+    return as_csv(spark, messy_data, tmp_path_factory.mktemp("messy_csv"))
+
+
+@pytest.fixture(scope="session")
+def refresh_dir(spark, small_data, tmp_path_factory) -> str:
+    """The output of a full refresh that was stopped while training and then restarted."""
+    csv_dir = as_csv(spark, small_data, tmp_path_factory.mktemp("csv"))
+    output = str(tmp_path_factory.mktemp("refresh"))
+    with stop_after_commit("outputs/predictions"), pytest.raises(Stopped):
+        full_refresh(spark, csv_dir, output)
+    full_refresh(spark, csv_dir, output)
+    return output
+
+
+@pytest.fixture(scope="session")
+def expected_model(small_data) -> ExpectedModel:
+    return ExpectedModel(small_data)
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""

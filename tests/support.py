@@ -1,18 +1,23 @@
 """Building small inputs and comparing results."""
 
 import math
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tillbook.definitions import sql_definition
 from tillbook.sources.schemas import SCHEMAS
+from tillbook.sources.stored import StoredTable
 
 LOADED = datetime(2024, 1, 1, 3, tzinfo=UTC)
 
@@ -80,10 +85,43 @@ def read_raw(data_dir, table: str) -> pa.Table:
     return pq.read_table(Path(data_dir) / f"{table}.parquet")
 
 
+def frame(spark: SparkSession, schema: str, rows: list[tuple]) -> DataFrame:
+    struct = StructType.fromDDL(schema)
+    listed = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(listed, to_arrow_schema(struct)), struct)
+
+
 def records(rows: DataFrame) -> list[dict]:
     return rows.toArrow().to_pylist()
 
 
+def results_of(spark: SparkSession, jobs: dict, data_dir: str) -> dict[str, Future]:
+    """Run jobs a few at a time. Each one's rows or error wait for the test that asks for them."""
+    with ThreadPoolExecutor(4) as pool:
+        return {
+            name: pool.submit(lambda job: job(spark, data_dir).toArrow(), job)
+            for name, job in jobs.items()
+        }
+
+
+class Stopped(Exception):
+    """Stands for a job that is killed."""
+
+
+@contextmanager
+def stop_after_commit(table: str):
+    """Stop a job right after it has committed to the stored table whose path ends in `table`."""
+    commit = StoredTable._commit
+
+    def commit_and_stop(self, *arguments):
+        commit(self, *arguments)
+        if self._folder.path.endswith(table):
+            raise Stopped(table)
+
+    with patch.object(StoredTable, "_commit", commit_and_stop):
+        yield
+
+
 def keyed(rows: DataFrame | list[dict], *keys: str) -> dict:
     """Rows by their key, which must be unique."""
     listed = records(rows) if isinstance(rows, DataFrame) else rows
@@ -108,14 +146,15 @@ def defined_rows(name: str, data_dir) -> list[dict]:
     return run_sql(sql_definition(name), data_dir).to_pylist()
 
 
-def assert_matches_definition(rows: DataFrame, name: str, data_dir) -> None:
+def assert_matches_definition(rows: DataFrame | pa.Table, name: str, data_dir) -> None:
     assert_matches_sql(rows, sql_definition(name), data_dir)
 
 
-def assert_matches_sql(rows: DataFrame, sql: str, data_dir) -> None:
+def assert_matches_sql(rows: DataFrame | pa.Table, sql: str, data_dir) -> None:
+    actual = rows.toArrow() if isinstance(rows, DataFrame) else rows
     expected = run_sql(sql, data_dir)
-    assert rows.columns == expected.column_names
-    assert_same_rows(records(rows), expected.to_pylist())
+    assert actual.column_names == expected.column_names
+    assert_same_rows(actual.to_pylist(), expected.to_pylist())
 
 
 def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillbook.errors import InvalidDataError
 from tillbook.ingest.layout import PARTITION, arranged
 from tillbook.session import run_together
-from tillbook.sources.csv_files import read_csv
+from tillbook.sources.csv_files import faults_explained, read_csv
 from tillbook.sources.raw import RawLayer
 from tillbook.sources.schemas import LOAD_TIME, SCHEMAS, TableSchema
 from tillbook.sources.stored import Store
@@ -24,7 +24,8 @@ def load_table(store: Store, csv_dir: str, table: str) -> DataFrame:
     stamped = read_csv(store.spark, csv_dir, schema).withColumn(LOAD_TIME, F.current_timestamp())
     target = store.table(f"{RAW_FOLDER}/{table}", PARTITION if schema.is_fact else None)
     rows = arranged(stamped, table) if schema.is_fact else stamped
-    return target.replace(rows, check=partial(_require_primary_key, schema)).drop(PARTITION)
+    with faults_explained(table):
+        return target.replace(rows, check=partial(_require_primary_key, schema)).drop(PARTITION)
 
 
 def load_tables(store: Store, csv_dir: str, *tables: str) -> dict[str, DataFrame]:

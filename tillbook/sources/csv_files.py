@@ -4,9 +4,15 @@ A bare empty field is null and `""` is empty text. Because a value may span line
 by one task, so a large table should be delivered as many files.
 """
 
+import re
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.errors import MissingInputError
+from tillbook.errors import InvalidDataError, MissingInputError
 from tillbook.functions.csv_fields import is_valid, typed
 from tillbook.functions.expressions import named
 from tillbook.sources.files import Folder
@@ -27,6 +33,8 @@ _STRICT_READING = {
     "nullValue": "\0null\0",
 }
 
+_FAULT = re.compile(r"(bad value in|Malformed records|CSV header|Unescaped quote).*")
+
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a new folder of CSV files; an existing path is an error."""
@@ -47,6 +55,18 @@ def read_csv(spark: SparkSession, csv_dir: str, table: TableSchema) -> DataFrame
 
     values = {}
     for column, kind in table.columns.items():
-        refusal = f"raise_error(concat('bad value in {table.name}.{column}: ', {column}))"
+        refusal = f"raise_error(concat('bad value in {column}: ', {column}))"
         values[column] = f"if({is_valid(column, kind)}, {typed(column, kind)}, {refusal})"
     return texts.select(*named(**values))
+
+
+@contextmanager
+def faults_explained(table: str) -> Iterator[None]:
+    """Around an action on `read_csv` rows: tell a faulty file from a failure of the cluster."""
+    try:
+        yield
+    except (PySparkException, Py4JJavaError) as error:
+        fault = _FAULT.search(str(error))
+        if fault is None:
+            raise
+        raise InvalidDataError(f"{table}.csv is faulty: {fault.group()}") from error
