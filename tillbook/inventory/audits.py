@@ -10,11 +10,12 @@ from tillbook.inventory.movements import (
     MOVEMENTS,
     PAIR,
     PAIR_WEEK,
+    RECOUNT_ORDER,
     in_calendar_weeks,
     standing_snapshots,
 )
-from tillbook.operators.joins import join_summary, union_all
-from tillbook.sources.schemas import SNAPSHOT_UNITS
+from tillbook.operators.joins import union_all
+from tillbook.operators.ordered import row_numbers
 
 
 def movement_mismatches(weekly: DataFrame, snapshots: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -43,39 +44,42 @@ def movement_mismatches(weekly: DataFrame, snapshots: DataFrame, calendar: DataF
 
 def continuity_findings(snapshots: DataFrame, calendar: DataFrame) -> DataFrame:
     """One row per snapshot and finding: superseded, missing weeks, opening or balance break."""
-    standing = standing_snapshots(snapshots, calendar, *SNAPSHOT_UNITS)
-    series = Window.partitionBy(*PAIR).orderBy("week")
-    followed = standing.withColumns(
+    opening = "bigint(beginning_inventory_units)"
+    balance = f"{opening} + received_units + returned_units - sold_units - shrink_units"
+    counts = in_calendar_weeks(snapshots, calendar).select(
+        *PAIR_WEEK,
+        *RECOUNT_ORDER,
+        *named(
+            opening=opening,
+            closing="ending_inventory_units",
+            imbalance=f"ending_inventory_units - if({balance} < 0, 0, {balance})",
+        ),
+    )
+    numbered = row_numbers(counts, PAIR_WEEK, [F.desc(name) for name in RECOUNT_ORDER], "recency")
+
+    # A superseded count is a series of its own, so no series is longer than the calendar.
+    superseded_id = F.expr("if(recency > 1, inventory_snapshot_id, NULL)")
+    series = Window.partitionBy(*PAIR, superseded_id).orderBy("week")
+    followed = numbered.withColumns(
         {
-            "weeks_between": F.expr("week - 1") - F.lag("week").over(series),
-            "carried_units": F.lag("ending_inventory_units").over(series),
+            "weeks_between": F.expr("week - 1L") - F.lag("week").over(series),
+            "carried": F.lag("closing").over(series),
         }
     )
-    opening = "bigint(beginning_inventory_units)"
-    balance = f"{opening} + received_units + returned_units - sold_units - shrink_units"
     differences = {
-        "missing_weeks": "bigint(weeks_between)",
-        "opening_break": f"if(weeks_between = 0, {opening} - carried_units, NULL)",
-        "balance_break": f"ending_inventory_units - if({balance} < 0, 0, {balance})",
+        "superseded": "bigint(NULL)",
+        "missing_weeks": "weeks_between",
+        "opening_break": "if(weeks_between = 0, opening - carried, NULL)",
+        "balance_break": "imbalance",
     }
     checks = one_row_each(
         record(finding=literal(finding), difference=gap) for finding, gap in differences.items()
     )
-    breaks = followed.select("inventory_snapshot_id", *PAIR_WEEK, checks).where("difference <> 0")
-
-    recounted = (
-        standing_snapshots(snapshots, calendar)
-        .where("counts > 1")
-        .selectExpr(*PAIR_WEEK, "inventory_snapshot_id AS standing_id")
-    )
-    superseded = (
-        join_summary(in_calendar_weeks(snapshots, calendar), recounted, PAIR_WEEK, "inner")
-        .where("inventory_snapshot_id <> standing_id")
-        .selectExpr("inventory_snapshot_id", *PAIR_WEEK, "'superseded' AS finding")
-    )
-    return union_all([breaks, superseded]).select(
-        "inventory_snapshot_id", "finding", *PAIR, *named(week_start=sunday_of("week")), "difference"
+    found = followed.select("*", checks).where(
+        "if(recency > 1, finding = 'superseded', difference <> 0)"
     )
+    sunday = named(week_start=sunday_of("week"))
+    return found.select("inventory_snapshot_id", "finding", *PAIR, *sunday, "difference")
 
 
 def stockout_runs(snapshots: DataFrame, shipments: DataFrame, calendar: DataFrame) -> DataFrame:

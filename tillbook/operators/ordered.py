@@ -1,7 +1,7 @@
 """Ordered computations within groups of any size.
 
-A window sends each group to one task. These operators measure the groups first and, if one is more
-than a task's share, cut the rows into sorted slices that are summed in parallel.
+A window sends each group to one task. These operators measure the load first and, if it would be
+lopsided, cut the rows into sorted slices that are summed in parallel.
 """
 
 from collections.abc import Mapping, Sequence
@@ -57,13 +57,13 @@ def latest(
 
 
 def _has_hot_group(rows: DataFrame, group_by: Sequence[str]) -> bool:
+    """Whether a window would give one task over twice its share. Only the counts are shuffled."""
     settings = rows.sparkSession.conf
-    sizes = rows.groupBy(*group_by).agg(F.expr("count(*) AS _rows"))
-    largest, total = sizes.selectExpr("max(_rows)", "sum(_rows)").first()
-    if not total:
-        return False
-    task_share = total / int(settings.get("spark.sql.shuffle.partitions"))
-    return largest > max(task_share, int(settings.get(SMALL_GROUP_SETTING, str(SMALL_GROUP_ROWS))))
+    tasks = int(settings.get("spark.sql.shuffle.partitions"))
+    task = f"pmod(hash({', '.join(group_by) or 0}), {tasks})"
+    loads = [row["count"] for row in rows.groupBy(F.expr(task)).count().collect()]
+    small = int(settings.get(SMALL_GROUP_SETTING, str(SMALL_GROUP_ROWS)))
+    return max(loads, default=0) > max(2 * sum(loads) / tasks, small)
 
 
 def _window_sums(

@@ -20,6 +20,10 @@ _NEWTON_TOLERANCE = 1e-7
 # Small enough that a prior row's loss is a parabola to nine digits.
 _PRIOR_INPUT = 2.0**-13
 
+# The solver guesses its start from the weights, and overshoots from there if they are large.
+# Scaling them all down leaves the solution as it is and makes it start from zero.
+_WEIGHT_SCALE = 2.0**-30
+
 # Drops the noise of summing in varying order, so that runs agree and twin inputs weigh the same.
 _COEFFICIENT_DIGITS = 8
 
@@ -80,10 +84,11 @@ def _solve_by_newton(examples: DataFrame, encoding: Encoding) -> list[float] | N
         *named(
             features=array_to_vector(F.expr(one_input)),
             _label=literal(0.5),
-            _weight=literal(4 / _PRIOR_INPUT**2),
+            _weight=literal(_WEIGHT_SCALE * 4 / _PRIOR_INPUT**2),
         )
     )
-    observed = examples.select(*named(features=encoding.vector("1D")), "_label", "_weight")
+    scaled = f"_weight * {literal(_WEIGHT_SCALE)}"
+    observed = examples.select(*named(features=encoding.vector("1D"), _label="_label", _weight=scaled))
     solver = GeneralizedLinearRegression(
         family="binomial",
         labelCol="_label",

@@ -51,12 +51,15 @@ class TreeModel:
         """MLlib draws its samples per partition, so the cases are put in a repeatable order."""
         ensure_checkpoint_dir(training.rows.sparkSession)
         encoding = training.encoding.unscaled()
+        inputs = named(features=encoding.vector(), class_weight=training.balanced_weight)
         examples = (
             training.rows.repartition(math.ceil(training.size / _CASES_PER_TASK), *CASE)
             .sortWithinPartitions(*CASE)
-            .select(LABEL, *named(features=encoding.vector(), class_weight=training.balanced_weight))
+            .select(LABEL, *inputs)
+            .checkpoint()
         )
-        return cls(name, encoding, _ESTIMATORS[name](labelCol=LABEL, **PARAMETERS[name]).fit(examples))
+        estimator = _ESTIMATORS[name](labelCol=LABEL, **PARAMETERS[name])
+        return cls(name, encoding, estimator.fit(examples))
 
     @classmethod
     def load(cls, name: str, encoding: Encoding, path: str) -> "TreeModel":

@@ -9,6 +9,10 @@ from pyspark.sql import SparkSession
 RUNTIME_DEFAULTS = {
     # Split a hot join key even when the next step has to shuffle again because of it.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Hash a join's smaller side instead of sorting both, once all its partitions prove this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Write the few fiscal years of a wide table side by side instead of sorting it by year.
+    "spark.sql.maxConcurrentOutputFileWriters": "5",
     # Reports keep a few hundred small sketches per task; at Spark's 128 they would sort the facts.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
 }
