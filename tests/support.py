@@ -1,8 +1,9 @@
 """Building small inputs and comparing results."""
 
+import io
 import math
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -95,6 +96,13 @@ def records(rows: DataFrame) -> list[dict]:
     return rows.toArrow().to_pylist()
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """The plan as it stands: once `rows` has been collected, the one that really ran."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue().split("== Initial Plan ==")[0]
+
+
 def results_of(spark: SparkSession, jobs: dict, data_dir: str) -> dict[str, Future]:
     """Run jobs a few at a time. Each one's rows or error wait for the test that asks for them."""
     with ThreadPoolExecutor(4) as pool:

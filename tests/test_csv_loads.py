@@ -96,7 +96,9 @@ def test_reloading_stores_replaces_them_and_nothing_else(spark, messy_csv, messy
 def test_fact_loads_build_on_each_other_and_store_reports(spark, messy_csv, messy_data, tmp_path):
     store = Store(spark, tmp_path)
     loads = [jobs.load_dimensions, jobs.load_sales, jobs.load_sales, jobs.load_returns]
-    loads += [jobs.load_shrink_events, jobs.load_orders_and_shipments, jobs.load_inventory_snapshots]
+    loads += [
+        jobs.load_shrink_events, jobs.load_orders_and_shipments, jobs.load_inventory_snapshots
+    ]
     summaries = {load.__name__: load(spark, messy_csv, store.path).first() for load in loads}
 
     def report(name: str) -> list[dict]:
@@ -106,7 +108,8 @@ def test_fact_loads_build_on_each_other_and_store_reports(spark, messy_csv, mess
         return sum((v["table_name"], v["rule"]) == (table, rule) for v in listings[listing])
 
     listings = {
-        kind: defined_rows(f"{kind}_integrity_violations", messy_data) for kind in ("store", "supply")
+        kind: defined_rows(f"{kind}_integrity_violations", messy_data)
+        for kind in ("store", "supply")
     }
     assert summaries["load_sales"].row_count == read_raw(messy_data, "fact_sales").num_rows
     assert summaries["load_returns"].returns_without_matching_sale == broken(

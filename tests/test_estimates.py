@@ -37,7 +37,9 @@ def test_transaction_counts_at_every_level(spark, data):
         path = (line["fiscal_year"], line["region"], line["category"])
         for depth, level in enumerate(("total", "year", "region", "category")):
             exact[level, *path[:depth], *[None] * (3 - depth)].append(line["transaction_id"])
-    found = keyed(approx_transaction_counts(spark, data), "level", "fiscal_year", "region", "category")
+    found = keyed(
+        approx_transaction_counts(spark, data), "level", "fiscal_year", "region", "category"
+    )
     assert found.keys() == exact.keys()
     for group, receipts in exact.items():
         assert found[group]["sales_lines"] == len(receipts)
@@ -62,7 +64,9 @@ def test_lead_time_quantiles(spark, data):
     per_shipment = defaultdict(list)
     for row in defined_rows("fulfillment_enriched", data):
         if row["actual_lead_time_days"] is not None:
-            per_shipment[row["supplier_id"], row["shipment_id"]].append(row["actual_lead_time_days"])
+            per_shipment[row["supplier_id"], row["shipment_id"]].append(
+                row["actual_lead_time_days"]
+            )
     exact = defaultdict(list)
     for (supplier, _), days in per_shipment.items():
         exact[supplier].append(max(days))
@@ -70,7 +74,9 @@ def test_lead_time_quantiles(spark, data):
     assert found.keys() == exact.keys()
     for supplier, days in exact.items():
         row = found[supplier]
-        assert (row["shipments"], row["min_days"], row["max_days"]) == (len(days), min(days), max(days))
+        assert (row["shipments"], row["min_days"], row["max_days"]) == (
+            len(days), min(days), max(days)
+        )
         assert row["mean_days"] == pytest.approx(statistics.mean(days))
         assert row["stddev_days"] == pytest.approx(statistics.stdev(days) if days[1:] else None)
         assert_percentiles(row, days, (25, 50, 75, 95))

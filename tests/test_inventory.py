@@ -27,9 +27,16 @@ def test_levels_are_rounded_up_from_their_exact_values(spark, tmp_path):
     data = write_raw(
         tmp_path,
         dim_store=[{"store_id": "S1"}],
-        dim_product=[{"product_id": p, "category": category} for p, (category, _) in products.items()],
+        dim_product=[
+            {"product_id": p, "category": category} for p, (category, _) in products.items()
+        ],
         fact_sales=[
-            {"store_id": "S1", "product_id": product, "date_id": day_id(week), "quantity_sold": units}
+            {
+                "store_id": "S1",
+                "product_id": product,
+                "date_id": day_id(week),
+                "quantity_sold": units,
+            }
             for product, (_, history) in products.items()
             for week, units in enumerate(history)
         ],
@@ -54,7 +61,9 @@ def test_roll_forward_equals_a_loop_over_all_weeks(spark, tmp_path):
     products = [f"P{n}" for n in range(40)]
 
     def random_units() -> dict:
-        return {(p, w): draw.randint(-5, 40) for p in products for w in draw.sample(range(weeks), 3)}
+        return {
+            (p, w): draw.randint(-5, 40) for p in products for w in draw.sample(range(weeks), 3)
+        }
 
     def rows(units: dict, column: str) -> list[dict]:
         return [
@@ -65,7 +74,9 @@ def test_roll_forward_equals_a_loop_over_all_weeks(spark, tmp_path):
     sold, returned, lost = random_units(), random_units(), random_units()
     data = write_raw(
         tmp_path,
-        dim_calendar=calendar_rows(FIRST_SUNDAY + timedelta(2), FIRST_SUNDAY + timedelta(7 * weeks - 1)),
+        dim_calendar=calendar_rows(
+            FIRST_SUNDAY + timedelta(2), FIRST_SUNDAY + timedelta(7 * weeks - 1)
+        ),
         dim_store=[{"store_id": "S1"}],
         dim_product=[{"product_id": product, "unit_cost": 2} for product in products],
         fact_sales=rows(sold, "quantity_sold"),
@@ -94,13 +105,20 @@ def test_roll_forward_equals_a_loop_over_all_weeks(spark, tmp_path):
 
 def test_stockout_runs_end_at_gaps_and_share_late_shipments(spark, tmp_path):
     flags = {0: True, 1: True, 3: True, 4: None, 5: True}
-    recount = {**ONE_PAIR, "date_id": day_id(5, 1), "stockout_flag": False, "created_at": "2025-01-01"}
-    deliveries = [("2023-02-11", "2023-02-19"), ("2023-02-12", "2023-02-18"), ("2023-02-01", "2023-02-01")]
+    recount = {
+        **ONE_PAIR, "date_id": day_id(5, 1), "stockout_flag": False, "created_at": "2025-01-01"
+    }
+    deliveries = [
+        ("2023-02-11", "2023-02-19"), ("2023-02-12", "2023-02-18"), ("2023-02-01", "2023-02-01")
+    ]
     data = write_raw(
         tmp_path,
         fact_inventory_snapshot=[
             recount,
-            *({**ONE_PAIR, "date_id": day_id(w), "stockout_flag": flag} for w, flag in flags.items()),
+            *(
+                {**ONE_PAIR, "date_id": day_id(w), "stockout_flag": flag}
+                for w, flag in flags.items()
+            ),
         ],
         fact_shipment=[
             {**ONE_PAIR, "expected_delivery_date": due, "delivered_date": arrived}

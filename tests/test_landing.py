@@ -71,7 +71,9 @@ def test_each_line_gets_the_first_status_that_applies(spark, tmp_path):
 
     assert [(found[n]["status"], *case[1:]) for n, case in enumerate(cases)] == cases
     assert found[1]["record_key"] == 'L,"1"'
-    assert all((row["record_key"] is None) == (row["status"] != "accepted") for row in found.values())
+    assert all(
+        (row["record_key"] is None) == (row["status"] != "accepted") for row in found.values()
+    )
     typed = keyed(output.table("accepted/fact_sales").read(), "record_id")
     assert (typed[1]["channel"], typed[1]["promotion_id"]) == ("two\nlines", None)
     assert (typed[3]["quantity_sold"], str(typed[3]["unit_price"])) == (7, "99999999.99")
@@ -102,7 +104,9 @@ def test_a_correction_moves_its_row_and_rewrites_only_the_months_concerned(spark
     moved = {"sales_id": "L1", "date_id": 20240305}
     data = write_raw(
         tmp_path,
-        fact_sales=[{"sales_id": "L1", "date_id": 20240105}, {"sales_id": "L2", "date_id": 20240205}],
+        fact_sales=[
+            {"sales_id": "L1", "date_id": 20240105}, {"sales_id": "L2", "date_id": 20240205}
+        ],
         landing_csv=[{"table_name": "fact_sales", "line": csv_line("fact_sales", moved)}],
     )
     raw, output = RawLayer(spark, data), Store(spark)

@@ -3,11 +3,12 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.brute_force import brute_force_evaluation
-from tests.support import frame, keyed, records
+from tests.support import frame, keyed, physical_plan, records
 from tillbook.operators.classification import evaluate, tally_scores
 from tillbook.operators.joins import join_summary, left_join_many, lookup, side_by_side
 from tillbook.operators.ordered import latest, row_numbers, running_sums
@@ -23,7 +24,7 @@ def either_path(request):
 
 def final_plan(rows) -> str:
     rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return physical_plan(rows)
 
 
 @pytest.mark.parametrize("group_by", [["team"], []])
@@ -34,7 +35,10 @@ def test_running_sums_equal_a_loop(spark, either_path, group_by):
     draw.shuffle(rows)
 
     result = running_sums(
-        frame(spark, "id int, team string, units int", rows), group_by, [F.desc("id")], so_far="units"
+        frame(spark, "id int, team string, units int", rows),
+        group_by,
+        [F.desc("id")],
+        so_far="units",
     )
 
     assert ("_slice" in final_plan(result)) == (either_path == "sliced")
@@ -76,6 +80,22 @@ def test_exact_quantiles_equal_numpy(spark, either_path):
     assert found["empty"] == [None] * len(fractions)
 
 
+def test_quantiles_of_many_rows_stay_exact_after_narrowing(spark):
+    draw = np.random.default_rng(0)
+    table = pa.table(
+        {
+            "spread": draw.lognormal(size=250_001),
+            "tied": np.where(draw.random(250_001) < 0.6, 0.25, draw.random(250_001)),
+            "sparse": pa.array(draw.random(250_001), mask=np.arange(250_001) >= 10),
+        }
+    )
+    fractions = [0.95, 0, 0.0005, 0.5, 0.5004, 0.123456, 1]
+    found = exact_quantiles(spark.createDataFrame(table), table.column_names, fractions)
+    for column in table.column_names:
+        expected = np.quantile(table[column].drop_null().to_numpy(), fractions)
+        assert found[column] == pytest.approx(expected, rel=1e-12)
+
+
 def test_latest_keeps_the_whole_winning_row_with_its_nulls(spark):
     rows = [("a", 1, 9, "old"), ("a", 2, 1, "tie"), ("a", 2, 2, None), (None, 1, 1, "only")]
     versions = frame(spark, "key string, day int, number int, note string", rows)

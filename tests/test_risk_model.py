@@ -1,7 +1,6 @@
 """Fitting, scoring, explaining and publishing, against the same work done in NumPy."""
 
 import json
-from pathlib import Path
 
 import numpy as np
 import pytest
@@ -14,6 +13,7 @@ from tillbook.reports.jobs import revenue_exposed
 from tillbook.risk import explain, jobs, logistic, scoring
 from tillbook.risk.encoding import Encoding
 from tillbook.risk.features import CASE, LABEL, SOURCE_MARTS, build_cases
+from tillbook.risk.publishing import publish
 from tillbook.risk.training import TrainingSet, fit_logistic
 from tillbook.risk.workspace import RiskWorkspace
 from tillbook.sources.stored import Store
@@ -47,6 +47,13 @@ def test_encoding_uses_training_statistics_only(spark):
     )
 
 
+def test_without_training_cases_there_are_no_inputs(spark, tmp_path):
+    sale = {"date_id": 20250301, "store_id": "S1", "product_id": "P1", "net_sales_revenue": 5}
+    products = [{"product_id": "P1", "category": "Beauty"}]
+    data = write_raw(tmp_path, fact_sales=[sale], dim_product=products)
+    assert jobs.risk_feature_matrix(spark, data).count() == 0
+
+
 @pytest.mark.parametrize("data", ["tiny_data", "messy_data"])
 def test_coefficients_minimise_the_objective(spark, request, data):
     data_dir = request.getfixturevalue(data)
@@ -86,6 +93,15 @@ def test_scoring_from_the_raw_tables_agrees_with_the_refresh(spark, small_data,
         assert row == pytest.approx({name: stored[case][name] for name in row}, **CLOSE)
 
 
+def test_model_card(spark, small_data, refresh_dir, expected_model):
+    card = keyed(jobs.risk_model_card(spark, small_data, refresh_dir), "metric")
+    assert len(card) == 6
+    for metric, row in card.items():
+        assert row["value"] == pytest.approx(expected_model.metrics[metric], **CLOSE)
+    assert card["precision"]["display"] == f"{expected_model.metrics['precision']:.1%}"
+    assert card["roc_auc"]["display"] == f"{expected_model.metrics['roc_auc']:.3f}"
+
+
 def test_top_drivers(workspace, expected_model):
     for case, row in keyed(workspace.read("outputs/top_drivers"), *CASE).items():
         expected = expected_model.shap_values(case)
@@ -102,7 +118,9 @@ def test_tied_drivers_go_by_name_and_the_first_matching_action_wins(spark):
         return explain.with_drivers(spark.range(1), shap_values).first()
 
     tied = explained(units_sold="2D", shrink_value="-2D", avg_weeks_of_supply="0D", zeta="0D")
-    assert [tied[name] for name in explain.DRIVERS] == ["shrink_value", "units_sold", "avg_weeks_of_supply"]
+    assert [tied[name] for name in explain.DRIVERS] == [
+        "shrink_value", "units_sold", "avg_weeks_of_supply"
+    ]
     assert tied.top_driver_3_effect == "Neutral"
     assert tied.recommended_action.startswith("Review demand planning")
     assert explained(**{"region=RETURNS": "1D"}).recommended_action.startswith("Investigate return")
@@ -115,7 +133,9 @@ def test_recommended_actions_follow_the_stored_drivers(spark, small_data, refres
     assert found.keys() == stored.keys()
     for case, row in found.items():
         names = " ".join(row[driver] for driver in explain.DRIVERS).lower()
-        called_for = (text for words, text in explain.ACTIONS.items() if any(w in names for w in words))
+        called_for = (
+            text for words, text in explain.ACTIONS.items() if any(w in names for w in words)
+        )
         assert row["recommended_action"] == next(called_for, explain.DEFAULT_ACTION)
         assert row == {name: stored[case][name] for name in row}
 
@@ -124,7 +144,10 @@ def test_feature_importance(spark, small_data, refresh_dir, expected_model):
     found = records(jobs.risk_feature_importance(spark, small_data, refresh_dir))
     shap_values = [expected_model.shap_values(case) for case in expected_model.cases]
     assert {row["feature"]: row["mean_abs_shap_value"] for row in found} == pytest.approx(
-        {name: np.mean([abs(case[name]) for case in shap_values]) for name in expected_model.features},
+        {
+            name: np.mean([abs(case[name]) for case in shap_values])
+            for name in expected_model.features
+        },
         **CLOSE,
     )
     ranked = sorted(found, key=lambda row: (-row["mean_abs_shap_value"], row["feature"]))
@@ -144,14 +167,16 @@ def test_revenue_exposed(spark, small_data, refresh_dir, workspace):
         flagged = [row for row in members if row["predicted_high_margin_risk"]]
         assert group["high_risk_count"] == len(flagged)
         assert group["revenue_exposed"] == sum(row["net_sales_revenue"] for row in flagged)
-        assert group["critical_count"] == sum(r["predicted_risk_band"] == "Critical" for r in members)
+        assert group["critical_count"] == sum(
+            r["predicted_risk_band"] == "Critical" for r in members
+        )
 
 
 def test_publishing_twice_stores_each_case_once_without_infinities(spark, workspace, tmp_path):
     store = Store(spark, tmp_path)
     copy = RiskWorkspace(store)
     with pytest.raises(MissingInputError, match="explained_predictions"):
-        copy.publish()
+        publish(copy)
     outputs = {
         name: workspace.read(f"outputs/{name}")
         for name in ("explained_predictions", "top_drivers", "feature_importance")
@@ -161,17 +186,21 @@ def test_publishing_twice_stores_each_case_once_without_infinities(spark, worksp
     )
     store.replace_all("risk/outputs", **outputs)
 
-    copy.publish()
-    years = records(copy.publish())
+    publish(copy)
+    years = records(publish(copy))
 
     published = keyed(copy.read("published/predictions"), *CASE)
     assert sum(year["row_count"] for year in years) == len(published)
     for year in years:
         assert year["row_count"] == year["driver_rows"]
         assert year["row_count"] == year["rows_with_outcome"] + year["rows_without_outcome"]
-    assert {(r["gross_margin_rate"], r["avg_weeks_of_supply"]) for r in published.values()} == {(None, None)}
+    assert {
+        (r["gross_margin_rate"], r["avg_weeks_of_supply"]) for r in published.values()
+    } == {(None, None)}
     tables = ("predictions", "top_drivers", "feature_importance")
-    assert len({row["loaded_at"] for t in tables for row in records(copy.read(f"published/{t}"))}) == 1
+    assert len(
+        {row["loaded_at"] for t in tables for row in records(copy.read(f"published/{t}"))}
+    ) == 1
 
 
 def test_unusable_inputs_stop_the_work_with_a_clear_message(spark, tiny_data, workspace, cases):
@@ -194,7 +223,10 @@ def test_unusable_inputs_stop_the_work_with_a_clear_message(spark, tiny_data, wo
 
 def test_return_propensity_is_calibrated_and_rivals_the_rule(spark, medium_data):
     lines = jobs.return_propensity_model(spark, medium_data).toArrow().to_pandas()
-    rule = {r["sales_id"]: r["return_probability"] for r in defined_rows("expected_returns", medium_data)}
+    rule = {
+        r["sales_id"]: r["return_probability"]
+        for r in defined_rows("expected_returns", medium_data)
+    }
     training, held_out = (lines[lines.fiscal_year == year] for year in (2023, 2024))
 
     assert lines.sales_id.is_unique and lines.return_probability.between(0, 1).all()

@@ -45,12 +45,18 @@ def test_staging_models_are_offered_as_views(spark, built, messy_data):
 
 def test_a_failed_model_keeps_its_table_and_its_dependents_are_skipped(spark, built, messy_data):
     def files() -> dict:
-        return {m: sorted(model_table(built, m).read().inputFiles()) for m in ENRICHED_TABLES + MARTS}
+        return {
+            m: sorted(model_table(built, m).read().inputFiles()) for m in ENRICHED_TABLES + MARTS
+        }
 
     before, warehouse = files(), Warehouse(spark, messy_data)
-    warehouse.inventory_enriched = warehouse.inventory_enriched.where("raise_error('lost disk') IS NULL")
+    warehouse.inventory_enriched = warehouse.inventory_enriched.where(
+        "raise_error('lost disk') IS NULL"
+    )
 
-    with pytest.raises(BuildError, match="failed: inventory_enriched; skipped: mart_executive_kpis"):
+    with pytest.raises(
+        BuildError, match="failed: inventory_enriched; skipped: mart_executive_kpis"
+    ):
         build_warehouse(warehouse, built)
 
     kept = {model for model, now in files().items() if now == before[model]}
@@ -102,7 +108,11 @@ def test_refresh_stores_its_findings_and_goes_on(spark, refresh_dir, small_data)
     for report in ("mart_validation", "mart_rate_checks"):
         assert_matches_definition(store.table(f"reports/{report}").read(), report, small_data)
 
-    labelled = [c for c in defined_rows("risk_features", small_data) if c["high_margin_risk_next_year"] is not None]
+    labelled = [
+        c
+        for c in defined_rows("risk_features", small_data)
+        if c["high_margin_risk_next_year"] is not None
+    ]
     assert_same_rows(records(store.table("risk/features/training_set").read()), labelled)
     shares = keyed(store.table("reports/risk_label_shares").read(), "high_margin_risk_next_year")
     assert shares[0]["cases"] + shares[1]["cases"] == len(labelled)

@@ -1,6 +1,6 @@
 """What-if results against rescoring one case at a time in NumPy."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -39,7 +39,9 @@ def test_scenario_scoring(run, moves, expected_model):
     for key, row in found.items():
         before, after = row["original_probability"], row["simulated_probability"]
         assert before == pytest.approx(expected_model.probability(key[:3]), **CLOSE)
-        assert after == pytest.approx(expected_model.probability(key[:3], simulated(moves[key])), **CLOSE)
+        assert after == pytest.approx(
+            expected_model.probability(key[:3], simulated(moves[key])), **CLOSE
+        )
         assert row["risk_probability_change"] == after - before
         assert row["changed_levers"] == sum(move["changed"] for move in moves[key].values())
         bands = [band_of(probability, row["decision_threshold"]) for probability in (before, after)]
@@ -101,7 +103,9 @@ def cases_with(spark, lever: str, values: dict):
 def test_every_outcome_of_an_intervention(spark):
     weeks = "avg_weeks_of_supply"
     model = LogisticModel(Encoding([NumericColumn(weeks, 0.0)], []), -1.0, {weeks: 1.0})
-    cases = cases_with(spark, weeks, {"not_flagged": 0.5, "cleared": 1.2, "limit": 4.0, "stuck": 50.0})
+    cases = cases_with(
+        spark, weeks, {"not_flagged": 0.5, "cleared": 1.2, "limit": 4.0, "stuck": 50.0}
+    )
     predictions = model.predict(cases).selectExpr("*", "0.5D AS decision_threshold")
     remedies = {"Trim": {weeks: 0.9}, "Also trim": {weeks: 0.9}, "Grow": {weeks: 2.0}}
 
@@ -118,7 +122,9 @@ def test_overrides_set_levers_within_their_range(spark):
     overrides = frame(spark, "store_id string, preset string, refund_rate_value double", wishes)
     changes = levers.lever_changes(levers.with_overrides(cases, overrides, ["store_id"]))
     refunds = keyed(changes.where("lever = 'refund_rate_value'"), "store_id")
-    assert {s: row["simulated_value"] for s, row in refunds.items()} == {"A": 0.1, "B": 1, "C": 0, "D": 0.2}
+    assert {s: row["simulated_value"] for s, row in refunds.items()} == {
+        "A": 0.1, "B": 1, "C": 0, "D": 0.2
+    }
     assert changes.where("changed").count() == 3
     with pytest.raises(ValueError, match="mood"):
         levers.with_presets(cases, {"Mine": {"mood": 2.0}})
@@ -130,7 +136,9 @@ def test_peer_scenario(run, expected_model):
     for (year, store, category), row in found.items():
         peers = [r for (y, _, c), r in expected_model.cases.items() if (y, c) == (year, category)]
         known = {lever: [r[lever] for r in peers if r[lever] is not None] for lever in LEVERS}
-        averages = {lever: max(sum(values) / (len(values) or 1), 0) for lever, values in known.items()}
+        averages = {
+            lever: max(sum(values) / (len(values) or 1), 0) for lever, values in known.items()
+        }
         expected = expected_model.probability((year, store, category), averages)
         assert row["simulated_probability"] == pytest.approx(expected, **CLOSE)
 
@@ -168,17 +176,25 @@ def test_worklist(run, slice_hot_groups):
         everyone = lists[year, "All cases"]
         verdict = ("risk_probability", "decision_threshold", "predicted_risk_band")
         matching = [row for row in everyone if modes[mode](*(row[name] for name in verdict))]
-        assert [r["selection_label"] for r in listed] == [r["selection_label"] for r in matching or everyone]
+        assert [r["selection_label"] for r in listed] == [
+            r["selection_label"] for r in matching or everyone
+        ]
         assert [row["list_rank"] for row in listed] == list(range(1, len(listed) + 1))
         assert {row["fallback"] for row in listed} == {not matching}
 
+    menu = [tuple(row) for row in run(jobs.risk_worklist_choices).collect()]
+    filters = ("fiscal_year", "case_mode", "category", "predicted_risk_band")
+    offered = Counter(tuple(row[name] for name in filters) for row in found)
+    assert menu == sorted((*choice, cases) for choice, cases in offered.items())
+
     narrowed = records(run(jobs.risk_worklist, fiscal_year=2025, category="Beauty", band="Low"))
     wanted = {"fiscal_year": 2025, "category": "Beauty", "predicted_risk_band": "Low"}
     assert 0 < len(narrowed) == sum(wanted.items() <= row.items() for row in found)
 
 
 def test_a_mode_without_matches_lists_the_whole_year(spark):
-    predictions = frame(spark, "store_id string, store_name string", [("B", None), ("A", "Mall")]).selectExpr(
+    stores = frame(spark, "store_id string, store_name string", [("B", None), ("A", "Mall")])
+    predictions = stores.selectExpr(
         "*",
         "2025 AS fiscal_year",
         "'Beauty' AS category",
@@ -189,6 +205,7 @@ def test_a_mode_without_matches_lists_the_whole_year(spark):
     )
     found = keyed(worklist.review_lists(predictions), "case_mode", "list_rank")
     assert len(found) == 12
-    assert not found["Best demo cases", 1]["fallback"] and found["Critical stress cases", 1]["fallback"]
+    assert not found["Best demo cases", 1]["fallback"]
+    assert found["Critical stress cases", 1]["fallback"]
     assert found["Critical stress cases", 1]["selection_label"] == "41.3% | Low | Mall | Beauty"
     assert found["Critical stress cases", 2]["selection_label"] == "41.3% | Low | B | Beauty"

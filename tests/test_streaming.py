@@ -24,7 +24,7 @@ STREAMS = {
         ["fact_sales", "fact_return", "fact_shrink_event"],
         "weekly_margin_at_risk",
     ),
-    "stream_return_matching": (["fact_sales", "fact_return"], "recent_sale_lines"),
+    "stream_return_matching": (["fact_sales", "fact_return"], "seen_sale_lines"),
     "stream_shrink_investigations": (["fact_shrink_event"], None),
     "stream_inventory_position": (["fact_inventory_snapshot"], "stock_positions"),
 }

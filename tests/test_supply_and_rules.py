@@ -15,6 +15,7 @@ from tillbook.sources.raw import RawLayer
 from tillbook.sources.stored import Store
 from tillbook.supply import jobs as supply
 from tillbook.supply.replenishment import demand_by_week
+from tillbook.supply.sourcing import assign_suppliers
 
 
 @pytest.mark.parametrize(
@@ -37,7 +38,8 @@ def test_deliveries_fill_lines_in_order_and_excess_is_ignored(spark, tmp_path):
     data = write_raw(
         tmp_path,
         fact_purchase_order=[
-            {**ids, "po_line_id": line, "ordered_units": units} for line, (ids, units) in ordered.items()
+            {**ids, "po_line_id": line, "ordered_units": units}
+            for line, (ids, units) in ordered.items()
         ],
         fact_shipment=[
             {**ids, "delivered_units": units}
@@ -49,6 +51,27 @@ def test_deliveries_fill_lines_in_order_and_excess_is_ignored(spark, tmp_path):
     assert [line["outstanding_units"] for line in book] == [0, 0, 2, 2, 0]
 
 
+def test_suppliers_follow_the_sourcing_mix_and_stand_in_for_empty_regions(spark):
+    products = spark.range(20_000).selectExpr(
+        "string(id) AS product_id", "if(id < 10000, 'Beauty', NULL) AS category"
+    )
+    regions = {"D1": "Domestic", "D2": "Domestic", "A1": "Asia-Pacific", "X1": None}
+    suppliers = frame(spark, "supplier_id string, supplier_region string", list(regions.items()))
+
+    found = keyed(assign_suppliers(products, suppliers), "product_id")
+
+    assert found == keyed(assign_suppliers(products.repartition(3), suppliers), "product_id")
+    mix = Counter((int(product) < 10_000, row["sourcing_region"]) for product, row in found.items())
+    expected = {"Domestic": (7200, 4000), "Asia-Pacific": (600, 3800), "Any region": (2200, 2200)}
+    for region, counts in expected.items():
+        assert (mix[False, region], mix[True, region]) == pytest.approx(counts, abs=200)
+    assert {(row["sourcing_region"], row["supplier_id"]) for row in found.values()} == {
+        *((region, supplier) for supplier, region in regions.items() if region),
+        *(("Any region", supplier) for supplier in regions),
+    }
+    assert assign_suppliers(products, suppliers.limit(0)).dropna().count() == 0
+
+
 def test_iso_years_keep_late_december_out_of_the_january_before(spark, tmp_path):
     lines = [
         {"store_id": "S1", "product_id": "P1", "date_id": day, "quantity_sold": units}
@@ -56,7 +79,9 @@ def test_iso_years_keep_late_december_out_of_the_january_before(spark, tmp_path)
     ]
     raw = RawLayer(spark, write_raw(tmp_path, fact_sales=lines))
     for iso_years, expected in ((False, {2024: 11, 2025: 100}), (True, {2024: 1, 2025: 110})):
-        weeks = demand_by_week(raw["fact_sales"], raw["dim_calendar"], raw["dim_product"], iso_years)
+        weeks = demand_by_week(
+            raw["fact_sales"], raw["dim_calendar"], raw["dim_product"], iso_years
+        )
         assert {row.year: row.weekly_units_sold for row in weeks.collect()} == expected
 
 
@@ -69,11 +94,21 @@ def test_wildcards_accept_unknown_lines_and_open_ended_promotions_stay_cheap(spa
             {"promotion_id": "A", **everywhere, **always},
             {"promotion_id": "C", **everywhere, **always, "discount_pct": 0.2},
             {"promotion_id": "B", **everywhere, **always, "discount_pct": 0.2},
-            {"promotion_id": "D", **everywhere, "start_date": "2024-02-01", "end_date": "2024-01-01"},
+            {
+                "promotion_id": "D",
+                **everywhere,
+                "start_date": "2024-02-01",
+                "end_date": "2024-01-01",
+            },
         ],
         fact_sales=[
             {"sales_id": "plain", "date_id": 20240115},
-            {"sales_id": "wild", "date_id": 20240115, "channel": "All Channels", "promotion_id": "A"},
+            {
+                "sales_id": "wild",
+                "date_id": 20240115,
+                "channel": "All Channels",
+                "promotion_id": "A",
+            },
             {"sales_id": "undated", "date_id": 20300101, "promotion_id": "A"},
         ],
     )
@@ -95,11 +130,15 @@ def test_risk_quotas_round_halves_to_even(spark, count, high, medium):
 
 
 def test_risk_draw_ignores_row_order_and_id_order(spark, request):
-    stores = spark.range(2000).selectExpr("format_string('S%05d', id) AS store_id", "'' AS risk_profile")
+    stores = spark.range(2000).selectExpr(
+        "format_string('S%05d', id) AS store_id", "'' AS risk_profile"
+    )
     first = keyed(reassign_profiles(stores), "store_id")
     request.getfixturevalue("slice_hot_groups")
     assert keyed(reassign_profiles(stores.repartition(7)), "store_id") == first
-    high_in_first_half = sum(s < "S01000" and row["risk_profile"] == "High" for s, row in first.items())
+    high_in_first_half = sum(
+        s < "S01000" and row["risk_profile"] == "High" for s, row in first.items()
+    )
     assert 70 < high_in_first_half < 130
 
 

@@ -126,7 +126,12 @@ def test_a_shipment_counts_once_per_line_of_its_order(spark, tmp_path):
         fact_shipment=[
             {**shipment, "delivered_date": "2023-03-11"},
             {**shipment, "delivered_date": "2026-02-01"},
-            {**shipment, "delivered_date": "2023-03-11", "purchase_order_id": None, "delayed_flag": True},
+            {
+                **shipment,
+                "delivered_date": "2023-03-11",
+                "purchase_order_id": None,
+                "delayed_flag": True,
+            },
         ],
     )
 
@@ -156,7 +161,9 @@ def test_incremental_mart_equals_a_rebuild_after_every_load_and_stop(spark, tmp_
     assert refreshed()[0]["transactions"] == 1
     add_file(data, "fact_sales", [{**sale, "sales_id": "L2", "created_at": "2024-06-01"}])
     (row,) = refreshed()
-    assert (row["transactions"], row["net_sales_revenue"], row["refund_amount"]) == (1, 20, Decimal(3))
+    assert (row["transactions"], row["net_sales_revenue"], row["refund_amount"]) == (
+        1, 20, Decimal(3)
+    )
 
     mart, warehouse = IncrementalProfitability(store), Warehouse(spark, data)
     assert len(mart.applied_loads()) == 3

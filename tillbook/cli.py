@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from tillbook.catalog import Job, all_jobs
 from tillbook.errors import TillbookError
+from tillbook.plans.views import query_outputs
 from tillbook.session import build_session
 from tillbook.sources.csv_files import write_csv
 
@@ -21,7 +22,7 @@ _EXPORTS = {
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    jobs = all_jobs()
+    jobs = {**all_jobs(), "sql": query_outputs}
     options = _parser(jobs).parse_args(arguments)
     job = jobs[options.job]
     values = {parameter.name: getattr(options, parameter.name) for parameter in _parameters(job)}

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillbook.functions import csv_fields
 from tillbook.functions.expressions import first_match, literal, literals, named
@@ -46,10 +47,8 @@ def classify(landing: DataFrame, tables: Sequence[str] = LANDED_TABLES) -> DataF
         landing.select("*", *named(pieces=pieces))
         .select("*", *named(**texts))
         .withColumn("status", first_match(defects, "accepted"))
-        .selectExpr(
-            *VERSION, "table_name", "file_name", "status", f"if({ACCEPTED}, NULL, line) AS line",
-            *fields,
-        )
+        .withColumn("line", F.expr(f"if({ACCEPTED}, NULL, line)"))
+        .select(*VERSION, "table_name", "file_name", "line", "status", *fields)
     )
 
 
@@ -74,4 +73,6 @@ def quarantine(store: Store, name: str, classified: DataFrame) -> None:
         .distinct()
     )
     table = store.table(f"quarantine/{name}")
-    table.append(rejects.join(table.read(), "record_id", "left_anti") if table.exists() else rejects)
+    if table.exists():
+        rejects = rejects.join(table.read(), "record_id", "left_anti").select(*rejects.columns)
+    table.append(rejects)

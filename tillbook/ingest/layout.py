@@ -15,12 +15,17 @@ PARTITION = "event_month"
 
 _SUPPLY_DATES = {"fact_purchase_order": "order_date", "fact_shipment": "shipped_date"}
 
+# Dates are not validated at the source, and garbage must not open a folder per value.
+_PLAUSIBLE_MONTHS = (198001, 209912)
+
 
 def with_partition(rows: DataFrame, table: str) -> DataFrame:
-    """Add the month as YYYYMM. A dimension has no date and lies in one partition, 0."""
-    if table in _SUPPLY_DATES:
-        return rows.withColumn(PARTITION, month_key(_SUPPLY_DATES[table]))
-    return rows.withColumn(PARTITION, F.expr("date_id div 100" if SCHEMAS[table].is_fact else "0"))
+    """Add the month as YYYYMM. Rows without a plausible date, and dimensions, lie in month 0."""
+    if not SCHEMAS[table].is_fact:
+        return rows.withColumn(PARTITION, F.lit(0))
+    month = month_key(_SUPPLY_DATES[table]) if table in _SUPPLY_DATES else F.expr("date_id div 100")
+    plausible = month.between(*_PLAUSIBLE_MONTHS) & (month % 100).between(1, 12)
+    return rows.withColumn(PARTITION, F.when(plausible, month).otherwise(0))
 
 
 def arranged(rows: DataFrame, table: str) -> DataFrame:

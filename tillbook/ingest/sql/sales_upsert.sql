@@ -1,5 +1,7 @@
 WITH original AS (SELECT * EXCLUDE (created_at) FROM fact_sales),
-same AS (SELECT * EXCLUDE (source_record_id) FROM landed_sale_lines INTERSECT SELECT * FROM original)
+same AS (
+    SELECT * EXCLUDE (source_record_id) FROM landed_sale_lines INTERSECT SELECT * FROM original
+)
 SELECT
     *,
     CASE

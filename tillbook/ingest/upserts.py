@@ -63,7 +63,8 @@ class MergedTable:
                 original=f"if(false, {self._values}, NULL)",
             )
             months, current = [], self._base.select(*self._columns, *untouched)
-        self._table.replace_partitions(arranged(self._combine(current, winners), self._name), months)
+        merged = arranged(self._combine(current, winners), self._name)
+        self._table.replace_partitions(merged, months)
 
     def _combine(self, current: DataFrame, winners: DataFrame) -> DataFrame:
         """Only rows that a record contests are compared; the others pass straight through."""
@@ -72,8 +73,7 @@ class MergedTable:
             *landing.VERSION,
             *named(first_values=f"if(record_id IS NULL, {self._values}, original)"),
         )
-        settled = latest(
-            union_all([contested, winners]), [self._key], landing.VERSION, original="max(first_values)"
-        )
+        versions = union_all([contested, winners])
+        settled = latest(versions, [self._key], landing.VERSION, original="max(first_values)")
         uncontested = current.join(winners, self._key, "left_anti")
         return uncontested.unionByName(settled.drop("first_values"))

@@ -133,11 +133,10 @@ def cover_metrics(inventory: DataFrame) -> DataFrame:
     Unlike the weekly mart's measures, the last two refer to the stock at the end of the period.
     """
     grain = ["fiscal_year", "store_id", "category"]
-    weekly = (
-        inventory.where("fiscal_year IS NOT NULL")
-        .groupBy(*grain, "fiscal_week")
-        .agg(*sums("sold_units", "shrink_units", "available_inventory_units", "ending_inventory_units"))
+    units = sums(
+        "sold_units", "shrink_units", "available_inventory_units", "ending_inventory_units"
     )
+    weekly = inventory.where("fiscal_year IS NOT NULL").groupBy(*grain, "fiscal_week").agg(*units)
     yearly = weekly.groupBy(*grain).agg(
         *named(
             weeks="count(*)",

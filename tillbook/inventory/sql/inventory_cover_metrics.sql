@@ -2,7 +2,8 @@ WITH marked AS (
     SELECT
         fiscal_year, store_id, category, fiscal_week, sold_units AS sold, shrink_units AS lost,
         available_inventory_units, ending_inventory_units,
-        fiscal_week = max(fiscal_week) OVER (PARTITION BY fiscal_year, store_id, category) AS is_last
+        fiscal_week = max(fiscal_week) OVER (PARTITION BY fiscal_year, store_id, category)
+            AS is_last
     FROM inventory_enriched
     WHERE fiscal_year IS NOT NULL
 )

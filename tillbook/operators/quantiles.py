@@ -9,6 +9,12 @@ from pyspark.sql import functions as F
 from tillbook.functions.expressions import literal
 from tillbook.operators.ordered import running_sums
 
+# A sketch is off by at most a tenth of the margin. From this many rows on, the rest of the margin
+# is dozens of ranks wide, so a bracket is sure to hold both values around its quantile.
+_NARROWED_FROM_ROWS = 100_000
+_SKETCH_ACCURACY = 10_000
+_BRACKET_MARGIN = 0.001
+
 
 def exact_quantiles(
     rows: DataFrame, columns: Sequence[str], fractions: Sequence[float]
@@ -18,9 +24,11 @@ def exact_quantiles(
     With n values counted from 0, fraction q lies at position q * (n - 1). Only the two values
     around each such position leave the cluster.
     """
-    values = ", ".join(f"double({name})" for name in columns)
+    values = [f"double({name})" for name in columns]
+    if rows.count() >= _NARROWED_FROM_ROWS:
+        values = _narrowed(rows, values, fractions)
     tallies = (
-        rows.selectExpr(f"posexplode(array({values})) AS (source, value)")
+        rows.selectExpr(f"posexplode(array({', '.join(values)})) AS (source, value)")
         .where("value IS NOT NULL")
         .groupBy("source", "value")
         .agg(F.expr("count(*) AS copies"))
@@ -41,6 +49,35 @@ def exact_quantiles(
     }
 
 
+def _narrowed(rows: DataFrame, values: list[str], fractions: Sequence[float]) -> list[str]:
+    """Expressions with the same quantiles as `values`, but few distinct values to shuffle.
+
+    A sketch brackets each quantile. A value outside all brackets is lowered to the top of the
+    bracket below it, which changes no rank.
+    """
+    edges = ", ".join(
+        literal(min(max(fraction + side * _BRACKET_MARGIN, 0.0), 1.0))
+        for fraction in sorted(fractions, reverse=True)
+        for side in (-1, 1)
+    )
+
+    def sketch(value: str) -> str:
+        found = f"percentile_approx({value}, array({edges}), {_SKETCH_ACCURACY})"
+        return f"struct(count({value}), {found})"
+
+    def narrow(value: str, count: int, found: list[float]) -> str:
+        if count < _NARROWED_FROM_ROWS:
+            return value
+        brackets = " ".join(
+            f"WHEN {value} >= {literal(bottom)} THEN least({value}, {literal(top)})"
+            for bottom, top in zip(found[::2], found[1::2])
+        )
+        return f"CASE {brackets} WHEN {value} IS NOT NULL THEN {literal(-math.inf)} END"
+
+    sketches = rows.selectExpr(*map(sketch, values)).first()
+    return [narrow(value, count, found) for value, (count, found) in zip(values, sketches)]
+
+
 def _interpolate(neighbours: list[Row], fraction: float) -> float | None:
     if not neighbours:
         return None

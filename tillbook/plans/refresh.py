@@ -9,6 +9,7 @@ from tillbook.operators.joins import union_all
 from tillbook.plans.build import build_warehouse
 from tillbook.quality import declared, reconciliation
 from tillbook.quality.expectations import run_tests
+from tillbook.risk import publishing
 from tillbook.risk.features import SOURCE_MARTS, build_cases
 from tillbook.risk.workspace import RiskWorkspace
 from tillbook.sources.schemas import RAW_TABLES
@@ -40,7 +41,7 @@ def refresh_stages(store: Store, csv_dir: str) -> dict[str, Callable[[], int]]:
         return risk.explain().count()
 
     def publish() -> int:
-        risk.publish()
+        publishing.publish(risk)
         return risk.read("published/predictions").count()
 
     return {stage.__name__: stage for stage in (load, warehouse, features, train, explain, publish)}

@@ -47,8 +47,8 @@ class RunLog:
 
     def read(self) -> DataFrame:
         """The stages of the latest run."""
-        path = self._document.current_file()
-        return self._spark.read.json(path, schema=_SCHEMA, multiLine=True).selectExpr("inline(stages)")
+        log = self._spark.read.json(self._document.current_file(), schema=_SCHEMA, multiLine=True)
+        return log.selectExpr("inline(stages)")
 
     def _record(self, run: int, done: list[dict], entry: dict, **outcome) -> list[dict]:
         stages = [*done, {**entry, **outcome}]

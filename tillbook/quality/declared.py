@@ -103,8 +103,9 @@ def _references(table: str) -> list[str]:
 
 
 def _staged_required(table: str) -> list[str]:
-    identifiers = [SCHEMAS[table].key, *(name for name in SCHEMAS[table].columns if name in PARENTS)]
-    return [*dict.fromkeys(identifiers), *_STAGED_REQUIRED[table].split()]
+    schema = SCHEMAS[table]
+    identifiers = [name for name in schema.columns if name == schema.key or name in PARENTS]
+    return identifiers + _STAGED_REQUIRED[table].split()
 
 
 def _enriched(published: list[str], required: str) -> Expectations:

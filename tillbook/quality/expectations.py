@@ -38,14 +38,14 @@ def find_orphans(parent: DataFrame, column: str, children: Mapping[str, DataFram
     Parent and children are counted together by value, so a value that a third of all rows refer
     to is one row by the time it is shuffled.
     """
-    tagged = [parent.selectExpr(column, "-1 AS source")]
-    tagged += [rows.selectExpr(column, f"{n} AS source") for n, rows in enumerate(children.values())]
-    uses = {child: f"count_if(source = {n})" for n, child in enumerate(children)}
+    sources = enumerate([parent, *children.values()])
+    tagged = [rows.selectExpr(column, f"{n} AS source") for n, rows in sources]
+    uses = {child: f"count_if(source = {n})" for n, child in enumerate(children, 1)}
     orphans = (
         union_all(tagged)
         .where(f"{column} IS NOT NULL")
         .groupBy(column)
-        .agg(*named(in_parent="min(source) < 0", **uses))
+        .agg(*named(in_parent="min(source) = 0", **uses))
         .where("NOT in_parent")
     )
     return summary_rows(

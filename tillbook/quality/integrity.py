@@ -32,12 +32,12 @@ class RuleSet:
 
     def violations(self) -> DataFrame:
         """One row per offending record and rule."""
-        names = ", ".join(f"if({test}, {literal(rule)}, NULL)" for rule, test in self.broken.items())
+        names = [f"if({test}, {literal(rule)}, NULL)" for rule, test in self.broken.items()]
         offenders = self.rows.where(" OR ".join(f"({test})" for test in self.broken.values()))
         listed = named(
             table_name=literal(self.table),
             record_id=SCHEMAS[self.table].key,
-            rule=f"explode(array({names}))",
+            rule=f"explode(array({', '.join(names)}))",
         )
         return offenders.select(*listed).where("rule IS NOT NULL")
 

@@ -40,7 +40,7 @@ def accepted_value_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def relationship_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each fact's references to days, stores, products, suppliers, sales and orders unknown."""
+    """Count the references to days, stores, products, suppliers, sales or orders not on record."""
     return declared.run_relationship_tests(RawLayer(spark, data_dir))
 
 
@@ -109,6 +109,18 @@ def fact_breakdowns(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(profiles.breakdown(raw, fact) for fact in profiles.BREAKDOWNS)
 
 
+def overall_return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All returns as a share of all sales, including those that the marts leave out."""
+    raw = RawLayer(spark, data_dir)
+    return profiles.return_totals(raw["fact_sales"], raw["fact_return"])
+
+
+def shipment_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the shipments' delays, transit times and shortages are distributed."""
+    measures = ["delay_days", "actual_transit_days", "short_shipped_units"]
+    return profiles.distribution(Warehouse(spark, data_dir).shipments, measures)
+
+
 def sales_pricing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the prices, revenues and margins that do not follow from their own sale line."""
     return audits.mispriced_amounts(RawLayer(spark, data_dir)["fact_sales"])

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 
 from tillbook.functions.expressions import literal, money, named, one_row_each, ratio, record
 from tillbook.functions.sketches import distinct_sketch
-from tillbook.operators.joins import lookup
+from tillbook.operators.joins import lookup, side_by_side
+from tillbook.operators.quantiles import exact_quantiles
 from tillbook.quality.expectations import summary_rows
 
 # Fact -> (its units, its amount, the attributes it is broken down by).
@@ -51,6 +52,41 @@ def column_profile(rows: DataFrame, table: str) -> DataFrame:
     return summary_rows(rows, per_column)
 
 
+def distribution(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per numeric column, its count, mean, sample deviation, extremes and exact quartiles."""
+    quartiles = exact_quantiles(rows, columns, [0.25, 0.5, 0.75])
+    per_column = [
+        record(
+            column_name=literal(name),
+            value_count=f"count({name})",
+            mean=f"avg(double({name}))",
+            stddev=f"stddev_samp({name})",
+            minimum=f"min(double({name}))",
+            p25=f"double({literal(p25)})",
+            p50=f"double({literal(p50)})",
+            p75=f"double({literal(p75)})",
+            maximum=f"max(double({name}))",
+        )
+        for name, (p25, p50, p75) in quartiles.items()
+    ]
+    return summary_rows(rows, per_column)
+
+
+def return_totals(sales: DataFrame, returns: DataFrame) -> DataFrame:
+    """One row with all returns as a share of all sales, by rows and by units."""
+    sold = named(sales_lines="count(*)", units_sold="sum(quantity_sold)")
+    returned = named(
+        return_lines="count(*)",
+        returned_units="sum(returned_units)",
+        refund_amount="sum(refund_amount)",
+    )
+    rates = named(
+        line_return_rate=ratio("return_lines", "sales_lines"),
+        unit_return_rate=ratio("returned_units", "units_sold"),
+    )
+    return side_by_side(sales.select(*sold), returns.select(*returned)).select("*", *rates)
+
+
 def breakdown(tables: Mapping[str, DataFrame], fact: str) -> DataFrame:
     """Rows, units and amount for each value of each of the fact's attributes, null included."""
     units, amount, attributes = BREAKDOWNS[fact]

@@ -68,7 +68,8 @@ def marts_against_facts(marts: Tables, facts: Tables) -> DataFrame:
         of_fact = [record(**labels[name], fact_total=f"sum({measures[name]})") for name in measures]
         sides += [summary_rows(marts[mart], of_mart), summary_rows(facts[fact], of_fact)]
     totals = {side: money(f"coalesce(sum({side}), 0)") for side in ("mart_total", "fact_total")}
-    verdict = named(difference=money("mart_total - fact_total"), reconciled="mart_total = fact_total")
+    gap = "mart_total - fact_total"
+    verdict = named(difference=money(gap), reconciled=f"{gap} = 0")
     return union_all(sides).groupBy("measure", "mart").agg(*named(**totals)).select("*", *verdict)
 
 

@@ -28,7 +28,8 @@ coded (column_name, allowed) AS (
         ('fiscal_year', ['2023', '2024', '2025']),
         ('fiscal_quarter', ['1', '2', '3', '4']),
         ('delay_risk_level', ['Low', 'Medium', 'High']),
-        ('supplier_performance_status', ['High Delay Concern', 'Moderate Delay Concern', 'Reliable'])
+        ('supplier_performance_status',
+            ['High Delay Concern', 'Moderate Delay Concern', 'Reliable'])
 ),
 results AS (
     SELECT mart, column_name, 'not_null' AS test, count(cell.mart) - count(value) AS failures

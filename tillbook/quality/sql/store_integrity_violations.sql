@@ -36,7 +36,10 @@ checked AS (
         USING (date_id, store_id, product_id)
     UNION ALL
     SELECT 'fact_inventory_snapshot', inventory_snapshot_id, ['negative_' || measure]
-    FROM (SELECT inventory_snapshot_id, COLUMNS('_units$|_value$')::DOUBLE FROM fact_inventory_snapshot)
+    FROM (
+        SELECT inventory_snapshot_id, COLUMNS('_units$|_value$')::DOUBLE
+        FROM fact_inventory_snapshot
+    )
     UNPIVOT (value FOR measure IN (COLUMNS('_units$|_value$')))
     WHERE value < 0
 )

@@ -37,7 +37,8 @@ def margin_risk_flags(cases: DataFrame) -> DataFrame:
 def ranked_by_priority(cases: DataFrame) -> DataFrame:
     """Every case's place within its fiscal year, on each basis."""
     bases = one_row_each(
-        record(basis=literal(basis), priority_score=score) for basis, score in PRIORITY_SCORES.items()
+        record(basis=literal(basis), priority_score=score)
+        for basis, score in PRIORITY_SCORES.items()
     )
     scored = materialize(cases.select(*CASE, bases), "priorities")
     highest_first = [F.desc_nulls_last("priority_score"), "store_id", "category"]

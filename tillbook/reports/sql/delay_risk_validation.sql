@@ -11,7 +11,8 @@ SELECT
     *,
     EXISTS (
         SELECT 1 FROM levels AS a, levels AS b, levels AS c
-        WHERE [a.delay_risk_level, b.delay_risk_level, c.delay_risk_level] = ['High', 'Medium', 'Low']
+        WHERE a.delay_risk_level = 'High' AND b.delay_risk_level = 'Medium'
+            AND c.delay_risk_level = 'Low'
             AND a.weighted_delay_rate > b.weighted_delay_rate
             AND b.weighted_delay_rate > c.weighted_delay_rate
     ) AS order_holds

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from tillbook.errors import InvalidDataError
-from tillbook.functions.expressions import literal, named, one_row_each, record
+from tillbook.functions.expressions import literal, literals, named, one_row_each, record
 from tillbook.operators.quantiles import exact_quantiles
 from tillbook.session import run_together
 
@@ -98,8 +98,13 @@ class Encoding:
 
     def one_row_per_input(self) -> Column:
         """A generator of `feature` and `value`."""
-        inputs = self.inputs().items()
-        return one_row_each(record(feature=literal(name), value=sql) for name, sql in inputs)
+        return F.expr(f"inline(arrays_zip({names_and_values(self.inputs())})) AS (feature, value)")
+
+
+def names_and_values(values: Mapping[str, str]) -> str:
+    """The SQL of two arguments: an array of the names and one of the numbers. Both may be empty."""
+    names = f"cast(array({literals(values)}) AS array<string>)"
+    return f"{names}, cast(array({', '.join(values.values())}) AS array<double>)"
 
 
 def split_by_type(rows: DataFrame, excluded: Iterable[str]) -> tuple[list[str], list[str]]:

@@ -9,9 +9,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from tillbook.errors import InvalidDataError
-from tillbook.functions.expressions import by_value, first_match, literal, literals, named
+from tillbook.functions.expressions import by_value, first_match, literal, named
 from tillbook.operators.joins import union_all
-from tillbook.risk.encoding import moments
+from tillbook.risk.encoding import moments, names_and_values
 from tillbook.risk.features import CASE
 from tillbook.risk.logistic import LogisticModel
 
@@ -56,9 +56,7 @@ def contributions(model: LogisticModel, cases: DataFrame) -> dict[str, str]:
 def strongest_first(values: Mapping[str, str]) -> str:
     """The SQL of an array of `feature` and `value`, by absolute value and then by name."""
     entry = "(name, value) -> named_struct('order', -abs(value), 'feature', name, 'value', value)"
-    names = f"cast(array({literals(values)}) AS array<string>)"
-    numbers = f"cast(array({', '.join(values.values())}) AS array<double>)"
-    return f"sort_array(zip_with({names}, {numbers}, {entry}))"
+    return f"sort_array(zip_with({names_and_values(values)}, {entry}))"
 
 
 def with_drivers(cases: DataFrame, shap_values: Mapping[str, str]) -> DataFrame:
@@ -105,8 +103,10 @@ def label(feature: str) -> str:
 
 def require_same_cases(features: DataFrame, predicted: DataFrame) -> None:
     """Fail unless both frames hold exactly the same cases, once each."""
-    sides = [features.selectExpr(*CASE, "1 AS featured"), predicted.selectExpr(*CASE, "1 AS scored")]
-    tallies = union_all(sides).groupBy(*CASE).agg(
+    both = union_all(
+        [features.selectExpr(*CASE, "1 AS featured"), predicted.selectExpr(*CASE, "1 AS scored")]
+    )
+    tallies = both.groupBy(*CASE).agg(
         *named(feature_rows="count(featured)", prediction_rows="count(scored)")
     )
     stray = tallies.where("feature_rows <> 1 OR prediction_rows <> 1").first()

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.functions.expressions import literal, named, one_row_each, record
 from tillbook.operators.joins import union_all
-from tillbook.risk import explain, features, propensity, scoring, trees
+from tillbook.risk import explain, features, propensity, publishing, scoring, selection, trees
 from tillbook.risk.encoding import Encoding
 from tillbook.risk.features import CASE, EXCLUDED, LABEL, TRAINING_YEAR
 from tillbook.risk.study import RiskStudy
@@ -89,8 +89,8 @@ def risk_model_selection(
 ) -> DataFrame:
     """Compare the three models at their own thresholds; save the best and its predictions."""
     workspace = _with_features(spark, data_dir, output_dir)
-    workspace.select_model()
-    return workspace.model_comparison()
+    selection.select_model(workspace)
+    return selection.model_comparison(workspace)
 
 
 def risk_scoring(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -101,6 +101,13 @@ def risk_scoring(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return workspace.write_predictions(cases).select(*CASE, LABEL, *scoring.PREDICTION)
 
 
+def risk_model_card(
+    spark: SparkSession, data_dir: str, refresh_dir: str | None = None
+) -> DataFrame:
+    """The scoring model's threshold and test metrics, as a table for those who sign it off."""
+    return scoring.model_card(RiskStudy(spark, data_dir, refresh_dir).predictions)
+
+
 def risk_top_drivers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -134,7 +141,7 @@ def publish_risk_outputs(
     workspace = _with_features(spark, data_dir, output_dir)
     workspace.train()
     workspace.explain()
-    return workspace.publish()
+    return publishing.publish(workspace)
 
 
 def return_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:

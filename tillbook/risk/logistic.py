@@ -65,7 +65,7 @@ class LogisticModel:
 def add_up(terms: list[str]) -> str:
     """The SQL of a sum as a balanced tree, which stays shallow however many terms there are."""
     if len(terms) <= 1:
-        return terms[0] if terms else "0"
+        return terms[0] if terms else "0D"
     middle = len(terms) // 2
     return f"({add_up(terms[:middle])} + {add_up(terms[middle:])})"
 
@@ -88,7 +88,9 @@ def _solve_by_newton(examples: DataFrame, encoding: Encoding) -> list[float] | N
         )
     )
     scaled = f"_weight * {literal(_WEIGHT_SCALE)}"
-    observed = examples.select(*named(features=encoding.vector("1D"), _label="_label", _weight=scaled))
+    observed = examples.select(
+        *named(features=encoding.vector("1D"), _label="_label", _weight=scaled)
+    )
     solver = GeneralizedLinearRegression(
         family="binomial",
         labelCol="_label",

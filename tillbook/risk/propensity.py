@@ -38,7 +38,7 @@ def score_lines(
     Lines with equal inputs and outcome become one weighted row. The fit is the same as on single
     lines, but its passes run over a few thousand rows, however many lines the year has.
     """
-    days = calendar.where("fiscal_year IS NOT NULL").select("date_id", "fiscal_year", "calendar_month")
+    days = calendar.select("date_id", "fiscal_year", "calendar_month").dropna()
     described = lookup(sales, products, "product_id", "category", "return_risk_level").select(
         "*",
         *named(

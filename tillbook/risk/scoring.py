@@ -3,10 +3,12 @@
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tillbook.errors import InvalidDataError
 from tillbook.functions.expressions import first_match, literal, named
-from tillbook.operators.classification import MIN_PRECISION, evaluate, tally_scores
+from tillbook.functions.text import percent
+from tillbook.operators.classification import METRICS, MIN_PRECISION, evaluate, tally_scores
 from tillbook.risk.features import LABEL, TEST_YEAR, labelled
 from tillbook.risk.logistic import LogisticModel
 from tillbook.risk.trees import TreeModel
@@ -63,6 +65,17 @@ def predictions(model: RiskModel, cases: DataFrame, threshold: float | None = No
     return scored.select("*", *decided)
 
 
+def model_card(predicted: DataFrame) -> DataFrame:
+    """The test year's threshold and metrics of some predictions, one per row, also as text."""
+    shown = [name for name in METRICS if name not in ("tn", "fp", "fn", "tp")]
+    metrics = evaluate_score(predicted, "risk_probability").unpivot(
+        "test_rows", shown, "metric", "value"
+    )
+    is_score = F.col("metric").isin("f1", "roc_auc")
+    text = F.when(is_score, F.format_string("%.3f", "value")).otherwise(percent("value"))
+    return metrics.select("metric", "value", text.alias("display"), "test_rows")
+
+
 def best_model(results: Mapping[str, Mapping[str, float]]) -> str:
     """Recall leads among the models that are precise enough, else F1. Ties go to the first."""
     precise = [name for name, metrics in results.items() if metrics["precision"] >= MIN_PRECISION]

@@ -9,7 +9,8 @@ WITH overall AS (
 parts AS (
     SELECT * FROM overall
     UNION ALL BY NAME
-    SELECT fiscal_year, category, avg_delay_days AS week_delay, avg_actual_lead_time_days AS week_lead
+    SELECT
+        fiscal_year, category, avg_delay_days AS week_delay, avg_actual_lead_time_days AS week_lead
     FROM mart_fulfillment_reliability
     UNION ALL BY NAME
     SELECT fiscal_year, category, avg_delay_days, avg_actual_lead_time_days, reliability_score

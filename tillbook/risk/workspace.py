@@ -1,35 +1,22 @@
 """The stored steps of the risk work. Each reads what earlier ones wrote, so each can run alone.
 
+They keep these in the `risk` subfolder of the output:
+
     features/   scoring_set, training_set
     model/      current, columns, metrics
     outputs/    predictions, explained_predictions, top_drivers, feature_importance
     published/  predictions, top_drivers, feature_importance
 """
 
-from datetime import UTC, datetime
-from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillbook.errors import InvalidDataError
-from tillbook.functions.expressions import named
-from tillbook.operators.classification import MIN_PRECISION
-from tillbook.operators.joins import side_by_side
-from tillbook.operators.merge import clustered
 from tillbook.quality.profiles import shares
-from tillbook.risk import explain, scoring, trees
+from tillbook.risk import explain, scoring
 from tillbook.risk.encoding import Encoding
-from tillbook.risk.features import (
-    CASE,
-    EXCLUDED,
-    LABEL,
-    NEXT_YEAR_RATE,
-    TEST_YEAR,
-    TRAINING_YEAR,
-    labelled,
-)
+from tillbook.risk.features import CASE, EXCLUDED, LABEL
 from tillbook.risk.logistic import LogisticModel
 from tillbook.risk.scoring import RiskModel
 from tillbook.risk.training import TrainingSet, fit_logistic
@@ -38,32 +25,22 @@ from tillbook.session import run_together
 from tillbook.sources.schemas import require_columns
 from tillbook.sources.stored import Store
 
-_RATIOS = ("accuracy", "precision", "recall", "f1", "roc_auc")
-_METRICS_SCHEMA = f"""
-    best_model string, train_rows bigint, test_rows bigint,
-    model_results map<string, struct<
-        decision_threshold double, confusion_matrix array<array<bigint>>,
-        {", ".join(f"{name} double" for name in _RATIOS)}
-    >>
-"""
-
 
 class RiskWorkspace:
     def __init__(self, output: Store):
-        self._spark = output.spark
-        self._output = output
-        self._store = Store(output.spark, output.join("risk"))
+        self.output = output
+        self.store = Store(output.spark, output.join("risk"))
 
     def read(self, table: str) -> DataFrame:
-        return self._store.table(table).read()
+        return self.store.table(table).read()
 
     def write_features(self, cases: DataFrame) -> DataFrame:
         """Store all cases for scoring and the labelled ones for training; return the former."""
         known = cases.where(f"{LABEL} IS NOT NULL")
         (scoring_set, _), _ = run_together(
-            self._spark,
-            lambda: self._store.replace_all("features", scoring_set=cases, training_set=known),
-            lambda: self._output.report(risk_label_shares=shares(known, LABEL, "cases", "share")),
+            self.store.spark,
+            lambda: self.store.replace_all("features", scoring_set=cases, training_set=known),
+            lambda: self.output.report(risk_label_shares=shares(known, LABEL, "cases", "share")),
         )
         return scoring_set
 
@@ -72,10 +49,10 @@ class RiskWorkspace:
         document = {"name": model.name, "encoding": encoding.to_json()}
         if isinstance(model, TreeModel):
             document["ensemble"] = f"model/ensemble-{uuid4().hex}"
-            model.ensemble.save(self._store.join(document["ensemble"]))
+            model.ensemble.save(self.store.join(document["ensemble"]))
         else:
             document |= {"intercept": model.intercept, "coefficients": model.coefficients}
-        self._store.document("model/columns").write(
+        self.store.document("model/columns").write(
             {
                 "feature_columns": encoding.columns,
                 "numeric_columns": [column.name for column in encoding.numeric],
@@ -83,14 +60,14 @@ class RiskWorkspace:
                 "excluded_columns": EXCLUDED,
             }
         )
-        self._store.document("model/current").write(document)
+        self.store.document("model/current").write(document)
 
     def load_model(self) -> RiskModel:
-        document = self._store.document("model/current").read()
+        document = self.store.document("model/current").read()
         encoding = Encoding.from_json(document["encoding"])
         if document["name"] == LogisticModel.name:
             return LogisticModel(encoding, document["intercept"], document["coefficients"])
-        return TreeModel.load(document["name"], encoding, self._store.join(document["ensemble"]))
+        return TreeModel.load(document["name"], encoding, self.store.join(document["ensemble"]))
 
     def load_logistic_model(self) -> LogisticModel:
         """The saved model, for work that reads its coefficients."""
@@ -102,135 +79,29 @@ class RiskWorkspace:
     def write_predictions(self, cases: DataFrame, threshold: float | None = None) -> DataFrame:
         """Score the cases with the saved model, and store them together with their features."""
         predicted = scoring.predictions(self.load_model(), cases, threshold)
-        return self._store.table("outputs/predictions").replace(predicted)
+        return self.store.table("outputs/predictions").replace(predicted)
 
     def train(self) -> DataFrame:
         """Fit and save the logistic model on the stored features; return its predictions."""
         self.save_model(fit_logistic(TrainingSet.of(self.read("features/training_set"))))
         return self.write_predictions(self.read("features/scoring_set"))
 
-    def select_model(self) -> None:
-        """Fit all three models on the stored features; save the best, its predictions and metrics."""
-        known, cases = self.read("features/training_set"), self.read("features/scoring_set")
-        training = TrainingSet.of(known)
-        require_columns(cases, [*CASE, *training.encoding.columns], "the scoring set")
-        if labelled(known, TEST_YEAR).isEmpty():
-            raise InvalidDataError(f"fiscal year {TEST_YEAR} has no labelled cases to test on")
-
-        def contend(fit) -> tuple[RiskModel, dict]:
-            model = fit(training)
-            return model, scoring.evaluate_model(model, known)
-
-        fits = [fit_logistic, *(partial(TreeModel.fit, name) for name in trees.PARAMETERS)]
-        contenders = run_together(self._spark, *(partial(contend, fit) for fit in fits))
-        models = {model.name: model for model, _ in contenders}
-        results = {model.name: metrics for model, metrics in contenders}
-        best = scoring.best_model(results)
-
-        self.save_model(models[best])
-        self.write_predictions(cases, results[best]["decision_threshold"])
-        self._store.document("model/metrics").write(
-            {
-                "best_model": best,
-                "target_column": LABEL,
-                "min_acceptable_precision": MIN_PRECISION,
-                "training_year": TRAINING_YEAR,
-                "test_year": TEST_YEAR,
-                "train_rows": training.size,
-                "test_rows": results[best]["test_rows"],
-                "model_results": {name: _result(models[name], results[name]) for name in models},
-            }
-        )
-
-    def model_comparison(self) -> DataFrame:
-        """The stored metrics of the last selection, one row per model."""
-        path = self._store.document("model/metrics").current_file()
-        document = self._spark.read.json(path, schema=_METRICS_SCHEMA, multiLine=True)
-        matrix = "result.confusion_matrix"
-        return document.selectExpr("*", "explode(model_results) AS (model, result)").select(
-            "model",
-            "train_rows",
-            "test_rows",
-            *named(test_positives=f"{matrix}[1][0] + {matrix}[1][1]"),
-            "result.decision_threshold",
-            *named(tn=f"{matrix}[0][0]", fp=f"{matrix}[0][1]"),
-            *named(fn=f"{matrix}[1][0]", tp=f"{matrix}[1][1]"),
-            *(f"result.{name}" for name in _RATIOS),
-            *named(selected="model = best_model"),
-        )
-
     def explain(self) -> DataFrame:
         """Store the explanations of the stored predictions, and return the top drivers."""
+        model = self.load_logistic_model()
         cases, predicted = self.read("features/scoring_set"), self.read("outputs/predictions")
-        features = self._store.document("model/columns").read()["feature_columns"]
+        features = self.store.document("model/columns").read()["feature_columns"]
         require_columns(cases, features, "the scoring set")
         require_columns(predicted, [*features, *scoring.PREDICTION], "the predictions")
-        shap_values, _ = run_together(
-            self._spark,
-            lambda: explain.contributions(self.load_logistic_model(), cases),
+        _, shap_values = run_together(
+            self.store.spark,
             lambda: explain.require_same_cases(cases, predicted),
+            lambda: explain.contributions(model, cases),
         )
-        explained, _ = self._store.replace_all(
+        explained, _ = self.store.replace_all(
             "outputs",
             explained_predictions=explain.with_drivers(predicted, shap_values),
             feature_importance=explain.feature_importance(cases, shap_values),
         )
         drivers = explained.select(*CASE, LABEL, "risk_probability", *explain.DRIVER_DETAILS)
-        return self._store.table("outputs/top_drivers").replace(drivers)
-
-    def publish(self) -> DataFrame:
-        """Replace the three published tables; return a summary per year of what was stored."""
-        loaded_at = datetime.now(UTC)
-        predicted, drivers, importance = [
-            _finite(self.read(f"outputs/{name}")).withColumn("loaded_at", F.lit(loaded_at))
-            for name in ("explained_predictions", "top_drivers", "feature_importance")
-        ]
-        by_year = self._store.table("published/predictions", "fiscal_year")
-        predicted, (drivers, importance) = run_together(
-            self._spark,
-            partial(by_year.replace, clustered(predicted, *CASE)),
-            partial(
-                self._store.replace_all, "published", top_drivers=drivers, feature_importance=importance
-            ),
-        )
-        self._output.report(
-            published_risk_totals=side_by_side(
-                predicted.select(*_prediction_summary()),
-                drivers.selectExpr("count(*) AS driver_rows"),
-                importance.selectExpr(
-                    "count(*) AS features", "max(mean_abs_shap_value) AS max_importance"
-                ),
-            )
-        )
-        yearly = predicted.groupBy("fiscal_year").agg(*_prediction_summary())
-        explained = drivers.groupBy("fiscal_year").agg(*named(driver_rows="count(*)"))
-        both = yearly.join(explained, "fiscal_year", "left").fillna(0, ["driver_rows"])
-        return both.select(*yearly.columns[:2], "driver_rows", *yearly.columns[2:])
-
-
-def _result(model: RiskModel, metrics: dict) -> dict:
-    return {
-        "parameters": model.parameters,
-        **{name: metrics[name] for name in ("decision_threshold", *_RATIOS)},
-        "confusion_matrix": [[metrics["tn"], metrics["fp"]], [metrics["fn"], metrics["tp"]]],
-    }
-
-
-def _finite(rows: DataFrame) -> DataFrame:
-    """Infinite and not-a-number values become null, since dashboards cannot show them."""
-    floats = [name for name, kind in rows.dtypes if kind in ("double", "float")]
-    return rows.withColumns(
-        {name: F.expr(f"if(abs({name}) < double('inf'), {name}, NULL)") for name in floats}
-    )
-
-
-def _prediction_summary() -> list:
-    return named(
-        row_count="count(*)",
-        distinct_stores="count(DISTINCT store_id)",
-        distinct_categories="count(DISTINCT category)",
-        rows_with_outcome=f"count({NEXT_YEAR_RATE})",
-        rows_without_outcome=f"count_if({NEXT_YEAR_RATE} IS NULL)",
-        avg_risk_probability="avg(risk_probability)",
-        predicted_high_risk_count="count_if(predicted_high_margin_risk = 1)",
-    )
+        return self.store.table("outputs/top_drivers").replace(drivers)

@@ -134,9 +134,8 @@ def score_shrink(
 def score_delays(order_lines: DataFrame, suppliers: DataFrame, products: DataFrame) -> DataFrame:
     """Each order line's `delay_probability`, and the share of its cost exposed to that."""
     described = lookup(order_lines, products, "product_id", "category")
-    described = lookup(
-        described, suppliers, "supplier_id", "delay_risk_level", "supplier_region", "reliability_score"
-    )
+    traits = ("delay_risk_level", "supplier_region", "reliability_score")
+    described = lookup(described, suppliers, "supplier_id", *traits)
     adjustments = (_rate_when({test: step}, 0) for test, step in DELAY_ADJUSTMENTS.items())
     adjusted = sum(adjustments, _rate("delay_risk_level", DELAY_RATES, DEFAULT_DELAY_RATE))
     lowest, highest = map(F.lit, DELAY_PROBABILITY_RANGE)

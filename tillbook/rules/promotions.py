@@ -15,6 +15,8 @@ from tillbook.sources.scratch import materialize
 ALL_CATEGORIES = literal("All Categories")
 ALL_CHANNELS = literal("All Channels")
 
+_OFFER = ["offer_date", "offer_category", "offer_channel"]
+
 # `nullif` keeps a line whose own value reads like a wildcard from matching one scope twice.
 _SCOPES = [
     (category, channel)
@@ -31,7 +33,7 @@ def eligibility(
     offer = "struct(discount_pct IS NULL, -discount_pct, promotion_id, discount_pct)"
     per_scope = (
         _promotion_days(promotions, calendar)
-        .groupBy("offer_date", "offer_category", "offer_channel")
+        .groupBy(*_OFFER)
         .agg(*named(offers="count(*)", best=f"min({offer})"))
     )
     # Written down, its size is known, and Spark can leave the sale lines where they are.
@@ -159,7 +161,7 @@ def _eligible_lines(
     return (
         cells.agg(*named(lines="count(*)"))
         .selectExpr("calendar_date AS offer_date", "lines", f"inline(array({scopes}))")
-        .join(_promotion_days(promotions, calendar), ["offer_date", "offer_category", "offer_channel"])
+        .join(_promotion_days(promotions, calendar), _OFFER)
         .groupBy("promotion_id")
         .agg(*named(eligible_lines="sum(lines)"))
     )

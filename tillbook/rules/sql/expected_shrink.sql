@@ -14,7 +14,9 @@ SELECT
         CASE shrink_risk_level
             WHEN 'Low' THEN 0.006 WHEN 'Medium' THEN 0.014 WHEN 'High' THEN 0.03 ELSE 0.01
         END::DOUBLE
-        * CASE risk_profile WHEN 'Low' THEN 0.85 WHEN 'Medium' THEN 1.35 WHEN 'High' THEN 2 ELSE 1 END
+        * CASE risk_profile
+            WHEN 'Low' THEN 0.85 WHEN 'Medium' THEN 1.35 WHEN 'High' THEN 2 ELSE 1
+        END
         * CASE category
             WHEN 'Apparel & Accessories' THEN 1.1 WHEN 'Beauty' THEN 1.45
             WHEN 'Household Essentials' THEN 1.05 WHEN 'Food & Beverage' THEN 0.75

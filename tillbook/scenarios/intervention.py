@@ -1,4 +1,6 @@
-"""The shortest greedy series of presets that brings a flagged case below the threshold."""
+"""A greedy series of presets that brings a flagged case below the threshold."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
@@ -16,55 +18,59 @@ MIN_GAIN = 0.001
 def plan(predictions: DataFrame, model: LogisticModel, remedies: Presets = REMEDIES) -> DataFrame:
     """Apply the most helpful remedy to each case again and again, while it is flagged and it helps.
 
-    Cases do not affect each other, so the steps are a fold inside each row and all of them take one
-    pass. Its state is the lever values, the probability and the remedies kept so far.
+    Cases do not affect each other, so the steps are a fold inside each row, and all of them
+    together take one pass without a shuffle.
     """
+    # The fold's state. `unmoved` is the part of the log-odds that no lever has a say in.
     start = record(
         probability="risk_probability",
-        levers=f"array({', '.join(map(levers.current, LEVERS))})",
         kept="cast(array() AS array<string>)",
+        levers=f"array({', '.join(map(levers.current, LEVERS))})",
+        unmoved=add_up([sql for name, sql in model.impacts().items() if name not in LEVERS]),
     )
-    trials = ", ".join(_trial(model, name, factors) for name, factors in remedies.items())
-    improved = record(
-        probability="best.probability", levers="best.levers", kept="array_append(now.kept, best.name)"
-    )
-    keep_if_better = f"best -> if(now.probability - best.probability >= {MIN_GAIN}, {improved}, now)"
-    step = f"transform(array(array_min(array({trials}))), {keep_if_better})[0]"
-    goes_on = "now.probability >= decision_threshold AND size(now.kept) = steps_done"
-    fold = f"aggregate(sequence(0, {MAX_STEPS - 1}), {start}, (now, steps_done) -> if({goes_on}, {step}, now))"
-
-    unmoved = add_up([sql for name, sql in model.impacts().items() if name not in LEVERS])
+    trials = ", ".join(_after_remedy(model, name, factors) for name, factors in remedies.items())
+    fold = f"""aggregate(
+        sequence(0, {MAX_STEPS - 1}),
+        {start},
+        (now, steps_tried) -> if(
+            now.probability >= decision_threshold AND size(now.kept) = steps_tried,
+            coalesce(
+                array_min(filter(
+                    array({trials}), trial -> now.probability - trial.probability >= {MIN_GAIN}
+                )),
+                now
+            ),
+            now
+        )
+    )"""
     outcomes = {
         "not_flagged": "risk_probability < decision_threshold",
         "cleared": "result.probability < decision_threshold",
         "limit": f"size(result.kept) = {MAX_STEPS}",
     }
-    return (
-        predictions.select("*", *named(unmoved=f"explode(array({unmoved}))"))
-        .select("*", *named(result=fold))
-        .select(
-            *CASE,
-            "decision_threshold",
-            *named(
-                original_probability="risk_probability",
-                final_probability="result.probability",
-                rounds="size(result.kept)",
-                presets="array_join(result.kept, ' > ')",
-                outcome=first_match(outcomes, "stuck"),
-            ),
-        )
+    return predictions.select("*", *named(result=fold)).select(
+        *CASE,
+        "decision_threshold",
+        *named(
+            original_probability="risk_probability",
+            final_probability="result.probability",
+            rounds="size(result.kept)",
+            presets="array_join(result.kept, ' > ')",
+            outcome=first_match(outcomes, "stuck"),
+        ),
     )
 
 
-def _trial(model: LogisticModel, name: str, factors: dict[str, float]) -> str:
-    """One remedy applied to the state `now`. Trials sort by probability and then by name."""
+def _after_remedy(model: LogisticModel, name: str, factors: Mapping[str, float]) -> str:
+    """The state that follows `now`. States compare by probability, then by the remedy's name."""
     moved = {
         lever: levers.feasible(lever, f"now.levers[{n}] * {literal(factors.get(lever, 1.0))}")
         for n, lever in enumerate(LEVERS)
     }
-    impacts = [sql for input_name, sql in model.impacts(moved).items() if input_name in LEVERS]
+    impacts = [sql for feature, sql in model.impacts(moved).items() if feature in LEVERS]
     return record(
-        probability=model.probability(["unmoved", *impacts]),
-        name=literal(name),
+        probability=model.probability(["now.unmoved", *impacts]),
+        kept=f"array_append(now.kept, {literal(name)})",
         levers=f"array({', '.join(moved.values())})",
+        unmoved="now.unmoved",
     )

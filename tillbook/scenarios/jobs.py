@@ -76,9 +76,16 @@ def risk_worklist(
 ) -> DataFrame:
     """Ranked review lists per fiscal year and review mode. Filters leave the ranks as they are."""
     lists = worklist.review_lists(RiskStudy(spark, data_dir, refresh_dir).predictions)
-    return worklist.narrowed(
-        lists, fiscal_year=fiscal_year, store_id=store_id, category=category, predicted_risk_band=band
-    )
+    case = {"fiscal_year": fiscal_year, "store_id": store_id, "category": category}
+    return worklist.narrowed(lists, **case, predicted_risk_band=band)
+
+
+def risk_worklist_choices(
+    spark: SparkSession, data_dir: str, refresh_dir: str | None = None
+) -> DataFrame:
+    """The years, modes, categories and bands that the review lists offer, with case counts."""
+    predictions = RiskStudy(spark, data_dir, refresh_dir).predictions
+    return worklist.choices(worklist.review_lists(predictions))
 
 
 def intervention_plan(

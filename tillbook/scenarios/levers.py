@@ -136,7 +136,7 @@ def lever_changes(scenarios: DataFrame) -> DataFrame:
 
 
 def lever_ranges(scenarios: DataFrame, cases: DataFrame) -> DataFrame:
-    """One row per scenario and lever, with the range that the spread over `cases` makes plausible."""
+    """One row per scenario and lever, with its plausible range given the spread over `cases`."""
     ranges = one_row_each(
         record(
             lever=literal(lever),

@@ -62,6 +62,12 @@ def review_lists(predictions: DataFrame) -> DataFrame:
     )
 
 
+def choices(lists: DataFrame) -> DataFrame:
+    """The combinations of filters under which a list has cases, in the order a menu shows them."""
+    filters = ["fiscal_year", "case_mode", "category", "predicted_risk_band"]
+    return lists.groupBy(*filters).agg(*named(cases="count(*)")).sort(*filters)
+
+
 def narrowed(rows: DataFrame, **wanted: str | int | None) -> DataFrame:
     """The rows that have the wanted value in each column; None leaves a column unfiltered."""
     for column, value in wanted.items():

@@ -124,6 +124,12 @@ class Store:
     def table(self, name: str, partition_by: str | None = None) -> StoredTable:
         return StoredTable(self.spark, self.join(name), partition_by)
 
+    def tables(self, folder: str) -> dict[str, StoredTable]:
+        """The tables that are stored in one subfolder, by name."""
+        names = Folder(self.spark, self.path).children(folder)
+        found = {name: self.table(f"{folder}/{name}") for name in names}
+        return {name: table for name, table in found.items() if table.exists()}
+
     def document(self, name: str) -> Document:
         return Document(self.spark, self.join(name))
 

@@ -18,11 +18,12 @@ def weekly_margin_at_risk(
     sales: DataFrame, returns: DataFrame, shrink: DataFrame, calendar: DataFrame
 ) -> DataFrame:
     """Revenue, and what markdowns, refunds and shrink take from it, per store and week."""
+    store_day = ["store_id", "date_id"]
     events = union_all(
         [
-            staging.sales(sales).select("store_id", "date_id", "net_sales_revenue", "markdown_loss"),
-            returns.select("store_id", "date_id", "refund_amount"),
-            shrink.selectExpr("store_id", "date_id", "estimated_shrink_value AS shrink_value"),
+            staging.sales(sales).select(*store_day, "net_sales_revenue", "markdown_loss"),
+            returns.select(*store_day, "refund_amount"),
+            shrink.selectExpr(*store_day, "estimated_shrink_value AS shrink_value"),
         ]
     )
     amounts = ("net_sales_revenue", "markdown_loss", "refund_amount", "shrink_value")

@@ -54,7 +54,7 @@ def stream_return_matching(
     output_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Match returns with their sale lines as both arrive, exposing refunds without a recent sale."""
+    """Match returns with their sale lines as both arrive, exposing refunds with no recent sale."""
     raw = RawLayer(spark, data_dir)
     streams = (raw.stream(table, files_per_batch) for table in ("fact_return", "fact_sales"))
     return return_matching.matched_returns(Store(spark, output_dir), *streams).catch_up()
@@ -68,7 +68,8 @@ def stream_shrink_investigations(
 ) -> DataFrame:
     """An alert for each stock loss that has to be investigated, marked if staff did not flag it."""
     raw = RawLayer(spark, data_dir)
-    alerts = investigation_alerts(raw.stream("fact_shrink_event", files_per_batch), raw["dim_store"])
+    events = raw.stream("fact_shrink_event", files_per_batch)
+    alerts = investigation_alerts(events, raw["dim_store"])
     return live_table.appended(Store(spark, output_dir), "shrink_alerts", alerts).catch_up()
 
 

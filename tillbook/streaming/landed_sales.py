@@ -34,7 +34,8 @@ def daily_sales(store: Store, landed: DataFrame) -> LiveTable:
         # line has left could not be found again.
         if standing.notes().get("batch") != batch_id:
             months = partitions_touched(standing, versions, "sales_id")
-            lines = latest(standing.read(months).unionByName(versions), ["sales_id"], landing.VERSION)
+            known = standing.read(months).unionByName(versions)
+            lines = latest(known, ["sales_id"], landing.VERSION)
             notes = {"batch": batch_id, "months": months}
             standing.replace_partitions(clustered(lines, PARTITION), months, notes)
         months = standing.notes()["months"]

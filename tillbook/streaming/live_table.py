@@ -24,7 +24,8 @@ class LiveTable:
 
     def start(self, **trigger) -> StreamingQuery:
         """Start the stream, for example with `processingTime="5 minutes"`."""
-        writer = self.writer.option("checkpointLocation", self.store.join(f"checkpoints/{self.name}"))
+        checkpoint = self.store.join(f"checkpoints/{self.name}")
+        writer = self.writer.option("checkpointLocation", checkpoint)
         return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> DataFrame:
@@ -37,7 +38,8 @@ def appended(store: Store, name: str, rows: DataFrame) -> LiveTable:
     """A table of a stream's rows. Spark's file sink adds each of them exactly once."""
     path = store.join(f"live/{name}")
     writer = rows.writeStream.format("parquet").option("path", path)
-    return LiveTable(store, name, writer, lambda: store.spark.read.schema(rows.schema).parquet(path))
+    reader = store.spark.read.schema(rows.schema)
+    return LiveTable(store, name, writer, lambda: reader.parquet(path))
 
 
 def upserted(

@@ -14,7 +14,7 @@ from tillbook.functions.expressions import named, ratio
 from tillbook.operators.joins import union_all
 from tillbook.operators.merge import clustered
 from tillbook.sources.scratch import materialized
-from tillbook.sources.stored import Store
+from tillbook.sources.stored import Store, StoredTable
 from tillbook.streaming.live_table import LiveTable
 
 NAME = "matched_returns"
@@ -28,55 +28,53 @@ _BEFORE, _AFTER = (span // timedelta(microseconds=1) for span in (SALE_BEFORE, S
 _PERIOD = _BEFORE
 
 _RETURN = ["return_id", "sales_id", "refund_amount", "loaded", "period"]
-_SALE = ["sales_id", "transaction_id", "original_net_sales_revenue", "loaded", "period"]
+_SALE = ["sales_id", "transaction_id", "net_sales_revenue", "loaded", "period"]
 
 
 def matched_returns(store: Store, returns: DataFrame, sales: DataFrame) -> LiveTable:
-    arrivals = union_all(
-        [
-            returns.selectExpr("true AS is_return", "return_id", "sales_id", "refund_amount", "created_at"),
-            sales.selectExpr(
-                "false AS is_return",
-                "sales_id",
-                "transaction_id",
-                "net_sales_revenue AS original_net_sales_revenue",
-                "created_at",
-            ),
-        ]
-    ).select("*", *named(loaded="unix_micros(created_at)", period=_period_of("unix_micros(created_at)")))
-
-    lines = store.table("live/recent_sale_lines", "period")
+    returned, sold = _timed(returns).select(*_RETURN), _timed(sales).select(*_SALE)
+    lines = store.table("live/seen_sale_lines", "period")
     matches = store.table(f"live/{NAME}", "period")
-    lines.create_if_missing(arrivals.select(*_SALE).schema)
-    matches.create_if_missing(_match(arrivals.select(*_RETURN), lines.read()).schema)
+    lines.create_if_missing(sold.schema)
+    matches.create_if_missing(_match(returned, lines.read()).schema)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         done = {"batch": batch_id}
-        if matches.notes() == done:
-            return
         if lines.notes() != done:
             lines.append(batch.where("NOT is_return").select(*_SALE), done)
-        # The load times of the returns that this batch brings, or that its sale lines can match.
-        first, last = batch.selectExpr(
-            f"min(loaded - if(is_return, 0, {_AFTER}))", f"max(loaded + if(is_return, 0, {_BEFORE}))"
-        ).first()
-        if first is None:
-            return
-        stored = matches.read(_periods(first, last))
-        is_open = f"NOT matched AND loaded BETWEEN {first} AND {last}"
-        earliest_sale, latest_sale = first - _BEFORE, last + _AFTER
-        candidates = lines.read(_periods(earliest_sale, latest_sale)).where(
-            f"loaded BETWEEN {earliest_sale} AND {latest_sale}"
-        )
-        with materialized(store.spark, batch.where("is_return").select(*_RETURN), NAME) as new:
-            revised = _match(new.union(stored.where(is_open).select(*_RETURN)), candidates)
-            rows = clustered(stored.where(f"NOT ({is_open})").unionByName(revised), "period")
-            matches.replace_partitions(rows, _periods(first, last), done)
-
-    writer = arrivals.drop("created_at").writeStream.foreachBatch(merge)
+        first, last = _reach(batch)
+        if first is not None and matches.notes() != done:
+            with materialized(store.spark, batch.where("is_return").select(*_RETURN), NAME) as new:
+                rows = _rematched(matches, lines, new, first, last)
+                matches.replace_partitions(rows, _periods(first, last), done)
+
+    arrivals = union_all(
+        [returned.selectExpr("*", "true AS is_return"), sold.selectExpr("*", "false AS is_return")]
+    )
+    writer = arrivals.writeStream.foreachBatch(merge)
     return LiveTable(store, NAME, writer, lambda: matches.read().drop("loaded", "period"))
 
 
+def _reach(batch: DataFrame) -> tuple[int | None, int | None]:
+    """The first and last load time of the returns that a batch brings or its sales can match."""
+    earliest, latest = f"if(is_return, 0, {-_AFTER})", f"if(is_return, 0, {_BEFORE})"
+    return batch.selectExpr(f"min(loaded + {earliest})", f"max(loaded + {latest})").first()
+
+
+def _rematched(
+    matches: StoredTable, lines: StoredTable, new_returns: DataFrame, first: int, last: int
+) -> DataFrame:
+    """The new content of the periods in reach: new and unmatched returns are tried (again)."""
+    stored = matches.read(_periods(first, last))
+    is_open = f"NOT matched AND loaded BETWEEN {first} AND {last}"
+    first_sale, last_sale = first - _BEFORE, last + _AFTER
+    candidates = lines.read(_periods(first_sale, last_sale)).where(
+        f"loaded BETWEEN {first_sale} AND {last_sale}"
+    )
+    revised = _match(new_returns.union(stored.where(is_open).select(*_RETURN)), candidates)
+    return clustered(stored.where(f"NOT ({is_open})").unionByName(revised), "period")
+
+
 def _match(returns: DataFrame, lines: DataFrame) -> DataFrame:
     sold = lines.drop("period").withColumnsRenamed({"sales_id": "line_id", "loaded": "line_loaded"})
     in_time = (sold.line_loaded - returns.loaded).between(-_BEFORE, _AFTER)
@@ -84,13 +82,17 @@ def _match(returns: DataFrame, lines: DataFrame) -> DataFrame:
         *_RETURN,
         *named(matched="line_id IS NOT NULL"),
         "transaction_id",
-        "original_net_sales_revenue",
-        *named(refund_to_sale_ratio=ratio("refund_amount", "original_net_sales_revenue")),
+        *named(
+            original_net_sales_revenue="net_sales_revenue",
+            refund_to_sale_ratio=ratio("refund_amount", "net_sales_revenue"),
+        ),
     )
 
 
-def _period_of(instant: str) -> str:
-    return f"({instant} - pmod({instant}, {_PERIOD})) div {_PERIOD}"
+def _timed(rows: DataFrame) -> DataFrame:
+    loaded = "unix_micros(created_at)"
+    period = f"({loaded} - pmod({loaded}, {_PERIOD})) div {_PERIOD}"
+    return rows.select("*", *named(loaded=loaded, period=period))
 
 
 def _periods(first: int, last: int) -> range:

@@ -1,7 +1,9 @@
 WITH events AS (
     SELECT store_id, date_id, net_sales_revenue AS net, markdown_loss AS markdown FROM staged_sales
-    UNION ALL BY NAME SELECT store_id, date_id, refund_amount AS refund FROM fact_return
-    UNION ALL BY NAME SELECT store_id, date_id, estimated_shrink_value AS loss FROM fact_shrink_event
+    UNION ALL BY NAME
+    SELECT store_id, date_id, refund_amount AS refund FROM fact_return
+    UNION ALL BY NAME
+    SELECT store_id, date_id, estimated_shrink_value AS loss FROM fact_shrink_event
 )
 SELECT
     store_id, week_start,

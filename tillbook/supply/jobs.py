@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.sources.raw import RawLayer
 from tillbook.sources.stored import Store
-from tillbook.supply import orders, replenishment
+from tillbook.supply import orders, replenishment, sourcing
 from tillbook.warehouse.models import Warehouse
 
 
@@ -29,6 +29,12 @@ def primary_supplier(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.primary_suppliers(raw["dim_product"], order_lines, raw["dim_supplier"])
 
 
+def supplier_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A supplier for every product by its category's sourcing mix, needing no order history."""
+    raw = RawLayer(spark, data_dir)
+    return sourcing.assign_suppliers(raw["dim_product"], raw["dim_supplier"])
+
+
 def approx_lead_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each supplier's real lead times: exact moments, approximate quartiles and tail."""
     raw = RawLayer(spark, data_dir)

@@ -1,0 +1,50 @@
+"""Assigning suppliers to products by a regional sourcing mix."""
+
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tillbook.functions.expressions import first_match, literal, named
+from tillbook.operators.joins import join_summary
+from tillbook.operators.ordered import row_numbers
+
+# The percentage of products that is bought in each region.
+IMPORTED_CATEGORIES = ("Hardlines", "Beauty", "Apparel & Accessories", "Home Furnishings & Decor")
+IMPORT_MIX = {"Domestic": 40, "Asia-Pacific": 38, "Mexico": 8, "Canada": 5, "Europe": 9}
+LOCAL_MIX = {"Domestic": 72, "Mexico": 12, "Canada": 7, "Asia-Pacific": 6, "Europe": 3}
+
+ANY_REGION = "Any region"
+SEED = 42
+
+
+def assign_suppliers(products: DataFrame, suppliers: DataFrame, seed: int = SEED) -> DataFrame:
+    """Draw a region for each product, then one of its suppliers, or any if it has none.
+
+    Both draws are seeded hashes of the product id, so they repeat exactly. Suppliers are numbered
+    within their region, and a product looks its number up instead of meeting them all.
+    """
+    regions = f"array_distinct(array(supplier_region, {literal(ANY_REGION)}))"
+    pooled = suppliers.selectExpr("supplier_id", f"explode({regions}) AS sourcing_region")
+    numbered = row_numbers(pooled, ["sourcing_region"], ["supplier_id"], "place")
+    regional = suppliers.groupBy("supplier_region").agg(*named(candidates="count(*)"))
+
+    imported = F.col("category").isin(*IMPORTED_CATEGORIES)
+    region = F.when(imported, _draw(IMPORT_MIX, seed)).otherwise(_draw(LOCAL_MIX, seed))
+    drawn = products.select("product_id", *named(supplier_region=region))
+    candidates = F.coalesce("candidates", suppliers.selectExpr("nullif(count(*), 0)").scalar())
+    chosen = join_summary(drawn, regional, ["supplier_region"]).select(
+        "product_id",
+        *named(
+            sourcing_region=f"if(candidates > 0, supplier_region, {literal(ANY_REGION)})",
+            place=F.pmod(F.expr(f"xxhash64({seed}, 'supplier', product_id)"), candidates) + 1,
+        ),
+    )
+    assigned = chosen.join(numbered, ["sourcing_region", "place"], "left")
+    return assigned.select("product_id", "sourcing_region", "supplier_id")
+
+
+def _draw(mix: dict[str, int], seed: int) -> Column:
+    lot = f"pmod(xxhash64({seed}, 'region', product_id), 100)"
+    limits = zip(mix, accumulate(mix.values()))
+    return first_match({region: f"{lot} < {limit}" for region, limit in limits})

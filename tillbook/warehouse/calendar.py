@@ -23,6 +23,5 @@ def supply_dates(order_lines: DataFrame, shipments: DataFrame) -> DataFrame:
 
 def weeks(calendar: DataFrame) -> DataFrame:
     """The calendar's Sunday-to-Saturday weeks, each known by its lowest `date_id`."""
-    return calendar.groupBy(week_number("calendar_date").alias("week")).agg(
-        *named(date_id="min(date_id)", week_end_date="max(calendar_date)")
-    )
+    week = named(week=week_number("calendar_date"))
+    return calendar.groupBy(*week).agg(*named(date_id="min(date_id)"))

@@ -8,7 +8,7 @@ nothing for a key, its measures are 0.
 from pyspark.sql import Column, DataFrame
 
 from tillbook.functions.expressions import band, money, money_sums, named, ratio, sums
-from tillbook.operators.joins import lookup
+from tillbook.operators.joins import join_null_safe, lookup
 from tillbook.sources.schemas import SNAPSHOT_UNITS
 from tillbook.warehouse import columns, deliveries
 
@@ -45,7 +45,8 @@ def executive_kpis(
         overstock_snapshot_rate=ratio("overstock_snapshots", "snapshot_count"),
         fulfillment_delay_rate=ratio("delayed_shipments", "shipment_count"),
     )
-    return quarters.select("*", *executive).select(*columns.EXECUTIVE_KPIS)
+    counted = _with_transactions(quarters, sales, QUARTER)
+    return counted.select("*", *executive).select(*columns.EXECUTIVE_KPIS)
 
 
 def return_shrink_leakage(sales: DataFrame, returns: DataFrame, shrink: DataFrame) -> DataFrame:
@@ -68,7 +69,8 @@ def store_category_profitability(
         returns.groupBy(*grain).agg(*return_measures()),
         shrink.groupBy(*grain).agg(*shrink_measures()),
     )
-    described = lookup(totals, stores, "store_id", "region", "store_name", "store_format")
+    counted = _with_transactions(totals, sales, grain)
+    described = lookup(counted, stores, "store_id", "region", "store_name", "store_format")
     return described.select(*columns.STORE_CATEGORY_PROFITABILITY)
 
 
@@ -162,11 +164,15 @@ def _stock_measures() -> list[Column]:
 
 def _sales_beside(sales: DataFrame, grain: list[str], *other_totals: DataFrame) -> DataFrame:
     """Sales totals per key with the other facts' totals and the margin KPIs."""
-    sold = sales.groupBy(*grain).agg(
-        *sales_measures(), *named(transactions="count(DISTINCT transaction_id)")
-    )
+    sold = sales.groupBy(*grain).agg(*sales_measures())
     joined = sold
     for totals in other_totals:
         joined = joined.join(totals, grain, "left")
     zeroed = {name: f"coalesce({name}, 0)" for name in joined.columns if name not in sold.columns}
     return joined.select(*sold.columns, *named(**zeroed)).select("*", *margin_kpis())
+
+
+def _with_transactions(totals: DataFrame, sales: DataFrame, grain: list[str]) -> DataFrame:
+    """Counted apart, because a distinct count would drag every sum along on each receipt."""
+    receipts = sales.groupBy(*grain).agg(*named(transactions="count(DISTINCT transaction_id)"))
+    return join_null_safe(totals, receipts, grain, "inner")
