@@ -8,7 +8,7 @@ from tests.support import assert_same_rows, defined_rows, keyed, read_raw, recor
 from tillbook.errors import InvalidDataError, MissingInputError
 from tillbook.ingest import jobs
 from tillbook.ingest.loading import load_table
-from tillbook.sources.csv_files import write_csv
+from tillbook.sources.csv_files import MULTI_LINE_SETTING, read_csv, write_csv
 from tillbook.sources.raw import RawLayer
 from tillbook.sources.schemas import DIMENSIONS, SCHEMAS
 from tillbook.sources.stored import Store
@@ -42,6 +42,24 @@ def test_columns_are_found_by_name(spark, tmp_path):
     assert (loaded.supplier_id, loaded.reliability_score) == ("V1", Decimal("91.50"))
 
 
+def test_one_large_file_is_split_if_values_hold_no_line_breaks(spark, tmp_path, configure):
+    configure({MULTI_LINE_SETTING: "false", "spark.sql.files.maxPartitionBytes": "4k"})
+    csv_dir = deliver(tmp_path, HEADER, *(f'V{n},"",,{n},,' for n in range(2000)))
+    rows = read_csv(spark, csv_dir, SCHEMAS["dim_supplier"])
+    assert rows.rdd.getNumPartitions() > 1
+    assert rows.where("supplier_name = '' AND supplier_region IS NULL").count() == 2000
+
+
+def test_implausible_dates_share_one_partition(spark, tmp_path):
+    header = ",".join(SCHEMAS["fact_shrink_event"].columns)
+    days = ["20240131", "", "-5", "20241301", "9223372036854775807"]
+    lines = [f"E{n},{day},,,,,," for n, day in enumerate(days)]
+    store, csv_dir = Store(spark), deliver(tmp_path, header, *lines, table="fact_shrink_event")
+    load_table(store, csv_dir, "fact_shrink_event")
+    stored = store.table("raw/fact_shrink_event")
+    assert (stored.read([202401]).count(), stored.read([0]).count()) == (1, 4)
+
+
 @pytest.fixture(scope="module")
 def loaded_store(spark, tmp_path_factory):
     store = Store(spark, tmp_path_factory.mktemp("out"))

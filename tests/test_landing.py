@@ -121,3 +121,7 @@ def test_a_correction_moves_its_row_and_rewrites_only_the_months_concerned(spark
     assert outcome == {(20240305, "updated"), (20240205, "unchanged")}
     assert stored.read([202401]).count() == 0
     assert stored.read([202402]).inputFiles() == february
+
+    files = sorted(stored.read().inputFiles())
+    merged.merge(raw["landing_csv"])
+    assert sorted(stored.read().inputFiles()) == files

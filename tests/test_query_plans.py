@@ -9,6 +9,7 @@ from tillbook.catalog import all_jobs
 from tillbook.reports.jobs import yearly_executive_trend
 from tillbook.rules.jobs import promotion_eligibility
 from tillbook.scenarios.jobs import scenario_scoring
+from tillbook.warehouse import enriched
 from tillbook.warehouse.jobs import sales_enriched
 from tillbook.warehouse.models import ENRICHED_TABLES, MARTS, Warehouse
 
@@ -38,8 +39,9 @@ def test_no_model_forces_a_broadcast(spark, tiny_data, configure):
 
 
 def test_row_level_work_needs_no_shuffle_while_dimensions_are_small(spark, small_data, refresh_dir):
+    sources = ("fact_sales", "dim_calendar", "dim_store", "dim_product", "dim_promotion")
     for rows in (
-        Warehouse(spark, small_data).sales_enriched,
+        enriched.sales(*map(Warehouse(spark, small_data).staged, sources)),
         promotion_eligibility(spark, small_data),
         scenario_scoring(spark, small_data, refresh_dir),
     ):

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import month_key
-from tillbook.operators.merge import clustered
+from tillbook.operators.distribution import clustered
 from tillbook.sources.schemas import SCHEMAS
 
 PARTITION = "event_month"

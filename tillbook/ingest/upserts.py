@@ -10,14 +10,16 @@ from pyspark.sql import DataFrame
 from tillbook.functions.expressions import first_match, named
 from tillbook.ingest import landing
 from tillbook.ingest.layout import PARTITION, arranged, with_partition
-from tillbook.operators.joins import union_all
-from tillbook.operators.merge import partitions_touched
+from tillbook.operators.joins import lookup
+from tillbook.operators.merge import partitions_of
 from tillbook.operators.ordered import latest
 from tillbook.session import run_together
 from tillbook.sources.schemas import SCHEMAS
 from tillbook.sources.scratch import materialize
 from tillbook.sources.stored import Store
 
+_VERSION = f"struct({', '.join(landing.VERSION)})"
+
 
 class MergedTable:
     """The table `merged/<name>`. It starts from `base`, which only the first merge reads."""
@@ -32,10 +34,12 @@ class MergedTable:
     def merge(self, batch: DataFrame) -> None:
         """Apply a batch of landing rows, and quarantine those that are rejected."""
         classified = materialize(landing.records_for(batch, self._name), "landed")
+        records = landing.accepted(classified, self._name)
+        apply = self._update if self._table.exists() else self._create
         run_together(
             self._store.spark,
             lambda: landing.quarantine(self._store, self._name, classified),
-            lambda: self._apply(landing.accepted(classified, self._name)),
+            lambda: apply(materialize(latest(records, [self._key], landing.VERSION), "winners")),
         )
 
     def read(self, **previous: str) -> DataFrame:
@@ -51,29 +55,30 @@ class MergedTable:
         outcome = named(source_record_id="record_id", change=first_match(changes, "updated"))
         return self._table.read().select(*self._columns, *named(**earlier), *outcome)
 
-    def _apply(self, records: DataFrame) -> None:
-        winners = materialize(latest(records, [self._key], landing.VERSION), "winners")
-        if self._table.exists():
-            months = partitions_touched(self._table, with_partition(winners, self._name), self._key)
+    def _create(self, winners: DataFrame) -> None:
+        untouched = named(
+            received_at="timestamp(NULL)",
+            record_id="bigint(NULL)",
+            original=f"if(false, {self._values}, NULL)",
+        )
+        self._table.replace(self._overlay(self._base.select(*self._columns, *untouched), winners))
+
+    def _update(self, winners: DataFrame) -> None:
+        """Rewrite the months that newer records enter or leave. Of the rest, only keys are read."""
+        held = self._table.read().join(winners, self._key, "left_semi")
+        compared = lookup(winners, held, self._key, PARTITION, held_version=_VERSION)
+        newer = materialize(compared.where(f"({_VERSION} <= held_version) IS NOT TRUE"), "newer")
+        leaving, entering = newer.dropna(subset=PARTITION), with_partition(newer, self._name)
+        months = partitions_of(self._table, leaving.union(entering))
+        if months:
             current = self._table.read(months).drop(PARTITION)
-        else:
-            untouched = named(
-                received_at="timestamp(NULL)",
-                record_id="bigint(NULL)",
-                original=f"if(false, {self._values}, NULL)",
-            )
-            months, current = [], self._base.select(*self._columns, *untouched)
-        merged = arranged(self._combine(current, winners), self._name)
-        self._table.replace_partitions(merged, months)
+            merged = self._overlay(current, newer.select(*winners.columns))
+            self._table.replace_partitions(merged, months)
 
-    def _combine(self, current: DataFrame, winners: DataFrame) -> DataFrame:
-        """Only rows that a record contests are compared; the others pass straight through."""
-        contested = current.join(winners, self._key, "left_semi").select(
-            *self._columns,
-            *landing.VERSION,
-            *named(first_values=f"if(record_id IS NULL, {self._values}, original)"),
-        )
-        versions = union_all([contested, winners])
-        settled = latest(versions, [self._key], landing.VERSION, original="max(first_values)")
-        uncontested = current.join(winners, self._key, "left_anti")
-        return uncontested.unionByName(settled.drop("first_values"))
+    def _overlay(self, current: DataFrame, winners: DataFrame) -> DataFrame:
+        """The winners in place of the current rows with their keys, arranged for writing."""
+        replaced = current.join(winners, self._key, "left_semi")
+        first_values = f"if(record_id IS NULL, {self._values}, original)"
+        changed = lookup(winners, replaced, self._key, original=first_values)
+        kept = current.join(winners, self._key, "left_anti")
+        return arranged(kept.unionByName(changed), self._name)

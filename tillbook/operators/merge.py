@@ -4,15 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from tillbook.operators.distribution import clustered
 from tillbook.operators.joins import join_null_safe
 from tillbook.sources.stored import StoredTable
 
 
-def clustered(rows: DataFrame, partition_by: str, *sort_by: str) -> DataFrame:
-    """Arrange rows for a partitioned write of well-sized files; a large partition is split."""
-    return rows.hint("rebalance", partition_by).sortWithinPartitions(partition_by, *sort_by)
-
-
 def partitions_of(table: StoredTable, rows: DataFrame) -> list[int | None]:
     """The partitions of `table` into which `rows` fall."""
     return [row[0] for row in rows.select(table.partition_by).distinct().collect()]

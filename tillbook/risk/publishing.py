@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.expressions import named
+from tillbook.operators.distribution import clustered
 from tillbook.operators.joins import side_by_side
-from tillbook.operators.merge import clustered
 from tillbook.risk.features import CASE, NEXT_YEAR_RATE
 from tillbook.risk.workspace import RiskWorkspace
 from tillbook.session import run_together

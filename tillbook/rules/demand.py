@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.expressions import by_value, literal, literals, named
+from tillbook.sources.scratch import materialize
 from tillbook.warehouse.marts import QUARTER
 from tillbook.warehouse.staging import FISCAL_YEARS
 
@@ -45,8 +46,10 @@ def quarterly_index(
     ).withColumn("fiscal_quarter", F.expr("explode(sequence(1, 4))"))
     grain = ["store_id", "category", *QUARTER]
     sold = sales.groupBy(*grain).agg(*named(lines="count(*)"))
+    # Written down, this side proves small, and Spark does not think of broadcasting the stores.
+    category_quarters = materialize(_category_quarters(products, calendar), "category-demand")
     return (
-        store_quarters.join(_category_quarters(products, calendar), QUARTER)
+        store_quarters.join(category_quarters, QUARTER)
         .join(sold, grain, "left")
         .select(
             *grain,

@@ -158,10 +158,12 @@ def _eligible_lines(
     """Lines are counted per day, category and channel before they meet any promotion."""
     cells = _dated_lines(sales, calendar, products).groupBy("calendar_date", "category", "channel")
     scopes = ", ".join(f"struct({a} AS offer_category, {b} AS offer_channel)" for a, b in _SCOPES)
+    # Spark would size the days like the promotions they come from, and might broadcast them.
+    days = _promotion_days(promotions, calendar).hint("merge")
     return (
         cells.agg(*named(lines="count(*)"))
         .selectExpr("calendar_date AS offer_date", "lines", f"inline(array({scopes}))")
-        .join(_promotion_days(promotions, calendar), _OFFER)
+        .join(days, _OFFER)
         .groupBy("promotion_id")
         .agg(*named(eligible_lines="sum(lines)"))
     )

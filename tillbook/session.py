@@ -20,6 +20,8 @@ RUNTIME_DEFAULTS = {
 STARTUP_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # A refresh generates several hundred classes and reuses many; Spark would keep only 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -1,7 +1,8 @@
 """Headered CSV files in which every value survives: nulls, empty text, spaces and line breaks.
 
 A bare empty field is null and `""` is empty text. Because a value may span lines, each file is read
-by one task, so a large table should be delivered as many files.
+by one task. Deliver a large table as many files, or turn `MULTI_LINE_SETTING` off if no value holds
+a line break, so that Spark can split them.
 """
 
 import re
@@ -18,6 +19,8 @@ from tillbook.functions.expressions import named
 from tillbook.sources.files import Folder
 from tillbook.sources.schemas import TableSchema, require_columns
 
+MULTI_LINE_SETTING = "spark.tillbook.csv.multiLine"
+
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -25,7 +28,6 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 _STRICT_READING = {
-    "multiLine": True,
     "mode": "FAILFAST",
     "enforceSchema": False,
     "unescapedQuoteHandling": "RAISE_ERROR",
@@ -50,7 +52,8 @@ def read_csv(spark: SparkSession, csv_dir: str, table: TableSchema) -> DataFrame
     folder, name = Folder(spark, csv_dir), f"{table.name}.csv"
     if all(entry.startswith(("_", ".")) for entry in folder.children(name)):
         raise MissingInputError(f"there is no CSV file at {folder.join(name)}")
-    texts = spark.read.options(**_DIALECT, **_STRICT_READING).csv(folder.join(name))
+    reader = spark.read.options(**_DIALECT, **_STRICT_READING)
+    texts = reader.csv(folder.join(name), multiLine=spark.conf.get(MULTI_LINE_SETTING, "true"))
     require_columns(texts, table.columns, folder.join(name))
 
     values = {}

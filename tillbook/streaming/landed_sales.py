@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from tillbook.functions.expressions import money, named
 from tillbook.ingest import landing
 from tillbook.ingest.layout import PARTITION, with_partition
-from tillbook.operators.merge import clustered, partitions_touched
+from tillbook.operators.distribution import clustered
+from tillbook.operators.merge import partitions_touched
 from tillbook.operators.ordered import latest
 from tillbook.session import run_together
 from tillbook.sources.scratch import materialized

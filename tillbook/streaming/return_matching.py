@@ -11,8 +11,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 
 from tillbook.functions.expressions import named, ratio
+from tillbook.operators.distribution import clustered
 from tillbook.operators.joins import union_all
-from tillbook.operators.merge import clustered
 from tillbook.sources.scratch import materialized
 from tillbook.sources.stored import Store, StoredTable
 from tillbook.streaming.live_table import LiveTable

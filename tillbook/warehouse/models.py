@@ -5,10 +5,27 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.operators.distribution import spread
 from tillbook.operators.joins import lookup
 from tillbook.sources.raw import RawLayer
 from tillbook.warehouse import deliveries, enriched, marts, staging
 
+ENRICHED_TABLES = (
+    "sales_enriched",
+    "returns_enriched",
+    "shrink_enriched",
+    "inventory_enriched",
+    "fulfillment_enriched",
+)
+MARTS = (
+    "mart_executive_kpis",
+    "mart_inventory_health",
+    "mart_return_shrink_leakage",
+    "mart_fulfillment_reliability",
+    "mart_store_category_profitability",
+    "mart_supplier_performance",
+)
+
 
 def _staged(table: str) -> property:
     return property(lambda self: self.staged(table), doc=f"The staged rows of {table}.")
@@ -43,6 +60,10 @@ class Warehouse:
             self._staged_tables[table] = stage(self.raw[table])
         return self._staged_tables[table]
 
+    def models(self, names: Iterable[str]) -> dict[str, DataFrame]:
+        """The enriched tables or marts of the given names."""
+        return {name: getattr(self, name) for name in names}
+
     def with_period(self, facts: DataFrame) -> DataFrame:
         """Add the calendar date and fiscal period of each row's `date_id`."""
         return lookup(
@@ -58,9 +79,8 @@ class Warehouse:
 
     @cached_property
     def sales_enriched(self) -> DataFrame:
-        return enriched.sales(
-            self.sales, self.calendar, self.stores, self.products, self.promotions
-        )
+        lines = spread(self.sales, "sales_id")
+        return enriched.sales(lines, self.calendar, self.stores, self.products, self.promotions)
 
     @cached_property
     def returns_enriched(self) -> DataFrame:
@@ -72,7 +92,8 @@ class Warehouse:
 
     @cached_property
     def inventory_enriched(self) -> DataFrame:
-        return enriched.inventory(self.snapshots, self.calendar, self.stores, self.products)
+        snapshots = spread(self.snapshots, "inventory_snapshot_id")
+        return enriched.inventory(snapshots, self.calendar, self.stores, self.products)
 
     @cached_property
     def fulfillment_enriched(self) -> DataFrame:
@@ -119,24 +140,3 @@ class Warehouse:
     def _supplier_deliveries(self) -> DataFrame:
         delivered = self.with_category(self._deliveries)
         return lookup(delivered, self.suppliers, "supplier_id", *marts.SUPPLIER_ATTRIBUTES)
-
-    def models(self, names: Iterable[str]) -> dict[str, DataFrame]:
-        """The enriched tables or marts of the given names."""
-        return {name: getattr(self, name) for name in names}
-
-
-ENRICHED_TABLES = (
-    "sales_enriched",
-    "returns_enriched",
-    "shrink_enriched",
-    "inventory_enriched",
-    "fulfillment_enriched",
-)
-MARTS = (
-    "mart_executive_kpis",
-    "mart_inventory_health",
-    "mart_return_shrink_leakage",
-    "mart_fulfillment_reliability",
-    "mart_store_category_profitability",
-    "mart_supplier_performance",
-)
