@@ -31,7 +31,8 @@ def test_replace_leaves_no_earlier_row_and_does_not_disturb_readers(spark, table
     table.replace(frame(spark, SCHEMA, [(7, "z", 9)]))
     assert content(table.read()) == {(7, "z", 9)}
     assert opened_before.count() == 3
-    assert len(table.unused_paths()) == 1
+    earlier_folders = {str(Path(urlparse(file).path).parent) for file in opened_before.inputFiles()}
+    assert set(table.unused_paths()) == earlier_folders
 
 
 def test_failed_write_keeps_the_earlier_table(spark, table):
@@ -47,6 +48,7 @@ def test_replacing_partitions_can_empty_one_and_leaves_the_others_alone(spark, t
     assert content(table.read()) == {(1, "c", 4), (2, "b", 2)}
     assert table.read([2]).inputFiles() == untouched
     assert table.notes() == {"batch": 5}
+    assert len(table.unused_paths()) == 2
 
 
 def test_upsert_treats_null_as_a_key_and_can_be_repeated(spark, table):

@@ -79,10 +79,11 @@ class StoredTable:
         self.replace_partitions(rows, (), notes)
 
     def unused_paths(self) -> list[str]:
-        """Folders of earlier or failed writes, which a retention job may expire."""
-        used = {folder.split("/")[0] for folder in self._current()["folders"]}
+        """Folders of earlier, failed or running writes. A retention job may expire the old ones."""
+        used = set(self._current()["folders"])
         writes = [name for name in self._folder.children() if name.startswith("write=")]
-        return [self._folder.join(name) for name in writes if name not in used]
+        folders = [folder for write in writes for folder in self._partitions_in(write) or [write]]
+        return [self._folder.join(folder) for folder in folders if folder not in used]
 
     def _current(self) -> dict:
         if not self.exists():
@@ -96,8 +97,9 @@ class StoredTable:
     def _write(self, rows: DataFrame) -> list[str]:
         write = f"write=w{uuid4().hex}"
         rows.write.parquet(self._folder.join(write), partitionBy=self.partition_by)
-        if self.partition_by is None:
-            return [write]
+        return self._partitions_in(write) if self.partition_by else [write]
+
+    def _partitions_in(self, write: str) -> list[str]:
         return [f"{write}/{name}" for name in self._folder.children(write) if "=" in name]
 
     def _folders_of(self, partitions: Partitions, folders: list[str]) -> list[str]:

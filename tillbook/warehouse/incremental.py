@@ -25,6 +25,7 @@ COLUMNS = """
 
 _GRAIN = marts.STORE_CATEGORY_YEAR
 _RECEIPT = [*_GRAIN, "transaction_id"]
+_SALES_AMOUNTS = ["net_sales_revenue", "gross_margin", "markdown_loss"]
 
 
 class MarginFacts(NamedTuple):
@@ -50,7 +51,7 @@ class IncrementalProfitability:
 
     def catch_up(self, facts: MarginFacts) -> None:
         """Apply all rows newer than the last load, one UTC calendar year at a time."""
-        self._totals.create_if_missing(_add_up(_load_totals(facts, facts.sales)).schema)
+        self._totals.create_if_missing(_add_up(_contributions(facts, facts.sales)).schema)
         applied = self.applied_loads()
         unseen = f"created_at > timestamp_micros({applied[-1]})" if applied else "true"
         years = (
@@ -74,7 +75,7 @@ class IncrementalProfitability:
         attempt = uuid4().hex
         years = partitions_of(self._totals, union_all(rows.select("fiscal_year") for rows in facts))
         receipts = self._record_receipts(facts.sales, years, attempt, list(attempts.values()))
-        totals = _load_totals(facts, receipts)
+        totals = _contributions(facts, receipts)
         if attempts:
             totals = union_all([totals, self._totals.read(years)])
         self._totals.replace_partitions(_add_up(totals), years, {**attempts, str(load): attempt})
@@ -96,17 +97,18 @@ class IncrementalProfitability:
         return self._receipts.read(years).where(F.col("attempt") == attempt)
 
 
-def _load_totals(facts: MarginFacts, new_receipts: DataFrame) -> DataFrame:
-    """A load's contributions: one row per key and source, null in the other sources' measures."""
-    loaded = named(last_loaded_at="max(created_at)")
+def _contributions(facts: MarginFacts, new_receipts: DataFrame) -> DataFrame:
+    """What each row of a load adds to its key's totals; measures of other facts are null."""
+    keyed = [*_GRAIN, "created_at AS last_loaded_at"]
+    sold = ["1 AS sales_lines", "quantity_sold AS units_sold", *_SALES_AMOUNTS]
     # As in the full mart, a null key has sales but never matches a return or a loss.
     returns, shrink = facts.returns.dropna(subset=_GRAIN), facts.shrink.dropna(subset=_GRAIN)
     return union_all(
         [
-            facts.sales.groupBy(*_GRAIN).agg(*marts.sales_measures(), *loaded),
-            returns.groupBy(*_GRAIN).agg(*marts.return_measures(), *loaded),
-            shrink.groupBy(*_GRAIN).agg(*marts.shrink_measures(), *loaded),
-            new_receipts.groupBy(*_GRAIN).agg(*named(transactions="count(*)")),
+            facts.sales.selectExpr(*keyed, *sold),
+            returns.selectExpr(*keyed, "returned_units", "refund_amount"),
+            shrink.selectExpr(*keyed, "estimated_shrink_value AS shrink_value"),
+            new_receipts.selectExpr(*_GRAIN, "1 AS transactions"),
         ]
     )
 
@@ -114,7 +116,7 @@ def _load_totals(facts: MarginFacts, new_receipts: DataFrame) -> DataFrame:
 def _add_up(contributions: DataFrame) -> DataFrame:
     return contributions.groupBy(*_GRAIN).agg(
         *sums("sales_lines", "units_sold", "returned_units"),
-        *money_sums("net_sales_revenue", "gross_margin", "markdown_loss"),
+        *money_sums(*_SALES_AMOUNTS),
         *named(
             transactions="coalesce(sum(transactions), 0)",
             refund_amount=money("coalesce(sum(refund_amount), 0)"),

@@ -32,8 +32,8 @@ def executive_kpis(
     quarters = _sales_beside(
         sales,
         QUARTER,
-        returns.groupBy(*QUARTER).agg(*return_measures()),
-        shrink.groupBy(*QUARTER).agg(*shrink_measures()),
+        returns.groupBy(*QUARTER).agg(*_return_measures()),
+        shrink.groupBy(*QUARTER).agg(*_shrink_measures()),
         inventory.groupBy(*QUARTER).agg(*_stock_measures()),
         delivered.groupBy(*QUARTER).agg(*deliveries.measures()),
     )
@@ -54,8 +54,8 @@ def return_shrink_leakage(sales: DataFrame, returns: DataFrame, shrink: DataFram
     return _sales_beside(
         sales,
         grain,
-        returns.groupBy(*grain).agg(*return_measures()),
-        shrink.groupBy(*grain).agg(*shrink_measures()),
+        returns.groupBy(*grain).agg(*_return_measures()),
+        shrink.groupBy(*grain).agg(*_shrink_measures()),
     ).select(*columns.RETURN_SHRINK_LEAKAGE)
 
 
@@ -66,8 +66,8 @@ def store_category_profitability(
     totals = _sales_beside(
         sales,
         grain,
-        returns.groupBy(*grain).agg(*return_measures()),
-        shrink.groupBy(*grain).agg(*shrink_measures()),
+        returns.groupBy(*grain).agg(*_return_measures()),
+        shrink.groupBy(*grain).agg(*_shrink_measures()),
     )
     counted = _with_transactions(totals, sales, grain)
     described = lookup(counted, stores, "store_id", "region", "store_name", "store_format")
@@ -114,15 +114,26 @@ def supplier_performance(delivered: DataFrame) -> DataFrame:
     return rated.select(*columns.SUPPLIER_PERFORMANCE)
 
 
-def sales_measures() -> list[Column]:
-    """The additive aggregates of sale lines."""
+def margin_kpis() -> list[Column]:
+    """What follows from a row's sales, return and shrink totals."""
+    return named(
+        gross_margin_rate=ratio("gross_margin", "net_sales_revenue"),
+        unit_return_rate=ratio("returned_units", "units_sold"),
+        return_adjusted_revenue=money("net_sales_revenue - refund_amount"),
+        shrink_adjusted_margin=money("gross_margin - shrink_value"),
+        return_shrink_leakage_value=money("refund_amount + shrink_value"),
+        margin_at_risk=money("coalesce(markdown_loss, 0) + refund_amount + shrink_value"),
+    )
+
+
+def _sales_measures() -> list[Column]:
     return [
         *named(sales_lines="count(*)", units_sold="sum(quantity_sold)"),
         *money_sums("gross_revenue", "net_sales_revenue", "gross_margin", "markdown_loss"),
     ]
 
 
-def return_measures() -> list[Column]:
+def _return_measures() -> list[Column]:
     return named(
         return_lines="count(*)",
         returned_units="sum(returned_units)",
@@ -131,7 +142,7 @@ def return_measures() -> list[Column]:
     )
 
 
-def shrink_measures() -> list[Column]:
+def _shrink_measures() -> list[Column]:
     return named(
         shrink_events="count(*)",
         shrink_units="sum(shrink_units)",
@@ -141,18 +152,6 @@ def shrink_measures() -> list[Column]:
     )
 
 
-def margin_kpis() -> list[Column]:
-    """What follows from a row's sales, return and shrink totals."""
-    return named(
-        gross_margin_rate=ratio("gross_margin", "net_sales_revenue"),
-        unit_return_rate=ratio("returned_units", "units_sold"),
-        return_adjusted_revenue=money("net_sales_revenue - refund_amount"),
-        shrink_adjusted_margin=money("gross_margin - shrink_value"),
-        return_shrink_leakage_value=money("refund_amount + shrink_value"),
-        margin_at_risk=money("coalesce(markdown_loss, 0) + refund_amount + shrink_value"),
-    )
-
-
 def _stock_measures() -> list[Column]:
     return named(
         snapshot_count="count(*)",
@@ -164,7 +163,7 @@ def _stock_measures() -> list[Column]:
 
 def _sales_beside(sales: DataFrame, grain: list[str], *other_totals: DataFrame) -> DataFrame:
     """Sales totals per key with the other facts' totals and the margin KPIs."""
-    sold = sales.groupBy(*grain).agg(*sales_measures())
+    sold = sales.groupBy(*grain).agg(*_sales_measures())
     joined = sold
     for totals in other_totals:
         joined = joined.join(totals, grain, "left")
