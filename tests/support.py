@@ -168,17 +168,15 @@ def assert_matches_sql(rows: DataFrame | pa.Table, sql: str, data_dir) -> None:
 def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
     """Equal in any order. Floats may differ by rounding; everything else must be exact."""
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
-    for got, wanted in zip(sorted(actual, key=_exact_part), sorted(expected, key=_exact_part)):
-        wrong = {name: (got[name], value) for name, value in wanted.items()}
-        wrong = {name: pair for name, pair in wrong.items() if not _same(*pair)}
-        assert not wrong, f"(actual, expected) {wrong} in {wanted}"
+    names = list(expected[0]) if expected else []
 
+    def exact_part(row: dict) -> list:
+        values = map(row.get, names)
+        return [() if value is None or type(value) is float else (value,) for value in values]
 
-def _exact_part(row: dict) -> tuple:
-    return tuple(
-        (0, 0) if value is None or isinstance(value, float) else (1, value)
-        for _, value in sorted(row.items())
-    )
+    for got, wanted in zip(sorted(actual, key=exact_part), sorted(expected, key=exact_part)):
+        wrong = {name: got[name] for name in names if not _same(got[name], wanted[name])}
+        assert not wrong, f"found {wrong} in place of {wanted}"
 
 
 def _same(actual, expected) -> bool:

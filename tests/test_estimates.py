@@ -5,7 +5,7 @@ from collections import defaultdict
 
 import pytest
 
-from tests.support import defined_rows, keyed, read_raw
+from tests.support import defined_rows, keyed, read_raw, write_raw
 from tillbook.quality.jobs import raw_column_profile
 from tillbook.reports.jobs import approx_margin_quantiles, approx_transaction_counts
 from tillbook.sources.schemas import FACTS
@@ -95,3 +95,9 @@ def test_column_profile(spark, data):
         assert (row["row_count"], row["null_count"]) == (len(values), values.count(None))
         assert row["null_rate"] == values.count(None) / len(values)
         assert_close_count(row["distinct_values"], values)
+
+
+def test_column_profile_of_empty_tables(spark, tmp_path):
+    profile = raw_column_profile(spark, write_raw(tmp_path)).collect()
+    assert len(profile) == 74
+    assert {tuple(row[2:]) for row in profile} == {(0, 0, None, 0)}

@@ -203,6 +203,24 @@ def test_publishing_twice_stores_each_case_once_without_infinities(spark, worksp
     ) == 1
 
 
+def test_explaining_and_publishing_as_jobs_agree_with_the_refresh(
+    spark, small_data, refresh_dir, workspace
+):
+    drivers = keyed(jobs.risk_top_drivers(spark, small_data, refresh_dir=refresh_dir), *CASE)
+    stored = keyed(workspace.read("published/predictions"), *CASE)
+    assert drivers.keys() == stored.keys()
+    for case, row in drivers.items():
+        assert row == pytest.approx({name: stored[case][name] for name in row}, **CLOSE)
+
+    for year in records(jobs.publish_risk_outputs(spark, small_data, refresh_dir=refresh_dir)):
+        members = [row for case, row in stored.items() if case[0] == year["fiscal_year"]]
+        flags = [row["predicted_high_margin_risk"] for row in members]
+        mean_risk = np.mean([row["risk_probability"] for row in members])
+        assert (year["row_count"], year["predicted_high_risk_count"]) == (len(flags), sum(flags))
+        assert year["distinct_stores"] == len({row["store_id"] for row in members})
+        assert year["avg_risk_probability"] == pytest.approx(mean_risk, **CLOSE)
+
+
 def test_unusable_inputs_stop_the_work_with_a_clear_message(spark, tiny_data, workspace, cases):
     model = workspace.load_model()
     marts = Warehouse(spark, tiny_data).models(SOURCE_MARTS)

@@ -1,5 +1,7 @@
 """The warehouse build and the full refresh, including what a failure leaves behind."""
 
+import inspect
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -11,8 +13,11 @@ from tests.support import (
     keyed,
     read_raw,
     records,
+    results_of,
     write_raw,
 )
+from tillbook.catalog import all_jobs
+from tillbook.definitions import defined_names
 from tillbook.errors import BuildError, MissingInputError
 from tillbook.plans.build import build_warehouse
 from tillbook.plans.jobs import warehouse_build
@@ -35,6 +40,17 @@ def test_built_tables_hold_the_rows_of_their_definition(built, messy_data, model
     assert_matches_definition(model_table(built, model).read(), model, messy_data)
 
 
+def test_jobs_can_start_from_the_stored_models_without_the_raw_tables(spark, built, messy_data):
+    jobs = {
+        name: partial(job, refresh_dir=built.path)
+        for name, job in all_jobs().items()
+        if name in defined_names() and "refresh_dir" in inspect.signature(job).parameters
+    }
+    for name, result in results_of(spark, jobs, built.join("nowhere")).items():
+        assert_matches_definition(result.result(), name, messy_data)
+    assert len(jobs) > 10 and not built.tables("risk/features")
+
+
 def test_staging_models_are_offered_as_views(spark, built, messy_data):
     views = [table.name for table in spark.catalog.listTables() if table.name.startswith("stg_")]
     assert len(views) == 11

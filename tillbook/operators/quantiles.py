@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from tillbook.functions.expressions import literal
 from tillbook.operators.ordered import running_sums
 
-# A sketch is off by at most a tenth of the margin. From this many rows on, the rest of the margin
-# is dozens of ranks wide, so a bracket is sure to hold both values around its quantile.
+# A sketch is off by at most a fifth of the margin. From this many rows on, the rest of the margin
+# is hundreds of ranks wide, so a bracket is sure to hold both values around its quantile.
 _NARROWED_FROM_ROWS = 100_000
-_SKETCH_ACCURACY = 10_000
-_BRACKET_MARGIN = 0.001
+_SKETCH_ACCURACY = 1000
+_BRACKET_MARGIN = 0.005
 
 
 def exact_quantiles(
@@ -27,12 +27,7 @@ def exact_quantiles(
     values = [f"double({name})" for name in columns]
     if rows.count() >= _NARROWED_FROM_ROWS:
         values = _narrowed(rows, values, fractions)
-    tallies = (
-        rows.selectExpr(f"posexplode(array({', '.join(values)})) AS (source, value)")
-        .where("value IS NOT NULL")
-        .groupBy("source", "value")
-        .agg(F.expr("count(*) AS copies"))
-    )
+    tallies = _stacked(rows, values).groupBy("source", "value").agg(F.expr("count(*) AS copies"))
     positions = [f"{literal(float(q))} * (total_reached - 1)" for q in fractions]
     beside = [f"(reached > floor({at}) AND reached - copies <= ceil({at}))" for at in positions]
     neighbours = (
@@ -60,22 +55,24 @@ def _narrowed(rows: DataFrame, values: list[str], fractions: Sequence[float]) ->
         for fraction in sorted(fractions, reverse=True)
         for side in (-1, 1)
     )
+    sketch = F.expr(f"percentile_approx(value, array({edges}), {_SKETCH_ACCURACY})")
+    sketches = _stacked(rows, values).groupBy("source").agg(F.count("value"), sketch)
+    narrowed = list(values)
+    for source, count, found in sketches.collect():
+        if count >= _NARROWED_FROM_ROWS:
+            value = values[source]
+            brackets = [*zip(found[::2], found[1::2]), (-math.inf, -math.inf)]
+            branches = (
+                f"WHEN {value} >= {literal(bottom)} THEN least({value}, {literal(top)})"
+                for bottom, top in brackets
+            )
+            narrowed[source] = f"CASE {' '.join(branches)} END"
+    return narrowed
 
-    def sketch(value: str) -> str:
-        found = f"percentile_approx({value}, array({edges}), {_SKETCH_ACCURACY})"
-        return f"struct(count({value}), {found})"
-
-    def narrow(value: str, count: int, found: list[float]) -> str:
-        if count < _NARROWED_FROM_ROWS:
-            return value
-        brackets = " ".join(
-            f"WHEN {value} >= {literal(bottom)} THEN least({value}, {literal(top)})"
-            for bottom, top in zip(found[::2], found[1::2])
-        )
-        return f"CASE {brackets} WHEN {value} IS NOT NULL THEN {literal(-math.inf)} END"
 
-    sketches = rows.selectExpr(*map(sketch, values)).first()
-    return [narrow(value, count, found) for value, (count, found) in zip(values, sketches)]
+def _stacked(rows: DataFrame, values: list[str]) -> DataFrame:
+    """One row per non-null `value`, with the place of its expression as `source`."""
+    return rows.selectExpr(f"posexplode(array({', '.join(values)})) AS (source, value)").dropna()
 
 
 def _interpolate(neighbours: list[Row], fraction: float) -> float | None:

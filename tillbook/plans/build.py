@@ -42,7 +42,7 @@ def build_warehouse(warehouse: Warehouse, store: Store) -> dict[str, DataFrame]:
     for view, rows in built.items():
         rows.createOrReplaceTempView(view)
 
-    enriched = {name: partial(getattr, warehouse, name) for name in ENRICHED_TABLES}
+    enriched = {name: partial(warehouse.model, name) for name in ENRICHED_TABLES}
     failures = _store_models(store, enriched, built)
 
     def as_input(model: str) -> DataFrame:

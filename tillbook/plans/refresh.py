@@ -15,7 +15,7 @@ from tillbook.risk.workspace import RiskWorkspace
 from tillbook.sources.schemas import RAW_TABLES
 from tillbook.sources.stored import Store
 from tillbook.warehouse.models import MARTS, Warehouse
-from tillbook.warehouse.storage import stored_models
+from tillbook.warehouse.storage import StoredWarehouse
 
 
 def refresh_stages(store: Store, csv_dir: str) -> dict[str, Callable[[], int]]:
@@ -32,7 +32,8 @@ def refresh_stages(store: Store, csv_dir: str) -> dict[str, Callable[[], int]]:
         return _total_rows({mart: models[mart] for mart in MARTS})
 
     def features() -> int:
-        return risk.write_features(build_cases(stored_models(store, SOURCE_MARTS))).count()
+        cases = build_cases(StoredWarehouse(store).models(SOURCE_MARTS))
+        return risk.write_features(cases).count()
 
     def train() -> int:
         return risk.train().count()

@@ -1,4 +1,7 @@
-"""Jobs that test, reconcile and audit the data. A finding is a result row, never an error."""
+"""Jobs that test, reconcile and audit the data. A finding is a result row, never an error.
+
+Given a `refresh_dir`, a job tests the models stored there instead of deriving them again.
+"""
 
 from functools import partial
 
@@ -12,7 +15,7 @@ from tillbook.sources.raw import RawLayer
 from tillbook.sources.schemas import FACTS
 from tillbook.sources.stored import Store
 from tillbook.warehouse.models import ENRICHED_TABLES, MARTS, Warehouse
-from tillbook.warehouse.storage import model_table, stored_models
+from tillbook.warehouse.storage import StoredWarehouse, model_table, open_warehouse
 
 
 def source_tests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,20 +47,24 @@ def relationship_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     return declared.run_relationship_tests(RawLayer(spark, data_dir))
 
 
-def enriched_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+def enriched_tests(spark: SparkSession, data_dir: str, refresh_dir: str | None = None) -> DataFrame:
     """Test the enriched tables for lookups that found nothing and for rows that joins repeated."""
-    models = Warehouse(spark, data_dir).models(ENRICHED_TABLES)
+    models = open_warehouse(spark, data_dir, refresh_dir).models(ENRICHED_TABLES)
     return _verdicts(run_tests(models, declared.ENRICHED), "model")
 
 
-def mart_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+def mart_tests(spark: SparkSession, data_dir: str, refresh_dir: str | None = None) -> DataFrame:
     """Test the marts for nulls and for labels outside their allowed lists."""
-    return _verdicts(run_tests(Warehouse(spark, data_dir).models(MARTS), declared.MARTS), "mart")
+    marts = open_warehouse(spark, data_dir, refresh_dir).models(MARTS)
+    return _verdicts(run_tests(marts, declared.MARTS), "mart")
 
 
-def mart_rate_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+def mart_rate_checks(
+    spark: SparkSession, data_dir: str, refresh_dir: str | None = None
+) -> DataFrame:
     """Count the mart rows whose rates lie outside their valid range."""
-    return reconciliation.rate_ranges(Warehouse(spark, data_dir).models(reconciliation.MART_RATES))
+    marts = open_warehouse(spark, data_dir, refresh_dir).models(reconciliation.MART_RATES)
+    return reconciliation.rate_ranges(marts)
 
 
 def mart_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -70,7 +77,7 @@ def mart_validation(spark: SparkSession, data_dir: str, output_dir: str | None =
     builds = [partial(model_table(store, name).replace, rows) for name, rows in missing.items()]
     run_together(spark, *builds)
 
-    marts = stored_models(store, MARTS)
+    marts = StoredWarehouse(store).models(MARTS)
     store.report(
         mart_row_counts=reconciliation.row_counts(marts, "mart"),
         mart_rate_checks=reconciliation.rate_ranges(marts),

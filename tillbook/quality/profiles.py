@@ -3,6 +3,7 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillbook.functions.expressions import literal, money, named, one_row_each, ratio, record
 from tillbook.functions.sketches import distinct_sketch
@@ -22,6 +23,8 @@ BREAKDOWNS = {
     "fact_purchase_order": ("ordered_units", "ordered_units * unit_cost", ["order_status"]),
 }
 
+_MERGING_TASKS = 512
+
 
 def column_gaps(rows: DataFrame, measures: Sequence[str] = ()) -> DataFrame:
     """Per column, how many rows are null and, for the `measures`, how many are negative."""
@@ -37,19 +40,27 @@ def column_gaps(rows: DataFrame, measures: Sequence[str] = ()) -> DataFrame:
 
 
 def column_profile(rows: DataFrame, table: str) -> DataFrame:
-    """Per column, the exact share of nulls and an estimate of the distinct values."""
+    """Per column, the exact share of nulls and an estimate of the distinct values.
+
+    Sketches are merged in two steps, or one task would receive those of every scanning task.
+    """
+    parts = rows.groupBy(F.spark_partition_id() % _MERGING_TASKS).agg(
+        *named(row_count="count(*)"),
+        *named(**{f"nulls_{name}": f"count(*) - count({name})" for name in rows.columns}),
+        *named(**{f"sketch_{name}": distinct_sketch(name) for name in rows.columns}),
+    )
     per_column = [
         record(
             table_name=literal(table),
             column_name=literal(name),
-            row_count="count(*)",
-            null_count=f"count(*) - count({name})",
-            null_rate=f"try_divide(count(*) - count({name}), count(*))",
-            distinct_values=f"hll_sketch_estimate({distinct_sketch(name)})",
+            row_count="coalesce(sum(row_count), 0)",
+            null_count=f"coalesce(sum(nulls_{name}), 0)",
+            null_rate=f"sum(nulls_{name}) / sum(row_count)",
+            distinct_values=f"hll_sketch_estimate(hll_union_agg(sketch_{name}))",
         )
         for name in rows.columns
     ]
-    return summary_rows(rows, per_column)
+    return summary_rows(parts, per_column)
 
 
 def distribution(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Jobs that answer management's questions."""
+"""Jobs that answer management's questions.
+
+Given a `refresh_dir`, a job reads the marts or predictions stored there and leaves the facts alone.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,46 +10,65 @@ from tillbook.reports import estimates, priorities, rollups
 from tillbook.risk import features
 from tillbook.risk.study import RiskStudy
 from tillbook.warehouse.models import Warehouse
+from tillbook.warehouse.storage import open_warehouse
 
 
-def yearly_executive_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def yearly_executive_trend(
+    spark: SparkSession, data_dir: str, refresh_dir: str | None = None
+) -> DataFrame:
     """The quarterly executive mart rolled up to fiscal years."""
-    return rollups.executive_years(Warehouse(spark, data_dir).mart_executive_kpis)
+    quarters = open_warehouse(spark, data_dir, refresh_dir).model("mart_executive_kpis")
+    return rollups.executive_years(quarters)
 
 
-def category_leakage_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_leakage_ranking(
+    spark: SparkSession, data_dir: str, refresh_dir: str | None = None
+) -> DataFrame:
     """Each year's categories ranked by the share of revenue lost to returns and shrink."""
-    leakage = Warehouse(spark, data_dir).mart_return_shrink_leakage
+    leakage = open_warehouse(spark, data_dir, refresh_dir).model("mart_return_shrink_leakage")
     return rollups.leakage_ranking(leakage, "fiscal_year")
 
 
-def quarterly_leakage_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarterly_leakage_ranking(
+    spark: SparkSession, data_dir: str, refresh_dir: str | None = None
+) -> DataFrame:
     """Each quarter's categories ranked by the share of revenue lost to returns and shrink."""
-    leakage = Warehouse(spark, data_dir).mart_return_shrink_leakage
+    leakage = open_warehouse(spark, data_dir, refresh_dir).model("mart_return_shrink_leakage")
     return rollups.leakage_ranking(leakage, "fiscal_year", "fiscal_quarter")
 
 
-def delay_risk_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def delay_risk_validation(
+    spark: SparkSession, data_dir: str, refresh_dir: str | None = None
+) -> DataFrame:
     """Whether the suppliers rated riskier really deliver late more often."""
-    return rollups.delays_by_risk_level(Warehouse(spark, data_dir).mart_supplier_performance)
+    scorecards = open_warehouse(spark, data_dir, refresh_dir).model("mart_supplier_performance")
+    return rollups.delays_by_risk_level(scorecards)
 
 
-def inventory_risk_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def inventory_risk_by_category(
+    spark: SparkSession, data_dir: str, refresh_dir: str | None = None
+) -> DataFrame:
     """Yearly stockout and overstock rates per category."""
-    return rollups.inventory_years(Warehouse(spark, data_dir).mart_inventory_health)
+    weeks = open_warehouse(spark, data_dir, refresh_dir).model("mart_inventory_health")
+    return rollups.inventory_years(weeks)
 
 
-def margin_risk_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+def margin_risk_flags(
+    spark: SparkSession, data_dir: str, refresh_dir: str | None = None
+) -> DataFrame:
     """The store-categories whose present margin risk is high or critical among all cases."""
-    profitability = Warehouse(spark, data_dir).mart_store_category_profitability
-    return priorities.margin_risk_flags(features.margin_cases(profitability))
+    warehouse = open_warehouse(spark, data_dir, refresh_dir)
+    cases = features.margin_cases(warehouse.model("mart_store_category_profitability"))
+    return priorities.margin_risk_flags(cases)
 
 
-def priority_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def priority_ranking(
+    spark: SparkSession, data_dir: str, refresh_dir: str | None = None
+) -> DataFrame:
     """Each year's store-categories ranked by the value at stake in margin, stockouts, overstock."""
-    warehouse = Warehouse(spark, data_dir)
-    cases = features.margin_cases(warehouse.mart_store_category_profitability)
-    stocked = features.with_stock_features(cases, warehouse.mart_inventory_health)
+    warehouse = open_warehouse(spark, data_dir, refresh_dir)
+    cases = features.margin_cases(warehouse.model("mart_store_category_profitability"))
+    stocked = features.with_stock_features(cases, warehouse.model("mart_inventory_health"))
     return priorities.ranked_by_priority(stocked)
 
 

@@ -1,7 +1,7 @@
 """Jobs that build features, fit models, and score and explain cases.
 
-A case is one store and category in one fiscal year. Each job starts from the raw tables. Those with
-a `refresh_dir` can take cases, model and predictions from the output of an earlier run instead.
+A case is one store and category in one fiscal year. Each job starts from the raw tables, or from
+the marts, cases, model and predictions that an earlier run has stored in `refresh_dir`.
 """
 
 from functools import partial
@@ -19,24 +19,37 @@ from tillbook.risk.workspace import RiskWorkspace
 from tillbook.session import run_together
 from tillbook.sources.stored import Store
 from tillbook.warehouse.models import Warehouse
+from tillbook.warehouse.storage import open_warehouse
 
 
-def inventory_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def inventory_features(
+    spark: SparkSession, data_dir: str, refresh_dir: str | None = None
+) -> DataFrame:
     """Yearly stock features per region, store format and category."""
-    return features.stock_features(Warehouse(spark, data_dir).mart_inventory_health)
+    weeks = open_warehouse(spark, data_dir, refresh_dir).model("mart_inventory_health")
+    return features.stock_features(weeks)
 
 
-def supply_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def supply_features(
+    spark: SparkSession, data_dir: str, refresh_dir: str | None = None
+) -> DataFrame:
     """Yearly delivery features per category."""
-    warehouse = Warehouse(spark, data_dir)
+    warehouse = open_warehouse(spark, data_dir, refresh_dir)
     return features.supply_features(
-        warehouse.mart_fulfillment_reliability, warehouse.mart_supplier_performance
+        warehouse.model("mart_fulfillment_reliability"),
+        warehouse.model("mart_supplier_performance"),
     )
 
 
-def risk_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def risk_features(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    refresh_dir: str | None = None,
+) -> DataFrame:
     """Build and store all cases with their features and next year's high-risk label."""
-    return _with_features(spark, data_dir, output_dir).read("features/scoring_set")
+    marts = open_warehouse(spark, data_dir, refresh_dir).models(features.SOURCE_MARTS)
+    return RiskWorkspace(Store(spark, output_dir)).write_features(features.build_cases(marts))
 
 
 def risk_feature_matrix(
@@ -48,18 +61,24 @@ def risk_feature_matrix(
     return cases.select(*CASE, encoding.one_row_per_input())
 
 
-def risk_baseline_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+def risk_baseline_evaluation(
+    spark: SparkSession, data_dir: str, refresh_dir: str | None = None
+) -> DataFrame:
     """How well this year's margin risk rate alone predicts next year's: the bar for any model."""
-    cases = features.margin_cases(Warehouse(spark, data_dir).mart_store_category_profitability)
+    warehouse = open_warehouse(spark, data_dir, refresh_dir)
+    cases = features.margin_cases(warehouse.model("mart_store_category_profitability"))
     rates = features.with_next_year(cases.select(*CASE, "margin_risk_rate"))
     return scoring.evaluate_score(features.with_label(rates), "margin_risk_rate")
 
 
 def risk_logistic_fit(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    refresh_dir: str | None = None,
 ) -> DataFrame:
     """Fit and save the logistic model, and list its coefficients."""
-    training = TrainingSet.of(RiskStudy(spark, data_dir).cases)
+    training = TrainingSet.of(RiskStudy(spark, data_dir, refresh_dir).cases)
     model = fit_logistic(training)
     RiskWorkspace(Store(spark, output_dir)).save_model(model)
     terms = {**model.coefficients, "intercept": model.intercept}.items()
@@ -85,17 +104,25 @@ def risk_tree_scores(
 
 
 def risk_model_selection(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    refresh_dir: str | None = None,
 ) -> DataFrame:
     """Compare the three models at their own thresholds; save the best and its predictions."""
-    workspace = _with_features(spark, data_dir, output_dir)
+    workspace = _with_features(spark, data_dir, output_dir, refresh_dir)
     selection.select_model(workspace)
     return selection.model_comparison(workspace)
 
 
-def risk_scoring(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def risk_scoring(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    refresh_dir: str | None = None,
+) -> DataFrame:
     """Score all cases with the saved logistic model, and store their flags and risk bands."""
-    cases = RiskStudy(spark, data_dir).cases
+    cases = RiskStudy(spark, data_dir, refresh_dir).cases
     workspace = RiskWorkspace(Store(spark, output_dir))
     workspace.save_model(fit_logistic(TrainingSet.of(cases)))
     return workspace.write_predictions(cases).select(*CASE, LABEL, *scoring.PREDICTION)
@@ -109,10 +136,13 @@ def risk_model_card(
 
 
 def risk_top_drivers(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    refresh_dir: str | None = None,
 ) -> DataFrame:
     """Explain every prediction by the three inputs that move it most, and store the results."""
-    workspace = _with_features(spark, data_dir, output_dir)
+    workspace = _with_features(spark, data_dir, output_dir, refresh_dir)
     workspace.train()
     return workspace.explain()
 
@@ -135,10 +165,13 @@ def risk_recommended_actions(
 
 
 def publish_risk_outputs(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    refresh_dir: str | None = None,
 ) -> DataFrame:
     """Publish explained predictions, top drivers and importance, and sum up what was stored."""
-    workspace = _with_features(spark, data_dir, output_dir)
+    workspace = _with_features(spark, data_dir, output_dir, refresh_dir)
     workspace.train()
     workspace.explain()
     return publishing.publish(workspace)
@@ -152,7 +185,9 @@ def return_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _with_features(spark: SparkSession, data_dir: str, output_dir: str | None) -> RiskWorkspace:
+def _with_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None, refresh_dir: str | None
+) -> RiskWorkspace:
     workspace = RiskWorkspace(Store(spark, output_dir))
-    workspace.write_features(RiskStudy(spark, data_dir).cases)
+    workspace.write_features(RiskStudy(spark, data_dir, refresh_dir).cases)
     return workspace

@@ -1,4 +1,4 @@
-"""Cases, model and predictions for the jobs that only look at them."""
+"""Cases, model and predictions for the jobs that start from them."""
 
 from functools import cached_property
 
@@ -10,35 +10,36 @@ from tillbook.risk.logistic import LogisticModel
 from tillbook.risk.training import TrainingSet, fit_logistic
 from tillbook.risk.workspace import RiskWorkspace
 from tillbook.sources.stored import Store
-from tillbook.warehouse.models import Warehouse
+from tillbook.warehouse.storage import open_warehouse
 
 
 class RiskStudy:
-    """Reads each part from `refresh_dir`, the output of an earlier refresh, if one is given.
+    """Reads each part from `refresh_dir`, the output of an earlier run, if it is stored there.
 
-    Otherwise a part is built from the raw tables when it is first needed.
+    Otherwise a part is built when it is first needed. Nothing is written to `refresh_dir`.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, refresh_dir: str | None = None):
-        self._spark, self._data_dir = spark, data_dir
-        self._is_stored = refresh_dir is not None
-        self._workspace = RiskWorkspace(Store(spark, refresh_dir))
+        self._warehouse = open_warehouse(spark, data_dir, refresh_dir)
+        self._earlier = RiskWorkspace(Store(spark, refresh_dir))
+        self._own = RiskWorkspace(Store(spark))
 
     @cached_property
     def cases(self) -> DataFrame:
-        if self._is_stored:
-            return self._workspace.read("features/scoring_set")
-        return build_cases(Warehouse(self._spark, self._data_dir).models(SOURCE_MARTS))
+        stored = self._earlier.store.table("features/scoring_set")
+        if stored.exists():
+            return stored.read()
+        return build_cases(self._warehouse.models(SOURCE_MARTS))
 
     @cached_property
     def model(self) -> LogisticModel:
         """Always the model as reloaded from storage, so that both ways score alike."""
-        if not self._is_stored:
-            self._workspace.save_model(fit_logistic(TrainingSet.of(self.cases)))
-        return self._workspace.load_logistic_model()
+        if self._earlier.store.document("model/current").exists():
+            return self._earlier.load_logistic_model()
+        self._own.save_model(fit_logistic(TrainingSet.of(self.cases)))
+        return self._own.load_logistic_model()
 
     @cached_property
     def predictions(self) -> DataFrame:
-        if self._is_stored:
-            return self._workspace.read("outputs/predictions")
-        return scoring.predictions(self.model, self.cases)
+        stored = self._earlier.store.table("outputs/predictions")
+        return stored.read() if stored.exists() else scoring.predictions(self.model, self.cases)

@@ -1,18 +1,21 @@
 WITH lines AS (
     SELECT
         round(refund, 4)::DECIMAL(18, 4) AS threshold,
-        (sales_id IN (SELECT sales_id FROM fact_return)) IS TRUE AS positive
+        returned.sales_id IS NOT NULL AS positive
     FROM exact_return_scores
+    LEFT JOIN (SELECT DISTINCT sales_id FROM fact_return) AS returned USING (sales_id)
     WHERE refund IS NOT NULL
 ),
+scores AS (
+    SELECT threshold, count(*) AS n, sum(positive::INT) AS hits FROM lines GROUP BY threshold
+),
 counted AS (
-    SELECT DISTINCT
+    SELECT
         threshold,
-        count(*) OVER (ORDER BY threshold DESC) AS flagged,
-        count(*) FILTER (positive) OVER (ORDER BY threshold DESC) AS true_positives,
-        count(*) FILTER (positive) OVER () AS positives,
-        count(*) FILTER (NOT positive) OVER () AS negatives
-    FROM lines
+        (sum(n) OVER (ORDER BY threshold DESC))::BIGINT AS flagged,
+        (sum(hits) OVER (ORDER BY threshold DESC))::BIGINT AS true_positives,
+        sum(hits) OVER () AS positives, sum(n - hits) OVER () AS negatives
+    FROM scores
 )
 SELECT
     threshold, flagged, true_positives, true_positives / flagged AS precision,

@@ -40,7 +40,7 @@ class RawLayer(Mapping[str, DataFrame]):
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """The Parquet files of a table as a stream that picks up files as they are added."""
         if not self._is_plain(table):
-            raise MissingInputError(f"{self._plain_path(table)} does not exist")
+            raise MissingInputError(f"a stream needs Parquet files at {self._plain_path(table)}")
         reader = self.spark.readStream.schema(SCHEMAS[table].struct)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)

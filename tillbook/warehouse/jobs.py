@@ -111,5 +111,5 @@ def incremental_profitability_refresh(
 
 
 def _build(spark: SparkSession, data_dir: str, output_dir: str | None, model: str) -> DataFrame:
-    rows = getattr(Warehouse(spark, data_dir), model)
+    rows = Warehouse(spark, data_dir).model(model)
     return model_table(Store(spark, output_dir), model).replace(rows)

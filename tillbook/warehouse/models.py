@@ -60,9 +60,12 @@ class Warehouse:
             self._staged_tables[table] = stage(self.raw[table])
         return self._staged_tables[table]
 
+    def model(self, name: str) -> DataFrame:
+        """An enriched table or mart by its name."""
+        return getattr(self, name)
+
     def models(self, names: Iterable[str]) -> dict[str, DataFrame]:
-        """The enriched tables or marts of the given names."""
-        return {name: getattr(self, name) for name in names}
+        return {name: self.model(name) for name in names}
 
     def with_period(self, facts: DataFrame) -> DataFrame:
         """Add the calendar date and fiscal period of each row's `date_id`."""

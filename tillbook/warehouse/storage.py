@@ -2,10 +2,11 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.session import apply_runtime_defaults
 from tillbook.sources.stored import Store, StoredTable
-from tillbook.warehouse.models import MARTS
+from tillbook.warehouse.models import MARTS, Warehouse
 
 # Row-level tables that have a fiscal year are laid out by it, so one year can be read alone.
 _PARTITIONED_BY_YEAR = (
@@ -27,5 +28,22 @@ def model_table(store: Store, model: str) -> StoredTable:
     return store.table(f"{layer_of(model)}/{model}", partition_by)
 
 
-def stored_models(store: Store, names: Iterable[str]) -> dict[str, DataFrame]:
-    return {name: model_table(store, name).read() for name in names}
+class StoredWarehouse:
+    """The enriched tables and marts as an earlier build has stored them."""
+
+    def __init__(self, store: Store):
+        apply_runtime_defaults(store.spark)
+        self._store = store
+
+    def model(self, name: str) -> DataFrame:
+        return model_table(self._store, name).read()
+
+    def models(self, names: Iterable[str]) -> dict[str, DataFrame]:
+        return {name: self.model(name) for name in names}
+
+
+def open_warehouse(
+    spark: SparkSession, data_dir: str, refresh_dir: str | None
+) -> Warehouse | StoredWarehouse:
+    """The models stored in `refresh_dir`; without it, they are derived from the raw tables."""
+    return StoredWarehouse(Store(spark, refresh_dir)) if refresh_dir else Warehouse(spark, data_dir)
