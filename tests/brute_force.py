@@ -57,7 +57,10 @@ class ExpectedModel:
             [case for case, row in self.cases.items() if case[0] == year and row[LABEL] is not None]
             for year in (2023, 2024)
         )
-        *slopes, self.intercept = self._minimise()
+        *slopes, self.intercept = minimise_logistic_loss(
+            [self.inputs[case] for case in self.training],
+            [self.cases[case][LABEL] for case in self.training],
+        )
         self.coefficients = np.array(slopes)
         self.metrics = brute_force_evaluation(
             [(self.probability(case), self.cases[case][LABEL] == 1) for case in self.test]
@@ -85,19 +88,21 @@ class ExpectedModel:
             self._scales[column] = filled.mean(), filled.std() if np.ptp(filled) else 1.0
         return self._scales[column]
 
-    def _minimise(self) -> np.ndarray:
-        design = np.array([[*self.inputs[case], 1] for case in self.training])
-        labels = np.array([self.cases[case][LABEL] for case in self.training])
-        weights = len(labels) / (2 * np.bincount(labels)[labels])
-        penalty = np.diag([1.0] * len(self.features) + [0.0])
-        solution = np.zeros(design.shape[1])
-        for _ in range(100):
-            fitted = sigmoid(design @ solution)
-            gradient = design.T @ (weights * (fitted - labels)) + penalty @ solution
-            curvature = (design.T * weights * fitted * (1 - fitted)) @ design + penalty
-            solution -= 0.5 * np.linalg.solve(curvature, gradient)
-        assert np.abs(gradient).max() < 1e-9
-        return solution
+
+def minimise_logistic_loss(inputs, labels) -> np.ndarray:
+    """Coefficients and intercept under balanced class weights, by Newton steps of bounded size."""
+    design, labels = np.column_stack([inputs, np.ones(len(labels))]), np.asarray(labels)
+    weights = len(labels) / (2 * np.bincount(labels)[labels])
+    penalty = np.diag([1.0] * (design.shape[1] - 1) + [0.0])
+    solution = np.zeros(design.shape[1])
+    for _ in range(100):
+        fitted = sigmoid(design @ solution)
+        gradient = design.T @ (weights * (fitted - labels)) + penalty @ solution
+        curvature = (design.T * weights * fitted * (1 - fitted)) @ design + penalty
+        step = np.linalg.solve(curvature, gradient)
+        solution -= step / max(np.abs(step).max(), 1)
+    assert np.abs(gradient).max() < 1e-9
+    return solution
 
 
 def band_of(probability: float, threshold: float) -> str:

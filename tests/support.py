@@ -67,11 +67,13 @@ def _coerce(value, kind):
 
 
 def add_file(data_dir, table: str, rows: list[dict] | pa.Table) -> None:
-    """Add one Parquet file to a raw table."""
+    """Add one Parquet file to a raw table. A running stream sees it only once it is whole."""
     folder = Path(data_dir) / f"{table}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
     content = rows if isinstance(rows, pa.Table) else arrow_table(table, rows)
-    pq.write_table(content, folder / f"part-{len(list(folder.iterdir())):04d}.parquet")
+    name = f"part-{len(list(folder.iterdir())):04d}.parquet"
+    pq.write_table(content, folder / f"_{name}")
+    (folder / f"_{name}").rename(folder / name)
 
 
 def write_raw(data_dir, **tables) -> str:

@@ -3,10 +3,11 @@
 import json
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.brute_force import ExpectedModel, band_of, roc_auc
+from tests.brute_force import ExpectedModel, band_of, minimise_logistic_loss, roc_auc
 from tests.support import defined_rows, frame, keyed, records, write_raw
 from tillbook.errors import InvalidDataError, MissingInputError
 from tillbook.reports.jobs import revenue_exposed
@@ -68,6 +69,26 @@ def test_coefficients_minimise_the_objective(spark, request, data):
     assert found["intercept"]["positive_cases"] == positives
 
 
+@pytest.mark.parametrize("difficulty", ["separable", "one positive", "outliers"])
+def test_the_fit_converges_on_hard_data(spark, difficulty):
+    draw = np.random.default_rng(6)
+    inputs = draw.standard_cauchy((2000, 6))
+    inputs[:, 1] = inputs[:, 0]
+    labels = {
+        "separable": inputs[:, 0] > 3,
+        "one positive": np.arange(2000) == 0,
+        "outliers": (inputs[:, 2] > 0) ^ (np.abs(inputs[:, 2]) > 200),
+    }[difficulty].astype(int)
+    names = [f"x{n}" for n in range(6)]
+    rows = spark.createDataFrame(pa.table([*inputs.T, labels], [*names, LABEL]))
+
+    model = fit_logistic(TrainingSet(rows, Encoding.fit(rows, [LABEL]), 2000, int(labels.sum())))
+
+    expected = minimise_logistic_loss((inputs - inputs.mean(0)) / inputs.std(0), labels)
+    assert [*model.coefficients.values(), model.intercept] == pytest.approx(expected, abs=1e-5)
+    assert model.coefficients["x0"] == model.coefficients["x1"]
+
+
 def test_fallback_solver_finds_the_same_model(workspace, cases, monkeypatch):
     monkeypatch.setattr(logistic, "_NEWTON_STEPS", 1)
     slow, fast = fit_logistic(TrainingSet.of(cases)), workspace.load_model()
@@ -167,9 +188,8 @@ def test_revenue_exposed(spark, small_data, refresh_dir, workspace):
         flagged = [row for row in members if row["predicted_high_margin_risk"]]
         assert group["high_risk_count"] == len(flagged)
         assert group["revenue_exposed"] == sum(row["net_sales_revenue"] for row in flagged)
-        assert group["critical_count"] == sum(
-            r["predicted_risk_band"] == "Critical" for r in members
-        )
+        bands = [row["predicted_risk_band"] for row in members]
+        assert group["critical_count"] == bands.count("Critical")
 
 
 def test_publishing_twice_stores_each_case_once_without_infinities(spark, workspace, tmp_path):
@@ -194,13 +214,11 @@ def test_publishing_twice_stores_each_case_once_without_infinities(spark, worksp
     for year in years:
         assert year["row_count"] == year["driver_rows"]
         assert year["row_count"] == year["rows_with_outcome"] + year["rows_without_outcome"]
-    assert {
-        (r["gross_margin_rate"], r["avg_weeks_of_supply"]) for r in published.values()
-    } == {(None, None)}
+    for row in published.values():
+        assert row["gross_margin_rate"] is None and row["avg_weeks_of_supply"] is None
     tables = ("predictions", "top_drivers", "feature_importance")
-    assert len(
-        {row["loaded_at"] for t in tables for row in records(copy.read(f"published/{t}"))}
-    ) == 1
+    stamps = {row["loaded_at"] for t in tables for row in records(copy.read(f"published/{t}"))}
+    assert len(stamps) == 1
 
 
 def test_explaining_and_publishing_as_jobs_agree_with_the_refresh(

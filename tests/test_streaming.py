@@ -15,7 +15,10 @@ from tests.support import (
     stop_after_commit,
     write_raw,
 )
+from tillbook.sources.raw import RawLayer
+from tillbook.sources.stored import Store
 from tillbook.streaming import jobs
+from tillbook.streaming.aggregates import live_stock_positions
 
 # Job -> (the tables it streams, the stored table after whose commit it is stopped)
 STREAMS = {
@@ -75,3 +78,33 @@ def test_a_return_is_shown_at_once_and_matched_when_its_sale_arrives_in_time(spa
     with stop_after_commit("matched_returns"), pytest.raises(StreamingQueryException):
         matched()
     assert matched() == {"too early": False, "earliest": True, "latest": True, "too late": False}
+
+
+def test_a_running_stream_on_rocksdb_ignores_a_late_snapshot_of_an_older_week(
+    spark, tmp_path, configure
+):
+    rocksdb = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    configure({"spark.sql.streaming.stateStore.providerClass": rocksdb})
+    pair = {"store_id": "S1", "product_id": "P1"}
+    newer = {**pair, "inventory_snapshot_id": "I1", "date_id": 20240114, "overstock_flag": True}
+    older = {**pair, "inventory_snapshot_id": "I2", "date_id": 20240107, "stockout_flag": True}
+    data = write_raw(tmp_path, fact_inventory_snapshot=[newer])
+    raw = RawLayer(spark, data)
+    snapshots = raw.stream("fact_inventory_snapshot")
+    positions = live_stock_positions(Store(spark), snapshots, raw["dim_calendar"])
+
+    query = positions.start(processingTime="200 milliseconds")
+    try:
+        query.processAllAvailable()
+        assert positions.read().first().snapshots_seen == 1
+        add_file(data, "fact_inventory_snapshot", [{**older, "created_at": "2025-01-01"}])
+        # A trigger that listed the folder just before the file came can end the first wait.
+        query.processAllAvailable()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+
+    (position,) = positions.read().collect()
+    assert (position.inventory_snapshot_id, position.snapshots_seen) == ("I1", 2)
+    assert position.inventory_health_status == "Overstock Risk"
+    assert str(position.last_stockout_date) == "2024-01-07"

@@ -1,4 +1,6 @@
-"""Numbers as text for reports that people read."""
+"""Text for reports that people read."""
+
+import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -29,5 +31,11 @@ def currency(amount: str) -> Column:
     )
 
 
+def filled_in(template: str) -> Column:
+    """A template with each `{column}` replaced by the row's value."""
+    pieces = re.split(r"\{(\w+)\}", template)
+    return F.concat_ws("", *(F.col(p) if n % 2 else F.lit(p) for n, p in enumerate(pieces)))
+
+
 def _unless_null(value: str, text: str) -> Column:
     return F.expr(f"if(({value}) IS NULL, '{NOT_AVAILABLE}', {text})")

@@ -5,10 +5,10 @@ used, because their median is approximate and their scale is the sample's, not t
 """
 
 from collections.abc import Iterable, Mapping
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -41,7 +41,7 @@ class CategoricalColumn:
 
     name: str
     fill: str | None
-    values: list[str]
+    values: list[str] | list[int]
 
     def inputs(self, value: str) -> dict[str, str]:
         filled = f"coalesce({value}, {literal(self.fill)})"
@@ -114,8 +114,8 @@ def split_by_type(rows: DataFrame, excluded: Iterable[str]) -> tuple[list[str],
     return numeric, [field.name for field in fields if field.name not in numeric]
 
 
-def moments(rows: DataFrame, values: Mapping[str, str]) -> dict[str, tuple[float, float]]:
-    """Each expression's mean and population deviation, both exact if it is constant."""
+def moments(rows: DataFrame, values: Mapping[str, str]) -> dict[str, Row]:
+    """Each expression's `mean` and population `deviation`, both exact if it is constant."""
     stacked = rows.selectExpr(f"posexplode(array({', '.join(values.values())})) AS (source, value)")
     constant = "min(value) = max(value)"
     found = stacked.groupBy("source").agg(
@@ -125,7 +125,7 @@ def moments(rows: DataFrame, values: Mapping[str, str]) -> dict[str, tuple[float
         )
     )
     names = list(values)
-    return {names[row.source]: (row.mean, row.deviation) for row in found.collect()}
+    return {names[row.source]: row for row in found.collect()}
 
 
 def _fit_numeric(training: DataFrame, names: list[str]) -> list[NumericColumn]:
@@ -133,9 +133,8 @@ def _fit_numeric(training: DataFrame, names: list[str]) -> list[NumericColumn]:
     filled = [NumericColumn(name, fill) for name, (fill,) in medians.items() if fill is not None]
     spread = moments(training, Encoding(filled, []).inputs()) if filled else {}
     return [
-        NumericColumn(column.name, column.fill, mean, deviation or 1.0)
+        replace(column, mean=spread[column.name].mean, scale=spread[column.name].deviation or 1.0)
         for column in filled
-        for mean, deviation in [spread[column.name]]
     ]
 
 

@@ -48,7 +48,7 @@ def contributions(model: LogisticModel, cases: DataFrame) -> dict[str, str]:
     inputs = model.encoding.inputs()
     background = moments(cases, inputs)
     return {
-        name: f"({literal(model.coefficients[name])} * ({sql} - {literal(background[name][0])}))"
+        name: f"({literal(model.coefficients[name])} * ({sql} - {literal(background[name].mean)}))"
         for name, sql in inputs.items()
     }
 

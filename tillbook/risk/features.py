@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.expressions import literal, named, ratio
@@ -21,7 +21,7 @@ LABEL_QUANTILE = 0.75
 # Columns that identify a case or give its outcome away, and so are no model input.
 EXCLUDED = [LABEL, NEXT_YEAR_RATE, LABEL_THRESHOLD, "store_id", "store_name", "fiscal_year"]
 
-# Models learn from one year and are judged on the next, as they would be in use.
+# Models learn from one year and are measured on the next, as they would be in use.
 TRAINING_YEAR = 2023
 TEST_YEAR = 2024
 
@@ -125,7 +125,7 @@ def supply_features(fulfillment: DataFrame, suppliers: DataFrame) -> DataFrame:
     return join_null_safe(by_week, by_supplier, _SUPPLY_SEGMENT, "inner")
 
 
-def _delivery_features(prefix: str) -> list:
+def _delivery_features(prefix: str) -> list[Column]:
     features = {
         "shipment_count": "sum(shipment_count)",
         "delay_rate": ratio("sum(delayed_shipments)", "sum(shipment_count)"),

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import HOLIDAY_MONTHS
-from tillbook.functions.expressions import by_value, first_match, literals, money, named
+from tillbook.functions.expressions import by_value, first_match, literal, literals, money, named
 from tillbook.operators.joins import lookup
 
 # Returns: a base rate by category, times a factor for each circumstance.
@@ -171,7 +171,9 @@ def _rate(column: str, rates: Mapping[str, float], otherwise: float = 1) -> Colu
 
 
 def _rate_when(rates: Mapping[str, float], otherwise: float = 1) -> Column:
-    return first_match({_exact(rate): test for test, rate in rates.items()}, _exact(otherwise))
+    """The rate of the first condition that holds."""
+    branches = (f"WHEN {test} THEN {literal(_exact(rate))}" for test, rate in rates.items())
+    return F.expr(f"CASE {' '.join(branches)} ELSE {literal(_exact(otherwise))} END")
 
 
 def _capped_product(cap: float, *factors: Column) -> Column:

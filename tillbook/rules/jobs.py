@@ -75,11 +75,9 @@ def store_risk_quota(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Redraw the stores' risk profiles in shares of 10, 30 and 60 percent, and store the stores."""
-    stores = RawLayer(spark, data_dir)["dim_store"]
-    redrawn = Store(spark, output_dir).table("planning/dim_store").replace(
-        store_risk.reassign_profiles(stores)
-    )
-    return redrawn.select("store_id", "previous_risk_profile", "risk_profile")
+    redrawn = store_risk.reassign_profiles(RawLayer(spark, data_dir)["dim_store"])
+    stored = Store(spark, output_dir).table("planning/dim_store").replace(redrawn)
+    return stored.select("store_id", "previous_risk_profile", "risk_profile")
 
 
 def _scored_lines(raw: RawLayer) -> DataFrame:

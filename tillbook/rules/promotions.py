@@ -140,7 +140,7 @@ def _described_lines(
         recorded_channel="channel",
     )
     applies = (
-        f"calendar_date BETWEEN start_date AND end_date "
+        "calendar_date BETWEEN start_date AND end_date "
         f"AND recorded_category IN (category, {ALL_CATEGORIES}) "
         f"AND recorded_channel IN (channel, {ALL_CHANNELS})"
     )

@@ -107,12 +107,11 @@ def with_overrides(cases: DataFrame, overrides: DataFrame, keys: list[str]) -> D
     `overrides` has the `keys` of the cases it applies to, a `preset` name and any of the levers.
     A lever that it lacks, or holds a null for, keeps its value.
     """
-    given = [lever for lever in LEVERS if lever in overrides.columns]
-    wishes = overrides.select(*keys, "preset", *named(**{f"wanted_{name}": name for name in given}))
-    proposed = {
-        f"proposed_{lever}": f"coalesce({f'wanted_{lever}, ' * (lever in given)}{current(lever)})"
-        for lever in LEVERS
-    }
+    wanted, proposed = {}, {}
+    for lever in LEVERS:
+        wanted[f"wanted_{lever}"] = lever if lever in overrides.columns else "NULL"
+        proposed[f"proposed_{lever}"] = f"coalesce(double(wanted_{lever}), {current(lever)})"
+    wishes = overrides.select(*keys, "preset", *named(**wanted))
     simulated = {}
     for lever, (p05, p95) in _spread(cases).items():
         lower, upper = _bounds(lever, p05, p95)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.expressions import named
-from tillbook.functions.text import currency, one_decimal, percent
+from tillbook.functions.text import currency, filled_in, one_decimal, percent
 from tillbook.risk.explain import label
 from tillbook.risk.features import CASE
 from tillbook.scenarios import levers, outcomes
@@ -17,19 +17,19 @@ MODEL_NOTE = (
 _NAMED_LEVERS = 3
 
 _REPORT = """\
-%s, %s, fiscal year %s
-Preset: %s (%s)
+{store}, {category}, fiscal year {fiscal_year}
+Preset: {preset} ({scenario_type})
 
-Net sales %s, of which %s is margin at risk.
-Risk now: %s (%s)
-Risk in the scenario: %s (%s)
+Net sales {revenue}, of which {at_risk} is margin at risk.
+Risk now: {original_risk} ({original_band})
+Risk in the scenario: {simulated_risk} ({simulated_band})
 
 Levers:
-%s
+{changed_levers}
 
-%s
+{narrative}
 
-Note: %s"""
+Note: {model_note}"""
 
 
 def reports(scenarios: DataFrame) -> DataFrame:
@@ -37,6 +37,9 @@ def reports(scenarios: DataFrame) -> DataFrame:
     moves = F.array_compact(F.array(*map(_move, levers.LEVERS)))
     worded = scenarios.withColumn("moves", moves).withColumns(
         {
+            "store": F.coalesce("store_name", "store_id"),
+            "revenue": currency("net_sales_revenue"),
+            "at_risk": currency("margin_at_risk"),
             "original_risk": percent("original_probability"),
             "simulated_risk": percent("simulated_probability"),
             "changed_levers": F.expr("if(size(moves) = 0, 'none', array_join(moves.text, '\n'))"),
@@ -44,14 +47,6 @@ def reports(scenarios: DataFrame) -> DataFrame:
             "model_note": F.lit(MODEL_NOTE),
         }
     )
-    report = F.format_string(
-        _REPORT,
-        *(F.coalesce("store_name", "store_id"), "category", "fiscal_year"),
-        *("preset", "scenario_type"),
-        *(currency("net_sales_revenue"), currency("margin_at_risk")),
-        *("original_risk", "original_band", "simulated_risk", "simulated_band"),
-        *("changed_levers", "narrative", "model_note"),
-    )
     return worded.select(
         *CASE,
         "preset",
@@ -64,7 +59,7 @@ def reports(scenarios: DataFrame) -> DataFrame:
         "narrative",
         "recommended_action",
         "model_note",
-        *named(report=report),
+        *named(report=filled_in(_REPORT)),
     )
 
 

@@ -1,18 +1,35 @@
-"""Aggregates that give the same result on a stream and on a table."""
+"""Live tables of aggregates, which give the same result on a stream and on a table."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.dates import week_start
+from tillbook.functions.dates import month_key, week_start
 from tillbook.functions.expressions import money, named, ratio
 from tillbook.inventory.movements import PAIR, RECOUNT_ORDER
 from tillbook.operators.joins import union_all
 from tillbook.operators.ordered import latest
+from tillbook.sources.stored import Store
+from tillbook.streaming.live_table import LiveTable, upserted
 from tillbook.warehouse import staging
 from tillbook.warehouse.enriched import inventory_health_status
 
 STORE_WEEK = ["store_id", "week_start"]
 
+# Stock positions are stored in buckets of stores, so a batch from a few stores rewrites only these.
+_STORE_BUCKETS = 16
+
+
+def live_margin_at_risk(
+    store: Store, sales: DataFrame, returns: DataFrame, shrink: DataFrame, calendar: DataFrame
+) -> LiveTable:
+    weeks = weekly_margin_at_risk(sales, returns, shrink, calendar)
+    return upserted(store, "weekly_margin_at_risk", weeks, STORE_WEEK, month_key("week_start"))
+
+
+def live_stock_positions(store: Store, snapshots: DataFrame, calendar: DataFrame) -> LiveTable:
+    bucket = F.expr(f"pmod(xxhash64(store_id), {_STORE_BUCKETS})")
+    return upserted(store, "stock_positions", stock_positions(snapshots, calendar), PAIR, bucket)
+
 
 def weekly_margin_at_risk(
     sales: DataFrame, returns: DataFrame, shrink: DataFrame, calendar: DataFrame

@@ -5,18 +5,12 @@ Each processes the files that have arrived since its last run on the same `outpu
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillbook.functions.dates import month_key
-from tillbook.inventory.movements import PAIR
 from tillbook.rules.expected_loss import investigation_alerts
 from tillbook.sources.raw import RawLayer
 from tillbook.sources.stored import Store
 from tillbook.streaming import aggregates, landed_sales, live_table, return_matching
 
-# Stock positions are stored in buckets of stores, so a batch from a few stores rewrites only these.
-_STORE_BUCKETS = 16
-
 
 def stream_landing_sales(
     spark: SparkSession,
@@ -36,16 +30,10 @@ def stream_margin_at_risk(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Live weekly margin at risk per store, from the streams of sales, returns and losses."""
-    raw = RawLayer(spark, data_dir)
+    raw, store = RawLayer(spark, data_dir), Store(spark, output_dir)
     facts = ("fact_sales", "fact_return", "fact_shrink_event")
     streams = (raw.stream(table, files_per_batch) for table in facts)
-    return live_table.upserted(
-        Store(spark, output_dir),
-        "weekly_margin_at_risk",
-        aggregates.weekly_margin_at_risk(*streams, raw["dim_calendar"]),
-        aggregates.STORE_WEEK,
-        month_key("week_start"),
-    ).catch_up()
+    return aggregates.live_margin_at_risk(store, *streams, raw["dim_calendar"]).catch_up()
 
 
 def stream_return_matching(
@@ -80,12 +68,6 @@ def stream_inventory_position(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """The live stock position and health of every store and product."""
-    raw = RawLayer(spark, data_dir)
+    raw, store = RawLayer(spark, data_dir), Store(spark, output_dir)
     snapshots = raw.stream("fact_inventory_snapshot", files_per_batch)
-    return live_table.upserted(
-        Store(spark, output_dir),
-        "stock_positions",
-        aggregates.stock_positions(snapshots, raw["dim_calendar"]),
-        PAIR,
-        F.expr(f"pmod(xxhash64(store_id), {_STORE_BUCKETS})"),
-    ).catch_up()
+    return aggregates.live_stock_positions(store, snapshots, raw["dim_calendar"]).catch_up()

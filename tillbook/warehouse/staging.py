@@ -14,7 +14,7 @@ from tillbook.functions.expressions import band, literals, money, named, ratio
 # The years that the warehouse reports on. Days outside them have no fiscal period.
 FISCAL_YEARS = (2023, 2024, 2025)
 
-# Bands as the least value that earns each label.
+# Bands as the least value that earns each label. 0.0001 is the smallest discount above none.
 STORE_SIZE_FLOORS = {"Large": 170_000, "Standard": 90_000}
 PRICE_FLOORS = {"High Price": 100, "Mid Price": 25}
 RELIABILITY_FLOORS = {"Reliable": 90, "Moderate": 80}
