@@ -130,6 +130,19 @@ def test_overrides_set_levers_within_their_range(spark):
         levers.with_presets(cases, {"Mine": {"mood": 2.0}})
 
 
+def test_ranges_of_levers_that_are_flat_or_have_no_values(spark):
+    cases = cases_with(spark, "shrink_rate_value", {"A": 0.0})
+    found = keyed(levers.lever_ranges(levers.with_presets(cases), cases), "preset", "lever")
+
+    def bounds(preset: str, lever: str) -> tuple:
+        return tuple(found[preset, lever][name] for name in ("p95", "lower_bound", "upper_bound"))
+
+    assert bounds("Return reduction", "shrink_rate_value") == (0, 0, 0.05)
+    assert bounds(levers.STRESS_TEST, "shrink_rate_value") == (0, 0, 1)
+    assert bounds("Return reduction", "refund_rate_value") == (None, 0, 1)
+    assert bounds(levers.STRESS_TEST, "avg_weeks_of_supply") == (None, 0, 1.5)
+
+
 def test_peer_scenario(run, expected_model):
     found = keyed(run(jobs.peer_scenario_scoring), *CASE)
     assert found.keys() == expected_model.cases.keys()

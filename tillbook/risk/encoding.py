@@ -31,8 +31,13 @@ class NumericColumn:
     scale: float = 1.0
 
     def inputs(self, value: str) -> dict[str, str]:
-        filled = f"coalesce(double({value}), {literal(self.fill)})"
-        return {self.name: f"(({filled} - {literal(self.mean)}) / {literal(self.scale)})"}
+        return {self.name: f"({self._centred(value)} * {literal(1 / self.scale)})"}
+
+    def weighted(self, value: str, weights: Mapping[str, float]) -> str:
+        return f"({self._centred(value)} * {literal(weights[self.name] / self.scale)})"
+
+    def _centred(self, value: str) -> str:
+        return f"(coalesce(double({value}), {literal(self.fill)}) - {literal(self.mean)})"
 
 
 @dataclass(frozen=True)
@@ -47,6 +52,14 @@ class CategoricalColumn:
         filled = f"coalesce({value}, {literal(self.fill)})"
         return {f"{self.name}={v}": f"double({filled} <=> {literal(v)})" for v in self.values}
 
+    def weighted(self, value: str, weights: Mapping[str, float]) -> str:
+        branches = " ".join(
+            f"WHEN {literal(known)} THEN {literal(weights[name])}"
+            for known, name in zip(self.values, self.inputs(value))
+        )
+        of_null = literal(weights[f"{self.name}={self.fill}"] if self.fill in self.values else 0.0)
+        return f"if({value} IS NULL, {of_null}, CASE {value} {branches} ELSE 0 END)"
+
 
 @dataclass(frozen=True)
 class Encoding:
@@ -88,6 +101,16 @@ class Encoding:
             for name, sql in column.inputs(replaced.get(column.name, column.name)).items()
         }
 
+    def weighted(
+        self, weights: Mapping[str, float], replaced: Mapping[str, str] | None = None
+    ) -> dict[str, str]:
+        """Per column, the SQL of its inputs' weighted sum, in far less code than input by input."""
+        replaced = replaced or {}
+        return {
+            column.name: column.weighted(replaced.get(column.name, column.name), weights)
+            for column in (*self.numeric, *self.categorical)
+        }
+
     def unscaled(self) -> "Encoding":
         """The same encoding with numbers left in their own units, as trees take them."""
         return Encoding([NumericColumn(c.name, c.fill) for c in self.numeric], self.categorical)

@@ -53,13 +53,17 @@ class LogisticModel:
         inputs = self.encoding.inputs(replaced).items()
         return {name: f"({literal(self.coefficients[name])} * {sql})" for name, sql in inputs}
 
-    def probability(self, impacts: Iterable[str]) -> str:
-        """The SQL of the probability that follows from all impacts."""
-        return f"(1 / (1 + exp(-{add_up([literal(self.intercept), *impacts])})))"
+    def terms(self, replaced: Mapping[str, str] | None = None) -> dict[str, str]:
+        """Like `impacts`, but summed per column, which is all that scoring needs."""
+        return self.encoding.weighted(self.coefficients, replaced)
+
+    def probability(self, terms: Iterable[str]) -> str:
+        """The SQL of the probability that follows from all terms."""
+        return f"(1 / (1 + exp(-{add_up([literal(self.intercept), *terms])})))"
 
     def predict(self, rows: DataFrame, output: str = "risk_probability") -> DataFrame:
         require_columns(rows, self.encoding.columns, "the data to score")
-        return rows.withColumn(output, F.expr(self.probability(self.impacts().values())))
+        return rows.withColumn(output, F.expr(self.probability(self.terms().values())))
 
 
 def add_up(terms: list[str]) -> str:

@@ -26,7 +26,7 @@ def plan(predictions: DataFrame, model: LogisticModel, remedies: Presets = REMED
         probability="risk_probability",
         kept="cast(array() AS array<string>)",
         levers=f"array({', '.join(map(levers.current, LEVERS))})",
-        unmoved=add_up([sql for name, sql in model.impacts().items() if name not in LEVERS]),
+        unmoved=add_up([sql for name, sql in model.terms().items() if name not in LEVERS]),
     )
     trials = ", ".join(_after_remedy(model, name, factors) for name, factors in remedies.items())
     fold = f"""aggregate(
@@ -67,9 +67,9 @@ def _after_remedy(model: LogisticModel, name: str, factors: Mapping[str, float])
         lever: levers.feasible(lever, f"now.levers[{n}] * {literal(factors.get(lever, 1.0))}")
         for n, lever in enumerate(LEVERS)
     }
-    impacts = [sql for feature, sql in model.impacts(moved).items() if feature in LEVERS]
+    terms = [sql for column, sql in model.terms(moved).items() if column in LEVERS]
     return record(
-        probability=model.probability(["now.unmoved", *impacts]),
+        probability=model.probability(["now.unmoved", *terms]),
         kept=f"array_append(now.kept, {literal(name)})",
         levers=f"array({', '.join(moved.values())})",
         unmoved="now.unmoved",

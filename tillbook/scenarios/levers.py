@@ -113,8 +113,8 @@ def with_overrides(cases: DataFrame, overrides: DataFrame, keys: list[str]) -> D
         proposed[f"proposed_{lever}"] = f"coalesce(double(wanted_{lever}), {current(lever)})"
     wishes = overrides.select(*keys, "preset", *named(**wanted))
     simulated = {}
-    for lever, (p05, p95) in _spread(cases).items():
-        lower, upper = _bounds(lever, p05, p95)
+    for lever, spread in _spread(cases).items():
+        lower, upper = _bounds(**_setting(lever, spread))
         simulated[SIMULATED[lever]] = f"least(greatest(proposed_{lever}, {lower}), {upper})"
     scenarios = cases.join(wishes, keys).select(*cases.columns, "preset", *named(**proposed))
     return scenarios.select("*", *named(**simulated))
@@ -136,36 +136,47 @@ def lever_changes(scenarios: DataFrame) -> DataFrame:
 
 def lever_ranges(scenarios: DataFrame, cases: DataFrame) -> DataFrame:
     """One row per scenario and lever, with its plausible range given the spread over `cases`."""
-    ranges = one_row_each(
-        record(
-            lever=literal(lever),
-            p05=f"double({literal(p05)})",
-            p95=f"double({literal(p95)})",
-            **dict(zip(("lower_bound", "upper_bound"), _bounds(lever, p05, p95))),
-        )
-        for lever, (p05, p95) in _spread(cases).items()
+    settings = one_row_each(
+        record(lever=literal(lever), **_setting(lever, spread))
+        for lever, spread in _spread(cases).items()
+    )
+    lower, upper = _bounds("is_rate", "p05", "p95", "present", "proposed")
+    return scenarios.select(*CASE, "preset", settings).select(
+        *CASE, "preset", "lever", "p05", "p95", *named(lower_bound=lower, upper_bound=upper)
     )
-    return scenarios.select(*CASE, "preset", ranges)
 
 
 def _spread(cases: DataFrame) -> dict[str, list[float | None]]:
     return exact_quantiles(cases, LEVERS, [0.05, 0.95])
 
 
-def _bounds(lever: str, p05: float | None, p95: float | None) -> tuple[str, str]:
-    """The SQL of a range around the usual values and the case's own; wider in the stress test."""
-    own = f"{current(lever)}, proposed_{lever}"
-    is_rate = lever in RATE_LEVERS
-    if p05 is None:
-        return "0D", "1D" if is_rate else f"1.5 * greatest({own}, 1)"
-
-    lowest, highest = f"least({literal(p05)}, {own})", f"greatest({literal(p95)}, {own})"
-    if is_rate:
-        lower, reach = f"greatest(0.8 * {lowest}, 0)", f"least(1.25 * {highest}, 1)"
-        upper, stressed = f"if({reach} > {lower}, {reach}, least({lower} + 0.05, 1))", "1"
-    else:
-        lower = f"greatest(0.75 * {lowest}, 0)"
-        upper = f"greatest(1.25 * {literal(p95)}, {own}, 1)"
-        stressed = f"greatest(1.5 * {highest}, 5)"
-    under_stress = f"preset = {literal(STRESS_TEST)}"
-    return f"if({under_stress}, 0, {lower})", f"if({under_stress}, {stressed}, {upper})"
+def _setting(lever: str, spread: list[float | None]) -> dict[str, str]:
+    """The SQL of everything that a lever's range depends on."""
+    p05, p95 = (f"double({literal(value)})" for value in spread)
+    return {
+        "is_rate": literal(lever in RATE_LEVERS),
+        "p05": p05,
+        "p95": p95,
+        "present": current(lever),
+        "proposed": f"proposed_{lever}",
+    }
+
+
+def _bounds(is_rate: str, p05: str, p95: str, present: str, proposed: str) -> tuple[str, str]:
+    """The SQL of a range around the usual values and the case's own.
+
+    It is wide open in the stress test, and for a lever that no case has a value for.
+    """
+    own = f"{present}, {proposed}"
+    is_open = f"({p05} IS NULL OR preset = {literal(STRESS_TEST)})"
+    lower = f"if({is_open}, 0, greatest(if({is_rate}, 0.8D, 0.75D) * least({p05}, {own}), 0))"
+    rate_reach = f"least(1.25 * greatest({p95}, {own}), 1)"
+    upper = f"""CASE
+        WHEN {is_rate} AND {is_open} THEN 1
+        WHEN {is_rate} AND {rate_reach} > {lower} THEN {rate_reach}
+        WHEN {is_rate} THEN least({lower} + 0.05, 1)
+        WHEN {p05} IS NULL THEN 1.5 * greatest({own}, 1)
+        WHEN {is_open} THEN greatest(1.5 * greatest({p95}, {own}), 5)
+        ELSE greatest(1.25 * {p95}, {own}, 1)
+    END"""
+    return lower, upper

@@ -44,7 +44,7 @@ def with_outcome(scenarios: DataFrame, model: LogisticModel) -> DataFrame:
         changed_levers=" + ".join(f"int({levers.is_changed(lever)})" for lever in LEVERS),
         original_probability="risk_probability",
         original_band="predicted_risk_band",
-        simulated_probability=model.probability(model.impacts(SIMULATED).values()),
+        simulated_probability=model.probability(model.terms(SIMULATED).values()),
     )
     compared = named(
         risk_probability_change="simulated_probability - original_probability",
