@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import assert_matches_definition, results_of
+from tests.support import assert_matches_definition, results_of, write_raw
 from tillbook.catalog import all_jobs
 from tillbook.definitions import defined_names
 
@@ -27,3 +27,15 @@ def test_job_matches_its_definition(name, on_shared_tables, small_data):
 @pytest.mark.parametrize("name", DEFINED_JOBS)
 def test_job_matches_its_definition_on_messy_rows(name, on_messy_tables, messy_data):
     assert_matches_definition(on_messy_tables[name].result(), name, messy_data)
+
+
+def test_totals_and_tests_keep_their_rows_when_the_tables_are_empty(spark, tmp_path):
+    names = """
+        source_tests relationship_tests mart_rate_checks cross_fact_reconciliation calendar_build
+        overall_return_rates shipment_distributions risk_baseline_evaluation scenario_lever_ranges
+        sales_upsert incremental_profitability_refresh stream_landing_sales demand_index
+    """.split()
+    empty = write_raw(tmp_path)
+    results = results_of(spark, {name: DEFINED_JOBS[name] for name in names}, empty)
+    for name, result in results.items():
+        assert_matches_definition(result.result(), name, empty)

@@ -74,9 +74,8 @@ def test_lead_time_quantiles(spark, data):
     assert found.keys() == exact.keys()
     for supplier, days in exact.items():
         row = found[supplier]
-        assert (row["shipments"], row["min_days"], row["max_days"]) == (
-            len(days), min(days), max(days)
-        )
+        assert row["shipments"] == len(days)
+        assert (row["min_days"], row["max_days"]) == (min(days), max(days))
         assert row["mean_days"] == pytest.approx(statistics.mean(days))
         assert row["stddev_days"] == pytest.approx(statistics.stdev(days) if days[1:] else None)
         assert_percentiles(row, days, (25, 50, 75, 95))

@@ -161,9 +161,8 @@ def test_incremental_mart_equals_a_rebuild_after_every_load_and_stop(spark, tmp_
     assert refreshed()[0]["transactions"] == 1
     add_file(data, "fact_sales", [{**sale, "sales_id": "L2", "created_at": "2024-06-01"}])
     (row,) = refreshed()
-    assert (row["transactions"], row["net_sales_revenue"], row["refund_amount"]) == (
-        1, 20, Decimal(3)
-    )
+    assert row["transactions"] == 1
+    assert (row["net_sales_revenue"], row["refund_amount"]) == (Decimal(20), Decimal(3))
 
     mart, warehouse = IncrementalProfitability(store), Warehouse(spark, data)
     assert len(mart.applied_loads()) == 3
