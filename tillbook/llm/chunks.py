@@ -108,15 +108,28 @@ def gram_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     return mix(grams)
 
 
+def runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of equal values starts, and how long it is."""
+    is_first = np.ones(len(values), bool)
+    is_first[1:] = values[1:] != values[:-1]
+    firsts = np.flatnonzero(is_first)
+    return firsts, np.diff(firsts, append=len(values))
+
+
+def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
+    """The least of every `width` consecutive values, in passes that double their reach."""
+    covered = 1
+    while covered < width:
+        step = min(covered, width - covered)
+        values = np.minimum(values[:-step], values[step:])
+        covered += step
+    return values
+
+
 def window_minima(hashes: np.ndarray, width: int) -> np.ndarray:
     """For every window of `width` hashes, the position of the leftmost with the least top half.
 
     The choice depends only on what a window holds, so equal windows choose the same member.
     """
     keys = (hashes & ~_LOW_HALF) | np.arange(len(hashes), dtype=np.uint64)
-    covered = 1
-    while covered < width:
-        step = min(covered, width - covered)
-        keys = np.minimum(keys[:-step], keys[step:])
-        covered += step
-    return (keys & _LOW_HALF).view(np.int64)
+    return (sliding_minimum(keys, width) & _LOW_HALF).view(np.int64)

@@ -149,7 +149,8 @@ def _extended_hits(scanned: DataFrame, windows: DataFrame, window: int) -> DataF
             F.slice(F.split("context", " "), F.greatest(first, F.lit(1)), F.col("length")), " "
         ).alias("phrase"),
     )
-    return join_summary(extended, windows.select("phrase", "item_id").distinct(), ["phrase"], "inner")
+    items = windows.select("phrase", "item_id").distinct()
+    return join_summary(extended, items, ["phrase"], "inner")
 
 
 def _guaranteed_span(length: int, window: int) -> int:

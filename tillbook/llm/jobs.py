@@ -9,10 +9,14 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.decontamination import find_contamination
 from tillbook.llm.mixing import mix_plan
+from tillbook.llm.near_duplicates import Similarity, near_duplicate_groups
+from tillbook.llm.page_templates import extract_main_text
 from tillbook.llm.personal_data import KINDS, sanitise
 from tillbook.llm.quality import resample_by_labels
+from tillbook.llm.repeated_spans import remove_repeated_spans
 from tillbook.llm.tables import read_table
 from tillbook.llm.token_counts import count_tokens
+from tillbook.llm.toxicity import fit_toxicity
 
 # Sources in name order weigh 3, 1, 2, 3 and so on. They share 150% of all words, none over twice.
 STANDARD_MIX = {"weights": (3, 1, 2), "budget": 1.5, "max_repeats": 2}
@@ -51,6 +55,33 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that share 85% of their three-word shingles, and name the one to keep."""
+    documents = read_table(spark, data_dir, "documents")
+    groups = near_duplicate_groups(documents, Similarity(words=3, percent=85))
+    return groups.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
+def repeated_span_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure what each document loses when 50-byte repeats of earlier documents are cut out."""
+    return remove_repeated_spans(read_table(spark, data_dir, "documents")).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        "bigint(size(spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def toxicity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each document for toxicity, with the labels of one id in five held out for testing."""
+    documents, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    scored = fit_toxicity(documents, labels.where(~held_out)).score(documents)
+    predicted = F.expr("int(score >= 0.5) AS predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much of each document repeats benchmark items, and which."""
     documents, items = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
@@ -65,6 +96,12 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def page_text_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article of each web page."""
+    articles = extract_main_text(read_table(spark, data_dir, "pages"))
+    return articles.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def token_count_report(
     spark: SparkSession, data_dir: str, model_file: str | None = None, max_tokens: int = 4096
 ) -> DataFrame:
