@@ -6,16 +6,23 @@ probability equal to their generalised Jaccard similarity, sum(min(a, b)) / sum(
 """
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.expressions import named
 from tillbook.llm.expressions import let
 from tillbook.llm.tables import text_or_empty
 
 # Hex digits kept of each sample. Different samples then agree by chance once in 65,536 times.
 SAMPLE_DIGITS = 4
 
+# Where one hash is cut into four uniforms. The first decides among long texts and gets most bits.
+_UNIFORM_BITS = (0, 28, 40, 52, 64)
+# The lowest rank times the number of words is standard exponential: over this, once in 10^9 times.
+_RANK_CEILING = 21
+
 
 def fingerprints(
     documents: DataFrame, keys: Sequence[str] = ("doc_id",), samples: int = 32, seed: int = 0
@@ -31,7 +38,7 @@ def fingerprints(
         F.inline_outer(_weighted_terms(text_or_empty(), seed)),
     )
     grouping = terms.columns[: len(keys)]
-    lowest = [F.min(_rank(F.col("term"), F.col("weight"), sample)) for sample in range(samples)]
+    lowest = [F.min(_rank(sample)) for sample in range(samples)]
     # A rank is a function of the word and the level alone, so the lowest one names the sample.
     digits = F.transform(
         F.array(*lowest),
@@ -53,7 +60,7 @@ def likeness(first: Column | str, second: Column | str) -> Column:
 
 
 def _weighted_terms(text: Column, seed: int) -> Column:
-    """(term, weight) for each distinct word: the runs in the sorted hashes of all words."""
+    """(term, weight, words) for each distinct word: the runs in the sorted hashes of all words."""
 
     def runs(hashes: Column) -> Column:
         count = F.size(hashes)
@@ -63,7 +70,7 @@ def _weighted_terms(text: Column, seed: int) -> Column:
         )
 
         def run(start: Column, end: Column) -> Column:
-            return F.struct(hashes[start].alias("term"), (end - start).alias("weight"))
+            return F.struct(*named(term=hashes[start], weight=end - start, words=count))
 
         def between(edges: Column) -> Column:
             distinct = F.size(edges) - 1
@@ -75,20 +82,20 @@ def _weighted_terms(text: Column, seed: int) -> Column:
     return let(F.sort_array(F.transform(words, lambda word: F.xxhash64(F.lit(seed), word))), runs)
 
 
-def _rank(term: Column, weight: Column, sample: int) -> Column:
+def _rank(sample: int) -> Column:
     """The rank c / exp(r * (t - beta + 1)) of a term whose level is t = floor(ln(w) / r + beta).
 
     Here r = -ln(u1 * u2) and c = -ln(u3 * u4) follow Gamma(2, 1), and beta = -ln(u2) / r is uniform
-    and independent of r. The rank is then c * u1 * (u1 * u2) ** t. Most terms are light enough for
-    t to be 0, which shows without a logarithm.
+    and independent of r. The rank is then c * u1 * (u1 * u2) ** t. Logarithms are slow, so it is
+    null where a bound that needs none shows that it will not be the document's lowest.
     """
-    u1, u2 = _two_uniforms(term, 2 * sample)
-    u3, u4 = _two_uniforms(term, 2 * sample + 1)
-    level = F.floor(F.log(u2 / weight) / F.log(u1 * u2))
-    return -F.log(u3 * u4) * u1 * F.when(weight * u1 < 1, 1.0).otherwise(F.pow(u1 * u2, level))
-
-
-def _two_uniforms(term: Column, stream: int) -> list[Column]:
-    bits = F.xxhash64(F.lit(stream), term)
-    halves = F.shiftrightunsigned(bits, 32), bits.bitwiseAND(0xFFFFFFFF)
-    return [(half + 0.5) * 2.0**-32 for half in halves]
+    bits = f"xxhash64(term ^ {sample})"
+    u1, u2, u3, u4 = (
+        f"(((shiftright({bits}, {low}) & {2 ** (high - low) - 1}) + 0.5D) * {2.0 ** (low - high)}D)"
+        for low, high in pairwise(_UNIFORM_BITS)
+    )
+    at_ground = f"weight * {u1} < 1"
+    level = f"floor(ln({u2} / weight) / ln({u1} * {u2}))"
+    rank = f"-ln({u3} * {u4}) * {u1} * if({at_ground}, 1, pow({u1} * {u2}, {level}))"
+    at_least = f"(1 - {u3} * {u4}) * {u1} * if({at_ground}, 1, {u2} / weight)"
+    return F.expr(f"if({at_least} * words < {_RANK_CEILING}, {rank}, NULL)")
