@@ -7,7 +7,7 @@ between their tokens are its slots. The article is the innermost slot with most
 """
 
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Hashable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import accumulate
@@ -72,7 +72,9 @@ def deduce_templates(pages: DataFrame, evidence: Evidence) -> DataFrame:
     tokenised = staged(distinct.select("host", "page", "first.*"), "page-tokens")
 
     members = staged(_equivalence_classes(tokenised, evidence), "token-classes")
-    by_host = members.groupBy("host").agg(F.expr("collect_list(struct(token, vector)) AS classes"))
+    by_host = members.groupBy("host").agg(
+        F.expr("collect_list(struct(token, vector, has_fixed_count)) AS classes")
+    )
     findings = tokenised.join(staged(by_host, "host-classes"), "host").mapInArrow(
         _survey, "host string, " + ", ".join(f"{name} long" for name in _MEASURES)
     )
@@ -93,16 +95,15 @@ def deduce_templates(pages: DataFrame, evidence: Evidence) -> DataFrame:
     )
 
 
-def class_orderings(tokens: Sequence[int], classes: Mapping[int, int]) -> dict[int, int | None]:
-    """For each class on a page, a hash of the order of its tokens, or None if it is invalid there.
+def class_orderings(members: Sequence[tuple[Hashable, int]]) -> dict[int, int | None]:
+    """For a page's (token, class) pairs: a hash of each class's order, or None if it is invalid.
 
     A class must run through its tokens in one order, any number of times. A run that starts between
     two tokens of another class must also end between them; if not, the smaller class is at fault.
     """
-    members = [token for token in tokens if token in classes]
     sequences = defaultdict(list)
-    for token in members:
-        sequences[classes[token]].append(token)
+    for token, name in members:
+        sequences[name].append(token)
     orders = {name: list(dict.fromkeys(sequence)) for name, sequence in sequences.items()}
     valid = {
         name
@@ -111,8 +112,7 @@ def class_orderings(tokens: Sequence[int], classes: Mapping[int, int]) -> dict[i
     }
 
     open_runs = []
-    for token in members:
-        name = classes[token]
+    for token, name in members:
         if name in valid and token == orders[name][0]:
             open_runs.append(name)
         while name in valid and open_runs[-1] != name:
@@ -125,12 +125,17 @@ def class_orderings(tokens: Sequence[int], classes: Mapping[int, int]) -> dict[i
 
 
 def _equivalence_classes(tokenised: DataFrame, evidence: Evidence) -> DataFrame:
-    """Each host's frequent tokens. A digest of their occurrence `vector` names their class."""
+    """Each host's frequent tokens. A digest of their occurrence `vector` names their class.
+
+    A token that always occurs n times plays n roles, each of which occurs once.
+    """
     counts = tokenised.mapInArrow(_count_tokens, "host string, page long, token long, count long")
     vectors = counts.groupBy("host", "token").agg(
         F.expr("count(*) AS support"),
-        F.expr("bit_xor(xxhash64(page, count)) AS vector"),
         F.expr("min(count) = max(count) AS has_fixed_count"),
+        F.when(F.expr("min(count) = max(count)"), F.expr("bit_xor(xxhash64(page, 1L))"))
+        .otherwise(F.expr("bit_xor(xxhash64(page, count))"))
+        .alias("vector"),
     )
     page_counts = tokenised.groupBy("host").agg(F.expr("count(*) AS pages"))
     needed = F.when(
@@ -180,10 +185,14 @@ def _survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         classes_of, findings = {}, []
         for row, host in enumerate(batch["host"].to_pylist()):
             if host not in classes_of:
-                classes_of[host] = {m["token"]: m["vector"] for m in batch["classes"][row].as_py()}
-            classes = classes_of[host]
+                members = batch["classes"][row].as_py()
+                classes_of[host] = (
+                    {member["token"]: member["vector"] for member in members},
+                    {member["token"] for member in members if member["has_fixed_count"]},
+                )
+            classes, numbered = classes_of[host]
             tokens, prose = (batch[c][row].values.to_numpy().tolist() for c in ("tokens", "prose"))
-            orderings = class_orderings(tokens, classes)
+            orderings = class_orderings(_roles(tokens, classes, numbered))
             so_far = list(accumulate(0 if t in classes else n for t, n in zip(tokens, prose)))
             opened, seen = {}, Counter()
             for position, token in enumerate(tokens):
@@ -200,6 +209,18 @@ def _survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_struct_array(pa.array(findings, _FINDING))
 
 
+def _roles(
+    tokens: Sequence[int], classes: Mapping[int, int], numbered: set[int]
+) -> list[tuple[tuple[int, int], int]]:
+    """The frequent tokens with their classes. The `numbered` ones are told apart by occurrence."""
+    members, seen = [], Counter()
+    for token in tokens:
+        if token in classes:
+            seen[token] += token in numbered
+            members.append(((token, seen[token]), classes[token]))
+    return members
+
+
 def _extract(evidence: Evidence, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = []
