@@ -63,7 +63,8 @@ def mix_sources(
     """The mix itself: each row as often as `mix_plan` says, numbered from 0 in `copy`."""
     rows = documents.drop("copy").select("doc_id", "text", "source", F.struct("*").alias("row"))
     planned = mix_plan(rows, weights, budget, max_repeats, seed).where("copies > 0")
-    return planned.select("row.*", F.explode(F.expr("sequence(0, copies - 1)")).alias("copy"))
+    copies = planned.selectExpr("row", "explode(sequence(0, copies - 1)) AS copy")
+    return copies.select("row.*", "copy")
 
 
 def source_targets(

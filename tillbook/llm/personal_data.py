@@ -135,9 +135,10 @@ def sanitise(
         _spans(text, F.col("entities"), F.col("replacements")),
         lambda spans: F.struct(spans.alias("spans"), _rewrite(text, spans).alias("sanitised_text")),
     )
-    rewritten = scanned.join(chosen, "key", "left").select("row.*", F.inline(F.array(outcome)))
+    rewritten = scanned.join(chosen, "key", "left").select("row", F.inline(F.array(outcome)))
     untouched = {"spans": F.array().cast(_SPANS), "sanitised_text": F.col("text").cast("string")}
-    return rows.where(~may_hold_entities).withColumns(untouched).union(rewritten)
+    others = rows.where(~may_hold_entities).withColumns(untouched)
+    return others.union(rewritten.select("row.*", *untouched))
 
 
 def _terms(text: Column) -> Column:
