@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from tests.brute_force import brute_force_evaluation
 from tests.support import frame, keyed, physical_plan, records
 from tillbook.operators.classification import evaluate, tally_scores
-from tillbook.operators.distribution import spread
 from tillbook.operators.joins import join_summary, left_join_many, lookup, side_by_side
 from tillbook.operators.ordered import latest, row_numbers, running_sums
 from tillbook.operators.quantiles import exact_quantiles
@@ -126,14 +125,6 @@ def test_evaluation_equals_trying_every_threshold(spark, either_path):
     assert evaluate(tally_scores(scored.limit(0), "score", "outcome")).count() == 0
 
 
-def test_only_a_table_that_leaves_cores_idle_is_spread(spark):
-    cores = spark.sparkContext.defaultParallelism
-    large = spark.range(100, numPartitions=cores)
-    assert spread(large, "id") is large
-    tasks = spread(spark.range(100, numPartitions=1), "id").rdd.getNumPartitions()
-    assert tasks == (min(cores, 4) if cores > 2 else 1)
-
-
 def test_side_by_side_keeps_nulls(spark):
     left, right = spark.sql("SELECT 1 AS a, int(NULL) AS b"), spark.sql("SELECT 'x' AS c")
     assert records(side_by_side(left, right)) == [{"a": 1, "b": None, "c": "x"}]

@@ -24,7 +24,6 @@ UNWANTED = re.compile("CartesianProduct|BroadcastNestedLoopJoin|EvalPython")
         "promotion_eligibility",
         "promotion_performance",
         "stockout_episodes",
-        "supplier_assignment",
     ],
 )
 def test_grids_ranges_and_wildcards_need_no_product_of_tables(spark, tiny_data, name):

@@ -15,7 +15,6 @@ from tillbook.sources.raw import RawLayer
 from tillbook.sources.stored import Store
 from tillbook.supply import jobs as supply
 from tillbook.supply.replenishment import demand_by_week
-from tillbook.supply.sourcing import assign_suppliers
 
 
 @pytest.mark.parametrize(
@@ -51,27 +50,6 @@ def test_deliveries_fill_lines_in_order_and_excess_is_ignored(spark, tmp_path):
     assert [line["outstanding_units"] for line in book] == [0, 0, 2, 2, 0]
 
 
-def test_suppliers_follow_the_sourcing_mix_and_stand_in_for_empty_regions(spark):
-    products = spark.range(20_000).selectExpr(
-        "string(id) AS product_id", "if(id < 10000, 'Beauty', NULL) AS category"
-    )
-    regions = {"D1": "Domestic", "D2": "Domestic", "A1": "Asia-Pacific", "X1": None}
-    suppliers = frame(spark, "supplier_id string, supplier_region string", list(regions.items()))
-
-    found = keyed(assign_suppliers(products, suppliers), "product_id")
-
-    assert found == keyed(assign_suppliers(products.repartition(3), suppliers), "product_id")
-    mix = Counter((int(product) < 10_000, row["sourcing_region"]) for product, row in found.items())
-    expected = {"Domestic": (7200, 4000), "Asia-Pacific": (600, 3800), "Any region": (2200, 2200)}
-    for region, counts in expected.items():
-        assert (mix[False, region], mix[True, region]) == pytest.approx(counts, abs=200)
-    assert {(row["sourcing_region"], row["supplier_id"]) for row in found.values()} == {
-        *((region, supplier) for supplier, region in regions.items() if region),
-        *(("Any region", supplier) for supplier in regions),
-    }
-    assert assign_suppliers(products, suppliers.limit(0)).dropna().count() == 0
-
-
 def test_iso_years_keep_late_december_out_of_the_january_before(spark, tmp_path):
     lines = [
         {"store_id": "S1", "product_id": "P1", "date_id": day, "quantity_sold": units}

@@ -2,17 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-# Spark cuts files into splits of at least 4 MB; a quarter of that is still worth a task.
-_TASKS_PER_SPLIT = 4
-
 
 def clustered(rows: DataFrame, partition_by: str, *sort_by: str) -> DataFrame:
     """Arrange rows for a partitioned write of well-sized files; a large partition is split."""
     return rows.hint("rebalance", partition_by).sortWithinPartitions(partition_by, *sort_by)
-
-
-def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Put idle cores to work on a small table's wide write. A large table is left as it is."""
-    splits = scan.rdd.getNumPartitions()
-    tasks = min(_TASKS_PER_SPLIT * splits, scan.sparkSession.sparkContext.defaultParallelism)
-    return scan.repartition(tasks, key) if tasks > 2 * splits else scan
