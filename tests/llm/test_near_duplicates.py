@@ -3,6 +3,7 @@ from itertools import combinations
 
 from tests.llm.corpus import BLANK_TEXTS, CHOPPED, Writer, documents, stored_rows, tuples, unordered
 from tests.support import frame
+from tillbook.llm import crowds
 from tillbook.llm.components import Components
 from tillbook.llm.jobs import near_duplicate_report
 from tillbook.llm.lsh_forest import Forest, neighbours, signatures
@@ -28,8 +29,9 @@ def brute_force(rows: list[tuple], size: int, percent: int) -> list[tuple]:
     return unordered((doc_id, len(shingles(text)), group.get(doc_id)) for doc_id, text in rows)
 
 
-def test_crowds_chains_and_odd_rows_match_brute_force(spark, configure):
+def test_crowds_chains_and_odd_rows_match_brute_force(spark, configure, monkeypatch):
     configure(CHOPPED)
+    monkeypatch.setattr(crowds, "TILE_SIDE", 20)
     writer = Writer(1)
     original, passage, chain = writer.text(120), writer.text(90), [writer.text(100)]
     for _ in range(25):

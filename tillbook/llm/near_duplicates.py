@@ -1,29 +1,31 @@
 """Groups of near-duplicate documents: candidates from an LSH forest, confirmed on full sets.
 
-Only the links that merge two groups are ever confirmed, so a group of n near copies costs about n
-comparisons instead of n squared:
+Only pairs from two different groups are ever confirmed, so a group of n near copies costs a few
+comparisons for each of them instead of n:
 
 1. Documents with equal shingle sets become one node.
-2. Each group confirms its strongest forest candidate, for as long as groups keep merging.
+2. Each node confirms its strongest forest candidate.
 3. All other candidates between two groups are confirmed. In a crowd, where the forest went deeper
-   and did not pair everyone, an exact prefix filter (Xiao et al., 2008) supplies the rest.
+   and did not pair everyone, an exact search supplies the rest.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.expressions import named
-from tillbook.llm.chunks import as_bytes, expand
+from tillbook.llm.chunks import as_bytes
 from tillbook.llm.components import Components
-from tillbook.llm.lsh_forest import Forest, neighbours, shingle_sets, signatures
+from tillbook.llm.crowds import CrowdSearch
+from tillbook.llm.lsh_forest import Forest, neighbours, signatures
 from tillbook.llm.tables import only, possibly_in, staged, text_or_empty, without
 from tillbook.operators.joins import join_summary
 
+_WIDENING = 200
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -66,9 +68,10 @@ def near_duplicate_groups(
     candidates = staged(candidates.agg(F.sum("depth").alias("strength")), "candidates")
     crowds = found.where("crowd IS NOT NULL").selectExpr("high AS node", "crowd")
 
-    components = _merged_by_strongest(candidates, node_texts, similarity)
-    remaining = _remaining_pairs(components, candidates, crowds, node_texts, similarity)
-    components = components.linked(_confirmed(remaining, node_texts, similarity))
+    hooks = _confirmed(_strongest(candidates), node_texts, similarity)
+    components = Components.unlinked(documents.sparkSession).hooked(hooks)
+    crowded = staged(_in_divided_crowds(components, crowds).join(node_texts, "node"), "crowds")
+    components = _completed(components, candidates, crowded, node_texts, similarity)
 
     members = join_summary(signed.where(can_link), nodes.select("digest", "node"), ["digest"])
     grouped = components.label(members, "node", "component_id")
@@ -91,92 +94,46 @@ def drop_near_duplicates(
     return without(documents, surplus, "doc_id").unionByName(repeated)
 
 
-def _merged_by_strongest(
-    candidates: DataFrame, texts: DataFrame, similarity: Similarity
-) -> Components:
-    """Only groups that have just merged go on, so their number at least halves with each pass."""
-    components = Components.unlinked(texts.sparkSession)
-    offers = components.across(candidates)
-    while True:
-        best = offers.groupBy("larger").agg(*named(best="max(struct(strength, low, high, smaller))"))
-        hooks = _confirmed(best.select("larger", "best.*"), texts, similarity)
-        if hooks.isEmpty():
-            return components
-        components = components.hooked(hooks)
-        grown = components.label(hooks, "larger", "grown").select("grown").distinct()
-        offers = components.across(candidates)
-        for side in ("larger", "smaller"):
-            offers = join_summary(offers, grown.toDF(side), [side], "left_semi")
+def _strongest(candidates: DataFrame) -> DataFrame:
+    """For each node, the smaller one with which it has the longest prefixes over all trees."""
+    best = candidates.groupBy("high").agg(*named(low="max(struct(strength, low)).low"))
+    return best.selectExpr("low", "high", "low AS smaller", "high AS larger")
 
 
-def _remaining_pairs(
-    components: Components,
-    candidates: DataFrame,
-    crowds: DataFrame,
-    texts: DataFrame,
-    similarity: Similarity,
-) -> DataFrame:
-    """Every pair (low, high) that shares a root and may still link two groups."""
+def _in_divided_crowds(components: Components, crowds: DataFrame) -> DataFrame:
     spans = components.label(crowds, "node", "component").groupBy("crowd")
     divided = spans.agg(F.expr("min(component) < max(component) AS divided")).where("divided")
-    unsettled = join_summary(crowds, divided, ["crowd"], "left_semi").select("node").distinct()
-    unsettled = components.label(unsettled, "node", "component")
-    unsettled = staged(unsettled.join(texts, "node"), "divided-crowds")
-
-    others = components.across(candidates.select("low", "high"))
-    for side in ("high", "low"):
-        marks = unsettled.selectExpr(f"node AS {side}", f"true AS {side}_in_crowd")
-        others = others.join(marks, side, "left")
-    others = others.where("low_in_crowd IS NULL OR high_in_crowd IS NULL").select("low", "high")
-    return others if unsettled.isEmpty() else others.union(_prefix_pairs(unsettled, similarity))
+    return join_summary(crowds, divided, ["crowd"], "left_semi").select("node").distinct()
 
 
-def _prefix_pairs(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs of rows (node, component, text) in two groups that an exact bound cannot rule out.
+def _completed(
+    components: Components,
+    candidates: DataFrame,
+    crowded: DataFrame,
+    texts: DataFrame,
+    similarity: Similarity,
+) -> Components:
+    """Add every link that is still missing between nodes with a common root.
 
-    With shingles ordered from rare to common, two sets overlap by no more than what remains of
-    either from their first common shingle on. That limits the size of a partner met there, and
-    leaves none for common passages, which come last.
+    The crowds propose more and more partners until none is held back. One link per node mostly
+    unites a group, and its other pairs are then never looked at.
     """
+    pairs = components.across(candidates.select("low", "high"))
+    for side in ("high", "low"):
+        marks = crowded.selectExpr(f"node AS {side}", f"true AS {side}_in_crowd")
+        pairs = pairs.join(marks, side, "left")
+    pairs = pairs.where("low_in_crowd IS NULL OR high_in_crowd IS NULL").select("low", "high")
+    if crowded.isEmpty():
+        return components.linked(_confirmed(pairs, texts, similarity))
 
-    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows, sets in shingle_sets(batch["text"], similarity.words):
-                sizes = np.array([len(shingles) for shingles in sets])
-                owners = batch.select(["node", "component"])[rows].append_column("size", sizes)
-                hashes = np.concatenate(sets).view(np.int64)
-                yield owners.take(expand(sizes)[0]).append_column("shingle", hashes)
-
-    percent = similarity.percent
-    shingles = members.mapInArrow(explode, "node long, component long, size long, shingle long")
-    shared = shingles.groupBy("shingle").count().where("count > 1")
-    from_common = Window.partitionBy("node").orderBy(F.desc("count"), "shingle")
-    prefixes = staged(
-        join_summary(shingles, shared, ["shingle"], "inner")
-        .withColumn("remaining", F.row_number().over(from_common).cast("long"))
-        .withColumn("max_partner", F.expr(f"remaining * {100 + percent} div {percent} - size"))
-        .where(f"100 * max_partner >= {percent} * size")
-        .select("shingle", "component", "node", "size", "max_partner"),
-        "prefixes",
-    )
-
-    # A set first meets groups and only then their members, so it never runs through its own group.
-    smaller = prefixes.where("max_partner >= size")
-    smaller = smaller.toDF("shingle", "other_component", "other", "other_size", "other_max_partner")
-    groups = smaller.groupBy("shingle", "other_component").agg(
-        F.min("other_size").alias("other_size"),
-        F.max("other_max_partner").alias("other_max_partner"),
-    )
-    fits = "other_size <= least(size, max_partner) AND size <= other_max_partner"
-    return (
-        join_summary(prefixes, groups, ["shingle"], "inner")
-        .where(f"component <> other_component AND {fits}")
-        .drop("other_size", "other_max_partner")
-        .join(smaller, ["shingle", "other_component"])
-        .where(fits)
-        .selectExpr("least(node, other) AS low", "greatest(node, other) AS high")
-        .distinct()
-    )
+    search, limit = CrowdSearch(crowded, similarity.words, similarity.percent), 1
+    while True:
+        proposals = search.proposals(components, limit)
+        links = _confirmed(pairs.union(proposals.select("low", "high")), texts, similarity)
+        components = components.linked(links)
+        if proposals.where("has_more").isEmpty():
+            return components
+        pairs, limit = pairs.limit(0), limit * _WIDENING
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
