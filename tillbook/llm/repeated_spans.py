@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.chunks import GOLDEN, Chunk, as_bytes, chunks, expand, runs, sliding_minimum
-from tillbook.llm.tables import staged, text_or_empty
+from tillbook.llm.tables import staged, text_or_empty, without
+from tillbook.operators.joins import join_summary
 
 # Buckets that collide are told apart by the refinement, so 48 bits of their hashes are enough.
 _BUCKET_MASK = (1 << 48) - 1
@@ -48,10 +49,11 @@ def remove_repeated_spans(
     if length < 2 * _FIRST_DEPTH:
         raise ValueError(f"length must be at least {2 * _FIRST_DEPTH}")
     texts = documents.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
-    identified = texts.dropna()
+    copies = staged(_later_copies(texts.dropna(), length), "copies")
 
     shared = staged(
-        identified.mapInArrow(partial(_bucket_entries, length), "bucket long, doc_id long")
+        without(texts.dropna(), copies, "doc_id")
+        .mapInArrow(partial(_bucket_entries, length), "bucket long, doc_id long")
         .repartitionByRange("bucket", "doc_id")
         .sortWithinPartitions("bucket")
         .mapInArrow(_shared_entries, "bucket long, doc_id long"),
@@ -69,14 +71,14 @@ def remove_repeated_spans(
         )
     )
     repeats = staged(
-        identified.join(wanted.hint("shuffle_hash"), "doc_id")
+        texts.join(wanted.hint("shuffle_hash"), "doc_id")
         .mapInArrow(partial(_shared_segments, length), _SEGMENTS)
         .repartition("bucket")
         .sortWithinPartitions("bucket")
         .mapInArrow(partial(_refine_buckets, length), "doc_id long, start long, end long"),
         "repeats",
     )
-    by_document = repeats.repartition("doc_id").groupBy("doc_id")
+    by_document = repeats.union(copies).repartition("doc_id").groupBy("doc_id")
     by_document = by_document.agg(F.expr("collect_list(shiftleft(start, 32) | end) AS repeats"))
     return texts.join(by_document.hint("shuffle_hash"), "doc_id", "left").mapInArrow(
         _cut_out,
@@ -110,6 +112,17 @@ def equal_prefix_buckets(chunk: Chunk, length: int) -> tuple[np.ndarray, np.ndar
         keys = pointers[suffixes] << 32 | pointers[suffixes + offset]
 
 
+def _later_copies(texts: DataFrame, length: int) -> DataFrame:
+    """A copy of an earlier text is one repeat from `start` to `end`, and brings no new suffix."""
+    digests = texts.selectExpr(
+        "doc_id", "unhex(sha2(text, 256)) AS digest", "octet_length(text) AS end"
+    )
+    digests = staged(digests.where(F.col("end") >= length), "digests")
+    firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("first"))
+    later = join_summary(digests, firsts, ["digest"], "inner").where("doc_id > first")
+    return later.selectExpr("doc_id", "0L AS start", "bigint(end) AS end")
+
+
 def _segments(chunk: Chunk, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The bucket, text, start and end of each run of suffixes that go by the same q-gram."""
     gram = length // 16 * 8
