@@ -18,7 +18,6 @@ def test_held_out_good_documents_stay_and_junk_goes(spark, medium_data):
         np.mean([verdicts[doc_id]["selected"] for doc_id, label in held_out if label == quality])
         for quality in (0, 1)
     )
-    print("QUALITY", junk, good)
     assert good > 0.98 and junk < 0.25
 
 
@@ -50,5 +49,5 @@ def test_the_highest_noisy_likelihood_ratios_are_selected(spark):
 
 def test_ratios_tend_to_those_of_the_counts_and_vanish_without_a_target():
     raw = np.array([5e8, 5e8])
-    assert log_ratios(np.array([9e7, 1e7]), raw) == pytest.approx(np.log([1.8, 0.2]))
+    assert log_ratios(np.array([9e8, 1e8]), raw) == pytest.approx(np.log([1.8, 0.2]))
     assert not log_ratios(np.zeros(2), raw).any()

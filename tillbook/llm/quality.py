@@ -21,6 +21,8 @@ from tillbook.operators.quantiles import exact_quantiles
 _TOKEN_KINDS = byte_table(
     lambda byte: 0 if byte.isspace() else 1 if byte.isalnum() or not byte.isascii() else 2
 )
+# Added both to a bucket's count in the target and to what the raw model expects there.
+_PRIOR_COUNT = 30
 
 
 def importance_resample(
@@ -91,11 +93,12 @@ def ngram_counts(documents: DataFrame, bucket_bits: int) -> np.ndarray:
 def log_ratios(target_counts: np.ndarray, raw_counts: np.ndarray) -> np.ndarray:
     """Per bucket, the log of its target probability over its raw one.
 
-    The target model is smoothed towards the raw one, with one pseudo-count per bucket on average.
+    The target model departs from the raw one only as far as a bucket's counts warrant. Otherwise a
+    small target would hold every rare n-gram that it happens to lack against a document.
     """
-    buckets = len(raw_counts)
-    raw = (raw_counts + 1) / (raw_counts.sum() + buckets)
-    return np.log((target_counts / raw + buckets) / (target_counts.sum() + buckets))
+    raw = (raw_counts + 1) / (raw_counts + 1).sum()
+    ratios = (target_counts + _PRIOR_COUNT) / (raw * target_counts.sum() + _PRIOR_COUNT)
+    return np.log(ratios / (raw @ ratios))
 
 
 def _ngram_buckets(chunk: Chunk, bucket_bits: int) -> tuple[np.ndarray, np.ndarray]:
