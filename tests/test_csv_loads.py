@@ -1,5 +1,6 @@
 """Full loads from CSV. The file contents, including the broken ones, are made up for the tests."""
 
+import gzip
 from decimal import Decimal
 
 import pytest
@@ -36,6 +37,22 @@ def test_awkward_text_survives_a_round_trip(spark, tmp_path):
     assert loaded.where("created_at IS NOT NULL").select("created_at").distinct().count() == 1
 
 
+def test_line_breaks_in_values_survive_whatever_ends_a_files_lines(spark, tmp_path):
+    folder, expected = tmp_path / "dim_supplier.csv", {}
+    folder.mkdir()
+    for file, line_end in {"lf.csv": "\n", "crlf [1].csv": "\r\n", "crlf.csv.gz": "\r\n"}.items():
+        names = {f"{file}{n}": text for n, text in enumerate(["a\r\nb", "a\nb", "a\rb", "\r\n"])}
+        lines = [HEADER, *(f'{key},"{name}",,,,Low' for key, name in names.items())]
+        content = "".join(line + line_end for line in lines).encode()
+        (folder / file).write_bytes(gzip.compress(content) if file.endswith(".gz") else content)
+        expected |= names
+
+    loaded = records(load_table(Store(spark), str(tmp_path), "dim_supplier"))
+
+    assert {row["supplier_id"]: row["supplier_name"] for row in loaded} == expected
+    assert {row["delay_risk_level"] for row in loaded} == {"Low"}
+
+
 def test_columns_are_found_by_name(spark, tmp_path):
     backwards = [",".join(reversed(line.split(","))) for line in (HEADER, GOOD_LINE)]
     loaded = load_table(Store(spark), deliver(tmp_path, *backwards), "dim_supplier").first()

@@ -1,14 +1,17 @@
 """Validating and merging landed lines. The lines, broken on purpose, are made up for the tests."""
 
+from datetime import date
+from unittest.mock import patch
+
 import pytest
 
 from tests.messy import csv_line
-from tests.support import assert_matches_definition, keyed, records, write_raw
+from tests.support import add_file, assert_matches_definition, keyed, records, write_raw
 from tillbook.ingest import jobs
 from tillbook.ingest.upserts import MergedTable
 from tillbook.sources.raw import RawLayer
 from tillbook.sources.schemas import SCHEMAS
-from tillbook.sources.stored import Store
+from tillbook.sources.stored import Store, StoredTable
 
 
 def sale(**fields: str) -> tuple[str, str]:
@@ -125,3 +128,61 @@ def test_a_correction_moves_its_row_and_rewrites_only_the_months_concerned(spark
     files = sorted(stored.read().inputFiles())
     merged.merge(raw["landing_csv"])
     assert sorted(stored.read().inputFiles()) == files
+
+
+def test_only_new_landing_files_are_read_however_old_their_records(spark, tmp_path):
+    def landed(number: int, received_at: str) -> list[dict]:
+        line = csv_line("fact_sales", {"sales_id": f"L{number}"})
+        record = {"record_id": number, "received_at": received_at, "line": line}
+        return [{"table_name": "fact_sales", **record}]
+
+    data = write_raw(tmp_path / "raw", landing_csv=landed(1, "2025-01-01"))
+    output = Store(spark, tmp_path / "out")
+    assert jobs.sales_upsert(spark, data, output.path).count() == 1
+
+    raw = RawLayer(spark, data)
+    with patch.object(RawLayer, "read_files") as parse, patch.object(StoredTable, "read") as scan:
+        MergedTable(output, "fact_sales", raw["fact_sales"]).catch_up(raw)
+    assert not parse.called and not scan.called
+
+    add_file(data, "landing_csv", landed(2, "2020-01-01"))
+    with patch.object(MergedTable, "merge", autospec=True, side_effect=MergedTable.merge) as merge:
+        assert set(keyed(jobs.sales_upsert(spark, data, output.path), "sales_id")) == {"L1", "L2"}
+    assert list(keyed(merge.call_args.args[1], "record_id")) == [2]
+
+
+@pytest.mark.parametrize("batches", [[range(8)], [(0, 2, 7), (4, 1, 7), (3, 5, 6, 0)]])
+def test_partial_shipment_records_fill_each_other_in_whatever_their_order(spark, tmp_path, batches):
+    messages = [
+        (3, {"shipment_id": "H1", "delivered_units": 8}),
+        (2, {"shipment_id": "H1", "delivered_date": "2024-03-09", "delivered_units": 9}),
+        (4, {"shipment_id": "H1", "shipped_date": "2024-03-01"}),
+        (1, {"shipment_id": "H2", "shipped_units": 5}),
+        (1, {"shipment_id": "H4", "delivered_units": 1, "delayed_flag": False}),
+        (1, {"shipment_id": "H4", "delivered_units": 2}),
+        (1, {"shipment_id": "H1", "shipped_date": "2024-01-01", "store_id": "S1"}),
+        (5, {"shipment_id": "H1", "delivered_units": "many"}),
+    ]
+    landed = [
+        {"record_id": n, "received_at": f"2024-04-0{day}", "line": csv_line("fact_shipment", row)}
+        for n, (day, row) in enumerate(messages)
+    ]
+    shipments = [
+        {"shipment_id": "H1", "shipped_date": "2024-02-28", "shipped_units": 10},
+        {"shipment_id": "H2", "shipped_units": 5, "delivered_date": "2024-01-05"},
+        {"shipment_id": "H3"},
+    ]
+    data, output = write_raw(tmp_path / "raw", fact_shipment=shipments), Store(spark)
+    for batch in batches:
+        add_file(data, "landing_shipment_csv", [landed[n] for n in batch])
+        merged = jobs.shipment_upsert(spark, data, output.path)
+
+    rows = keyed(merged, "shipment_id")
+    assert {key: [v for v in rows[key].values() if v not in (None, key)] for key in rows} == {
+        "H1": ["S1", date(2024, 3, 1), date(2024, 3, 9), 10, 8, 2, "updated"],
+        "H2": [date(2024, 1, 5), 5, date(2024, 1, 5), 3, "unchanged"],
+        "H3": ["unchanged"],
+        "H4": [2, False, 5, "inserted"],
+    }
+    (reject,) = records(output.table("quarantine/fact_shipment").read())
+    assert (reject["file_name"], reject["reason"]) == ("landed.csv", "bad_value")

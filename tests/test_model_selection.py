@@ -85,10 +85,21 @@ def test_a_saved_forest_scores_alike_but_cannot_be_explained(spark, refresh_dir)
     workspace = RiskWorkspace(Store(spark))
     workspace.write_features(cases)
     workspace.save_model(forest)
+    workspace.save_threshold(0.5)
 
-    reloaded = keyed(workspace.write_predictions(cases, threshold=0.5), *CASE)
+    reloaded = keyed(workspace.write_predictions(cases), *CASE)
 
     for case, row in keyed(forest.predict(cases), *CASE).items():
         assert reloaded[case]["risk_probability"] == row["risk_probability"]
     with pytest.raises(InvalidDataError, match="needs a logistic model"):
         workspace.explain()
+    for job in (jobs.risk_scoring, jobs.risk_top_drivers):
+        with pytest.raises(InvalidDataError, match="needs a logistic model"):
+            job(spark, "unused", refresh_dir=workspace.output.path)
+    with pytest.raises(InvalidDataError, match="needs a logistic model"):
+        jobs.risk_top_drivers(spark, "unused", output_dir=workspace.output.path)
+    with pytest.raises(InvalidDataError, match="needs a logistic model"):
+        jobs.saved_model_scoring(spark, "unused", model_dir=workspace.output.path)
+    with pytest.raises(MissingInputError, match="explained_predictions"):
+        jobs.publish_risk_outputs(spark, "unused", output_dir=workspace.output.path)
+    assert workspace.load_model().name == trees.FOREST

@@ -24,6 +24,7 @@ UNWANTED = re.compile("CartesianProduct|BroadcastNestedLoopJoin|EvalPython")
         "promotion_eligibility",
         "promotion_performance",
         "stockout_episodes",
+        "supplier_margin_exposure",
     ],
 )
 def test_grids_ranges_and_wildcards_need_no_product_of_tables(spark, tiny_data, name):
@@ -37,6 +38,18 @@ def test_no_model_forces_a_broadcast(spark, tiny_data, configure):
         assert "Broadcast" not in plan and not UNWANTED.search(plan)
 
 
+def test_profitability_reads_sales_once(spark, tiny_data, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    plan = physical_plan(Warehouse(spark, tiny_data).mart_store_category_profitability)
+    assert plan.count("fact_sales.parquet") == 1
+
+
+def test_top_products_are_cut_before_their_shuffle(spark, tiny_data):
+    plan = physical_plan(all_jobs()["top_margin_risk_products"](spark, tiny_data, top=3))
+    assert re.search(r"WindowGroupLimit .* 3, Partial", plan)
+
+
 def test_row_level_work_needs_no_shuffle_while_dimensions_are_small(spark, small_data, refresh_dir):
     sources = ("fact_sales", "dim_calendar", "dim_store", "dim_product", "dim_promotion")
     for rows in (

@@ -1,6 +1,7 @@
 """Fitting, scoring, explaining and publishing, against the same work done in NumPy."""
 
 import json
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -95,6 +96,47 @@ def test_fallback_solver_finds_the_same_model(workspace, cases, monkeypatch):
     assert slow.coefficients == pytest.approx(fast.coefficients, abs=1e-3)
 
 
+def test_thousands_of_category_values_all_become_inputs_and_are_fitted(spark):
+    """Each value has one case, so the minimum lies where every weight w solves w (1 + e^w) = 1."""
+    store, count = Store(spark), 5000
+    wide = spark.range(count, numPartitions=2).selectExpr(
+        "2023 AS fiscal_year",
+        "string(id) AS store_id",
+        "concat('é', id) AS category",
+        f"int(id % 2) AS {LABEL}",
+    )
+    RiskWorkspace(store).write_features(wide)
+
+    matrix = jobs.risk_feature_matrix(spark, "unused", store.path).where("store_id = '4321'")
+    inputs = {row["feature"]: row["value"] for row in records(matrix)}
+    assert inputs == {f"category=é{n}": float(n == 4321) for n in range(count)}
+
+    fitted = keyed(jobs.risk_logistic_fit(spark, "unused", store.path, store.path), "feature")
+    weights = {f"category=é{n}": 0.401058 if n % 2 else -0.401058 for n in range(count)}
+    assert {name: row["coefficient"] for name, row in fitted.items()} == pytest.approx(
+        {**weights, "intercept": 0}, abs=1e-4
+    )
+    scored = RiskWorkspace(store).load_model().predict(wide)
+    assert scored.where(f"(risk_probability > 0.5) = ({LABEL} = 1)").count() == count
+
+
+def test_scoring_uses_the_saved_model_and_threshold(spark, workspace, cases):
+    edited, model = RiskWorkspace(Store(spark)), workspace.load_model()
+    edited.write_features(cases)
+    edited.save_model(replace(model, intercept=model.intercept + 2))
+    edited.save_threshold(0.9)
+
+    found = keyed(jobs.risk_scoring(spark, "unused", refresh_dir=edited.output.path), *CASE)
+
+    for case, row in keyed(workspace.read("outputs/predictions"), *CASE).items():
+        odds = np.exp(2) * row["risk_probability"]
+        raised = odds / (odds + 1 - row["risk_probability"])
+        assert found[case]["risk_probability"] == pytest.approx(raised)
+        assert found[case]["decision_threshold"] == 0.9
+    with pytest.raises(MissingInputError, match="outputs/predictions"):
+        jobs.risk_top_drivers(spark, "unused", refresh_dir=edited.output.path)
+
+
 def test_predictions(workspace, expected_model):
     found = keyed(workspace.read("outputs/predictions"), *CASE)
     assert found.keys() == expected_model.cases.keys()

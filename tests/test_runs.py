@@ -5,6 +5,7 @@ from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import (
     assert_matches_definition,
@@ -22,6 +23,7 @@ from tillbook.errors import BuildError, MissingInputError
 from tillbook.plans.build import build_warehouse
 from tillbook.plans.jobs import warehouse_build
 from tillbook.plans.run_log import RunLog
+from tillbook.quality.jobs import mart_row_count_checks
 from tillbook.sources.schemas import RAW_TABLES
 from tillbook.sources.stored import Store
 from tillbook.warehouse.models import ENRICHED_TABLES, MARTS, Warehouse
@@ -51,6 +53,25 @@ def test_jobs_can_start_from_the_stored_models_without_the_raw_tables(spark, bui
     assert len(jobs) > 10 and not built.tables("risk/features")
 
 
+def test_mart_keys_are_checked_against_the_facts(spark, built, messy_data):
+    damaged, mart = Store(spark), "mart_store_category_profitability"
+    copies = {name: model_table(built, name).read() for name in MARTS}
+    rows = copies[mart].toArrow()
+    swapped = spark.createDataFrame(rows.take([1, *range(1, len(rows))]), copies[mart].schema)
+    stray = copies["mart_executive_kpis"].limit(1).withColumn("fiscal_year", F.lit(1999))
+    copies |= {mart: swapped, "mart_executive_kpis": copies["mart_executive_kpis"].union(stray)}
+    damaged.replace_all("marts", **copies)
+
+    checks = keyed(mart_row_count_checks(spark, messy_data, damaged.path), "mart")
+
+    faults = {mart: (1, 0, 1, False), "mart_executive_kpis": (0, 1, 0, False)}
+    assert checks.keys() == set(MARTS)
+    for name, check in checks.items():
+        expected = len(defined_rows(name, messy_data))
+        verdict = faults.get(name, (0, 0, 0, True))
+        assert tuple(check.values()) == (name, expected + verdict[1], expected, *verdict)
+
+
 def test_staging_models_are_offered_as_views(spark, built, messy_data):
     views = [table.name for table in spark.catalog.listTables() if table.name.startswith("stg_")]
     assert len(views) == 11

@@ -2,10 +2,11 @@
 
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from tests.brute_force import band_of
-from tests.support import defined_rows, frame, keyed, records
+from tests.support import defined_rows, frame, keyed, read_raw, records
 from tillbook.risk.encoding import Encoding, NumericColumn
 from tillbook.risk.features import CASE
 from tillbook.risk.logistic import LogisticModel
@@ -118,13 +119,13 @@ def test_every_outcome_of_an_intervention(spark):
 
 def test_overrides_set_levers_within_their_range(spark):
     cases = cases_with(spark, "refund_rate_value", dict.fromkeys("ABCDE", 0.2))
-    wishes = [("A", "Mine", 0.1), ("B", "Mine", 7.0), ("C", "Mine", -1.0), ("D", "Mine", None)]
+    wishes = [("A", "Mine", 0.18), ("B", "Mine", 7.0), ("C", "Mine", -1.0), ("D", "Mine", None)]
     overrides = frame(spark, "store_id string, preset string, refund_rate_value double", wishes)
     changes = levers.lever_changes(levers.with_overrides(cases, overrides, ["store_id"]))
     refunds = keyed(changes.where("lever = 'refund_rate_value'"), "store_id")
-    assert {s: row["simulated_value"] for s, row in refunds.items()} == {
-        "A": 0.1, "B": 1, "C": 0, "D": 0.2
-    }
+    assert {s: row["simulated_value"] for s, row in refunds.items()} == pytest.approx(
+        {"A": 0.18, "B": 0.25, "C": 0.16, "D": 0.2}
+    )
     assert changes.where("changed").count() == 3
     with pytest.raises(ValueError, match="mood"):
         levers.with_presets(cases, {"Mine": {"mood": 2.0}})
@@ -143,16 +144,77 @@ def test_ranges_of_levers_that_are_flat_or_have_no_values(spark):
     assert bounds(levers.STRESS_TEST, "avg_weeks_of_supply") == (None, 0, 1.5)
 
 
-def test_peer_scenario(run, expected_model):
+@pytest.fixture(scope="module")
+def within_ranges(expected_model):
+    """A case's nine levers after some requested values, and how many of those were out of range."""
+    cases = expected_model.cases.values()
+    spread = {
+        lever: np.nanpercentile(np.array([case[lever] for case in cases], float), [5, 95])
+        for lever in LEVERS
+    }
+
+    def hold(case: tuple, wanted: dict, preset: str | None = None, stressed: bool = False):
+        held, clipped = {}, 0
+        for lever, (p05, p95) in spread.items():
+            now = moved = expected_model.cases[case][lever] or 0
+            is_rate = lever in RATE_LEVERS
+            if lever in PRESETS.get(preset, {}):
+                moved = np.clip(now * PRESETS[preset][lever], 0, 1 if is_rate else None)
+            if stressed:
+                low, high = 0, 1 if is_rate else max(1.5 * max(p95, now, moved), 5)
+            elif is_rate:
+                low, high = max(0, 0.8 * min(p05, now, moved)), min(1, 1.25 * max(p95, now, moved))
+                high = high if high > low else min(1, low + 0.05)
+            else:
+                low, high = max(0, 0.75 * min(p05, now, moved)), max(1.25 * p95, now, moved, 1)
+            held[lever] = min(max(wanted.get(lever, moved), low), high)
+            clipped += not low <= wanted.get(lever, low) <= high
+        return held, clipped
+
+    return hold
+
+
+def test_analysts_requests(run, small_data, expected_model, within_ranges):
+    found = keyed(run(jobs.custom_scenario_scoring), "request_id")
+    requests = keyed(read_raw(small_data, "scenario_request").to_pylist(), "request_id")
+    assert found.keys() == requests.keys()
+    for number, request in requests.items():
+        row, case, preset = found[number], tuple(request[key] for key in CASE), request["preset"]
+        assert tuple(row[key] for key in CASE) == case
+        if case not in expected_model.cases or preset not in (*PRESETS, "Custom", None):
+            is_case = case in expected_model.cases
+            assert row["status"] == ("unknown_preset" if is_case else "no_case")
+            assert set(list(row.values())[6:]) == {None}
+            continue
+        wanted = {lever: float(request[lever]) for lever in LEVERS if request[lever] is not None}
+        stressed = request["stress_ranges"]
+        stressed = preset == levers.STRESS_TEST if stressed is None else stressed
+        held, clipped = within_ranges(case, wanted, preset, stressed)
+        assert (row["status"], row["clipped_levers"]) == ("scored", clipped)
+        assert {lever: row[lever] for lever in LEVERS} == pytest.approx(held)
+        expected = expected_model.probability(case, held)
+        assert row["simulated_probability"] == pytest.approx(expected, **CLOSE)
+    assert len({row["status"] for row in found.values()}) == 3
+
+
+def test_lever_values_as_a_parameter(run, expected_model, within_ranges):
+    found = keyed(run(jobs.scenario_scoring, lever_values='{"avg_weeks_of_supply": 1e6}'), *CASE)
+    assert found.keys() == expected_model.cases.keys()
+    for case, row in found.items():
+        held, _ = within_ranges(case, {"avg_weeks_of_supply": 1e6})
+        expected = expected_model.probability(case, held)
+        assert row["simulated_probability"] == pytest.approx(expected, **CLOSE)
+
+
+def test_peer_scenario(run, expected_model, within_ranges):
     found = keyed(run(jobs.peer_scenario_scoring), *CASE)
     assert found.keys() == expected_model.cases.keys()
     for (year, store, category), row in found.items():
         peers = [r for (y, _, c), r in expected_model.cases.items() if (y, c) == (year, category)]
         known = {lever: [r[lever] for r in peers if r[lever] is not None] for lever in LEVERS}
-        averages = {
-            lever: max(sum(values) / (len(values) or 1), 0) for lever, values in known.items()
-        }
-        expected = expected_model.probability((year, store, category), averages)
+        averages = {lever: np.mean(values) for lever, values in known.items() if values}
+        held, _ = within_ranges((year, store, category), averages)
+        expected = expected_model.probability((year, store, category), held)
         assert row["simulated_probability"] == pytest.approx(expected, **CLOSE)
 
 
@@ -164,7 +226,9 @@ def test_reports_say_what_the_scores_say(run, moves):
         score = scores[key]
         assert row["simulated_risk"] == f"{score['simulated_probability']:.1%}"
         assert row["changed_levers"].count("->") == score["changed_levers"]
-        assert ("falls" in row["narrative"]) == (score["risk_probability_change"] < 0)
+        points = round(100 * score["risk_probability_change"], 1)
+        wording = "falls" if points < 0 else "rises" if points > 0 else "is unchanged"
+        assert f"predicted risk {wording}" in row["narrative"]
         assert ("stays" in row["narrative"]) == (score["original_band"] == score["simulated_band"])
         parts = ("category", "preset", "original_risk", "changed_levers", "recommended_action")
         assert all(row[part] in row["report"] for part in parts)

@@ -1,5 +1,6 @@
 """Stored tables, documents and the shared scratch folder."""
 
+from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -8,7 +9,7 @@ import pytest
 
 from tests.support import frame
 from tillbook.errors import MissingInputError
-from tillbook.operators.merge import upsert
+from tillbook.operators import merge
 from tillbook.sources import scratch
 from tillbook.sources.stored import Store
 
@@ -51,11 +52,18 @@ def test_replacing_partitions_can_empty_one_and_leaves_the_others_alone(spark, t
     assert len(table.unused_paths()) == 2
 
 
-def test_upsert_treats_null_as_a_key_and_can_be_repeated(spark, table):
-    changes = frame(spark, SCHEMA, [(None, None, 30), (1, "new", 5)])
-    for _ in range(2):
-        upsert(table, changes, ["key"])
-        assert content(table.read()) == {(1, "a", 1), (1, "new", 5), (2, "b", 2), (None, None, 30)}
+def test_a_change_log_appends_small_batches_and_settles_when_they_outgrow_it(spark, monkeypatch):
+    monkeypatch.setattr(merge, "_MAX_RECENT_WRITES", 2)
+    store, expected, stored_rows = Store(spark), {}, []
+    log = merge.ChangeLog(store, "log", frame(spark, SCHEMA, []), ["key"])
+    for batch, keys in enumerate([[*"abcd", None], [None], [None, "e"], ["e"], ["a", "f"]]):
+        changes = [(1, key, batch) for key in keys]
+        expected |= dict(zip(keys, changes))
+        for _ in range(2):
+            log.add(frame(spark, SCHEMA, changes), batch)
+        assert Counter(map(tuple, log.read().collect())) == Counter(expected.values())
+        stored_rows.append(store.table("log").read().count())
+    assert stored_rows == [5, 6, 8, 7, 7]
 
 
 def test_empty_table_keeps_its_columns(spark, table):

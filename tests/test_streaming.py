@@ -3,9 +3,11 @@
 import random
 from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tests.messy import csv_line
 from tests.support import (
     LOADED,
     add_file,
@@ -16,13 +18,14 @@ from tests.support import (
     write_raw,
 )
 from tillbook.sources.raw import RawLayer
+from tillbook.sources.schemas import SCHEMAS
 from tillbook.sources.stored import Store
 from tillbook.streaming import jobs
 from tillbook.streaming.aggregates import live_stock_positions
 
 # Job -> (the tables it streams, the stored table after whose commit it is stopped)
 STREAMS = {
-    "stream_landing_sales": (["landing_csv"], "landed_sale_lines"),
+    "stream_landing_sales": (["landing_csv"], "landed_daily_sales"),
     "stream_margin_at_risk": (
         ["fact_sales", "fact_return", "fact_shrink_event"],
         "weekly_margin_at_risk",
@@ -57,6 +60,33 @@ def test_shuffled_batches_with_a_stop_in_between(spark, messy_data, tmp_path, na
     assert_matches_definition(job(spark, data, output), name, messy_data)
 
 
+def numbered_rows(table: str, numbers: range, version: int) -> list[dict]:
+    """One row per store, all of one month. A later version is of the following week."""
+    day = 20240107 + 7 * version
+    rows = [{"store_id": f"S{n}", "product_id": "P1", "date_id": day} for n in numbers]
+    if table != "fact_inventory_snapshot":
+        rows = [row | {"sales_id": row["store_id"]} for row in rows]
+    if table == "landing_csv":
+        lines = (csv_line("fact_sales", row) for row in rows)
+        return [{"table_name": "fact_sales", "record_id": version, "line": line} for line in lines]
+    return [{SCHEMAS[table].key: f"{row['store_id']}-{version}"} | row for row in rows]
+
+
+@pytest.mark.parametrize(
+    "name", ["stream_landing_sales", "stream_return_matching", "stream_inventory_position"]
+)
+def test_a_small_batch_on_a_large_table_writes_few_rows(spark, tmp_path, name):
+    def rows_ever_written() -> int:
+        getattr(jobs, name)(spark, data, str(output))
+        return sum(pq.read_metadata(file).num_rows for file in output.rglob("part-*.parquet"))
+
+    streamed, output = STREAMS[name][0], tmp_path / "out"
+    data = write_raw(tmp_path / "raw", **{t: numbered_rows(t, range(1000), 0) for t in streamed})
+    before = rows_ever_written()
+    add_file(data, streamed[-1], numbered_rows(streamed[-1], range(5), 1))
+    assert before >= 1000 and 5 <= rows_ever_written() - before <= 10
+
+
 def test_a_return_is_shown_at_once_and_matched_when_its_sale_arrives_in_time(spark, tmp_path):
     tick = timedelta(microseconds=1)
     offsets = {

@@ -3,21 +3,26 @@
 from datetime import date
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import (
     Stopped,
     add_file,
+    arrow_table,
     assert_matches_definition,
+    assert_same_rows,
     calendar_rows,
+    defined_rows,
     keyed,
     records,
     stop_after_commit,
     write_raw,
 )
+from tillbook.ingest.loading import load_tables
 from tillbook.sources.stored import Store
 from tillbook.warehouse import jobs
-from tillbook.warehouse.incremental import IncrementalProfitability, MarginFacts
+from tillbook.warehouse.incremental import IncrementalProfitability
 from tillbook.warehouse.models import Warehouse
 
 BEAUTY = [{"product_id": "P1", "category": "Beauty"}]
@@ -164,8 +169,45 @@ def test_incremental_mart_equals_a_rebuild_after_every_load_and_stop(spark, tmp_
     assert row["transactions"] == 1
     assert (row["net_sales_revenue"], row["refund_amount"]) == (Decimal(20), Decimal(3))
 
-    mart, warehouse = IncrementalProfitability(store), Warehouse(spark, data)
-    assert len(mart.applied_loads()) == 3
-    facts = (warehouse.sales, warehouse.returns, warehouse.shrink_events)
-    mart.apply(mart.applied_loads()[1], MarginFacts(*map(warehouse.classified, facts)))
+    mart = IncrementalProfitability(store, Warehouse(spark, data))
+    mart.catch_up()
+    assert mart.progress().loads == 3
     assert records(mart.read()) == [row]
+
+
+def test_late_files_count_whatever_their_stamp_and_a_reload_replaces_its_fact(spark, tmp_path):
+    def sale(day: int, receipt: str) -> dict:
+        return {**HERE, "date_id": day, "transaction_id": receipt, "net_sales_revenue": 10}
+
+    def refreshed() -> dict:
+        rows = keyed(jobs.incremental_profitability_refresh(spark, data, store.path), "fiscal_year")
+        measures = ("transactions", "net_sales_revenue", "refund_amount")
+        return {year: tuple(row[name] for name in measures) for year, row in rows.items()}
+
+    first_file = [sale(20230301, "T1"), sale(20240301, "T2")]
+    data = write_raw(tmp_path / "raw files", dim_product=BEAUTY, fact_sales=first_file)
+    store = Store(spark, tmp_path / "out")
+    totals = store.table("incremental/profitability_totals")
+    assert refreshed() == {2023: (1, 10, 0), 2024: (1, 10, 0)}
+    untouched = totals.read([2023]).inputFiles()
+
+    add_file(data, "fact_sales", [sale(20240301, "T2"), sale(20240301, "T3")])
+    add_file(data, "fact_return", [{**HERE, "date_id": 20240302, "refund_amount": 4}])
+    assert refreshed() == {2023: (1, 10, 0), 2024: (2, 30, 4)}
+    assert totals.read([2023]).inputFiles() == untouched
+
+    restamped = arrow_table("fact_sales", [{**sale(20240301, "T2"), "created_at": "2025-06-01"}])
+    pq.write_table(restamped, f"{data}/fact_sales.parquet/part-0000.parquet")
+    assert refreshed() == {2024: (2, 30, 4)}
+
+
+def test_loading_the_same_delivery_again_doubles_nothing(spark, messy_csv, messy_data):
+    store = Store(spark)
+    others = ("dim_calendar", "dim_product", "fact_return", "fact_shrink_event")
+    for tables in (("fact_sales", *others), ("fact_sales",)):
+        load_tables(store, messy_csv, *tables)
+        mart = jobs.incremental_profitability_refresh(spark, store.join("raw"), store.path)
+    expected = defined_rows("incremental_profitability_refresh", messy_data)
+    for row in expected:
+        del row["last_loaded_at"]
+    assert_same_rows(records(mart), expected)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.functions.expressions import money, money_sums, named, ratio
 from tillbook.ingest import landing
 from tillbook.ingest.loading import beside_related, load_table, load_tables
-from tillbook.ingest.upserts import MergedTable
+from tillbook.ingest.upserts import MergedTable, merge_landing
 from tillbook.operators.joins import side_by_side, union_all
 from tillbook.quality import integrity, profiles, reconciliation
 from tillbook.session import run_together
@@ -233,10 +233,13 @@ def store_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return merged.read(previous_risk_profile="risk_profile")
 
 
+def shipment_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Merge carriers' dispatch notices and delivery confirmations into the stored shipments."""
+    merged = _merge_landing(spark, data_dir, output_dir, "fact_shipment")
+    return merged.read(previous_delivered_date="delivered_date")
+
+
 def _merge_landing(
     spark: SparkSession, data_dir: str, output_dir: str | None, table: str
 ) -> MergedTable:
-    raw = RawLayer(spark, data_dir)
-    merged = MergedTable(Store(spark, output_dir), table, raw[table])
-    merged.merge(raw["landing_csv"])
-    return merged
+    return merge_landing(Store(spark, output_dir), RawLayer(spark, data_dir), table)

@@ -43,10 +43,12 @@ def classify(landing: DataFrame, tables: Sequence[str] = LANDED_TABLES) -> DataF
         "missing_key": "field_0 IS NULL",
         "bad_value": f"NOT {per_table(all_valid)}",
     }
+    # Made by a generator, or a filter on it would be pushed down and repeat the parsing per field.
+    status = F.explode(F.array(first_match(defects, "accepted")))
     return (
         landing.select("*", *named(pieces=pieces))
         .select("*", *named(**texts))
-        .withColumn("status", first_match(defects, "accepted"))
+        .withColumn("status", status)
         .withColumn("line", F.expr(f"if({ACCEPTED}, NULL, line)"))
         .select(*VERSION, "table_name", "file_name", "line", "status", *fields)
     )

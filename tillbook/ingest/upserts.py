@@ -1,28 +1,40 @@
 """A stored copy of a raw table into which landed records are merged.
 
-Each row remembers the version of the record that it came from, so an older record never displaces
-a newer one, and the order and batching of records make no difference. A replaced row also keeps its
-`original` values, against which changes are reported.
+Each row remembers the `version` of the records that it came from, so an older record never
+displaces a newer one, and the order and batching of records make no difference. A changed row also
+keeps its `original` values, against which changes are reported.
 """
 
+from collections.abc import Iterable
+from functools import partial
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillbook.functions.expressions import first_match, named
+from tillbook.functions.expressions import first_match, named, record
 from tillbook.ingest import landing
 from tillbook.ingest.layout import PARTITION, arranged, with_partition
 from tillbook.operators.joins import lookup
 from tillbook.operators.merge import partitions_of
 from tillbook.operators.ordered import latest
 from tillbook.session import run_together
-from tillbook.sources.schemas import SCHEMAS
+from tillbook.sources.raw import RawLayer
+from tillbook.sources.schemas import LANDING, SCHEMAS, SHIPMENT_LANDING
 from tillbook.sources.scratch import materialize
 from tillbook.sources.stored import Store
 
+CORRECTED_TABLES = (*landing.LANDED_TABLES, "fact_shipment")
+
 _VERSION = f"struct({', '.join(landing.VERSION)})"
 
 
 class MergedTable:
-    """The table `merged/<name>`. It starts from `base`, which only the first merge reads."""
+    """The table `merged/<name>`, in which a record replaces its key's whole row.
+
+    It starts from `base`, which only the first merge reads.
+    """
+
+    landing_table = LANDING.name
 
     def __init__(self, store: Store, name: str, base: DataFrame):
         self._store, self._name, self._base = store, name, base
@@ -31,54 +43,136 @@ class MergedTable:
         self._values = f"struct({', '.join(self._columns)})"
         self._table = store.table(f"merged/{name}", PARTITION)
 
-    def merge(self, batch: DataFrame) -> None:
-        """Apply a batch of landing rows, and quarantine those that are rejected."""
-        classified = materialize(landing.records_for(batch, self._name), "landed")
+    def catch_up(self, raw: RawLayer) -> None:
+        """Merge the landing files that are not yet applied. Without any, no row is read."""
+        present = raw.files(self.landing_table)
+        new = present.keys() - self._table.notes().get("files", [])
+        if new or not self._table.exists():
+            self.merge(raw.read_files(self.landing_table, map(present.get, new)), present)
+
+    def merge(self, batch: DataFrame, applied_files: Iterable[str] = ()) -> None:
+        """Quarantine a batch's rejects, and then commit its records together with the files."""
+        classified = materialize(self._classified(batch), "landed")
         records = landing.accepted(classified, self._name)
-        apply = self._update if self._table.exists() else self._create
-        run_together(
+        winners, _ = run_together(
             self._store.spark,
+            lambda: materialize(self._winners(records), "winners"),
             lambda: landing.quarantine(self._store, self._name, classified),
-            lambda: apply(materialize(latest(records, [self._key], landing.VERSION), "winners")),
         )
+        notes = {"files": sorted(applied_files), "revision": self.revision() + 1}
+        if self._table.exists():
+            self._update(winners, notes)
+        else:
+            self._create(winners, notes)
+
+    def revision(self) -> int:
+        """A number that grows whenever the rows change."""
+        return self._table.notes().get("revision", 0)
+
+    def rows(self) -> DataFrame:
+        """The current rows with the table's own columns."""
+        return self._table.read().select(*self._columns)
 
     def read(self, **previous: str) -> DataFrame:
         """The current rows and how each has changed. Keywords name original values to show."""
         earlier = {
-            alias: f"if(record_id IS NULL, {column}, original.{column})"
+            alias: f"if(version IS NULL, {column}, original.{column})"
             for alias, column in previous.items()
         }
         changes = {
-            "unchanged": f"record_id IS NULL OR original <=> {self._values}",
+            "unchanged": f"version IS NULL OR original <=> {self._values}",
             "inserted": "original IS NULL",
         }
-        outcome = named(source_record_id="record_id", change=first_match(changes, "updated"))
+        outcome = named(
+            source_record_id=f"{self._of_column('version', self._key)}.record_id",
+            change=first_match(changes, "updated"),
+        )
         return self._table.read().select(*self._columns, *named(**earlier), *outcome)
 
-    def _create(self, winners: DataFrame) -> None:
+    def _classified(self, batch: DataFrame) -> DataFrame:
+        return landing.records_for(batch, self._name)
+
+    def _winners(self, records: DataFrame) -> DataFrame:
+        """Per key, the values that stand among some records, and their `version`."""
+        last = latest(records, [self._key], landing.VERSION)
+        return last.select(*self._columns, *named(version=_VERSION))
+
+    def _of_column(self, version: str, column: str) -> str:
+        return version
+
+    def _newest(self, first: str, second: str) -> str:
+        return f"greatest({first}, {second})"
+
+    def _create(self, winners: DataFrame, notes: dict) -> None:
         untouched = named(
-            received_at="timestamp(NULL)",
-            record_id="bigint(NULL)",
+            version=F.lit(None).cast(winners.schema["version"].dataType),
             original=f"if(false, {self._values}, NULL)",
         )
-        self._table.replace(self._overlay(self._base.select(*self._columns, *untouched), winners))
+        base = self._base.select(*self._columns, *untouched)
+        self._table.replace(self._overlay(base, winners), notes=notes)
 
-    def _update(self, winners: DataFrame) -> None:
+    def _update(self, winners: DataFrame, notes: dict) -> None:
         """Rewrite the months that newer records enter or leave. Of the rest, only keys are read."""
         held = self._table.read().join(winners, self._key, "left_semi")
-        compared = lookup(winners, held, self._key, PARTITION, held_version=_VERSION)
-        newer = materialize(compared.where(f"({_VERSION} <= held_version) IS NOT TRUE"), "newer")
+        compared = lookup(winners, held, self._key, PARTITION, held="version")
+        is_newer = f"NOT held <=> {self._newest('held', 'version')}"
+        newer = materialize(compared.where(is_newer), "newer")
         leaving, entering = newer.dropna(subset=PARTITION), with_partition(newer, self._name)
         months = partitions_of(self._table, leaving.union(entering))
         if months:
             current = self._table.read(months).drop(PARTITION)
             merged = self._overlay(current, newer.select(*winners.columns))
-            self._table.replace_partitions(merged, months)
+            self._table.replace_partitions(merged, months, notes)
+        else:
+            self._table.note({**notes, "revision": self.revision()})
 
     def _overlay(self, current: DataFrame, winners: DataFrame) -> DataFrame:
-        """The winners in place of the current rows with their keys, arranged for writing."""
-        replaced = current.join(winners, self._key, "left_semi")
-        first_values = f"if(record_id IS NULL, {self._values}, original)"
-        changed = lookup(winners, replaced, self._key, original=first_values)
-        kept = current.join(winners, self._key, "left_anti")
-        return arranged(kept.unionByName(changed), self._name)
+        """The current rows with every newer value of the winners, arranged for writing."""
+        values = {}
+        for column in self._columns[1:]:
+            new, held = (self._of_column(version, column) for version in ("won.version", "version"))
+            is_newer = f"coalesce({new} > {held}, {new} IS NOT NULL)"
+            values[column] = f"if({is_newer}, won.{column}, {column})"
+        is_first_change = "is_held AND version IS NULL AND won IS NOT NULL"
+        history = named(
+            version=f"if(won IS NULL, version, {self._newest('version', 'won.version')})",
+            original=f"if({is_first_change}, {self._values}, original)",
+        )
+        both = current.selectExpr("*", "true AS is_held").join(
+            winners.selectExpr(self._key, "struct(*) AS won"), self._key, "full"
+        )
+        return arranged(both.select(self._key, *named(**values), *history), self._name)
+
+
+class PatchedTable(MergedTable):
+    """A merged table for partial records: each column has a version, and nulls say nothing."""
+
+    landing_table = SHIPMENT_LANDING.name
+
+    def _classified(self, batch: DataFrame) -> DataFrame:
+        return super()._classified(batch.withColumn("table_name", F.lit(self._name)))
+
+    def _winners(self, records: DataFrame) -> DataFrame:
+        reported = {name: f"if({name} IS NULL, NULL, {_VERSION})" for name in self._columns}
+        values = {name: f"max_by({name}, {reported[name]})" for name in self._columns[1:]}
+        versions = record(**{name: f"max({version})" for name, version in reported.items()})
+        return records.groupBy(self._key).agg(*named(**values, version=versions))
+
+    def _of_column(self, version: str, column: str) -> str:
+        return f"{version}.{column}"
+
+    def _newest(self, first: str, second: str) -> str:
+        return record(**{c: f"greatest({first}.{c}, {second}.{c})" for c in self._columns})
+
+
+def merge_landing(store: Store, raw: RawLayer, table: str) -> MergedTable:
+    """The stored copy of a table, brought up to date with its landing area."""
+    kind = MergedTable if table in landing.LANDED_TABLES else PatchedTable
+    merged = kind(store, table, raw[table])
+    merged.catch_up(raw)
+    return merged
+
+
+def merge_all(store: Store, raw: RawLayer) -> dict[str, MergedTable]:
+    merges = (partial(merge_landing, store, raw, table) for table in CORRECTED_TABLES)
+    return dict(zip(CORRECTED_TABLES, run_together(store.spark, *merges)))

@@ -1,12 +1,19 @@
-"""Merging changed rows into a partitioned table by rewriting only the partitions they touch."""
+"""Bringing a stored table up to date at a cost that follows the change, not the table."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillbook.operators.distribution import clustered
 from tillbook.operators.joins import join_null_safe
-from tillbook.sources.stored import StoredTable
+from tillbook.operators.ordered import latest
+from tillbook.sources.stored import Store, StoredTable
+
+BATCH = "batch"
+
+_TIER = "tier"
+_SETTLED, _RECENT = 0, 1
+_MAX_RECENT_WRITES = 50
 
 
 def partitions_of(table: StoredTable, rows: DataFrame) -> list[int | None]:
@@ -14,22 +21,61 @@ def partitions_of(table: StoredTable, rows: DataFrame) -> list[int | None]:
     return [row[0] for row in rows.select(table.partition_by).distinct().collect()]
 
 
-def partitions_touched(table: StoredTable, rows: DataFrame, key: str) -> list[int | None]:
-    """The partitions into which `rows` fall, and those that their keys are leaving."""
-    earlier = table.read().join(rows, key, "left_semi")
-    column = table.partition_by
-    return partitions_of(table, rows.select(column).union(earlier.select(column)))
+class ChangeLog:
+    """A table of one row per key, to which each numbered batch appends only its changes.
 
+    Reading folds the recent changes into the settled rows. By default the last batch's row stands;
+    another `fold` may, for example, add rows up. The table is rewritten only once it has more
+    recent rows than settled ones, so over time a change is written about three times at most.
+    """
 
-def upsert(
-    table: StoredTable, rows: DataFrame, keys: Sequence[str], notes: dict | None = None
-) -> None:
-    """Insert rows, or replace the stored rows with equal keys. Doing so twice changes nothing.
+    def __init__(
+        self,
+        store: Store,
+        name: str,
+        like: DataFrame,
+        keys: Sequence[str],
+        fold: Callable[[DataFrame], DataFrame] | None = None,
+    ):
+        self._keys, self._columns = keys, like.columns
+        self._fold = fold or (lambda rows: latest(rows, keys, [BATCH]))
+        self._table = store.table(name, _TIER)
+        self._table.create_if_missing(self._in_tier(_numbered(like, 0), _SETTLED).schema)
 
-    A key must always fall into the same partition. `rows` is evaluated more than once.
-    """
-    table.create_if_missing(rows.schema)
-    partitions = partitions_of(table, rows)
-    untouched = join_null_safe(table.read(partitions), rows, keys, "left_anti")
-    merged = clustered(untouched.unionByName(rows), table.partition_by)
-    table.replace_partitions(merged, partitions, notes)
+    def add(self, changes: DataFrame, batch_id: int) -> None:
+        """Apply stored `changes`, one row per key, unless this batch is in already."""
+        state = {BATCH: -1, "settled": 0, "recent": 0, "writes": 0} | self._table.notes()
+        count = changes.count() if batch_id > state[BATCH] else 0
+        if not count:
+            return
+        rows = _numbered(changes, batch_id)
+        state |= {BATCH: batch_id, "recent": state["recent"] + count, "writes": state["writes"] + 1}
+        if state["recent"] > state["settled"]:
+            if state["settled"]:
+                rows = self._fold(rows.unionByName(self._table.read().drop(_TIER)))
+            state |= {"settled": state["settled"] + state["recent"], "recent": 0, "writes": 0}
+            settled = self._table.replace(self._in_tier(rows, _SETTLED), notes=state)
+            self._table.note(state | {"settled": settled.count()})
+        elif state["writes"] > _MAX_RECENT_WRITES:
+            recent = self._in_tier(self._fold(rows.unionByName(self._tier(_RECENT))), _RECENT)
+            self._table.replace_partitions(recent, [_RECENT], state | {"writes": 1})
+        else:
+            self._table.append(self._in_tier(rows, _RECENT), state)
+
+    def read(self) -> DataFrame:
+        """The current rows. Only the keys with recent changes are folded."""
+        rows = self._table.read()
+        settled, recent = (rows.where(F.col(_TIER) == tier) for tier in (_SETTLED, _RECENT))
+        touched = join_null_safe(settled, recent, self._keys, "left_semi").union(recent)
+        untouched = join_null_safe(settled, recent, self._keys, "left_anti")
+        return untouched.select(self._columns).union(self._fold(touched).select(self._columns))
+
+    def _tier(self, tier: int) -> DataFrame:
+        return self._table.read([tier]).drop(_TIER)
+
+    def _in_tier(self, rows: DataFrame, tier: int) -> DataFrame:
+        return rows.select(*self._columns, BATCH, F.lit(tier).alias(_TIER))
+
+
+def _numbered(rows: DataFrame, batch_id: int) -> DataFrame:
+    return rows.withColumn(BATCH, F.lit(batch_id).cast("long"))

@@ -31,11 +31,18 @@ _MART_RECIPES = {
 }
 
 
-def build_warehouse(warehouse: Warehouse, store: Store) -> dict[str, DataFrame]:
+def inputs_of(mart: str) -> list[str]:
+    return _MART_RECIPES[mart][1]
+
+
+def build_warehouse(
+    warehouse: Warehouse, store: Store, versions: Mapping[str, dict] | None = None
+) -> dict[str, DataFrame]:
     """Offer the staging models as views, store all others, and return every model by name.
 
     A model that fails keeps its earlier table. The models that do not depend on it are still built
-    before the failure is raised.
+    before the failure is raised. If `versions` says what a model is built from, that is stored with
+    it, and a table that already has its version is left as it is.
     """
     warehouse.raw.check()
     built = {view: warehouse.staged(table) for table, (view, _) in staging.MODELS.items()}
@@ -43,7 +50,7 @@ def build_warehouse(warehouse: Warehouse, store: Store) -> dict[str, DataFrame]:
         rows.createOrReplaceTempView(view)
 
     enriched = {name: partial(warehouse.model, name) for name in ENRICHED_TABLES}
-    failures = _store_models(store, enriched, built)
+    failures = _store_models(store, enriched, built, versions or {})
 
     def as_input(model: str) -> DataFrame:
         if model == "fulfillment_enriched":
@@ -55,7 +62,7 @@ def build_warehouse(warehouse: Warehouse, store: Store) -> dict[str, DataFrame]:
         for mart, (recipe, inputs) in _MART_RECIPES.items()
         if all(model in built for model in inputs)
     }
-    failures |= _store_models(store, ready, built)
+    failures |= _store_models(store, ready, built, versions or {})
     if failures:
         skipped = [mart for mart in _MART_RECIPES if mart not in ready]
         summary = f"failed: {', '.join(failures)}; skipped: {', '.join(skipped) or 'none'}"
@@ -64,14 +71,20 @@ def build_warehouse(warehouse: Warehouse, store: Store) -> dict[str, DataFrame]:
 
 
 def _store_models(
-    store: Store, recipes: Mapping[str, Callable[[], DataFrame]], built: dict[str, DataFrame]
+    store: Store,
+    recipes: Mapping[str, Callable[[], DataFrame]],
+    built: dict[str, DataFrame],
+    versions: Mapping[str, dict],
 ) -> dict[str, Exception]:
     """Store independent models side by side. Each goes into `built` or the returned failures."""
     failures = {}
 
     def attempt(model: str) -> None:
+        table, version = model_table(store, model), versions.get(model)
         try:
-            built[model] = model_table(store, model).replace(recipes[model]())
+            if table.notes() != version:
+                table.replace(recipes[model](), notes=version)
+            built[model] = table.read()
         except Exception as error:
             failures[model] = error
 

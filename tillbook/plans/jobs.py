@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.functions.expressions import by_value, named
 from tillbook.plans.build import build_warehouse
+from tillbook.plans.corrections import apply_corrections
 from tillbook.plans.refresh import refresh_stages
 from tillbook.plans.run_log import RunLog
 from tillbook.quality.reconciliation import row_counts
@@ -19,6 +20,13 @@ def warehouse_build(spark: SparkSession, data_dir: str, output_dir: str | None =
     return row_counts(models, "model").select(*named(layer=layer), "*")
 
 
+def warehouse_corrections(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Carry landed corrections through the stored warehouse, and report what they restate."""
+    return apply_corrections(Store(spark, output_dir), data_dir)
+
+
 def full_refresh(
     spark: SparkSession, csv_dir: str, output_dir: str | None = None, resume: bool = True
 ) -> DataFrame:

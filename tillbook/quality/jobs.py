@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators.joins import union_all
-from tillbook.quality import audits, declared, integrity, profiles, reconciliation
+from tillbook.quality import audits, declared, integrity, mart_keys, profiles, reconciliation
 from tillbook.quality.expectations import run_tests
 from tillbook.session import run_together
 from tillbook.sources.raw import RawLayer
@@ -73,10 +73,7 @@ def mart_validation(spark: SparkSession, data_dir: str, output_dir: str | None =
     The marts' row counts and rate checks are kept as reports.
     """
     warehouse, store = Warehouse(spark, data_dir), Store(spark, output_dir)
-    missing = warehouse.models([name for name in MARTS if not model_table(store, name).exists()])
-    builds = [partial(model_table(store, name).replace, rows) for name, rows in missing.items()]
-    run_together(spark, *builds)
-
+    _build_missing_marts(warehouse, store)
     marts = StoredWarehouse(store).models(MARTS)
     store.report(
         mart_row_counts=reconciliation.row_counts(marts, "mart"),
@@ -85,6 +82,16 @@ def mart_validation(spark: SparkSession, data_dir: str, output_dir: str | None =
     return reconciliation.marts_against_facts(marts, warehouse.raw)
 
 
+def mart_row_count_checks(
+    spark: SparkSession, data_dir: str, refresh_dir: str | None = None
+) -> DataFrame:
+    """Check that each stored mart has exactly one row for every key that the facts call for."""
+    warehouse, store = Warehouse(spark, data_dir), Store(spark, refresh_dir)
+    if not refresh_dir:
+        _build_missing_marts(warehouse, store)
+    return mart_keys.key_checks(StoredWarehouse(store).models(MARTS), warehouse)
+
+
 def store_integrity_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every return, shrink event and stock snapshot that breaks an integrity rule."""
     raw = RawLayer(spark, data_dir)
@@ -153,3 +160,9 @@ def _staging_tests(spark: SparkSession, data_dir: str, test: str) -> DataFrame:
 
 def _verdicts(results: DataFrame, label: str) -> DataFrame:
     return results.selectExpr(f"table_name AS {label}", "column_name", "test", "failures", "passed")
+
+
+def _build_missing_marts(warehouse: Warehouse, store: Store) -> None:
+    missing = warehouse.models([name for name in MARTS if not model_table(store, name).exists()])
+    builds = [partial(model_table(store, name).replace, rows) for name, rows in missing.items()]
+    run_together(store.spark, *builds)

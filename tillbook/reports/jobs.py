@@ -6,7 +6,7 @@ Given a `refresh_dir`, a job reads the marts or predictions stored there and lea
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators.joins import lookup
-from tillbook.reports import estimates, priorities, rollups
+from tillbook.reports import estimates, margins, priorities, rollups
 from tillbook.risk import features
 from tillbook.risk.study import RiskStudy
 from tillbook.warehouse.models import Warehouse
@@ -79,6 +79,36 @@ def revenue_exposed(
     return priorities.exposure(RiskStudy(spark, data_dir, refresh_dir).predictions)
 
 
+def cost_and_discount_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gross sales less discounts and cost of goods sold, per year, store and category."""
+    warehouse = Warehouse(spark, data_dir)
+    return margins.costs_and_discounts(warehouse.classified(warehouse.sales))
+
+
+def top_margin_risk_products(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
+    """The products with the most margin at risk in each category and year, and their share."""
+    warehouse = Warehouse(spark, data_dir)
+    facts = (warehouse.sales, warehouse.returns, warehouse.shrink_events)
+    return margins.top_products(*map(warehouse.with_period, facts), warehouse.products, top)
+
+
+def markdown_by_stock_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much revenue and markdown follow overstocked, short and healthy weeks."""
+    warehouse = Warehouse(spark, data_dir)
+    lines, products = warehouse.with_period(warehouse.sales), warehouse.products
+    return margins.markdowns_after_stock(lines, warehouse.snapshots, warehouse.calendar, products)
+
+
+def supplier_margin_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which suppliers and late deliveries stand behind markdowns, refunds and losses."""
+    warehouse = Warehouse(spark, data_dir)
+    facts = (warehouse.sales, warehouse.returns, warehouse.shrink_events)
+    sales, returns, shrink = map(warehouse.classified, facts)
+    place = ["store_id", "product_id", "calendar_date"]
+    traced = lookup(returns.drop(*place), warehouse.with_period(facts[0]), "sales_id", *place)
+    return margins.supplier_exposure(sales, traced, shrink, warehouse.shipments)
+
+
 def approx_transaction_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct transactions at every reporting level, where the marts' cannot add up."""
     warehouse = Warehouse(spark, data_dir)

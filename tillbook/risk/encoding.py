@@ -4,21 +4,20 @@ An encoding is a few numbers per column and is applied as plain SQL. MLlib's tra
 used, because their median is approximate and their scale is the sample's, not the population's.
 """
 
+import zlib
 from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass, replace
 
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from tillbook.errors import InvalidDataError
 from tillbook.functions.expressions import literal, literals, named, one_row_each, record
 from tillbook.operators.quantiles import exact_quantiles
 from tillbook.session import run_together
 
-# The solver keeps a matrix with one entry per pair of inputs, and takes up to 4096 inputs.
-MAX_CATEGORY_VALUES = 4000
+_VALUES_PER_BUCKET = 8
 
 
 @dataclass(frozen=True)
@@ -49,16 +48,33 @@ class CategoricalColumn:
     values: list[str] | list[int]
 
     def inputs(self, value: str) -> dict[str, str]:
-        filled = f"coalesce({value}, {literal(self.fill)})"
+        filled = self._filled(value)
         return {f"{self.name}={v}": f"double({filled} <=> {literal(v)})" for v in self.values}
 
+    def one_hot(self, value: str) -> str:
+        """The SQL of all inputs as one array, whose code does not grow with their number."""
+        is_value = f"known -> double(known <=> {self._filled(value)})"
+        return f"transform(array({literals(self.values)}), {is_value})"
+
     def weighted(self, value: str, weights: Mapping[str, float]) -> str:
-        branches = " ".join(
-            f"WHEN {literal(known)} THEN {literal(weights[name])}"
-            for known, name in zip(self.values, self.inputs(value))
-        )
-        of_null = literal(weights[f"{self.name}={self.fill}"] if self.fill in self.values else 0.0)
-        return f"if({value} IS NULL, {of_null}, CASE {value} {branches} ELSE 0 END)"
+        listed = literals(float(weights[f"{self.name}={known}"]) for known in self.values)
+        return f"array({listed}, 0D)[{self.position(value)}]"
+
+    def position(self, value: str) -> str:
+        """The SQL of a value's place among the known ones; any other comes after them.
+
+        Spark searches a map from its start, so the values are hashed into many small ones.
+        """
+        buckets = [[] for _ in range(len(self.values) // _VALUES_PER_BUCKET + 1)]
+        for place, known in enumerate(map(str, self.values)):
+            buckets[zlib.crc32(known.encode()) % len(buckets)] += [known, place]
+        maps = ", ".join(f"map({literals(entries)})" for entries in buckets)
+        text = f"string({self._filled(value)})"
+        bucket = f"int(crc32({text}) % {len(buckets)})"
+        return f"coalesce(array({maps})[{bucket}][{text}], {len(self.values)})"
+
+    def _filled(self, value: str) -> str:
+        return f"coalesce({value}, {literal(self.fill)})"
 
 
 @dataclass(frozen=True)
@@ -115,13 +131,35 @@ class Encoding:
         """The same encoding with numbers left in their own units, as trees take them."""
         return Encoding([NumericColumn(c.name, c.fill) for c in self.numeric], self.categorical)
 
-    def vector(self, *extra: str) -> Column:
-        """All inputs as an MLlib vector, followed by any `extra` expressions."""
-        return array_to_vector(F.expr(f"array({', '.join((*self.inputs().values(), *extra))})"))
+    def with_vector(self, rows: DataFrame, *extra: str) -> DataFrame:
+        """Add `features`: all inputs and any `extra` expressions, sparse where that is smaller."""
+
+        def named_inputs(prefix: str, values: Iterable[str]) -> dict[str, Column]:
+            return {f"{prefix}{place}": F.expr(sql) for place, sql in enumerate(values)}
+
+        numbers = named_inputs("_number_", Encoding(self.numeric, []).inputs().values())
+        extras = named_inputs("_extra_", extra)
+        encoded, one_hots = rows.withColumns(numbers | extras), []
+        for column in self.categorical:
+            # The encoder drops the last place, so unknown values become all zeros.
+            places = {"ml_attr": {"type": "nominal", "num_vals": len(column.values) + 1}}
+            place, one_hot = f"_place_{column.name}", f"_one_hot_{column.name}"
+            position = F.expr(column.position(column.name)).alias(place, metadata=places)
+            encoded = encoded.select("*", position)
+            encoder = OneHotEncoder(inputCol=place, outputCol=one_hot)
+            encoded = encoder.fit(encoded).transform(encoded)
+            one_hots.append(one_hot)
+        assembler = VectorAssembler(inputCols=[*numbers, *one_hots, *extras], outputCol="features")
+        assembled = assembler.transform(encoded).withMetadata("features", {})
+        return assembled.select(*rows.columns, "features")
 
     def one_row_per_input(self) -> Column:
         """A generator of `feature` and `value`."""
-        return F.expr(f"inline(arrays_zip({names_and_values(self.inputs())})) AS (feature, value)")
+        numbers = f"array({', '.join(Encoding(self.numeric, []).inputs().values())})"
+        values = ", ".join([numbers, *(column.one_hot(column.name) for column in self.categorical)])
+        names = f"cast(array({literals(self.inputs())}) AS array<string>)"
+        pairs = f"arrays_zip({names}, cast(concat({values}) AS array<double>))"
+        return F.expr(f"inline({pairs}) AS (feature, value)")
 
 
 def names_and_values(values: Mapping[str, str]) -> str:
@@ -165,10 +203,8 @@ def _fit_categorical(training: DataFrame, names: list[str]) -> list[CategoricalC
     if not names:
         return []
     cells = one_row_each(record(name=literal(name), value=f"string({name})") for name in names)
-    tallies = training.select(cells).dropna().groupBy("name", "value").count()
-    counted = tallies.take(MAX_CATEGORY_VALUES + 1)
-    if len(counted) > MAX_CATEGORY_VALUES:
-        raise InvalidDataError(f"{names} have more than {MAX_CATEGORY_VALUES} values to encode")
+    # One row per model input: no more than the model itself holds.
+    counted = training.select(cells).dropna().groupBy("name", "value").count().collect()
     columns = []
     for name in names:
         counts = {value: count for owner, value, count in counted if owner == name}

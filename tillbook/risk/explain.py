@@ -46,9 +46,9 @@ DEFAULT_ACTION = "Review store-category performance drivers and compare against
 def contributions(model: LogisticModel, cases: DataFrame) -> dict[str, str]:
     """The SQL of each input's SHAP value, with all of `cases` as the background."""
     inputs = model.encoding.inputs()
-    background = moments(cases, inputs)
+    means = {name: found.mean for name, found in moments(cases, inputs).items()}
     return {
-        name: f"({literal(model.coefficients[name])} * ({sql} - {literal(background[name].mean)}))"
+        name: f"({literal(model.coefficients[name])} * ({sql} - {literal(means.get(name, 0.0))}))"
         for name, sql in inputs.items()
     }
 

@@ -2,6 +2,9 @@
 
 A case is one store and category in one fiscal year. Each job starts from the raw tables, or from
 the marts, cases, model and predictions that an earlier run has stored in `refresh_dir`.
+
+Scoring, explaining and publishing fit a model only if neither `refresh_dir` nor `output_dir` holds
+one or its outputs. Otherwise they use what is stored, and fail if a part of it is missing.
 """
 
 from functools import partial
@@ -9,14 +12,26 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.functions.expressions import literal, named, one_row_each, record
+from tillbook.ingest.upserts import merge_all
 from tillbook.operators.joins import union_all
-from tillbook.risk import explain, features, propensity, publishing, scoring, selection, trees
+from tillbook.risk import (
+    backtest,
+    explain,
+    features,
+    propensity,
+    publishing,
+    restated,
+    scoring,
+    selection,
+    trees,
+)
 from tillbook.risk.encoding import Encoding
 from tillbook.risk.features import CASE, EXCLUDED, LABEL, TRAINING_YEAR
 from tillbook.risk.study import RiskStudy
 from tillbook.risk.training import TrainingSet, fit_logistic
 from tillbook.risk.workspace import RiskWorkspace
 from tillbook.session import run_together
+from tillbook.sources.raw import RawLayer
 from tillbook.sources.stored import Store
 from tillbook.warehouse.models import Warehouse
 from tillbook.warehouse.storage import open_warehouse
@@ -124,8 +139,50 @@ def risk_scoring(
     """Score all cases with the saved logistic model, and store their flags and risk bands."""
     cases = RiskStudy(spark, data_dir, refresh_dir).cases
     workspace = RiskWorkspace(Store(spark, output_dir))
-    workspace.save_model(fit_logistic(TrainingSet.of(cases)))
-    return workspace.write_predictions(cases).select(*CASE, LABEL, *scoring.PREDICTION)
+    if earlier := _earlier_run(spark, refresh_dir, output_dir):
+        earlier.load_logistic_model()
+    else:
+        workspace.fit(cases)
+    return workspace.write_predictions(cases, earlier).select(*CASE, LABEL, *scoring.PREDICTION)
+
+
+def saved_model_scoring(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """Score, explain and publish the corrected cases with a saved model, and show what moved.
+
+    `model_dir` is the output of an earlier run and is only read. Without it, the usual model is
+    first fitted on the uncorrected tables.
+    """
+    output, signed_off = Store(spark, output_dir), RiskWorkspace(Store(spark, model_dir))
+
+    def uncorrected_cases() -> DataFrame:
+        cases = RiskStudy(spark, data_dir).cases
+        if not model_dir:
+            signed_off.fit(cases)
+        return cases
+
+    def corrected_cases() -> DataFrame:
+        merged = merge_all(output, RawLayer(spark, data_dir))
+        warehouse = Warehouse(spark, data_dir, **{name: merged[name].rows() for name in merged})
+        return features.build_cases(warehouse.models(features.SOURCE_MARTS))
+
+    if model_dir:
+        restated.require_usable(signed_off)
+    before, after = run_together(spark, uncorrected_cases, corrected_cases)
+    return restated.rescore(signed_off, RiskWorkspace(output), before, after)
+
+
+def risk_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    refresh_dir: str | None = None,
+) -> DataFrame:
+    """Train on one year, tune on the next, and measure every model on a third, unseen one."""
+    outcomes = backtest.outcome_rates(Warehouse(spark, data_dir))
+    cases = backtest.with_last_labels(RiskStudy(spark, data_dir, refresh_dir).cases, outcomes)
+    return backtest.run(RiskWorkspace(Store(spark, output_dir)), cases)
 
 
 def risk_model_card(
@@ -142,6 +199,8 @@ def risk_top_drivers(
     refresh_dir: str | None = None,
 ) -> DataFrame:
     """Explain every prediction by the three inputs that move it most, and store the results."""
+    if earlier := _earlier_run(spark, refresh_dir, output_dir):
+        return RiskWorkspace(Store(spark, output_dir)).explain(earlier)
     workspace = _with_features(spark, data_dir, output_dir, refresh_dir)
     workspace.train()
     return workspace.explain()
@@ -171,6 +230,8 @@ def publish_risk_outputs(
     refresh_dir: str | None = None,
 ) -> DataFrame:
     """Publish explained predictions, top drivers and importance, and sum up what was stored."""
+    if earlier := _earlier_run(spark, refresh_dir, output_dir):
+        return publishing.publish(RiskWorkspace(Store(spark, output_dir)), earlier)
     workspace = _with_features(spark, data_dir, output_dir, refresh_dir)
     workspace.train()
     workspace.explain()
@@ -185,6 +246,11 @@ def return_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _earlier_run(spark: SparkSession, *folders: str | None) -> RiskWorkspace | None:
+    workspaces = (RiskWorkspace(Store(spark, folder)) for folder in folders if folder)
+    return next(filter(RiskWorkspace.has_results, workspaces), None)
+
+
 def _with_features(
     spark: SparkSession, data_dir: str, output_dir: str | None, refresh_dir: str | None
 ) -> RiskWorkspace:

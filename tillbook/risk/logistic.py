@@ -14,6 +14,8 @@ from tillbook.functions.expressions import literal, named
 from tillbook.risk.encoding import Encoding
 from tillbook.sources.schemas import require_columns
 
+# A Newton step costs the cube of the number of inputs. Beyond this, L-BFGS finds the same minimum.
+_NEWTON_WIDTH = 500
 _NEWTON_STEPS = 40
 _NEWTON_TOLERANCE = 1e-7
 
@@ -75,7 +77,7 @@ def add_up(terms: list[str]) -> str:
 
 
 def _solve_by_newton(examples: DataFrame, encoding: Encoding) -> list[float] | None:
-    """Coefficients and intercept by reweighted least squares; None if that does not converge.
+    """Coefficients and intercept by reweighted least squares; None if too wide or not converging.
 
     Several inputs are nearly copies of each other. L-BFGS then needs hundreds of passes over the
     data, and this needs about ten. Its own `regParam` is rescaled in every step, so the penalty
@@ -83,6 +85,8 @@ def _solve_by_newton(examples: DataFrame, encoding: Encoding) -> list[float] | N
     input s, label 1/2 and weight 4/s^2, whose loss is b^2/2 plus a constant as s becomes small.
     """
     width = len(encoding.inputs())
+    if width > _NEWTON_WIDTH:
+        return None
     one_input = f"transform(sequence(0, {width}), n -> if(n = id, {literal(_PRIOR_INPUT)}, 0))"
     prior = examples.sparkSession.range(width, numPartitions=1).select(
         *named(
@@ -92,9 +96,7 @@ def _solve_by_newton(examples: DataFrame, encoding: Encoding) -> list[float] | N
         )
     )
     scaled = f"_weight * {literal(_WEIGHT_SCALE)}"
-    observed = examples.select(
-        *named(features=encoding.vector("1D"), _label="_label", _weight=scaled)
-    )
+    observed = encoding.with_vector(examples, "1D").selectExpr("features", "_label", scaled)
     solver = GeneralizedLinearRegression(
         family="binomial",
         labelCol="_label",
@@ -103,7 +105,7 @@ def _solve_by_newton(examples: DataFrame, encoding: Encoding) -> list[float] | N
         maxIter=_NEWTON_STEPS,
         tol=_NEWTON_TOLERANCE,
     )
-    augmented = observed.union(prior).persist()
+    augmented = observed.toDF(*prior.columns).union(prior).persist()
     try:
         fitted = solver.fit(augmented)
     finally:
@@ -112,7 +114,7 @@ def _solve_by_newton(examples: DataFrame, encoding: Encoding) -> list[float] | N
 
 
 def _solve_by_lbfgs(examples: DataFrame, encoding: Encoding) -> list[float]:
-    """Slower, but its line search cannot overshoot."""
+    """More passes, but it takes any number of inputs and its line search cannot overshoot."""
     total_weight = examples.selectExpr("sum(_weight)").first()[0]
     fitted = LogisticRegression(
         labelCol="_label",
@@ -121,5 +123,5 @@ def _solve_by_lbfgs(examples: DataFrame, encoding: Encoding) -> list[float]:
         standardization=False,
         maxIter=1000,
         tol=1e-10,
-    ).fit(examples.select(*named(features=encoding.vector()), "_label", "_weight"))
+    ).fit(encoding.with_vector(examples).select("features", "_label", "_weight"))
     return [*fitted.coefficients.toArray(), fitted.intercept]

@@ -14,11 +14,14 @@ from tillbook.risk.workspace import RiskWorkspace
 from tillbook.session import run_together
 
 
-def publish(workspace: RiskWorkspace) -> DataFrame:
-    """Replace the three published tables; return a summary per year of what was stored."""
+def publish(workspace: RiskWorkspace, source: RiskWorkspace | None = None) -> DataFrame:
+    """Replace the three published tables by the outputs of the workspace, or those of `source`.
+
+    Returns a summary per year of what was stored.
+    """
     store, loaded_at = workspace.store, F.lit(datetime.now(UTC))
     predicted, drivers, importance = (
-        _finite(workspace.read(f"outputs/{name}")).withColumn("loaded_at", loaded_at)
+        _finite((source or workspace).read(f"outputs/{name}")).withColumn("loaded_at", loaded_at)
         for name in ("explained_predictions", "top_drivers", "feature_importance")
     )
     by_year = store.table("published/predictions", "fiscal_year")

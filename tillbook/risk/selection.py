@@ -16,6 +16,8 @@ from tillbook.risk.workspace import RiskWorkspace
 from tillbook.session import run_together
 from tillbook.sources.schemas import require_columns
 
+FITS = (fit_logistic, *(partial(trees.TreeModel.fit, name) for name in trees.PARAMETERS))
+
 _METRICS = "model/metrics"
 _RATIOS = ("accuracy", "precision", "recall", "f1", "roc_auc")
 _METRICS_SCHEMA = """
@@ -39,14 +41,14 @@ def select_model(workspace: RiskWorkspace) -> None:
         model = fit(training)
         return model, scoring.evaluate_model(model, known)
 
-    fits = [fit_logistic, *(partial(trees.TreeModel.fit, name) for name in trees.PARAMETERS)]
-    contenders = run_together(workspace.store.spark, *(partial(contend, fit) for fit in fits))
+    contenders = run_together(workspace.store.spark, *(partial(contend, fit) for fit in FITS))
     models = {model.name: model for model, _ in contenders}
     results = {model.name: metrics for model, metrics in contenders}
     best = scoring.best_model(results)
 
     workspace.save_model(models[best])
-    workspace.write_predictions(cases, results[best]["decision_threshold"])
+    workspace.save_threshold(results[best]["decision_threshold"])
+    workspace.write_predictions(cases)
     workspace.store.document(_METRICS).write(
         {
             "best_model": best,

@@ -51,11 +51,11 @@ class TreeModel:
         """MLlib draws its samples per partition, so the cases are put in a repeatable order."""
         ensure_checkpoint_dir(training.rows.sparkSession)
         encoding = training.encoding.unscaled()
-        inputs = named(features=encoding.vector(), class_weight=training.balanced_weight)
         examples = (
-            training.rows.repartition(math.ceil(training.size / _CASES_PER_TASK), *CASE)
+            encoding.with_vector(training.rows)
+            .repartition(math.ceil(training.size / _CASES_PER_TASK), *CASE)
             .sortWithinPartitions(*CASE)
-            .select(LABEL, *inputs)
+            .select(LABEL, "features", *named(class_weight=training.balanced_weight))
             .checkpoint()
         )
         estimator = _ESTIMATORS[name](labelCol=LABEL, **PARAMETERS[name])
@@ -71,5 +71,5 @@ class TreeModel:
 
     def predict(self, rows: DataFrame, output: str = "risk_probability") -> DataFrame:
         require_columns(rows, self.encoding.columns, "the data to score")
-        scored = self.ensemble.transform(rows.withColumn("features", self.encoding.vector()))
+        scored = self.ensemble.transform(self.encoding.with_vector(rows))
         return scored.select(*rows.columns, vector_to_array("probability")[1].alias(output))

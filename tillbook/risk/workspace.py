@@ -4,10 +4,12 @@ They keep these in the `risk` subfolder of the output:
 
     features/   scoring_set, training_set
     model/      current, columns, metrics
+    backtest/   scores, metrics
     outputs/    predictions, explained_predictions, top_drivers, feature_importance
     published/  predictions, top_drivers, feature_importance
 """
 
+from typing import Self
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
@@ -76,32 +78,54 @@ class RiskWorkspace:
             raise InvalidDataError(f"this step needs a logistic model, but {model.name} is saved")
         return model
 
-    def write_predictions(self, cases: DataFrame, threshold: float | None = None) -> DataFrame:
-        """Score the cases with the saved model, and store them together with their features."""
-        predicted = scoring.predictions(self.load_model(), cases, threshold)
+    def has_results(self) -> bool:
+        """Whether an earlier run has left a model or any of its outputs here."""
+        return self.store.document("model/current").exists() or bool(self.store.tables("outputs"))
+
+    def saved_threshold(self) -> float | None:
+        """The threshold belongs to the saved model, and goes when another model is saved."""
+        return self.store.document("model/current").read().get("decision_threshold")
+
+    def save_threshold(self, threshold: float) -> None:
+        document = self.store.document("model/current")
+        document.write(document.read() | {"decision_threshold": threshold})
+
+    def feature_columns(self) -> list[str]:
+        return self.store.document("model/columns").read()["feature_columns"]
+
+    def fit(self, cases: DataFrame) -> None:
+        """Fit the logistic model on the training year, tune its threshold, and save both."""
+        self.save_model(fit_logistic(TrainingSet.of(cases)))
+        self.save_threshold(scoring.evaluate_model(self.load_model(), cases)["decision_threshold"])
+
+    def write_predictions(self, cases: DataFrame, source: Self | None = None) -> DataFrame:
+        """Score cases with the model saved here or in `source`; store them with their features."""
+        source = source or self
+        predicted = scoring.predictions(source.load_model(), cases, source.saved_threshold())
         return self.store.table("outputs/predictions").replace(predicted)
 
     def train(self) -> DataFrame:
         """Fit and save the logistic model on the stored features; return its predictions."""
-        self.save_model(fit_logistic(TrainingSet.of(self.read("features/training_set"))))
+        self.fit(self.read("features/training_set"))
         return self.write_predictions(self.read("features/scoring_set"))
 
-    def explain(self) -> DataFrame:
-        """Store the explanations of the stored predictions, and return the top drivers."""
-        model = self.load_logistic_model()
-        cases, predicted = self.read("features/scoring_set"), self.read("outputs/predictions")
-        features = self.store.document("model/columns").read()["feature_columns"]
+    def explain(self, source: Self | None = None) -> DataFrame:
+        """Explain the predictions stored here or in `source`, and return the top drivers."""
+        source = source or self
+        model, features = source.load_logistic_model(), source.feature_columns()
+        cases, predicted = source.read("features/scoring_set"), source.read("outputs/predictions")
         require_columns(cases, features, "the scoring set")
         require_columns(predicted, [*features, *scoring.PREDICTION], "the predictions")
-        _, shap_values = run_together(
-            self.store.spark,
-            lambda: explain.require_same_cases(cases, predicted),
-            lambda: explain.contributions(model, cases),
-        )
+        explain.require_same_cases(cases, predicted)
+        return self.write_explanations(model, predicted)
+
+    def write_explanations(self, model: LogisticModel, predicted: DataFrame) -> DataFrame:
+        """Store the explanations of some predictions, and return the top drivers."""
+        shap_values = explain.contributions(model, predicted)
         explained, _ = self.store.replace_all(
             "outputs",
             explained_predictions=explain.with_drivers(predicted, shap_values),
-            feature_importance=explain.feature_importance(cases, shap_values),
+            feature_importance=explain.feature_importance(predicted, shap_values),
         )
         drivers = explained.select(*CASE, LABEL, "risk_probability", *explain.DRIVER_DETAILS)
         return self.store.table("outputs/top_drivers").replace(drivers)

@@ -1,5 +1,7 @@
 """What-if jobs. Each starts from the raw tables, or from an earlier refresh in `refresh_dir`."""
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from tillbook.risk import explain
 from tillbook.risk.features import CASE
 from tillbook.risk.study import RiskStudy
 from tillbook.scenarios import intervention, levers, narrative, outcomes, worklist
+from tillbook.sources.raw import RawLayer
 
 
 def scenario_levers(
@@ -26,14 +29,32 @@ def scenario_lever_ranges(
 
 
 def scenario_scoring(
-    spark: SparkSession, data_dir: str, refresh_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    refresh_dir: str | None = None,
+    lever_values: str | None = None,
 ) -> DataFrame:
-    """Rescore every case under every preset, and classify the change in risk."""
+    """Rescore every case under every preset, and classify the change in risk.
+
+    `lever_values` is JSON such as {"refund_rate_value": 0.02} to try instead of the presets.
+    """
     study = RiskStudy(spark, data_dir, refresh_dir)
-    scenarios = levers.with_presets(study.predictions)
+    if lever_values:
+        scenarios = levers.with_values(study.predictions, json.loads(lever_values))
+    else:
+        scenarios = levers.with_presets(study.predictions)
     return outcomes.with_outcome(scenarios, study.model).select(*CASE, *outcomes.OUTCOME)
 
 
+def custom_scenario_scoring(
+    spark: SparkSession, data_dir: str, refresh_dir: str | None = None
+) -> DataFrame:
+    """Rescore cases with the lever values that analysts ask for, held to their plausible ranges."""
+    study = RiskStudy(spark, data_dir, refresh_dir)
+    requests = RawLayer(spark, data_dir)["scenario_request"]
+    return outcomes.answer_requests(requests, study.predictions, study.model)
+
+
 def peer_scenario_scoring(
     spark: SparkSession, data_dir: str, refresh_dir: str | None = None
 ) -> DataFrame:

@@ -4,7 +4,7 @@ A scenario is a case with a `preset` name and, per lever, `proposed_<lever>` as
 `simulated_<lever>` as scored.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 
@@ -28,6 +28,7 @@ LEVERS = (
 )
 
 STRESS_TEST = "Operational stress test"
+CUSTOM = "Custom"
 
 # Preset -> the factor on each lever that it moves.
 PRESETS = {
@@ -66,6 +67,8 @@ SIMULATED = {lever: f"simulated_{lever}" for lever in LEVERS}
 
 Presets = Mapping[str, Mapping[str, float]]
 
+_IS_STRESS_TEST = f"preset <=> {literal(STRESS_TEST)}"
+
 
 def current(lever: str) -> str:
     return f"coalesce({lever}, 0)"
@@ -83,9 +86,7 @@ def is_changed(lever: str) -> str:
 
 def with_presets(cases: DataFrame, presets: Presets = PRESETS) -> DataFrame:
     """One scenario per case and preset."""
-    unknown = {lever for factors in presets.values() for lever in factors} - set(LEVERS)
-    if unknown:
-        raise ValueError(f"presets name unknown levers: {sorted(unknown)}")
+    _require_known(lever for factors in presets.values() for lever in factors)
     settings = one_row_each(
         record(
             preset=literal(preset),
@@ -101,23 +102,26 @@ def with_presets(cases: DataFrame, presets: Presets = PRESETS) -> DataFrame:
     return cases.select("*", settings).select(*cases.columns, "preset", *named(**values))
 
 
-def with_overrides(cases: DataFrame, overrides: DataFrame, keys: list[str]) -> DataFrame:
+def with_overrides(
+    cases: DataFrame, overrides: DataFrame, keys: list[str], how: str = "inner"
+) -> DataFrame:
     """Scenarios in which levers are set to given values, held to their plausible ranges.
 
-    `overrides` has the `keys` of the cases it applies to, a `preset` name and any of the levers.
-    A lever that it lacks, or holds a null for, keeps its value.
+    `overrides` has the `keys` of the cases it applies to, a `preset` name and any of the levers. A
+    lever that it lacks, or holds a null for, is where the preset puts it; a name that is none of
+    `PRESETS` moves nothing. An optional `stress_ranges` column asks for the wider ranges or
+    declines them. A requested value never widens its range; `clipped_levers` counts those outside.
     """
-    wanted, proposed = {}, {}
-    for lever in LEVERS:
-        wanted[f"wanted_{lever}"] = lever if lever in overrides.columns else "NULL"
-        proposed[f"proposed_{lever}"] = f"coalesce(double(wanted_{lever}), {current(lever)})"
-    wishes = overrides.select(*keys, "preset", *named(**wanted))
-    simulated = {}
-    for lever, spread in _spread(cases).items():
-        lower, upper = _bounds(**_setting(lever, spread))
-        simulated[SIMULATED[lever]] = f"least(greatest(proposed_{lever}, {lower}), {upper})"
-    scenarios = cases.join(wishes, keys).select(*cases.columns, "preset", *named(**proposed))
-    return scenarios.select("*", *named(**simulated))
+    wanted = {f"wanted_{x}": f"double({x if x in overrides.columns else 'NULL'})" for x in LEVERS}
+    wishes = overrides.select(*overrides.drop(*LEVERS).columns, *named(**wanted))
+    return _held_to_ranges(cases.join(wishes, keys, how), cases)
+
+
+def with_values(cases: DataFrame, values: Mapping[str, float]) -> DataFrame:
+    """One scenario per case that asks for the same lever values everywhere."""
+    _require_known(values)
+    wanted = {f"wanted_{lever}": f"double({literal(values.get(lever))})" for lever in LEVERS}
+    return _held_to_ranges(cases.select("*", *named(preset=literal(CUSTOM), **wanted)), cases)
 
 
 def lever_changes(scenarios: DataFrame) -> DataFrame:
@@ -146,6 +150,38 @@ def lever_ranges(scenarios: DataFrame, cases: DataFrame) -> DataFrame:
     )
 
 
+def _require_known(names: Iterable[str]) -> None:
+    if unknown := set(names) - set(LEVERS):
+        raise ValueError(f"unknown levers: {sorted(unknown)}")
+
+
+def _held_to_ranges(wishes: DataFrame, cases: DataFrame) -> DataFrame:
+    """Complete the scenarios that have a `preset` and a `wanted_<lever>` or null for each lever."""
+    stressed = _IS_STRESS_TEST
+    if "stress_ranges" in wishes.columns:
+        stressed = f"coalesce(stress_ranges, {stressed})"
+    proposed, simulated, clipped = {}, {}, []
+    for lever, spread in _spread(cases).items():
+        proposed[f"proposed_{lever}"] = _under_preset(lever)
+        lower, upper = _bounds(**_setting(lever, spread), stressed=stressed)
+        asked = f"coalesce(wanted_{lever}, proposed_{lever})"
+        simulated[SIMULATED[lever]] = f"least(greatest({asked}, {lower}), {upper})"
+        clipped.append(f"int((wanted_{lever} < {lower} OR wanted_{lever} > {upper}) IS TRUE)")
+    started = wishes.select("*", *named(**proposed))
+    return started.select("*", *named(**simulated, clipped_levers=" + ".join(clipped)))
+
+
+def _under_preset(lever: str) -> str:
+    """The SQL of where the row's `preset` puts a lever."""
+    unmoved = current(lever)
+    moves = " ".join(
+        f"WHEN {literal(preset)} THEN {feasible(lever, f'{unmoved} * {literal(factors[lever])}')}"
+        for preset, factors in PRESETS.items()
+        if lever in factors
+    )
+    return f"CASE preset {moves} ELSE {unmoved} END" if moves else unmoved
+
+
 def _spread(cases: DataFrame) -> dict[str, list[float | None]]:
     return exact_quantiles(cases, LEVERS, [0.05, 0.95])
 
@@ -162,13 +198,15 @@ def _setting(lever: str, spread: list[float | None]) -> dict[str, str]:
     }
 
 
-def _bounds(is_rate: str, p05: str, p95: str, present: str, proposed: str) -> tuple[str, str]:
+def _bounds(
+    is_rate: str, p05: str, p95: str, present: str, proposed: str, stressed: str = _IS_STRESS_TEST
+) -> tuple[str, str]:
     """The SQL of a range around the usual values and the case's own.
 
-    It is wide open in the stress test, and for a lever that no case has a value for.
+    It is wide open where `stressed` holds, and for a lever that no case has a value for.
     """
     own = f"{present}, {proposed}"
-    is_open = f"({p05} IS NULL OR preset = {literal(STRESS_TEST)})"
+    is_open = f"({p05} IS NULL OR {stressed})"
     lower = f"if({is_open}, 0, greatest(if({is_rate}, 0.8D, 0.75D) * least({p05}, {own}), 0))"
     rate_reach = f"least(1.25 * greatest({p95}, {own}), 1)"
     upper = f"""CASE

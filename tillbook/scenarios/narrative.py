@@ -14,6 +14,9 @@ MODEL_NOTE = (
     "to look; they neither prove a cause nor replace a decision."
 )
 
+# Anything less would read as a move of 0.0 percentage points.
+SMALLEST_SHOWN_CHANGE = 0.0005
+
 _NAMED_LEVERS = 3
 
 _REPORT = """\
@@ -75,11 +78,15 @@ def _move(lever: str) -> Column:
 def _narrative() -> Column:
     """The direction is read from the change itself, since even a stress test can lower risk."""
     notable = f"scenario_type IN {(outcomes.STRESS, outcomes.REDUCTION, outcomes.ESCALATION)}"
-    movement = f"""format_string(
-        'Under this preset, predicted risk %s by %s%.1f percentage points.',
-        if(risk_probability_change < 0, 'falls', 'rises'),
-        if({notable}, '', 'only '),
-        abs(risk_probability_change) * 100
+    movement = f"""if(
+        abs(risk_probability_change) < {SMALLEST_SHOWN_CHANGE},
+        'Under this preset, predicted risk is unchanged.',
+        format_string(
+            'Under this preset, predicted risk %s by %s%.1f percentage points.',
+            if(risk_probability_change < 0, 'falls', 'rises'),
+            if({notable}, '', 'only '),
+            abs(risk_probability_change) * 100
+        )
     )"""
     band = """if(
         simulated_band = original_band,

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from tillbook.functions.expressions import first_match, literal, named
+from tillbook.functions.expressions import first_match, literal, literals, named
 from tillbook.risk.explain import INCREASES, REDUCES, strongest_first
 from tillbook.risk.features import CASE
 from tillbook.risk.logistic import LogisticModel
@@ -57,6 +57,23 @@ def with_outcome(scenarios: DataFrame, model: LogisticModel) -> DataFrame:
     )
 
 
+def answer_requests(requests: DataFrame, predicted: DataFrame, model: LogisticModel) -> DataFrame:
+    """Each analyst's request with its `status` and, if it is scored, its levers and outcome."""
+    scenarios = with_outcome(levers.with_overrides(predicted, requests, CASE, "right"), model)
+    refusals = {
+        "no_case": "risk_probability IS NULL",
+        "unknown_preset": f"preset NOT IN ({literals([*PRESETS, levers.CUSTOM])})",
+    }
+    answers = {**SIMULATED, **{name: name for name in ("clipped_levers", *OUTCOME[1:])}}
+    return scenarios.withColumn("status", first_match(refusals, "scored")).select(
+        "request_id",
+        "scenario_name",
+        *CASE,
+        "status",
+        *named(**{name: f"if(status = 'scored', {sql}, NULL)" for name, sql in answers.items()}),
+    )
+
+
 def driver_comparison(
     cases: DataFrame, model: LogisticModel, presets: Presets = PRESETS
 ) -> DataFrame:

@@ -22,6 +22,11 @@ STARTUP_DEFAULTS = {
     "spark.ui.enabled": "false",
     # A refresh generates several hundred classes and reuses many; Spark would keep only 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Streams keep a row per sale line or store-product, far more than an executor's heap holds.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

@@ -5,18 +5,22 @@ by one task. Deliver a large table as many files, or turn `MULTI_LINE_SETTING` o
 a line break, so that Spark can split them.
 """
 
+import csv
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tillbook.errors import InvalidDataError, MissingInputError
 from tillbook.functions.csv_fields import is_valid, typed
 from tillbook.functions.expressions import named
-from tillbook.sources.files import Folder
+from tillbook.operators.joins import union_all
+from tillbook.sources.files import Folder, unglobbed
 from tillbook.sources.schemas import TableSchema, require_columns
 
 MULTI_LINE_SETTING = "spark.tillbook.csv.multiLine"
@@ -35,6 +39,9 @@ _STRICT_READING = {
     "nullValue": "\0null\0",
 }
 
+_LINE = re.compile(r"([^\r\n]+)(\r\n|\r|\n)")
+_MAX_HEADER_BYTES = 1 << 16
+
 _FAULT = re.compile(r"(bad value in|Malformed records|CSV header|Unescaped quote).*")
 
 
@@ -46,21 +53,31 @@ def write_csv(rows: DataFrame, path: str) -> None:
 def read_csv(spark: SparkSession, csv_dir: str, table: TableSchema) -> DataFrame:
     """The typed rows of `<table>.csv`, which is one file or a folder of them.
 
-    A missing file or column fails at once. A malformed line or a bad value fails the action that
-    meets it, naming the column and the value.
+    Each file's lines end as its header does. A missing file or column fails at once. A malformed
+    line or a bad value fails the action that meets it, naming the column and the value.
     """
     folder, name = Folder(spark, csv_dir), f"{table.name}.csv"
-    if all(entry.startswith(("_", ".")) for entry in folder.children(name)):
+    by_header = defaultdict(list)
+    for path in folder.data_files(name):
+        start = folder.first_bytes(path, _MAX_HEADER_BYTES).decode("utf-8-sig", "replace")
+        if first_line := _LINE.search(start + "\n"):
+            by_header[first_line.groups()].append(unglobbed(path))
+    if not by_header:
         raise MissingInputError(f"there is no CSV file at {folder.join(name)}")
-    reader = spark.read.options(**_DIALECT, **_STRICT_READING)
-    texts = reader.csv(folder.join(name), multiLine=spark.conf.get(MULTI_LINE_SETTING, "true"))
-    require_columns(texts, table.columns, folder.join(name))
+
+    multi_line, parts = spark.conf.get(MULTI_LINE_SETTING, "true"), []
+    for (header, line_end), paths in by_header.items():
+        fields = [StructField(column, StringType()) for column in next(csv.reader([header]))]
+        reader = spark.read.schema(StructType(fields)).options(**_DIALECT, **_STRICT_READING)
+        # Left to guess the line end, the parser would also rewrite it inside quoted values.
+        parts.append(reader.csv(paths, multiLine=multi_line, lineSep=line_end))
+        require_columns(parts[-1], table.columns, paths[0])
 
     values = {}
     for column, kind in table.columns.items():
         refusal = f"raise_error(concat('bad value in {column}: ', {column}))"
         values[column] = f"if({is_valid(column, kind)}, {typed(column, kind)}, {refusal})"
-    return texts.select(*named(**values))
+    return union_all(parts).select(*named(**values))
 
 
 @contextmanager

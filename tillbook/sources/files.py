@@ -1,8 +1,9 @@
 """Small metadata files on any file system that Spark can reach."""
 
 import json
+import re
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -10,6 +11,11 @@ from pyspark.sql import SparkSession
 from tillbook.errors import MissingInputError
 
 
+def unglobbed(path: str) -> str:
+    """A path that Spark's readers, which take patterns, will read literally."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
+
+
 class Folder:
     """A folder on the cluster's file system. Names are relative to it."""
 
@@ -32,6 +38,20 @@ class Folder:
         entries = self._fs.listStatus(self._locate(name))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def data_files(self, name: str) -> list[str]:
+        """The paths of the file `name`, or of the visible files in that folder."""
+        entries = self._fs.listStatus(self._locate(name)) if self.exists(name) else []
+        paths = sorted(entry.getPath().toString() for entry in entries)
+        return [path for path in paths if not path.rpartition("/")[2].startswith(("_", "."))]
+
+    def first_bytes(self, path: str, count: int) -> bytes:
+        """The start of one of `data_files`, unpacked if Spark would unpack it."""
+        location = self._hadoop_path(path)
+        codecs = getattr(self.spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+        codec, stream = codecs(self._fs.getConf()).getCodec(location), self._fs.open(location)
+        with closing(codec.createInputStream(stream) if codec else stream) as content:
+            return bytes(content.readNBytes(count))
+
     def read_json(self, name: str) -> dict:
         if not self.exists(name):
             raise MissingInputError(f"{self.join(name)} does not exist")

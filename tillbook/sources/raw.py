@@ -1,13 +1,14 @@
 """The raw layer: a folder with each table as `<name>.parquet`, or as the CSV loads stored it."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.errors import MissingInputError
 from tillbook.session import apply_runtime_defaults, run_together
-from tillbook.sources.files import Folder
+from tillbook.sources.files import Folder, unglobbed
 from tillbook.sources.schemas import RAW_TABLES, SCHEMAS, require_columns
 from tillbook.sources.stored import StoredTable
 
@@ -37,6 +38,17 @@ class RawLayer(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(SCHEMAS)
 
+    def files(self, table: str) -> dict[str, str]:
+        """The paths of a table's files, each under a signature that changes if it is rewritten."""
+        paths = [unglobbed(unquote(uri)) for uri in self[table].inputFiles()]
+        listing = self.spark.read.format("binaryFile").load(paths)
+        signature = "hex(xxhash64(path, length, modificationTime))"
+        return dict(listing.selectExpr(signature, "path").collect())
+
+    def read_files(self, table: str, paths: Iterable[str]) -> DataFrame:
+        """The rows in some of a table's `files`. No other file is opened."""
+        return self.spark.read.schema(SCHEMAS[table].struct).parquet(*map(unglobbed, paths))
+
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """The Parquet files of a table as a stream that picks up files as they are added."""
         if not self._is_plain(table):

@@ -214,7 +214,50 @@ LANDING = _table(
     line=T.StringType(),
 )
 
-SCHEMAS = {table.name: table for table in (*_RAW_TABLES, LANDING)}
+SHIPMENT_LANDING = _table(
+    "landing_shipment_csv",
+    **{name: kind for name, kind in LANDING.columns.items() if name != "table_name"},
+)
+
+_LEVER = T.DecimalType(12, 4)
+_REQUESTS = _table(
+    "scenario_request",
+    request_id=_BIGINT,
+    scenario_name=_text(100),
+    fiscal_year=_INT,
+    store_id=_text(20),
+    category=_text(75),
+    preset=_text(50),
+    stress_ranges=_FLAG,
+    gross_margin_rate=_LEVER,
+    markdown_loss_rate=_LEVER,
+    refund_rate_value=_LEVER,
+    shrink_rate_value=_LEVER,
+    inventory_stockout_rate=_LEVER,
+    inventory_overstock_rate=_LEVER,
+    avg_weeks_of_supply=_LEVER,
+    supplier_avg_lead_time_days=_LEVER,
+    fulfillment_avg_lead_time_days=_LEVER,
+)
+
+# The year after the calendar's last. It gives outcomes to a backtest and enters nothing else.
+_NEXT_YEAR = (
+    _table("fact_sales_2026", **next(t.columns for t in _RAW_TABLES if t.name == "fact_sales")),
+    _table(
+        "fact_leakage_2026",
+        leakage_id=_text(30),
+        leakage_type=_text(20),
+        date_id=_BIGINT,
+        store_id=_text(20),
+        product_id=_text(20),
+        units=_INT,
+        amount=_AMOUNT,
+    ),
+)
+
+SCHEMAS = {
+    table.name: table for table in (*_RAW_TABLES, LANDING, SHIPMENT_LANDING, _REQUESTS, *_NEXT_YEAR)
+}
 DIMENSIONS = tuple(table.name for table in _RAW_TABLES if not table.is_fact)
 FACTS = tuple(table.name for table in _RAW_TABLES if table.is_fact)
 RAW_TABLES = DIMENSIONS + FACTS

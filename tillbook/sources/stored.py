@@ -78,6 +78,10 @@ class StoredTable:
     def append(self, rows: DataFrame, notes: dict | None = None) -> None:
         self.replace_partitions(rows, (), notes)
 
+    def note(self, notes: dict) -> None:
+        """Replace the notes and leave the rows as they are."""
+        self._commits.write({**self._current(), "notes": notes})
+
     def unused_paths(self) -> list[str]:
         """Folders of earlier, failed or running writes. A retention job may expire the old ones."""
         used = set(self._current()["folders"])

@@ -1,9 +1,13 @@
-"""Live tables of aggregates, which give the same result on a stream and on a table."""
+"""Live tables of aggregates, which give the same result on a stream and on a table.
+
+The calendar has one row per day whatever the volume, so it is always broadcast. A stateful stream
+has no adaptive execution that could split a hot date.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.dates import month_key, week_start
+from tillbook.functions.dates import week_start
 from tillbook.functions.expressions import money, named, ratio
 from tillbook.inventory.movements import PAIR, RECOUNT_ORDER
 from tillbook.operators.joins import union_all
@@ -15,20 +19,16 @@ from tillbook.warehouse.enriched import inventory_health_status
 
 STORE_WEEK = ["store_id", "week_start"]
 
-# Stock positions are stored in buckets of stores, so a batch from a few stores rewrites only these.
-_STORE_BUCKETS = 16
-
 
 def live_margin_at_risk(
     store: Store, sales: DataFrame, returns: DataFrame, shrink: DataFrame, calendar: DataFrame
 ) -> LiveTable:
     weeks = weekly_margin_at_risk(sales, returns, shrink, calendar)
-    return upserted(store, "weekly_margin_at_risk", weeks, STORE_WEEK, month_key("week_start"))
+    return upserted(store, "weekly_margin_at_risk", weeks, STORE_WEEK)
 
 
 def live_stock_positions(store: Store, snapshots: DataFrame, calendar: DataFrame) -> LiveTable:
-    bucket = F.expr(f"pmod(xxhash64(store_id), {_STORE_BUCKETS})")
-    return upserted(store, "stock_positions", stock_positions(snapshots, calendar), PAIR, bucket)
+    return upserted(store, "stock_positions", stock_positions(snapshots, calendar), PAIR)
 
 
 def weekly_margin_at_risk(
@@ -44,9 +44,10 @@ def weekly_margin_at_risk(
         ]
     )
     amounts = ("net_sales_revenue", "markdown_loss", "refund_amount", "shrink_value")
+    weeks = calendar.select("date_id", *named(week_start=week_start("calendar_date")))
     totals = (
         events.where("store_id IS NOT NULL")
-        .join(calendar.select("date_id", *named(week_start=week_start("calendar_date"))), "date_id")
+        .join(F.broadcast(weeks), "date_id")
         .groupBy(*STORE_WEEK)
         .agg(*named(**{amount: money(f"coalesce(sum({amount}), 0)") for amount in amounts}))
     )
@@ -59,7 +60,7 @@ def stock_positions(snapshots: DataFrame, calendar: DataFrame) -> DataFrame:
     """The current snapshot of each store and product. A late one of an older week never wins."""
     days = calendar.selectExpr("date_id", "calendar_date AS snapshot_date")
     shown = ["inventory_snapshot_id", "snapshot_date", "ending_inventory_units", "inventory_value"]
-    dated = snapshots.dropna(subset=PAIR).join(days, "date_id")
+    dated = snapshots.dropna(subset=PAIR).join(F.broadcast(days), "date_id")
     current = latest(
         dated.select(*PAIR, *shown, "created_at", "stockout_flag", "overstock_flag"),
         PAIR,

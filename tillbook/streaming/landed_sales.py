@@ -1,18 +1,21 @@
 """Daily sales per store from landed CSV lines, which may be redelivered and corrected.
 
-Totals cannot simply be added to, because a correction withdraws an earlier version, possibly from
-another day or store. The standing version of each line is stored instead, and the totals of the
-months that a batch touches are recomputed from it.
+The standing version of each sale line is kept in the stream's state. A newer one withdraws it,
+possibly from another day or store, and adds itself. A batch so writes one increment for each
+day and store that it touches, and reads nothing that is stored.
 """
 
+from collections.abc import Iterable, Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState
 
-from tillbook.functions.expressions import money, named
+from tillbook.functions.expressions import money_sums, named, sums
 from tillbook.ingest import landing
-from tillbook.ingest.layout import PARTITION, with_partition
-from tillbook.operators.distribution import clustered
-from tillbook.operators.merge import partitions_touched
-from tillbook.operators.ordered import latest
+from tillbook.operators.joins import union_all
+from tillbook.operators.merge import BATCH, ChangeLog
 from tillbook.session import run_together
 from tillbook.sources.scratch import materialized
 from tillbook.sources.stored import Store
@@ -20,51 +23,65 @@ from tillbook.streaming.live_table import LiveTable
 
 NAME = "landed_daily_sales"
 
-_KEPT = "sales_id date_id store_id quantity_sold net_sales_revenue gross_margin".split()
+_STORE_DAY = ["date_id", "store_id"]
+_COUNTS = {"sales_lines": "1", "units_sold": "quantity_sold"}
+_AMOUNTS = ["net_sales_revenue", "gross_margin"]
 
 
 def daily_sales(store: Store, landed: DataFrame) -> LiveTable:
     records = landing.records_for(landed, "fact_sales")
-    standing = store.table("live/landed_sale_lines", PARTITION)
-    totals = store.table(f"live/{NAME}", PARTITION)
-    standing.create_if_missing(_versions(records).schema)
-    totals.create_if_missing(_totals(standing.read()).schema)
-
-    def apply(versions: DataFrame, batch_id: int) -> None:
-        # The months are noted with the lines: after a stop between the two commits, a month that a
-        # line has left could not be found again.
-        if standing.notes().get("batch") != batch_id:
-            months = partitions_touched(standing, versions, "sales_id")
-            known = standing.read(months).unionByName(versions)
-            lines = latest(known, ["sales_id"], landing.VERSION)
-            notes = {"batch": batch_id, "months": months}
-            standing.replace_partitions(clustered(lines, PARTITION), months, notes)
-        months = standing.notes()["months"]
-        totals.replace_partitions(clustered(_totals(standing.read(months)), PARTITION), months)
+    postings = _postings(landing.accepted(records, "fact_sales"))
+    totals = ChangeLog(
+        store, f"live/{NAME}", _add_up(postings), _STORE_DAY, lambda rows: _add_up(rows, BATCH)
+    )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        with materialized(store.spark, batch, NAME) as classified:
+        with materialized(store.spark, batch, NAME) as rows:
             run_together(
                 store.spark,
-                lambda: landing.quarantine(store, NAME, classified),
-                lambda: apply(_versions(classified), batch_id),
+                lambda: landing.quarantine(store, NAME, rows),
+                lambda: totals.add(_add_up(rows.where("status IS NULL")), batch_id),
             )
 
-    writer = records.writeStream.foreachBatch(merge)
-    return LiveTable(store, NAME, writer, lambda: totals.read().drop(PARTITION))
+    arrivals = union_all([postings, records.where(f"NOT {landing.ACCEPTED}")])
+    return LiveTable(store, NAME, arrivals.writeStream.foreachBatch(merge), totals.read)
+
+
+def _postings(lines: DataFrame) -> DataFrame:
+    """What each newly standing version adds to the totals, and what the earlier one withdraws."""
 
+    def supersede(
+        _sales_id: tuple, arrivals: Iterable[pd.DataFrame], state: GroupState
+    ) -> Iterator[pd.DataFrame]:
+        newest = max(max(map(tuple, versions.to_numpy().tolist())) for versions in arrivals)
+        if not state.exists or newest > state.get:
+            withdrawn = state.get[-1] if state.exists else None
+            state.update(newest)
+            yield pd.DataFrame({"withdrawn": [withdrawn], "added": [newest[-1]]})
 
-def _versions(classified: DataFrame) -> DataFrame:
-    lines = landing.accepted(classified, "fact_sales").select(*_KEPT, *landing.VERSION)
-    return with_partition(lines, "fact_sales")
+    # As JSON, the amounts pass through pandas exactly and a null stays a null.
+    values = lines.select(*_STORE_DAY, "quantity_sold", *_AMOUNTS).schema
+    versions = lines.select(
+        "sales_id",
+        *named(received="unix_micros(received_at)"),
+        "record_id",
+        *named(line=F.to_json(F.struct(*values.names))),
+    )
+    changes = versions.groupBy("sales_id").applyInPandasWithState(
+        supersede, "withdrawn string, added string", versions.schema, "append", "NoTimeout"
+    )
+    signed = changes.selectExpr("stack(2, -1L, withdrawn, 1L, added) AS (sign, line)").dropna()
+    measures = _COUNTS | {amount: amount for amount in _AMOUNTS}
+    return (
+        signed.select("sign", F.from_json("line", values).alias("line"))
+        .select("sign", "line.*")
+        .select(*_STORE_DAY, *named(**{m: f"sign * nvl({v}, 0)" for m, v in measures.items()}))
+    )
 
 
-def _totals(lines: DataFrame) -> DataFrame:
-    return lines.groupBy("date_id", "store_id", PARTITION).agg(
-        *named(
-            sales_lines="count(*)",
-            units_sold="coalesce(sum(quantity_sold), 0)",
-            net_sales_revenue=money("coalesce(sum(net_sales_revenue), 0)"),
-            gross_margin=money("coalesce(sum(gross_margin), 0)"),
-        )
+def _add_up(postings: DataFrame, *highest: str) -> DataFrame:
+    """The sums per day and store. Where all of them cancel out, no row is left."""
+    totals = postings.groupBy(*_STORE_DAY).agg(
+        *sums(*_COUNTS), *money_sums(*_AMOUNTS), *(F.max(name).alias(name) for name in highest)
     )
+    return totals.where(" OR ".join(f"{name} <> 0" for name in (*_COUNTS, *_AMOUNTS)))

@@ -3,15 +3,13 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillbook.operators.merge import upsert
+from tillbook.operators.merge import ChangeLog
 from tillbook.sources.scratch import materialized
 from tillbook.sources.stored import Store
 
-PARTITION = "partition_key"
-
 
 @dataclass(frozen=True)
 class LiveTable:
@@ -42,20 +40,13 @@ def appended(store: Store, name: str, rows: DataFrame) -> LiveTable:
     return LiveTable(store, name, writer, lambda: reader.parquet(path))
 
 
-def upserted(
-    store: Store, name: str, aggregate: DataFrame, keys: Sequence[str], partition: Column
-) -> LiveTable:
-    """A table with the current row of each key of a streaming aggregate.
-
-    A batch carries whole rows, not increments, so one that is replayed changes nothing.
-    """
-    rows = aggregate.withColumn(PARTITION, partition)
-    table = store.table(f"live/{name}", PARTITION)
-    table.create_if_missing(rows.schema)
+def upserted(store: Store, name: str, aggregate: DataFrame, keys: Sequence[str]) -> LiveTable:
+    """A table with the current row of each key of a streaming aggregate."""
+    table = ChangeLog(store, f"live/{name}", aggregate, keys)
 
-    def merge(batch: DataFrame, _batch_id: int) -> None:
+    def merge(batch: DataFrame, batch_id: int) -> None:
         with materialized(store.spark, batch, name) as changed:
-            upsert(table, changed, keys)
+            table.add(changed, batch_id)
 
-    writer = rows.writeStream.outputMode("update").foreachBatch(merge)
-    return LiveTable(store, name, writer, lambda: table.read().drop(PARTITION))
+    writer = aggregate.writeStream.outputMode("update").foreachBatch(merge)
+    return LiveTable(store, name, writer, table.read)

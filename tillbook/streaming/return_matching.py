@@ -3,7 +3,8 @@
 A stream-stream outer join would need a watermark. That drops rows that come out of order, and holds
 back the newest unmatched returns until later rows push it on. Here both sides wait in tables
 partitioned by load time instead. A return is stored at once, matched or not, and is revised if its
-sale turns up. A batch reads only the stretch of time that its own rows can reach.
+sale turns up. Only new returns look at stored sales, new sales look only at the returns that found
+none, and a batch writes nothing but its own rows and matches.
 """
 
 from datetime import timedelta
@@ -11,8 +12,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 
 from tillbook.functions.expressions import named, ratio
-from tillbook.operators.distribution import clustered
 from tillbook.operators.joins import union_all
+from tillbook.operators.merge import ChangeLog
 from tillbook.sources.scratch import materialized
 from tillbook.sources.stored import Store, StoredTable
 from tillbook.streaming.live_table import LiveTable
@@ -27,58 +28,53 @@ SALE_AFTER = timedelta(days=7)
 _BEFORE, _AFTER = (span // timedelta(microseconds=1) for span in (SALE_BEFORE, SALE_AFTER))
 _PERIOD = _BEFORE
 
-_RETURN = ["return_id", "sales_id", "refund_amount", "loaded", "period"]
-_SALE = ["sales_id", "transaction_id", "net_sales_revenue", "loaded", "period"]
+_TIMING = ["loaded", "period"]
+_RETURN = ["return_id", "sales_id", "refund_amount", *_TIMING]
+_SALE = ["sales_id", "transaction_id", "net_sales_revenue", *_TIMING]
 
 
 def matched_returns(store: Store, returns: DataFrame, sales: DataFrame) -> LiveTable:
     returned, sold = _timed(returns).select(*_RETURN), _timed(sales).select(*_SALE)
     lines = store.table("live/seen_sale_lines", "period")
-    matches = store.table(f"live/{NAME}", "period")
+    waiting = store.table("live/waiting_returns", "period")
     lines.create_if_missing(sold.schema)
-    matches.create_if_missing(_match(returned, lines.read()).schema)
+    waiting.create_if_missing(returned.schema)
+    outcome = _match(returned, lines.read(), "left").drop(*_TIMING)
+    matches = ChangeLog(store, f"live/{NAME}", outcome, ["return_id"])
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         done = {"batch": batch_id}
-        if lines.notes() != done:
-            lines.append(batch.where("NOT is_return").select(*_SALE), done)
-        first, last = _reach(batch)
-        if first is not None and matches.notes() != done:
-            with materialized(store.spark, batch.where("is_return").select(*_RETURN), NAME) as new:
-                rows = _rematched(matches, lines, new, first, last)
-                matches.replace_partitions(rows, _periods(first, last), done)
+        with materialized(store.spark, batch, NAME) as arrived:
+            new_returns = arrived.where("is_return").select(*_RETURN)
+            new_lines = arrived.where("NOT is_return").select(*_SALE)
+            if lines.notes() != done:
+                lines.append(new_lines, done)
+            at_once = _match(new_returns, _in_reach(lines, new_returns, _BEFORE, _AFTER), "left")
+            late = _match(_in_reach(waiting, new_lines, _AFTER, _BEFORE), new_lines, "inner")
+            with materialized(store.spark, at_once.union(late), NAME) as found:
+                matches.add(found.drop(*_TIMING), batch_id)
+                if waiting.notes() != done:
+                    waiting.append(found.where("NOT matched").select(*_RETURN), done)
 
     arrivals = union_all(
         [returned.selectExpr("*", "true AS is_return"), sold.selectExpr("*", "false AS is_return")]
     )
-    writer = arrivals.writeStream.foreachBatch(merge)
-    return LiveTable(store, NAME, writer, lambda: matches.read().drop("loaded", "period"))
+    return LiveTable(store, NAME, arrivals.writeStream.foreachBatch(merge), matches.read)
 
 
-def _reach(batch: DataFrame) -> tuple[int | None, int | None]:
-    """The first and last load time of the returns that a batch brings or its sales can match."""
-    earliest, latest = f"if(is_return, 0, {-_AFTER})", f"if(is_return, 0, {_BEFORE})"
-    return batch.selectExpr(f"min(loaded + {earliest})", f"max(loaded + {latest})").first()
+def _in_reach(table: StoredTable, arrivals: DataFrame, before: int, after: int) -> DataFrame:
+    """The stored rows loaded from `before` the first arrival until `after` the last, if any."""
+    first, last = arrivals.selectExpr(f"min(loaded) - {before}", f"max(loaded) + {after}").first()
+    if first is None:
+        return table.read([])
+    periods = range(first // _PERIOD, last // _PERIOD + 1)
+    return table.read(periods).where(f"loaded BETWEEN {first} AND {last}")
 
 
-def _rematched(
-    matches: StoredTable, lines: StoredTable, new_returns: DataFrame, first: int, last: int
-) -> DataFrame:
-    """The new content of the periods in reach: new and unmatched returns are tried (again)."""
-    stored = matches.read(_periods(first, last))
-    is_open = f"NOT matched AND loaded BETWEEN {first} AND {last}"
-    first_sale, last_sale = first - _BEFORE, last + _AFTER
-    candidates = lines.read(_periods(first_sale, last_sale)).where(
-        f"loaded BETWEEN {first_sale} AND {last_sale}"
-    )
-    revised = _match(new_returns.union(stored.where(is_open).select(*_RETURN)), candidates)
-    return clustered(stored.where(f"NOT ({is_open})").unionByName(revised), "period")
-
-
-def _match(returns: DataFrame, lines: DataFrame) -> DataFrame:
+def _match(returns: DataFrame, lines: DataFrame, how: str) -> DataFrame:
     sold = lines.drop("period").withColumnsRenamed({"sales_id": "line_id", "loaded": "line_loaded"})
     in_time = (sold.line_loaded - returns.loaded).between(-_BEFORE, _AFTER)
-    return returns.join(sold, (returns.sales_id == sold.line_id) & in_time, "left").select(
+    return returns.join(sold, (returns.sales_id == sold.line_id) & in_time, how).select(
         *_RETURN,
         *named(matched="line_id IS NOT NULL"),
         "transaction_id",
@@ -93,7 +89,3 @@ def _timed(rows: DataFrame) -> DataFrame:
     loaded = "unix_micros(created_at)"
     period = f"({loaded} - pmod({loaded}, {_PERIOD})) div {_PERIOD}"
     return rows.select("*", *named(loaded=loaded, period=period))
-
-
-def _periods(first: int, last: int) -> range:
-    return range(first // _PERIOD, last // _PERIOD + 1)

@@ -1,22 +1,26 @@
 """The store-category profitability mart, kept current load by load instead of rebuilt.
 
-Two tables hold the state. `totals` has the additive measures per key, also for keys that have
-returns or losses but no sale yet. `receipts` has the transactions already counted per key, because
-distinct counts cannot be added up. A load reads and rewrites only the fiscal years it touches.
+Two tables hold the state. `totals` has each fact's additive measures per key, also for keys that
+have no sale yet. `receipts` has the transactions already counted per key, because distinct counts
+cannot be added up. A load reads and rewrites only the fiscal years it touches.
+
+What is applied is known by file and not by load time, since a night's files may land at any hour
+and a reload stamps old rows anew.
 """
 
-from typing import NamedTuple
-from uuid import uuid4
+from collections.abc import Mapping
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import utc_date
-from tillbook.functions.expressions import money, money_sums, named, sums
+from tillbook.functions.expressions import literal, money, money_sums, named, sums
 from tillbook.operators.joins import join_null_safe, union_all
 from tillbook.operators.merge import partitions_of
 from tillbook.sources.stored import Partitions, Store
-from tillbook.warehouse import marts
+from tillbook.warehouse import marts, staging
+from tillbook.warehouse.models import Warehouse
 
 COLUMNS = """
     fiscal_year store_id category transactions units_sold net_sales_revenue gross_margin
@@ -25,102 +29,134 @@ COLUMNS = """
 
 _GRAIN = marts.STORE_CATEGORY_YEAR
 _RECEIPT = [*_GRAIN, "transaction_id"]
+_SALES = "fact_sales"
 _SALES_AMOUNTS = ["net_sales_revenue", "gross_margin", "markdown_loss"]
+_LOAD_YEAR = f"year({utc_date('created_at')})"
 
+# Fact -> what each of its rows adds to a key's totals.
+_MEASURES = {
+    _SALES: ["1 AS sales_lines", "quantity_sold AS units_sold", *_SALES_AMOUNTS],
+    "fact_return": ["returned_units", "refund_amount"],
+    "fact_shrink_event": ["estimated_shrink_value AS shrink_value"],
+}
 
-class MarginFacts(NamedTuple):
-    """Staged sales, returns and shrink events, each with its fiscal year and category."""
+Facts = Mapping[str, DataFrame]
 
-    sales: DataFrame
-    returns: DataFrame
-    shrink: DataFrame
 
-    def where(self, condition: str) -> "MarginFacts":
-        return MarginFacts(*(rows.where(condition) for rows in self))
+@dataclass(frozen=True)
+class Progress:
+    """Committed with the totals: per fact, the signatures of all `files` that were taken up.
 
+    Of these, the `pending` ones are applied only up to the load year `through`.
+    """
+
+    files: dict[str, list[str]] = field(default_factory=dict)
+    pending: dict[str, list[str]] = field(default_factory=dict)
+    through: int = 0
+    loads: int = 0
 
-class IncrementalProfitability:
-    """The stored mart. A load is known by its latest `created_at`, in epoch microseconds."""
 
-    def __init__(self, store: Store):
+class IncrementalProfitability:
+    def __init__(self, store: Store, warehouse: Warehouse):
+        self._warehouse = warehouse
         self._totals = store.table("incremental/profitability_totals", "fiscal_year")
         self._receipts = store.table("incremental/profitability_receipts", "fiscal_year")
 
-    def applied_loads(self) -> list[int]:
-        return sorted(map(int, self._totals.notes()))
-
-    def catch_up(self, facts: MarginFacts) -> None:
-        """Apply all rows newer than the last load, one UTC calendar year at a time."""
-        self._totals.create_if_missing(_add_up(_contributions(facts, facts.sales)).schema)
-        applied = self.applied_loads()
-        unseen = f"created_at > timestamp_micros({applied[-1]})" if applied else "true"
-        years = (
-            union_all(rows.select("created_at") for rows in facts.where(unseen))
-            .groupBy(*named(load_year=f"year({utc_date('created_at')})"))
-            .agg(*named(load="unix_micros(max(created_at))"))
-        )
-        for load in sorted(row.load for row in years.collect()):
-            self.apply(load, facts.where(f"{unseen} AND created_at <= timestamp_micros({load})"))
-            unseen = f"created_at > timestamp_micros({load})"
-
-    def apply(self, load: int, facts: MarginFacts) -> None:
-        """Merge one load, unless it is already in.
-
-        The totals are committed last, together with the attempt that produced them. Receipts
-        written by an attempt that was stopped before then are never looked at again.
+    def progress(self) -> Progress:
+        return Progress(**self._totals.notes())
+
+    def catch_up(self) -> None:
+        """Apply the files that are new, one UTC calendar year of load times after the other.
+
+        If a file that was applied is gone or rewritten, its fact starts over and the others stay.
         """
-        attempts = self._totals.notes()
-        if str(load) in attempts:
-            return
-        attempt = uuid4().hex
-        years = partitions_of(self._totals, union_all(rows.select("fiscal_year") for rows in facts))
-        receipts = self._record_receipts(facts.sales, years, attempt, list(attempts.values()))
-        totals = _contributions(facts, receipts)
-        if attempts:
-            totals = union_all([totals, self._totals.read(years)])
-        self._totals.replace_partitions(_add_up(totals), years, {**attempts, str(load): attempt})
+        present = {fact: self._warehouse.raw.files(fact) for fact in _MEASURES}
+        if not self._totals.exists():
+            facts = self._facts_in({})
+            self._totals.create_if_missing(_by_fact(_contributions(facts, facts[_SALES])).schema)
+        for fact, known in self.progress().files.items():
+            if not set(known) <= present[fact].keys():
+                self._withdraw(fact)
+        self._apply_pending(present)
+
+        progress = self.progress()
+        new = {f: sorted(present[f].keys() - progress.files.get(f, [])) for f in _MEASURES}
+        if any(new.values()):
+            files = {fact: sorted(signatures) for fact, signatures in present.items()}
+            self._totals.note(asdict(Progress(files, new, loads=progress.loads)))
+            self._apply_pending(present)
 
     def read(self) -> DataFrame:
         """The mart over all loads applied so far."""
-        sold = self._totals.read().where("sales_lines > 0")
-        return sold.select("*", *marts.margin_kpis()).select(*COLUMNS)
-
-    def _record_receipts(
-        self, sales: DataFrame, years: Partitions, attempt: str, committed: list[str]
-    ) -> DataFrame:
-        """Store and return the load's receipts that no earlier load has counted."""
+        sold = _add_up(self._totals.read(), _GRAIN).where("sales_lines > 0")
+        zeroed = {name: money(f"coalesce({name}, 0)") for name in ("refund_amount", "shrink_value")}
+        return sold.withColumns(zeroed).select("*", *marts.margin_kpis()).select(*COLUMNS)
+
+    def _facts_in(self, paths: Mapping[str, list[str]]) -> Facts:
+        facts = {}
+        for fact in _MEASURES:
+            _, stage = staging.MODELS[fact]
+            rows = self._warehouse.raw.read_files(fact, paths.get(fact, []))
+            facts[fact] = self._warehouse.classified(stage(rows))
+        return facts
+
+    def _withdraw(self, fact: str) -> None:
+        if fact == _SALES and self._receipts.exists():
+            self._receipts.replace(self._receipts.read().limit(0))
+        progress = self.progress()
+        files, pending = ({**listed, fact: []} for listed in (progress.files, progress.pending))
+        others = self._totals.read().where(F.col("fact") != fact)
+        self._totals.replace(others, notes=asdict(replace(progress, files=files, pending=pending)))
+
+    def _apply_pending(self, present: Mapping[str, Mapping[str, str]]) -> None:
+        progress, raw = self.progress(), self._warehouse.raw
+        if not progress.pending:
+            return
+        paths = {f: [present[f][file] for file in files] for f, files in progress.pending.items()}
+        stamps = union_all(raw.read_files(fact, paths[fact]).select("created_at") for fact in paths)
+        years = stamps.selectExpr(f"{_LOAD_YEAR} AS year").where(f"year > {progress.through}")
+        facts = self._facts_in(paths)
+        for year in sorted(row.year for row in years.distinct().collect()):
+            progress = replace(progress, through=year, loads=progress.loads + 1)
+            load = {fact: rows.where(f"{_LOAD_YEAR} = {year}") for fact, rows in facts.items()}
+            self._apply(load, progress)
+        self._totals.note(asdict(replace(progress, pending={})))
+
+    def _apply(self, load: Facts, progress: Progress) -> None:
+        """The totals are committed last. A load stopped before then is repeated as it was."""
+        touched = union_all(rows.select("fiscal_year") for rows in load.values())
+        years = partitions_of(self._totals, touched)
+        receipts = self._record_receipts(load[_SALES], years, progress.loads)
+        totals = _by_fact(union_all([_contributions(load, receipts), self._totals.read(years)]))
+        self._totals.replace_partitions(totals, years, asdict(progress))
+
+    def _record_receipts(self, sales: DataFrame, years: Partitions, load: int) -> DataFrame:
+        """Store and return the receipts that this load is the first to bring."""
         receipts = sales.where("transaction_id IS NOT NULL").select(*_RECEIPT).distinct()
-        if committed:
-            counted = self._receipts.read(years).where(F.col("attempt").isin(committed))
-            receipts = join_null_safe(receipts, counted, _RECEIPT, "left_anti")
-        self._receipts.append(receipts.withColumn("attempt", F.lit(attempt)))
-        return self._receipts.read(years).where(F.col("attempt") == attempt)
+        if self._receipts.exists():
+            receipts = join_null_safe(receipts, self._receipts.read(years), _RECEIPT, "left_anti")
+        self._receipts.append(receipts.withColumn("load", F.lit(load)))
+        return self._receipts.read(years).where(F.col("load") == load)
 
 
-def _contributions(facts: MarginFacts, new_receipts: DataFrame) -> DataFrame:
+def _contributions(facts: Facts, new_receipts: DataFrame) -> DataFrame:
     """What each row of a load adds to its key's totals; measures of other facts are null."""
-    keyed = [*_GRAIN, "created_at AS last_loaded_at"]
-    sold = ["1 AS sales_lines", "quantity_sold AS units_sold", *_SALES_AMOUNTS]
-    # As in the full mart, a null key has sales but never matches a return or a loss.
-    returns, shrink = facts.returns.dropna(subset=_GRAIN), facts.shrink.dropna(subset=_GRAIN)
-    return union_all(
-        [
-            facts.sales.selectExpr(*keyed, *sold),
-            returns.selectExpr(*keyed, "returned_units", "refund_amount"),
-            shrink.selectExpr(*keyed, "estimated_shrink_value AS shrink_value"),
-            new_receipts.selectExpr(*_GRAIN, "1 AS transactions"),
-        ]
-    )
+    parts = [new_receipts.selectExpr(*_GRAIN, f"{literal(_SALES)} AS fact", "1 AS transactions")]
+    for fact, rows in facts.items():
+        # As in the full mart, a null key has sales but never matches a return or a loss.
+        counted = rows if fact == _SALES else rows.dropna(subset=_GRAIN)
+        origin = [f"{literal(fact)} AS fact", "created_at AS last_loaded_at"]
+        parts.append(counted.selectExpr(*_GRAIN, *origin, *_MEASURES[fact]))
+    return union_all(parts)
+
+
+def _by_fact(contributions: DataFrame) -> DataFrame:
+    return _add_up(contributions, [*_GRAIN, "fact"])
 
 
-def _add_up(contributions: DataFrame) -> DataFrame:
-    return contributions.groupBy(*_GRAIN).agg(
+def _add_up(contributions: DataFrame, keys: list[str]) -> DataFrame:
+    return contributions.groupBy(*keys).agg(
         *sums("sales_lines", "units_sold", "returned_units"),
-        *money_sums(*_SALES_AMOUNTS),
-        *named(
-            transactions="coalesce(sum(transactions), 0)",
-            refund_amount=money("coalesce(sum(refund_amount), 0)"),
-            shrink_value=money("coalesce(sum(shrink_value), 0)"),
-            last_loaded_at="max(last_loaded_at)",
-        ),
+        *money_sums(*_SALES_AMOUNTS, "refund_amount", "shrink_value"),
+        *named(transactions="coalesce(sum(transactions), 0)", last_loaded_at="max(last_loaded_at)"),
     )

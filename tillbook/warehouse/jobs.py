@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.sources.raw import RawLayer
 from tillbook.sources.stored import Store
 from tillbook.warehouse import calendar
-from tillbook.warehouse.incremental import IncrementalProfitability, MarginFacts
+from tillbook.warehouse.incremental import IncrementalProfitability
 from tillbook.warehouse.models import Warehouse
 from tillbook.warehouse.storage import model_table
 
@@ -103,10 +103,8 @@ def incremental_profitability_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Merge the loads that the stored profitability mart has not seen yet, late rows included."""
-    warehouse = Warehouse(spark, data_dir)
-    facts = (warehouse.sales, warehouse.returns, warehouse.shrink_events)
-    mart = IncrementalProfitability(Store(spark, output_dir))
-    mart.catch_up(MarginFacts(*map(warehouse.classified, facts)))
+    mart = IncrementalProfitability(Store(spark, output_dir), Warehouse(spark, data_dir))
+    mart.catch_up()
     return mart.read()
 
 

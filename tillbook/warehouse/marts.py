@@ -21,6 +21,18 @@ SUPPLIER_ATTRIBUTES = ["supplier_name", *SUPPLIER_SEGMENT, "reliability_score"]
 DELAY_CONCERN_FLOORS = {"High Delay Concern": 0.25, "Moderate Delay Concern": 0.12}
 NO_DELAY_CONCERN = "Reliable"
 
+# Mart -> the columns that identify one of its rows.
+KEYS = {
+    "mart_executive_kpis": QUARTER,
+    "mart_inventory_health": ["snapshot_date", "region", "store_format", "category"],
+    "mart_return_shrink_leakage": [*QUARTER, "category"],
+    "mart_fulfillment_reliability": ["fiscal_year", "fiscal_week", *SUPPLIER_SEGMENT, "category"],
+    "mart_store_category_profitability": STORE_CATEGORY_YEAR,
+    "mart_supplier_performance": [*QUARTER, "supplier_id", "category"],
+}
+
+_SALES_AMOUNTS = ("gross_revenue", "net_sales_revenue", "gross_margin", "markdown_loss")
+
 
 def executive_kpis(
     sales: DataFrame,
@@ -30,7 +42,7 @@ def executive_kpis(
     delivered: DataFrame,
 ) -> DataFrame:
     quarters = _sales_beside(
-        sales,
+        sales.groupBy(*QUARTER).agg(*_sales_measures()),
         QUARTER,
         returns.groupBy(*QUARTER).agg(*_return_measures()),
         shrink.groupBy(*QUARTER).agg(*_shrink_measures()),
@@ -52,7 +64,7 @@ def executive_kpis(
 def return_shrink_leakage(sales: DataFrame, returns: DataFrame, shrink: DataFrame) -> DataFrame:
     grain = [*QUARTER, "category"]
     return _sales_beside(
-        sales,
+        sales.groupBy(*grain).agg(*_sales_measures()),
         grain,
         returns.groupBy(*grain).agg(*_return_measures()),
         shrink.groupBy(*grain).agg(*_shrink_measures()),
@@ -62,15 +74,20 @@ def return_shrink_leakage(sales: DataFrame, returns: DataFrame, shrink: DataFram
 def store_category_profitability(
     sales: DataFrame, returns: DataFrame, shrink: DataFrame, stores: DataFrame
 ) -> DataFrame:
+    """Lines are summed per receipt first, so that sales are read and joined to products once."""
     grain = STORE_CATEGORY_YEAR
+    receipts = sales.groupBy(*grain, "transaction_id").agg(*_sales_measures())
     totals = _sales_beside(
-        sales,
+        receipts.groupBy(*grain).agg(
+            *named(transactions="count(transaction_id)"),
+            *sums("units_sold"),
+            *money_sums(*_SALES_AMOUNTS),
+        ),
         grain,
         returns.groupBy(*grain).agg(*_return_measures()),
         shrink.groupBy(*grain).agg(*_shrink_measures()),
     )
-    counted = _with_transactions(totals, sales, grain)
-    described = lookup(counted, stores, "store_id", "region", "store_name", "store_format")
+    described = lookup(totals, stores, "store_id", "region", "store_name", "store_format")
     return described.select(*columns.STORE_CATEGORY_PROFITABILITY)
 
 
@@ -129,7 +146,7 @@ def margin_kpis() -> list[Column]:
 def _sales_measures() -> list[Column]:
     return [
         *named(sales_lines="count(*)", units_sold="sum(quantity_sold)"),
-        *money_sums("gross_revenue", "net_sales_revenue", "gross_margin", "markdown_loss"),
+        *money_sums(*_SALES_AMOUNTS),
     ]
 
 
@@ -161,9 +178,8 @@ def _stock_measures() -> list[Column]:
     )
 
 
-def _sales_beside(sales: DataFrame, grain: list[str], *other_totals: DataFrame) -> DataFrame:
+def _sales_beside(sold: DataFrame, grain: list[str], *other_totals: DataFrame) -> DataFrame:
     """Sales totals per key with the other facts' totals and the margin KPIs."""
-    sold = sales.groupBy(*grain).agg(*_sales_measures())
     joined = sold
     for totals in other_totals:
         joined = joined.join(totals, grain, "left")

@@ -1,5 +1,6 @@
 """The warehouse as lazy DataFrames over one raw layer, for jobs that start from the raw tables."""
 
+from collections import ChainMap
 from collections.abc import Iterable
 from functools import cached_property
 
@@ -16,14 +17,7 @@ ENRICHED_TABLES = (
     "inventory_enriched",
     "fulfillment_enriched",
 )
-MARTS = (
-    "mart_executive_kpis",
-    "mart_inventory_health",
-    "mart_return_shrink_leakage",
-    "mart_fulfillment_reliability",
-    "mart_store_category_profitability",
-    "mart_supplier_performance",
-)
+MARTS = tuple(marts.KEYS)
 
 
 def _staged(table: str) -> property:
@@ -49,14 +43,16 @@ class Warehouse:
     shipments = _staged("fact_shipment")
     snapshots = _staged("fact_inventory_snapshot")
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, **corrected: DataFrame):
+        """`corrected` tables are staged in place of the raw ones of the same name."""
         self.raw = RawLayer(spark, data_dir)
+        self._sources = ChainMap(corrected, self.raw)
         self._staged_tables: dict[str, DataFrame] = {}
 
     def staged(self, table: str) -> DataFrame:
         if table not in self._staged_tables:
             _, stage = staging.MODELS[table]
-            self._staged_tables[table] = stage(self.raw[table])
+            self._staged_tables[table] = stage(self._sources[table])
         return self._staged_tables[table]
 
     def model(self, name: str) -> DataFrame:
