@@ -18,7 +18,7 @@ def test_held_out_good_documents_stay_and_junk_goes(spark, medium_data):
         np.mean([verdicts[doc_id]["selected"] for doc_id, label in held_out if label == quality])
         for quality in (0, 1)
     )
-    assert good > 0.98 and junk < 0.25
+    assert good > 0.995 and junk < 0.03
 
 
 def test_the_highest_noisy_likelihood_ratios_are_selected(spark):

@@ -17,6 +17,9 @@ from tillbook.llm.chunks import GOLDEN, Chunk, as_bytes, byte_table, chunks, mix
 from tillbook.llm.tables import labelled_sample, seeded_uniform, staged, text_or_empty
 from tillbook.operators.quantiles import exact_quantiles
 
+# A short text says little either way, so it takes strong evidence to count one as unwanted.
+DECISIVE_ODDS = 10_000
+
 # A token is a run of letters and digits, or a run of punctuation. Case is kept: it is evidence.
 _TOKEN_KINDS = byte_table(
     lambda byte: 0 if byte.isspace() else 1 if byte.isalnum() or not byte.isascii() else 2
@@ -35,9 +38,9 @@ def importance_resample(
 ) -> DataFrame:
     """Add to every row its `log_weight`, its `gumbel_key` and whether it is `selected`.
 
-    `target` has the wanted kind of `text`. `keep` documents are selected. By default these are as
-    many as are at least as likely under the target model as under the raw one, but no fewer than
-    `min_share` of all. Rows that tie at the cut, as repeated rows do, are all selected.
+    `target` has the wanted kind of `text`. `keep` documents are selected. By default, as many go as
+    the raw model explains `DECISIVE_ODDS` times better than the target model, but `min_share` of
+    all stay. Rows that tie at the cut, as repeated rows do, are all selected.
 
     A text without tokens, or null, has no weight and is never selected. Without target text, all
     others weigh the same. The noise is a hash of `doc_id`, so reruns agree. Columns that have the
@@ -49,8 +52,9 @@ def importance_resample(
     keyed = keyed.withColumn("gumbel_key", F.col("log_weight") + noise)
 
     keys = staged(keyed.select("log_weight", "gumbel_key"), "gumbel-keys")
-    count, likelier = keys.agg(F.count("gumbel_key"), F.count_if(F.expr("log_weight >= 0"))).first()
-    wanted = max(likelier, math.ceil(min_share * count)) if keep is None else keep
+    is_plausible = F.col("log_weight") > -math.log(DECISIVE_ODDS)
+    count, plausible = keys.agg(F.count("gumbel_key"), F.count_if(is_plausible)).first()
+    wanted = max(plausible, math.ceil(min_share * count)) if keep is None else keep
     is_above = F.col("gumbel_key") >= _cut_below_top(keys, count, wanted)
     return keyed.withColumn("selected", F.coalesce(is_above, F.lit(False)))
 
