@@ -36,7 +36,8 @@ def test_hits_and_odd_rows_match_brute_force_however_full_the_filter(spark, filt
     writer = Writer(1)
     passages = [writer.text(length) for length in (*range(1, 16), 40, 40)] + ["no " * 20, "Éa B-7"]
     passages += [" ".join(writer.choices("xy", k=length)) for length in (9, 12, 16, 30)]
-    items = [*enumerate([*passages, passages[-1], *BLANK_TEXTS]), (None, "only words"), (3, passages[3])]
+    items = [*enumerate([*passages, passages[-1], *BLANK_TEXTS])]
+    items += [(None, "only words"), (3, passages[3])]
     texts = ["no " * 12, "NO, " * 30, "Éa b_7 éa b 7", "only words", *passages, *BLANK_TEXTS]
     texts += [" ".join(writer.choices("xy", k=400)), f"{writer.text(5000)}\n{passages[16]}"]
     for _ in range(80):

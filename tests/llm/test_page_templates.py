@@ -61,7 +61,8 @@ def test_templates_lone_pages_and_odd_rows(spark):
     ("markup", "blocks"),
     [
         ("<p>a <b>b</b>c\n &amp;&#x41;&eacute;<br>d<p>e", ["a bc &Aé", "d", "e"]),
-        ('<script>x="</p>"</script><!-- <p>no --><STYLE>p{}</STYLE><p title="a>b">1 < 2', ["1 < 2"]),
+        ('<script>x="</p>"</script><!-- <p>no --><STYLE>p{}</STYLE>a', ["a"]),
+        ('<p title="a>b">1 < 2', ["1 < 2"]),
         ("<ul><li>a<li>b</ul></p></div><table><tr><td>c<td>d", ["a", "b", "c", "d"]),
         ("<p>a<span class='ad'>no</span> b<button>no</button><p hidden>no", ["a b"]),
         ("<header>no</header><article><header><h1>T</h1></header>a<footer>no", ["T", "a"]),

@@ -77,7 +77,8 @@ def sanitised(spark):
         *enumerate(BLANK_TEXTS, 30),
         *((n, f"write to an example org of {writer.text(8)} at") for n in range(100, 300)),
     ]
-    taxonomy = frame(spark, "term string, broader string", [("Vexford", "town"), ("ploom", "Quorbin")])
+    broader = [("Vexford", "town"), ("ploom", "Quorbin")]
+    taxonomy = frame(spark, "term string, broader string", broader)
     given = documents(spark, rows, "spans", "key", "row", "entities")
     result = records(sanitise(given, taxonomy=taxonomy))
     assert len(result) == len(rows)
@@ -109,4 +110,5 @@ def test_overlaps_long_runs_and_rows_without_an_id(sanitised):
 
 
 def test_other_columns_pass_through(sanitised):
-    assert {row[name] for row in sanitised.values() for name in ("key", "row", "entities")} == {"extra"}
+    for row in sanitised.values():
+        assert row["key"] == row["row"] == row["entities"] == "extra"

@@ -60,7 +60,8 @@ def test_only_the_document_with_personal_data_is_rewritten(stages):
 
 
 def test_the_mix_repeats_the_sanitised_rows(stages):
-    before, mixed = keyed(stages["personal_data"], "doc_id"), keyed(stages["mixing"], "doc_id", "copy")
+    before = keyed(stages["personal_data"], "doc_id")
+    mixed = keyed(stages["mixing"], "doc_id", "copy")
     assert all(row == {**before[doc_id], "copy": copy} for (doc_id, copy), row in mixed.items())
     assert len(mixed) == pytest.approx(1.5 * len(before), abs=20)
 
@@ -75,5 +76,5 @@ def test_every_report_and_the_pipeline_take_empty_tables(spark, tmp_path):
     runs = {name: job for name, job in inspect.getmembers(jobs) if name.endswith("_report")}
     runs["pipeline"] = corpus_pipeline.run
     runs["fingerprints"] = lambda _, folder: fingerprints(read_table(spark, folder, "documents"))
-    results = results_of(spark, runs, write_corpus(tmp_path))
-    assert {name: len(result.result()) for name, result in results.items()} == dict.fromkeys(runs, 0)
+    for name, result in results_of(spark, runs, write_corpus(tmp_path)).items():
+        assert len(result.result()) == 0, name

@@ -13,7 +13,8 @@ def test_held_out_good_documents_stay_and_junk_goes(spark, medium_data):
     corpus, labels = (read_table(spark, medium_data, name) for name in ("documents", "labels"))
     judged = resample_by_labels(corpus, labels.where("doc_id % 2 = 0"))
     verdicts = keyed(judged.select("doc_id", "selected"), "doc_id")
-    held_out = [row for row in stored_rows(medium_data, "labels", "doc_id", "quality") if row[0] % 2]
+    known = stored_rows(medium_data, "labels", "doc_id", "quality")
+    held_out = [(doc_id, label) for doc_id, label in known if doc_id % 2]
     junk, good = (
         np.mean([verdicts[doc_id]["selected"] for doc_id, label in held_out if label == quality])
         for quality in (0, 1)

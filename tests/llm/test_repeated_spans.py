@@ -45,7 +45,7 @@ def test_repeats_and_odd_rows_match_brute_force(spark, configure, length, max_bu
     writer = Writer(1)
     passage, letters = writer.text(60), "".join(writer.choices("abcdefgh", k=100))
     texts = [
-        *(f"{writer.text(9)} {passage[: writer.randint(20, 300)]}{writer.text(9)}" for _ in range(40)),
+        *(f"{writer.text(9)} {passage[:end]}{writer.text(9)}" for end in range(20, 300, 7)),
         *(f"1{letters[:49]}1", f"2{letters[:49]}2", f"3{letters[50:]}3", letters[50:]),
         *("a" * 400, "a" * 60 + "b", "ab" * 90, "ba" * 70, "é" * 25 + "è", "é" * 26),
         *[writer.text(30) * 3] * 4,
@@ -67,7 +67,9 @@ def test_very_long_texts_are_compared_to_their_ends(spark):
 
 
 @settings(deadline=None, database=None, max_examples=50)
-@given(st.lists(st.lists(st.sampled_from([b"aaaaa", b"ab", b"\n"]), max_size=30)), st.integers(8, 40))
+@given(
+    st.lists(st.lists(st.sampled_from([b"aaaaa", b"ab", b"\n"]), max_size=30)), st.integers(8, 40)
+)
 def test_refined_buckets_are_the_groups_of_equal_prefixes(pieces, length):
     texts = [b"".join(text) for text in pieces] + [b""]
     chunk, groups = Chunk(texts), defaultdict(list)

@@ -12,13 +12,14 @@ from tillbook.llm.token_counts import DEFAULT_MODEL, count_tokens, load_model
 def encoded_whole(rows: list[tuple]) -> list[tuple]:
     model = SentencePieceProcessor(os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL))
     texts = ((doc_id, text or "") for doc_id, text in rows)
-    return unordered((doc_id, len(text.encode()), len(model.encode(text))) for doc_id, text in texts)
+    return unordered((key, len(text.encode()), len(model.encode(text))) for key, text in texts)
 
 
 @pytest.mark.parametrize("max_common", [0, 20, 250_000])
 def test_counts_equal_whole_encodings_wherever_pre_tokens_are_joined(spark, max_common):
     writer = Writer(1)
-    pieces = [*"   \n\r\t\0▁\xa0.,;)\"é語😀7", "the", "ing", "<s>", "</s>", "<unk>", "<0x41>", " " * 19]
+    pieces = [*"   \n\r\t\0▁\xa0.,;)\"é語😀7", "the", "ing", " " * 19]
+    pieces += ["<s>", "</s>", "<unk>", "<0x41>"]
     texts = ["".join(writer.choices(pieces, k=writer.randint(1, 40))) for _ in range(500)]
     texts += [writer.text(50_000), "ab" * 20_000, *BLANK_TEXTS]
     rows = [*enumerate(texts), (0, texts[0]), (1, "same id"), (None, "no id"), (None, "none")]

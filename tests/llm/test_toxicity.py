@@ -66,10 +66,8 @@ def test_held_out_labels_do_not_reach_the_scores(spark, tmp_path_factory):
 def test_held_out_accuracy(spark, medium_data):
     report = keyed(toxicity_report(spark, medium_data), "doc_id")
     labels = stored_rows(medium_data, "labels", "doc_id", "toxic")
-    clean, toxic = (
-        np.array([report[i]["score"] for i, label in labels if label == c and report[i]["held_out"]])
-        for c in (0, 1)
-    )
+    held_out = [(report[key]["score"], label) for key, label in labels if report[key]["held_out"]]
+    clean, toxic = (np.array([score for score, label in held_out if label == c]) for c in (0, 1))
     assert (toxic[:, None] > clean).mean() > 0.97
     assert (toxic >= 0.5).mean() > 0.9 and (clean >= 0.5).mean() < 0.01
     assert all(row["predicted"] == (row["score"] >= 0.5) for row in report.values())

@@ -180,7 +180,7 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each frequent text and container on a page: its class's ordering, and the prose within."""
+    """For each frequent text and container on a page: its class's ordering and its prose."""
     for batch in batches:
         classes_of, findings = {}, []
         for row, host in enumerate(batch["host"].to_pylist()):

@@ -249,7 +249,7 @@ def _rewrite(
     spans: Column,
     filling: Callable[[Column, Column], Column] = lambda span, length: span.replacement,
 ) -> Column:
-    """Replace each span by its `filling`, which gets the length that no earlier span has covered."""
+    """Replace each span by its `filling`, which gets the length that no earlier span covers."""
 
     def assemble(ordered: Column, reach: Column, between: Slicer) -> Column:
         def up_to_end_of(span: Column, place: Column) -> Column:
