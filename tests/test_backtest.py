@@ -61,8 +61,8 @@ def test_thresholds_from_one_year_are_measured_on_the_next(
     }
     for model, (tuned, score) in contenders.items():
         tuning, test = found[model, 2024], found[model, 2025]
-        shared = tuned.keys() & tuning.keys()
-        assert [tuning[name] for name in shared] == pytest.approx([tuned[n] for n in shared], abs=1e-6)
+        for name in tuned.keys() & tuning.keys():
+            assert tuning[name] == pytest.approx(tuned[name], abs=1e-6)
         assert test["decision_threshold"] == tuning["decision_threshold"]
         flagged = [unseen[case] for case in unseen if score(case) >= tuned["decision_threshold"]]
         assert (test["cases"], test["positives"]) == (len(unseen), sum(unseen.values()))

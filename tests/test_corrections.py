@@ -61,7 +61,8 @@ def test_restatements_are_counted_by_key(restated, small_data, corrected_data, m
     def exact(row: dict) -> list:
         return [None if isinstance(value, float) else value for value in row.values()]
 
-    before, after = (keyed(defined_rows(mart, d), *KEYS[mart]) for d in (small_data, corrected_data))
+    before = keyed(defined_rows(mart, small_data), *KEYS[mart])
+    after = keyed(defined_rows(mart, corrected_data), *KEYS[mart])
     totals = ("net_sales_revenue", "delivered_units", "ending_inventory_units")
     expected = Counter()
     for key, row in (before | after).items():

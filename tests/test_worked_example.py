@@ -69,15 +69,16 @@ CHAIN = {
     "fact_purchase_order": ORDER_LINES,
     "fact_shipment": rows(
         "shipment_id purchase_order_id supplier_id product_id store_id shipped_date "
-        "expected_delivery_date delivered_date shipped_units delivered_units delayed_flag delay_days",
+        "expected_delivery_date delivered_date shipped_units delivered_units delayed_flag "
+        "delay_days",
         ("H1", "O1", "V1", "P1", "S1", "2024-02-22", "2024-03-01", "2024-03-04", 10, 9, True, 2),
         ("H2", "O9", "V1", "P1", "S1", "2024-03-01", "2024-03-09", "2024-03-06", 1, 1, False, None),
         ("H3", "O3", "V2", "P2", "S1", None, None, None, 4, 5, True, 0),
     ),
     "fact_inventory_snapshot": rows(
-        "inventory_snapshot_id date_id store_id product_id beginning_inventory_units received_units "
-        "returned_units sold_units shrink_units ending_inventory_units stockout_flag overstock_flag "
-        "inventory_value",
+        "inventory_snapshot_id date_id store_id product_id beginning_inventory_units "
+        "received_units returned_units sold_units shrink_units ending_inventory_units "
+        "stockout_flag overstock_flag inventory_value",
         ("I1", 20240303, "S1", "P1", 10, 0, 0, 0, 0, 10, True, False, -1),
         ("I2", 20240304, "S1", "P1", 10, 10, 1, 8, 0, 12, False, True, 21),
         ("I3", 20240310, "S1", "P1", 10, 0, 0, 4, 1, 5, True, False, 20),
@@ -274,7 +275,9 @@ EXPECTED = {
         (None, 1, 0, 0, None, 0, 0, 0),
     ),
     "top_margin_risk_products": rows(
-        "product_id risk_rank margin_at_risk category_share", ("P1", 1, 115.06, 1), ("P2", 1, 0, None)
+        "product_id risk_rank margin_at_risk category_share",
+        ("P1", 1, 115.06, 1),
+        ("P2", 1, 0, None),
     ),
     "supplier_margin_exposure": rows(
         "supplier_id category delayed sales_lines margin_at_risk margin_risk_rate",

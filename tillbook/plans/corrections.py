@@ -53,7 +53,7 @@ def apply_corrections(store: Store, data_dir: str) -> DataFrame:
 
 
 def restatement(mart: str, before: DataFrame, after: DataFrame) -> DataFrame:
-    """Per fiscal year, how two states of a mart differ. Doubles vary by rounding and are skipped."""
+    """Per fiscal year, how two states of a mart differ. Doubles are too noisy to compare."""
     exact = ", ".join(name for name, kind in after.dtypes if kind != "double")
     total = next(name for name in _TOTALS if name in after.columns)
     keys = list(dict.fromkeys(["fiscal_year", *KEYS[mart]]))
