@@ -24,8 +24,9 @@ DECISIVE_ODDS = 10_000
 _TOKEN_KINDS = byte_table(
     lambda byte: 0 if byte.isspace() else 1 if byte.isalnum() or not byte.isascii() else 2
 )
-# Added both to a bucket's count in the target and to what the raw model expects there.
-_PRIOR_COUNT = 30
+# Every bucket starts with this many target counts at the usual ratio.
+_PRIOR_COUNT = 20
+_CALIBRATION_STEPS = 50
 
 
 def importance_resample(
@@ -97,11 +98,14 @@ def ngram_counts(documents: DataFrame, bucket_bits: int) -> np.ndarray:
 def log_ratios(target_counts: np.ndarray, raw_counts: np.ndarray) -> np.ndarray:
     """Per bucket, the log of its target probability over its raw one.
 
-    The target model departs from the raw one only as far as a bucket's counts warrant. Otherwise a
-    small target would hold every rare n-gram that it happens to lack against a document.
+    A bucket's ratio departs from the usual one only as far as its counts warrant. Otherwise a small
+    target would hold every rare n-gram that it happens to lack against a document. The usual ratio
+    is the one under which the target's probabilities add up to 1.
     """
-    raw = (raw_counts + 1) / (raw_counts + 1).sum()
-    ratios = (target_counts + _PRIOR_COUNT) / (raw * target_counts.sum() + _PRIOR_COUNT)
+    raw, usual = (raw_counts + 1) / (raw_counts + 1).sum(), 1.0
+    for _ in range(_CALIBRATION_STEPS):
+        ratios = (target_counts + _PRIOR_COUNT) / (raw * target_counts.sum() + _PRIOR_COUNT / usual)
+        usual /= raw @ ratios
     return np.log(ratios / (raw @ ratios))
 
 
