@@ -32,7 +32,7 @@ def stages(spark, tmp_path_factory) -> dict[str, list[dict]]:
     labels = [(doc_id, int(doc_id not in range(100, 160))) for doc_id in (*range(10, 160), LONG)]
     folder = write_corpus(
         tmp_path_factory.mktemp("corpus"),
-        documents=[*rows, rows[5]],
+        documents=[*rows, rows[5], (6, f"{texts[6]} ba", *rows[6][2:])],
         labels=[*labels, (None, 1), (3, None)],
         benchmark=[(1, question)],
     )

@@ -51,8 +51,8 @@ def near_duplicate_groups(
 
     Words lie between ASCII white space, with A to Z lower-cased. A text with too few words is one
     shingle. A null text or one without words has none and is linked to nothing, and neither is a
-    row without an id. An id stands for one text: repeated rows each get that document's result.
-    Other columns are ignored.
+    row without an id. Repeated rows each get their document's result, and an id with several texts
+    is compared by the least of them. Other columns are ignored.
     """
     texts = documents.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
     signed = staged(signatures(texts, similarity.words, forest), "signatures")
@@ -62,9 +62,9 @@ def near_duplicate_groups(
 
     found = staged(neighbours(nodes, forest), "neighbours")
     involved = found.selectExpr("explode(array(low, high)) AS node")
-    node_texts = possibly_in(texts.toDF("node", "text"), involved, "node")
-    node_texts = staged(node_texts.distinct(), "candidate-texts")
-    candidates = found.where("crowd IS NULL").groupBy("low", "high")
+    node_texts = possibly_in(texts.toDF("node", "text"), involved, "node").groupBy("node")
+    node_texts = staged(node_texts.agg(F.min("text").alias("text")), "candidate-texts")
+    candidates = found.where("low < high").groupBy("low", "high")
     candidates = staged(candidates.agg(F.sum("depth").alias("strength")), "candidates")
     crowds = found.where("crowd IS NOT NULL").selectExpr("high AS node", "crowd")
 
