@@ -27,12 +27,13 @@ def staged(rows: DataFrame, label: str) -> DataFrame:
     This cuts the lineage, so a lost executor costs only the step that is running.
     """
     settings = rows.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
+    if settings.get(_RELEASE_SHUFFLES, None) is not None:
+        return materialize(rows, label)
     settings.set(_RELEASE_SHUFFLES, "true")
     try:
         return materialize(rows, label)
     finally:
-        settings.set(_RELEASE_SHUFFLES, before)
+        settings.unset(_RELEASE_SHUFFLES)
 
 
 def text_or_empty(name: str = "text") -> Column:
