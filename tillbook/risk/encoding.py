@@ -70,7 +70,7 @@ class CategoricalColumn:
             buckets[zlib.crc32(known.encode()) % len(buckets)] += [known, place]
         maps = ", ".join(f"map({literals(entries)})" for entries in buckets)
         text = f"string({self._filled(value)})"
-        bucket = f"int(crc32({text}) % {len(buckets)})"
+        bucket = f"int(coalesce(crc32({text}), 0) % {len(buckets)})"
         return f"coalesce(array({maps})[{bucket}][{text}], {len(self.values)})"
 
     def _filled(self, value: str) -> str:
