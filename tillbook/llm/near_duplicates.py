@@ -24,6 +24,7 @@ from tillbook.llm.lsh_forest import Forest, neighbours, signatures
 from tillbook.llm.tables import only, possibly_in, staged, text_or_empty, without
 from tillbook.operators.joins import join_summary
 
+# How many times more partners a crowd member may propose in each further pass.
 _WIDENING = 200
 
 

@@ -76,16 +76,16 @@ def deduce_templates(pages: DataFrame, evidence: Evidence) -> DataFrame:
         F.expr("collect_list(struct(token, vector, has_fixed_count)) AS classes")
     )
     findings = tokenised.join(staged(by_host, "host-classes"), "host").mapInArrow(
-        _survey, "host string, " + ", ".join(f"{name} long" for name in _MEASURES)
+        _measure, "host string, " + ", ".join(f"{name} long" for name in _MEASURES)
     )
-    surveyed = findings.groupBy("host", "token", "occurrence").agg(
+    measured = findings.groupBy("host", "token", "occurrence").agg(
         F.expr("count(ordering) = count(*) AND min(ordering) = max(ordering) AS is_valid"),
         F.expr("try_divide(sum(prose), sum(page_prose)) AS share"),
     )
     is_text = f"(token & {KIND_MASK}) = {TEXT}"
     is_slot = f"has_fixed_count AND share > {evidence.article_share}"
     return (
-        surveyed.where("is_valid")
+        measured.where("is_valid")
         .join(members, ["host", "token"])
         .groupBy("host")
         .agg(
@@ -179,7 +179,7 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield from pa.table(columns, ["host", "page", "token", "count"]).to_batches()
 
 
-def _survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each frequent text and container on a page: its class's ordering and its prose."""
     for batch in batches:
         classes_of, findings = {}, []
