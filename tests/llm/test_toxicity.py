@@ -7,7 +7,8 @@ import pytest
 from tests.llm.corpus import BLANK_TEXTS, Writer, documents, stored_rows, write_corpus
 from tests.support import frame, keyed, records
 from tillbook.llm.jobs import toxicity_report
-from tillbook.llm.toxicity import fit_toxicity
+from tillbook.llm.tables import read_table
+from tillbook.llm.toxicity import Training, fit_toxicity
 
 # An insult and its misspellings, made up for the tests.
 INSULT = "snorkwaffler"
@@ -71,3 +72,22 @@ def test_held_out_accuracy(spark, medium_data):
     assert (toxic[:, None] > clean).mean() > 0.97
     assert (toxic >= 0.5).mean() > 0.9 and (clean >= 0.5).mean() < 0.01
     assert all(row["predicted"] == (row["score"] >= 0.5) for row in report.values())
+
+
+def test_a_few_hundred_labels_catch_most_toxic_texts(spark, medium_data):
+    corpus, labels = (read_table(spark, medium_data, name) for name in ("documents", "labels"))
+    fitted = fit_toxicity(corpus, labels.where("doc_id % 2 = 0"), Training(max_examples=400))
+    unseen = corpus.join(labels.where("doc_id % 2 = 1"), "doc_id")
+    scored = records(fitted.score(unseen).select("toxic", "score"))
+    clean, toxic = (np.array([row["score"] for row in scored if row["toxic"] == c]) for c in (0, 1))
+    assert (toxic >= 0.5).mean() > 0.75 and (clean >= 0.5).mean() < 0.01
+
+
+def test_a_stray_use_in_long_clean_texts_does_not_hide_an_insult(spark):
+    writer = Writer(4)
+    rows = [(n, f"{writer.text(5000 if n % 4 else 20)} {INSULT}") for n in range(80)]
+    labels = frame(spark, "doc_id long, toxic int", [(n, int(n % 4 == 0)) for n in range(80)])
+    fitted = fit_toxicity(documents(spark, rows), labels)
+    filler = writer.text(20)
+    clean, toxic = fitted.probabilities(pa.array([filler, f"{filler} {INSULT}"]))
+    assert clean < 0.1 and toxic > 0.9

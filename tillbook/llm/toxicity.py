@@ -17,7 +17,12 @@ from tillbook.llm.chunks import GOLDEN, NON_SPACE, Chunk, as_bytes, chunks, expa
 from tillbook.llm.tables import labelled_sample, staged, text_or_empty
 
 _BUCKET_BITS = 21
-_GRAM_BYTES = range(3, 7)
+# Eight bytes hold six characters of which two are accented, or four of most other alphabets.
+_GRAM_BYTES = range(3, 9)
+# A text counts in full for a subword that it uses once in this many words, and in part below that.
+_PASSAGE_WORDS = 150
+# Such parts are whole thousandths, so that their sums do not depend on the partitioning.
+_PARTS = 1000
 # The G statistic that chance exceeds once in a hundred times.
 _SIGNIFICANT = 6.63
 # Other symbols stay, since they stand in for letters in disguised words.
@@ -97,10 +102,16 @@ def fit_toxicity(
 
 
 def train(bags: np.ndarray, labels: np.ndarray, training: Training) -> list[np.ndarray]:
-    """The embeddings, output weights and bias that Adam finds for the mean cross-entropy."""
+    """The embeddings, output weights and bias that Adam finds for the mean cross-entropy.
+
+    Each class weighs the square root of its size, so the few toxic examples are not drowned out.
+    """
     # Insults are a tiny share of a text, so each embedding is learnt in units of its typical share.
-    scale = np.maximum((bags > 0).sum(axis=0), 1) / np.maximum(bags.sum(axis=0), 1e-9)
+    toxic = bags[labels == 1]
+    scale = np.maximum((toxic > 0).sum(axis=0), 1) / np.maximum(toxic.sum(axis=0), 1e-9)
     inputs, wanted = bags * scale.astype(np.float32), np.eye(2, dtype=np.float32)[labels]
+    weights = 1 / np.sqrt(wanted.sum(axis=0)[labels, None])
+    weights /= weights.sum()
     random = np.random.default_rng(training.seed)
     embeddings = np.zeros((bags.shape[1], training.dimensions), np.float32)
     output = random.normal(0, 0.1, (training.dimensions, 2)).astype(np.float32)
@@ -110,7 +121,7 @@ def train(bags: np.ndarray, labels: np.ndarray, training: Training) -> list[np.n
     means, squares = ([np.zeros_like(layer) for layer in layers] for _ in range(2))
     for step in range(1, training.steps + 1):
         averages = inputs @ embeddings
-        error = (_softmax(averages @ output + bias) - wanted) / max(len(labels), 1)
+        error = (_softmax(averages @ output + bias) - wanted) * weights
         gradients = [
             inputs.T @ (error @ output.T) + training.weight_decay * embeddings,
             averages.T @ error + training.weight_decay * output,
@@ -166,17 +177,24 @@ def _bags(texts: pa.Array, buckets: np.ndarray) -> Iterator[tuple[slice, np.ndar
 
 
 def _document_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros((2, 1 << _BUCKET_BITS), np.int32)
+    """Per bucket and class, how many texts use it, in `_PARTS` of a text.
+
+    A long text holds almost any subword somewhere, so mere presence would mostly measure length.
+    """
+    counts = np.zeros((2, 1 << _BUCKET_BITS), np.int64)
     for batch in batches:
         for chunk in _normalised(batch["text"]):
+            words = np.diff(chunk.bounds(chunk.tokens(NON_SPACE)[0]))
             keys = [
                 expand(np.diff(chunk.bounds(positions)))[0] << _BUCKET_BITS | found
                 for positions, found in _subwords(chunk)
             ]
             keys = np.sort(np.concatenate(keys))
-            rows, found = np.divmod(keys[runs(keys)[0]], 1 << _BUCKET_BITS)
+            firsts, uses = runs(keys)
+            rows, found = np.divmod(keys[firsts], 1 << _BUCKET_BITS)
+            parts = np.minimum(_PARTS * _PASSAGE_WORDS * uses // words[rows], _PARTS)
             labels = batch["toxic"][chunk.rows].to_numpy().astype(np.int64)
-            np.add.at(counts.ravel(), labels[rows] << _BUCKET_BITS | found, np.int32(1))
+            np.add.at(counts.ravel(), labels[rows] << _BUCKET_BITS | found, parts)
     seen = np.flatnonzero(counts.any(axis=0))
     yield pa.record_batch({"bucket": seen, "clean": counts[0, seen], "toxic": counts[1, seen]})
 
@@ -184,9 +202,9 @@ def _document_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
 def _telling_buckets(examples: DataFrame, limit: int) -> np.ndarray:
     """The buckets that are most surely in more toxic documents than chance allows, by a G-test."""
     toxic_share = examples.agg(F.avg("toxic")).first()[0] or 0.0
-    frequencies = examples.mapInArrow(_document_frequencies, "bucket long, clean int, toxic int")
+    frequencies = examples.mapInArrow(_document_frequencies, "bucket long, clean long, toxic long")
     counts = frequencies.groupBy("bucket").agg(*(F.sum(n).alias(n) for n in ("clean", "toxic")))
-    toxic, clean = F.col("toxic"), F.col("clean")
+    toxic, clean = F.col("toxic") / _PARTS, F.col("clean") / _PARTS
     statistic = 2 * sum(
         F.coalesce(count * F.log(F.try_divide(count, (toxic + clean) * share)), F.lit(0.0))
         for count, share in ((toxic, toxic_share), (clean, 1 - toxic_share))
