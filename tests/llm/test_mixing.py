@@ -55,3 +55,21 @@ def test_report_comes_near_every_target_and_repeats(spark, small_data):
         deviation = math.hypot(*(row["size"] for row in own)) / 2
         assert abs(sum(row["taken"] for row in own) - target) <= 4 * deviation
         assert all(row["taken"] <= 2 * row["size"] for row in own)
+
+
+def test_more_draws_bring_small_sources_closer_and_leave_the_odds(spark):
+    """Each of 50 sources has documents of 1 to 40 words and should give half of its 820."""
+    rows = frame(spark, SCHEMA, [(n, "w " * (1 + n // 50), f"s{n % 50}") for n in range(2000)])
+    given = rows.withColumns({name: F.lit("extra") for name in ("draw", "misses")})
+    misses = {}
+    for draws in (1, 32):
+        plan = records(mixing.mix_plan(given, (1,), budget=0.5, draws=draws))
+        taken = Counter()
+        for row in plan:
+            taken[row["source"]] += row["size"] * row["copies"]
+        misses[draws] = {source: abs(words / 410 - 1) for source, words in taken.items()}
+        for is_long in (False, True):
+            copies = sum(row["copies"] for row in plan if (row["size"] > 20) == is_long)
+            assert copies == pytest.approx(500, abs=60)
+    assert all(misses[32][source] <= miss for source, miss in misses[1].items())
+    assert max(misses[32].values()) < 0.05 < 0.2 < max(misses[1].values())

@@ -19,7 +19,7 @@ from tillbook.llm.token_counts import count_tokens
 from tillbook.llm.toxicity import fit_toxicity
 
 # Sources in name order weigh 3, 1, 2, 3 and so on. They share 150% of all words, none over twice.
-STANDARD_MIX = {"weights": (3, 1, 2), "budget": 1.5, "max_repeats": 2}
+STANDARD_MIX = {"weights": (3, 1, 2), "budget": 1.5, "max_repeats": 2, "draws": 32}
 
 
 def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:

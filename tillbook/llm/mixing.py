@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.tables import seeded_uniform, staged, text_or_empty
+from tillbook.operators.joins import join_null_safe
 from tillbook.operators.ordered import row_numbers
 
 Weights = Mapping[str | None, float] | Sequence[float]
@@ -15,6 +16,7 @@ Weights = Mapping[str | None, float] | Sequence[float]
 MAX_BROADCAST_BYTES = 32 << 20
 
 _TARGET_ROW_BYTES = 64
+_SOURCE_COLUMNS = ("source_size", "target", "rate")
 
 
 def mix_plan(
@@ -23,34 +25,37 @@ def mix_plan(
     budget: float = 1.0,
     max_repeats: float = 4.0,
     seed: int = 0,
+    draws: int = 1,
 ) -> DataFrame:
-    """Add to every row its `size` in words, its `source_size`, `target` and `rate`, and `copies`.
+    """Add to every row its `size` in words, `source_size`, `target`, `rate`, `draw` and `copies`.
 
     The sources share `budget` times all words by weight. A target stops at `max_repeats` times its
     source's size, and the excess goes to the others. A document is taken floor(rate) times, and
     once more if a hash of its id falls below the rate's fraction, so reruns agree.
 
+    By chance, a source of few or very uneven documents can land far from its target. With several
+    `draws`, each source tries that many seeds for the hash and keeps the `draw` that lands closest.
+    That shifts a document's odds only as far as it is a large part of its source.
+
     `weights` names each source's weight, with 0 for the rest, or is a cycle that is dealt to the
     sources in code point order. Null is a source of its own and comes last. A null text has no
     words, and a source without words has rate 0. Repeated rows each count and draw alike, as do
     rows without an id. Columns that have the name of an added one are replaced.
     """
-    targets = source_targets(documents, weights, budget, max_repeats)
-    name_bytes = F.coalesce(F.octet_length("source"), F.lit(0))
-    if (targets.agg(F.sum(name_bytes + _TARGET_ROW_BYTES)).first()[0] or 0) <= MAX_BROADCAST_BYTES:
-        targets = F.broadcast(targets)
-
-    rows = documents.drop("size", "source_size", "target", "rate", "copies")
-    rate = targets["rate"]
-    extra = seeded_uniform("doc_id", f"mix {seed}") < rate - F.floor(rate)
-    return rows.join(targets, rows["source"].eqNullSafe(targets["source"]), "left").select(
-        rows["*"],
-        _word_count().alias("size"),
-        "source_size",
-        "target",
-        "rate",
-        (F.floor(rate) + extra.cast("long")).alias("copies"),
-    )
+    source = F.col("source").cast("string")
+    sizes = staged(documents.select("doc_id", source, _word_count().alias("size")), "sizes")
+    targets = source_targets(sizes, weights, budget, max_repeats)
+    row_bytes = F.coalesce(F.octet_length("source"), F.lit(0)) + _TARGET_ROW_BYTES
+    is_small = (targets.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
+
+    def with_source(rows: DataFrame, sources: DataFrame) -> DataFrame:
+        sources = F.broadcast(sources) if is_small else sources
+        return join_null_safe(rows, sources, ["source"], "left")
+
+    chosen = staged(_closest_draws(with_source(sizes, targets), draws, seed), "source-draws")
+    rows = documents.drop("size", *_SOURCE_COLUMNS, "draw", "copies")
+    planned = with_source(rows.withColumn("size", _word_count()), chosen)
+    return planned.withColumn("copies", _copies(F.col("draw"), seed))
 
 
 def mix_sources(
@@ -59,28 +64,44 @@ def mix_sources(
     budget: float = 1.0,
     max_repeats: float = 4.0,
     seed: int = 0,
+    draws: int = 1,
 ) -> DataFrame:
     """The mix itself: each row as often as `mix_plan` says, numbered from 0 in `copy`."""
     rows = documents.drop("copy").select("doc_id", "text", "source", F.struct("*").alias("row"))
-    planned = mix_plan(rows, weights, budget, max_repeats, seed).where("copies > 0")
+    planned = mix_plan(rows, weights, budget, max_repeats, seed, draws).where("copies > 0")
     copies = planned.selectExpr("row", "explode(sequence(0, copies - 1)) AS copy")
     return copies.select("row.*", "copy")
 
 
 def source_targets(
-    documents: DataFrame, weights: Weights, budget: float, max_repeats: float
+    sizes: DataFrame, weights: Weights, budget: float, max_repeats: float
 ) -> DataFrame:
-    """One row per `source`, with its `source_size` and `target` in words and its `rate`."""
-    sizes = documents.groupBy(F.col("source").cast("string").alias("source")).agg(
-        F.sum(_word_count()).alias("source_size")
-    )
-    sources = staged(_weighted(staged(sizes, "source-sizes"), weights), "source-weights")
+    """From rows of (source, size), each source's `source_size` and `target`, and its `rate`."""
+    totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
+    sources = staged(_weighted(staged(totals, "source-sizes"), weights), "source-weights")
     ceiling = F.col("source_size") * float(max_repeats)
     target = F.least(ceiling, F.col("weight") * _words_per_weight(sources, ceiling, budget))
     rate = F.coalesce(F.try_divide(target, F.col("source_size")), F.lit(0.0))
     return sources.select("source", "source_size", target.alias("target"), rate.alias("rate"))
 
 
+def _copies(draw: Column, seed: int) -> Column:
+    whole = F.floor("rate")
+    chance = seeded_uniform(F.struct("doc_id", draw.cast("long")), f"mix {seed}")
+    return whole + (chance < F.col("rate") - whole).cast("long")
+
+
+def _closest_draws(rated: DataFrame, draws: int, seed: int) -> DataFrame:
+    """Each source with the first `draw` whose words come closest to its target."""
+    if draws < 1:
+        raise ValueError("there must be at least one draw")
+    taken = (F.sum(F.col("size") * _copies(F.lit(draw), seed)) for draw in range(draws))
+    misses = F.array(*(F.abs(words - F.col("target")) for words in taken))
+    tried = rated.groupBy("source", *_SOURCE_COLUMNS).agg(misses.alias("misses"))
+    closest = F.expr("array_position(misses, array_min(misses)) - 1 AS draw")
+    return tried.select("source", *_SOURCE_COLUMNS, closest)
+
+
 def _word_count() -> Column:
     return F.regexp_count(text_or_empty(), F.lit(r"\S+")).cast("long")
 
