@@ -36,7 +36,8 @@ class Training:
 
     The `vocabulary` buckets that say most about the label get an embedding, and the others count
     as zero vectors. So the fit holds at most max_examples * vocabulary counts, however long the
-    texts are, and a few hundred labels cannot teach it noise.
+    texts are, and a few hundred labels cannot teach it noise. The L2 `penalty` is set against the
+    sum of the examples' losses, so it fades as they grow in number.
     """
 
     max_examples: int = 12_000
@@ -44,7 +45,7 @@ class Training:
     dimensions: int = 8
     steps: int = 200
     learning_rate: float = 0.05
-    weight_decay: float = 0.003
+    penalty: float = 1.0
     seed: int = 0
 
 
@@ -112,6 +113,7 @@ def train(bags: np.ndarray, labels: np.ndarray, training: Training) -> list[np.n
     inputs, wanted = bags * scale.astype(np.float32), np.eye(2, dtype=np.float32)[labels]
     weights = 1 / np.sqrt(wanted.sum(axis=0)[labels, None])
     weights /= weights.sum()
+    decay = training.penalty / max(len(labels), 1)
     random = np.random.default_rng(training.seed)
     embeddings = np.zeros((bags.shape[1], training.dimensions), np.float32)
     output = random.normal(0, 0.1, (training.dimensions, 2)).astype(np.float32)
@@ -123,8 +125,8 @@ def train(bags: np.ndarray, labels: np.ndarray, training: Training) -> list[np.n
         averages = inputs @ embeddings
         error = (_softmax(averages @ output + bias) - wanted) * weights
         gradients = [
-            inputs.T @ (error @ output.T) + training.weight_decay * embeddings,
-            averages.T @ error + training.weight_decay * output,
+            inputs.T @ (error @ output.T) + decay * embeddings,
+            averages.T @ error + decay * output,
             error.sum(axis=0),
         ]
         for layer, gradient, mean, square in zip(layers, gradients, means, squares):
