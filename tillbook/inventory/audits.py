@@ -15,7 +15,8 @@ from tillbook.inventory.movements import (
     standing_snapshots,
 )
 from tillbook.operators.joins import union_all
-from tillbook.operators.ordered import row_numbers
+from tillbook.operators.ordered import latest
+from tillbook.sources.scratch import materialize
 
 
 def movement_mismatches(weekly: DataFrame, snapshots: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -55,19 +56,18 @@ def continuity_findings(snapshots: DataFrame, calendar: DataFrame) -> DataFrame:
             imbalance=f"ending_inventory_units - if({balance} < 0, 0, {balance})",
         ),
     )
-    numbered = row_numbers(counts, PAIR_WEEK, [F.desc(name) for name in RECOUNT_ORDER], "recency")
+    standing = materialize(latest(counts, PAIR_WEEK, RECOUNT_ORDER, counts="count(*)"), "counts")
+    recounts = standing.where("counts > 1").selectExpr(*PAIR_WEEK, "inventory_snapshot_id AS last")
+    superseded = counts.join(recounts, PAIR_WEEK).where("inventory_snapshot_id <> last")
 
-    # A superseded count is a series of its own, so no series is longer than the calendar.
-    superseded_id = F.expr("if(recency > 1, inventory_snapshot_id, NULL)")
-    series = Window.partitionBy(*PAIR, superseded_id).orderBy("week")
-    followed = numbered.withColumns(
+    series = Window.partitionBy(*PAIR).orderBy("week")
+    followed = standing.withColumns(
         {
             "weeks_between": F.expr("week - 1L") - F.lag("week").over(series),
             "carried": F.lag("closing").over(series),
         }
     )
     differences = {
-        "superseded": "bigint(NULL)",
         "missing_weeks": "weeks_between",
         "opening_break": "if(weeks_between = 0, opening - carried, NULL)",
         "balance_break": "imbalance",
@@ -75,9 +75,8 @@ def continuity_findings(snapshots: DataFrame, calendar: DataFrame) -> DataFrame:
     checks = one_row_each(
         record(finding=literal(finding), difference=gap) for finding, gap in differences.items()
     )
-    found = followed.select("*", checks).where(
-        "if(recency > 1, finding = 'superseded', difference <> 0)"
-    )
+    breaks = followed.select("*", checks).where("difference <> 0")
+    found = union_all([breaks, superseded.withColumn("finding", F.lit("superseded"))])
     sunday = named(week_start=sunday_of("week"))
     return found.select("inventory_snapshot_id", "finding", *PAIR, *sunday, "difference")
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.expressions import literal
 from tillbook.operators.ordered import running_sums
+from tillbook.sources.scratch import materialize
 
 # A sketch is off by at most a fifth of the margin. From this many rows on, the rest of the margin
 # is hundreds of ranks wide, so a bracket is sure to hold both values around its quantile.
@@ -31,7 +32,7 @@ def exact_quantiles(
     positions = [f"{literal(float(q))} * (total_reached - 1)" for q in fractions]
     beside = [f"(reached > floor({at}) AND reached - copies <= ceil({at}))" for at in positions]
     neighbours = (
-        running_sums(tallies, ["source"], ["value"], reached="copies")
+        running_sums(materialize(tallies, "tallies"), ["source"], ["value"], reached="copies")
         .where(" OR ".join(beside))
         .collect()
     )
