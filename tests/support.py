@@ -2,12 +2,14 @@
 
 import io
 import math
+from collections.abc import Callable
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
 from unittest.mock import patch
+from urllib.parse import urlparse
 
 import duckdb
 import pyarrow as pa
@@ -105,6 +107,25 @@ def physical_plan(rows: DataFrame) -> str:
     return printed.getvalue().split("== Initial Plan ==")[0]
 
 
+def shuffled_bytes(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How much an action writes to shuffles."""
+    context = spark.sparkContext._jsc.sc()
+
+    def so_far() -> int:
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    before = so_far()
+    action()
+    return so_far() - before
+
+
+def codecs_of(rows: DataFrame) -> set[str]:
+    """How the Parquet files behind some rows are compressed."""
+    files = [pq.read_metadata(urlparse(uri).path) for uri in rows.inputFiles()]
+    return {file.row_group(0).column(0).compression for file in files if file.num_rows}
+
+
 def results_of(spark: SparkSession, jobs: dict, data_dir: str) -> dict[str, Future]:
     """Run jobs a few at a time. Each one's rows or error wait for the test that asks for them."""
     with ThreadPoolExecutor(4) as pool:

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import month_key
-from tillbook.operators.distribution import clustered
+from tillbook.operators.distribution import needs_rebalancing
+from tillbook.session import SORTED_WRITE_DEFAULTS, apply_runtime_defaults
 from tillbook.sources.schemas import SCHEMAS
 
 PARTITION = "event_month"
@@ -28,12 +29,24 @@ def with_partition(rows: DataFrame, table: str) -> DataFrame:
     return rows.withColumn(PARTITION, F.when(plausible, month).otherwise(0))
 
 
-def arranged(rows: DataFrame, table: str) -> DataFrame:
-    """Rows with their partition column, distributed and sorted for writing."""
+def can_stay(rows: DataFrame, table: str) -> bool:
+    """Whether the tasks that read the rows can also write them, each a file per month."""
+    return not needs_rebalancing(with_partition(rows, table), PARTITION)
+
+
+def by_month(rows: DataFrame, table: str, in_place: bool = False) -> DataFrame:
+    """Rows with their partition column, and shuffled by it unless they may stay `in_place`."""
+    dated = with_partition(rows, table)
+    return dated if in_place else dated.hint("rebalance", PARTITION)
+
+
+def in_file_order(rows: DataFrame, table: str) -> DataFrame:
+    """Rows from `by_month`, sorted for writing. The session is set not to sort them again."""
+    apply_runtime_defaults(rows.sparkSession, SORTED_WRITE_DEFAULTS)
     if table in _SUPPLY_DATES:
         sort_by = ["supplier_id", "store_id"]
     elif SCHEMAS[table].is_fact:
         sort_by = ["store_id", "product_id", "date_id"]
     else:
         sort_by = [SCHEMAS[table].key]
-    return clustered(with_partition(rows, table), PARTITION, *sort_by)
+    return rows.sortWithinPartitions(PARTITION, *sort_by)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.errors import InvalidDataError
-from tillbook.ingest.layout import PARTITION, arranged
+from tillbook.ingest.layout import PARTITION, by_month, in_file_order
 from tillbook.session import run_together
 from tillbook.sources.csv_files import faults_explained, read_csv
 from tillbook.sources.raw import RawLayer
@@ -23,7 +23,7 @@ def load_table(store: Store, csv_dir: str, table: str) -> DataFrame:
     schema = SCHEMAS[table]
     stamped = read_csv(store.spark, csv_dir, schema).withColumn(LOAD_TIME, F.current_timestamp())
     target = store.table(f"{RAW_FOLDER}/{table}", PARTITION if schema.is_fact else None)
-    rows = arranged(stamped, table) if schema.is_fact else stamped
+    rows = in_file_order(by_month(stamped, table), table) if schema.is_fact else stamped
     with faults_explained(table):
         return target.replace(rows, check=partial(_require_primary_key, schema)).drop(PARTITION)
 

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.expressions import first_match, named, record
 from tillbook.ingest import landing
-from tillbook.ingest.layout import PARTITION, arranged, with_partition
+from tillbook.ingest.layout import PARTITION, by_month, can_stay, in_file_order, with_partition
 from tillbook.operators.joins import lookup
+from tillbook.operators.key_filter import may_occur_in
 from tillbook.operators.merge import partitions_of
 from tillbook.operators.ordered import latest
 from tillbook.session import run_together
@@ -127,7 +128,10 @@ class MergedTable:
             self._table.note({**notes, "revision": self.revision()})
 
     def _overlay(self, current: DataFrame, winners: DataFrame) -> DataFrame:
-        """The current rows with every newer value of the winners, arranged for writing."""
+        """The current rows with every newer value of the winners, arranged for writing.
+
+        Only the rows that may have a winner go through the join.
+        """
         values = {}
         for column in self._columns[1:]:
             new, held = (self._of_column(version, column) for version in ("won.version", "version"))
@@ -138,10 +142,12 @@ class MergedTable:
             version=f"if(won IS NULL, version, {self._newest('version', 'won.version')})",
             original=f"if({is_first_change}, {self._values}, original)",
         )
-        both = current.selectExpr("*", "true AS is_held").join(
-            winners.selectExpr(self._key, "struct(*) AS won"), self._key, "full"
-        )
-        return arranged(both.select(self._key, *named(**values), *history), self._name)
+        may_change = may_occur_in(winners, self._key)
+        candidates = current.where(may_change).selectExpr("*", "true AS is_held")
+        both = candidates.join(winners.selectExpr(self._key, "struct(*) AS won"), self._key, "full")
+        joined = by_month(both.select(self._key, *named(**values), *history), self._name)
+        rest = by_month(current.where(~may_change), self._name, can_stay(current, self._name))
+        return in_file_order(joined.unionByName(rest), self._name)
 
 
 class PatchedTable(MergedTable):

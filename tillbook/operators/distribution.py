@@ -1,8 +1,25 @@
 """Dividing rows among tasks before they are written."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillbook.functions.expressions import named
+
+_MIN_ROWS_PER_FILE = 10_000
+_MAX_ROWS_PER_TASK = 10_000_000
 
 
 def clustered(rows: DataFrame, partition_by: str, *sort_by: str) -> DataFrame:
     """Arrange rows for a partitioned write of well-sized files; a large partition is split."""
     return rows.hint("rebalance", partition_by).sortWithinPartitions(partition_by, *sort_by)
+
+
+def needs_rebalancing(rows: DataFrame, partition_by: str) -> bool:
+    """Whether a partitioned write of the rows as they lie gives small files or overloads a task.
+
+    This reads the one column, and shuffles only counts.
+    """
+    files = rows.groupBy(F.spark_partition_id().alias("task"), partition_by).count()
+    tasks = files.groupBy("task").agg(*named(files="count(*)", held="sum(count)"))
+    per_file, per_task = tasks.selectExpr("sum(held) / sum(files)", "max(held)").first()
+    return per_file is None or per_file < _MIN_ROWS_PER_FILE or per_task > _MAX_ROWS_PER_TASK

@@ -24,7 +24,7 @@ _MART_RECIPES = {
     "mart_return_shrink_leakage": (marts.return_shrink_leakage, _MARGIN_FACTS),
     "mart_fulfillment_reliability": (marts.fulfillment_reliability, ["fulfillment_enriched"]),
     "mart_store_category_profitability": (
-        marts.store_category_profitability,
+        partial(marts.store_category_profitability, stored=True),
         [*_MARGIN_FACTS, "stg_stores"],
     ),
     "mart_supplier_performance": (marts.supplier_performance, ["fulfillment_enriched"]),

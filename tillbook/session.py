@@ -17,6 +17,9 @@ RUNTIME_DEFAULTS = {
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
 }
 
+# With concurrent writers, a planned write would sort even sorted rows again from the fifth folder.
+SORTED_WRITE_DEFAULTS = {"spark.sql.optimizer.plannedWrite.enabled": "false"}
+
 STARTUP_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
@@ -42,9 +45,11 @@ def build_session(
     return spark
 
 
-def apply_runtime_defaults(spark: SparkSession) -> None:
-    """Set each of `RUNTIME_DEFAULTS` unless the session's owner has chosen a value."""
-    for key, value in RUNTIME_DEFAULTS.items():
+def apply_runtime_defaults(
+    spark: SparkSession, defaults: Mapping[str, str] = RUNTIME_DEFAULTS
+) -> None:
+    """Set each of the `defaults` unless the session's owner has chosen a value."""
+    for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
 

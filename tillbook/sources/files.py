@@ -10,6 +10,9 @@ from pyspark.sql import SparkSession
 
 from tillbook.errors import MissingInputError
 
+# Ids and names outgrow Parquet's dictionaries, and Spark's default codec then packs them poorly.
+PARQUET_CODEC = "zstd"
+
 
 def unglobbed(path: str) -> str:
     """A path that Spark's readers, which take patterns, will read literally."""

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from tillbook.errors import MissingInputError
 from tillbook.session import run_together
-from tillbook.sources.files import Document, Folder
+from tillbook.sources.files import PARQUET_CODEC, Document, Folder
 from tillbook.sources.scratch import scratch_path
 
 Partitions = Collection[int | None]
@@ -100,7 +100,8 @@ class StoredTable:
 
     def _write(self, rows: DataFrame) -> list[str]:
         write = f"write=w{uuid4().hex}"
-        rows.write.parquet(self._folder.join(write), partitionBy=self.partition_by)
+        path = self._folder.join(write)
+        rows.write.parquet(path, partitionBy=self.partition_by, compression=PARQUET_CODEC)
         return self._partitions_in(write) if self.partition_by else [write]
 
     def _partitions_in(self, write: str) -> list[str]:

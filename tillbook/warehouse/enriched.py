@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 
 from tillbook.functions.expressions import band, first_match, named, ratio
 from tillbook.operators.joins import left_join_many, lookup
+from tillbook.operators.key_filter import may_occur_in
 from tillbook.warehouse import columns
 
 SHRINK_VALUE_FLOORS = {"High Value Event": 250, "Medium Value Event": 100}
@@ -43,7 +44,7 @@ def returns(
 ) -> DataFrame:
     with_sale = lookup(
         rows,
-        sale_lines,
+        sale_lines.where(may_occur_in(rows, "sales_id")),
         "sales_id",
         "transaction_id",
         original_quantity_sold="quantity_sold",

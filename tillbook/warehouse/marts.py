@@ -72,17 +72,21 @@ def return_shrink_leakage(sales: DataFrame, returns: DataFrame, shrink: DataFram
 
 
 def store_category_profitability(
-    sales: DataFrame, returns: DataFrame, shrink: DataFrame, stores: DataFrame
+    sales: DataFrame, returns: DataFrame, shrink: DataFrame, stores: DataFrame, stored: bool = False
 ) -> DataFrame:
-    """Lines are summed per receipt first, so that sales are read and joined to products once."""
+    """Sums and receipts share an aggregate, so that sales are read and joined to products once.
+
+    `stored` sales are cheap to read again, and counting their receipts apart takes less memory.
+    """
     grain = STORE_CATEGORY_YEAR
-    receipts = sales.groupBy(*grain, "transaction_id").agg(*_sales_measures())
+    if stored:
+        sold = _with_transactions(sales.groupBy(*grain).agg(*_sales_measures()), sales, grain)
+    else:
+        # With a filter, Spark counts the receipts in rows of their own, which carry no amounts.
+        receipts = "count(DISTINCT transaction_id) FILTER (WHERE transaction_id IS NOT NULL)"
+        sold = sales.groupBy(*grain).agg(*named(transactions=receipts), *_sales_measures())
     totals = _sales_beside(
-        receipts.groupBy(*grain).agg(
-            *named(transactions="count(transaction_id)"),
-            *sums("units_sold"),
-            *money_sums(*_SALES_AMOUNTS),
-        ),
+        sold,
         grain,
         returns.groupBy(*grain).agg(*_return_measures()),
         shrink.groupBy(*grain).agg(*_shrink_measures()),
