@@ -7,9 +7,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.messy import csv_line
-from tests.support import assert_matches_definition, codecs_of, shuffled_bytes, write_raw
+from tests.support import assert_matches_definition, codecs_of, read_raw, shuffled_bytes, write_raw
 from tillbook.ingest import jobs
+from tillbook.ingest.loading import load_table
 from tillbook.operators import distribution, key_filter
+from tillbook.operators.joins import left_join_many
+from tillbook.sources.csv_files import write_csv
 from tillbook.sources.raw import RawLayer
 from tillbook.sources.stored import Store
 from tillbook.warehouse.models import Warehouse
@@ -92,3 +95,25 @@ def test_small_files_and_overloaded_tasks_call_for_rebalancing(spark, monkeypatc
 
     monkeypatch.setattr(distribution, "_MAX_ROWS_PER_TASK", 150_000)
     assert [needed(tasks) for tasks in (1, 2, 20)] == [True, False, True]
+
+
+def test_a_load_of_packed_files_shuffles_only_its_keys(spark, data, all_sales, tmp_path):
+    store, sales = Store(spark), RawLayer(spark, data)["fact_sales"].drop("created_at")
+    write_csv(sales, f"{tmp_path}/fact_sales.csv", "gzip")
+
+    shuffled = shuffled_bytes(spark, lambda: load_table(store, str(tmp_path), "fact_sales"))
+
+    assert shuffled < all_sales / 3
+    loaded = store.table("raw/fact_sales").read().select(sales.columns)
+    assert_sorted_by_store(loaded)
+    given = read_raw(data, "fact_sales").select(sales.columns)
+    assert loaded.toArrow().sort_by("sales_id") == given.sort_by("sales_id")
+
+
+def test_matched_and_unmatched_rows_share_one_shuffle(spark, data, all_sales, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    raw = RawLayer(spark, data)
+    returns = raw["fact_return"].select("sales_id", "return_id")
+    joined = left_join_many(raw["fact_sales"], returns, "sales_id")
+    assert shuffled_bytes(spark, joined.toArrow) < 1.5 * all_sales
+    assert joined.count() == LINES

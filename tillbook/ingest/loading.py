@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.errors import InvalidDataError
-from tillbook.ingest.layout import PARTITION, by_month, in_file_order
+from tillbook.ingest.layout import PARTITION, by_month, can_stay, in_file_order
 from tillbook.session import run_together
 from tillbook.sources.csv_files import faults_explained, read_csv
 from tillbook.sources.raw import RawLayer
@@ -21,10 +21,11 @@ RAW_FOLDER = "raw"
 def load_table(store: Store, csv_dir: str, table: str) -> DataFrame:
     """Replace `raw/<table>` with the rows of `<table>.csv`, stamped with their load time."""
     schema = SCHEMAS[table]
-    stamped = read_csv(store.spark, csv_dir, schema).withColumn(LOAD_TIME, F.current_timestamp())
+    rows = read_csv(store.spark, csv_dir, schema).withColumn(LOAD_TIME, F.current_timestamp())
     target = store.table(f"{RAW_FOLDER}/{table}", PARTITION if schema.is_fact else None)
-    rows = in_file_order(by_month(stamped, table), table) if schema.is_fact else stamped
     with faults_explained(table):
+        if schema.is_fact:
+            rows = in_file_order(by_month(rows, table, can_stay(rows, table)), table)
         return target.replace(rows, check=partial(_require_primary_key, schema)).drop(PARTITION)
 
 

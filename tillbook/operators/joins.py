@@ -35,9 +35,11 @@ def left_join_many(rows: DataFrame, details: DataFrame, key: str) -> DataFrame:
     """A left join in which the hot key may be on the right as well.
 
     Only an inner join can be split on its right side, so unmatched rows are added separately.
+    Both joins take the same rows, those with a key, and so share one shuffle of them.
     """
-    unmatched = join_summary(rows, details.select(key).distinct(), [key], "left_anti")
-    return rows.join(details, key).unionByName(unmatched, allowMissingColumns=True)
+    keyed, keyless = rows.where(f"{key} IS NOT NULL"), rows.where(f"{key} IS NULL")
+    unmatched = join_summary(keyed, details.select(key).distinct(), [key], "left_anti")
+    return union_all([keyed.join(details, key), unmatched, keyless])
 
 
 def join_null_safe(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

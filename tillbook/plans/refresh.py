@@ -13,6 +13,7 @@ from tillbook.risk import publishing
 from tillbook.risk.features import SOURCE_MARTS, build_cases
 from tillbook.risk.workspace import RiskWorkspace
 from tillbook.sources.schemas import RAW_TABLES
+from tillbook.sources.scratch import materialize
 from tillbook.sources.stored import Store
 from tillbook.warehouse.models import MARTS, Warehouse
 from tillbook.warehouse.storage import StoredWarehouse
@@ -51,9 +52,13 @@ def refresh_stages(store: Store, csv_dir: str) -> dict[str, Callable[[], int]]:
 def _report_quality(store: Store, source: Warehouse, models: Mapping[str, DataFrame]) -> None:
     """Failed tests are stored as findings and do not stop the run."""
     staged = {table: source.staged(table) for table in RAW_TABLES}
+    of_source = run_tests(source.raw, declared.SOURCE).selectExpr("*", "false AS staged")
+    of_staging = run_tests(staged, declared.STAGING).selectExpr("*", "true AS staged")
+    # Both layers test the same keys for uniqueness. As one query, they share those shuffles.
+    tested = materialize(of_source.union(of_staging), "tested")
     store.report(
-        source_tests=run_tests(source.raw, declared.SOURCE),
-        staging_tests=run_tests(staged, declared.STAGING),
+        source_tests=tested.where("NOT staged").drop("staged"),
+        staging_tests=tested.where("staged").drop("staged"),
         relationship_tests=declared.run_relationship_tests(staged),
         enriched_tests=run_tests(models, declared.ENRICHED),
         mart_tests=run_tests(models, declared.MARTS),

@@ -45,9 +45,9 @@ _MAX_HEADER_BYTES = 1 << 16
 _FAULT = re.compile(r"(bad value in|Malformed records|CSV header|Unescaped quote).*")
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
+def write_csv(rows: DataFrame, path: str, compression: str | None = None) -> None:
     """Write a new folder of CSV files; an existing path is an error."""
-    rows.write.options(**_DIALECT).csv(path)
+    rows.write.options(**_DIALECT).csv(path, compression=compression)
 
 
 def read_csv(spark: SparkSession, csv_dir: str, table: TableSchema) -> DataFrame:
