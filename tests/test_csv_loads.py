@@ -4,6 +4,7 @@ import gzip
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, defined_rows, keyed, read_raw, records, write_raw
 from tillbook.errors import InvalidDataError, MissingInputError
@@ -67,6 +68,19 @@ def test_one_large_file_is_split_if_values_hold_no_line_breaks(spark, tmp_path,
     assert rows.where("supplier_name = '' AND supplier_region IS NULL").count() == 2000
 
 
+@pytest.mark.parametrize("suppliers", [150_000, 450_000])
+def test_what_a_task_reads_does_not_grow_with_the_export(spark, tmp_path, configure, suppliers):
+    configure({"spark.sql.files.maxPartitionBytes": "1m"})
+    key, *others = SCHEMAS["dim_supplier"].columns
+    fields = [f"string(id) AS {key}", *(f"string(NULL) AS {name}" for name in others)]
+    write_csv(spark.range(0, suppliers, 1, 1).selectExpr(*fields), f"{tmp_path}/dim_supplier.csv")
+
+    rows = read_csv(spark, str(tmp_path), SCHEMAS["dim_supplier"])
+
+    per_task = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert (sum(per_task), max(per_task)) == (suppliers, 100_000)
+
+
 def test_implausible_dates_share_one_partition(spark, tmp_path):
     header = ",".join(SCHEMAS["fact_shrink_event"].columns)
     days = ["20240131", "", "-5", "20241301", "9223372036854775807"]

@@ -25,6 +25,9 @@ from tillbook.sources.schemas import TableSchema, require_columns
 
 MULTI_LINE_SETTING = "spark.tillbook.csv.multiLine"
 
+# Readers cannot split a file, so its size must not follow that of the task that writes it.
+_MAX_ROWS_PER_FILE = 100_000
+
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -47,7 +50,8 @@ _FAULT = re.compile(r"(bad value in|Malformed records|CSV header|Unescaped quote
 
 def write_csv(rows: DataFrame, path: str, compression: str | None = None) -> None:
     """Write a new folder of CSV files; an existing path is an error."""
-    rows.write.options(**_DIALECT).csv(path, compression=compression)
+    writer = rows.write.options(**_DIALECT, maxRecordsPerFile=_MAX_ROWS_PER_FILE)
+    writer.csv(path, compression=compression)
 
 
 def read_csv(spark: SparkSession, csv_dir: str, table: TableSchema) -> DataFrame:
