@@ -20,7 +20,7 @@ from tests.support import (
 from tillbook.sources.raw import RawLayer
 from tillbook.sources.schemas import SCHEMAS
 from tillbook.sources.stored import Store
-from tillbook.streaming import jobs
+from tillbook.streaming import jobs, landed_sales
 from tillbook.streaming.aggregates import live_stock_positions
 
 # Job -> (the tables it streams, the stored table after whose commit it is stopped)
@@ -87,6 +87,25 @@ def test_a_small_batch_on_a_large_table_writes_few_rows(spark, tmp_path, name):
     assert before >= 1000 and 5 <= rows_ever_written() - before <= 10
 
 
+def test_landed_lines_share_state_keys_whose_number_survives_a_restart(spark, tmp_path, configure):
+    def catch_up(buckets: int) -> tuple[int, dict]:
+        configure({landed_sales.BUCKETS_SETTING: str(buckets)})
+        totals = landed_sales.daily_sales(store, RawLayer(spark, data).stream("landing_csv"))
+        query = totals.start(availableNow=True)
+        query.awaitTermination()
+        lines = totals.read().groupBy("date_id").sum("sales_lines")
+        return query.lastProgress.stateOperators[0].numRowsTotal, dict(lines.collect())
+
+    data = write_raw(tmp_path, landing_csv=numbered_rows("landing_csv", range(500), 1))
+    store = Store(spark)
+    assert catch_up(4) == (4, {20240114: 500})
+
+    versions = {2: range(20), 3: range(10), 0: range(30), 1: range(40)}
+    later = [row for n, lines in versions.items() for row in numbered_rows("landing_csv", lines, n)]
+    add_file(data, "landing_csv", later)
+    assert catch_up(7) == (4, {20240114: 480, 20240121: 10, 20240128: 10})
+
+
 def test_a_return_is_shown_at_once_and_matched_when_its_sale_arrives_in_time(spark, tmp_path):
     tick = timedelta(microseconds=1)
     offsets = {

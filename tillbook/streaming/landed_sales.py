@@ -3,8 +3,13 @@
 The standing version of each sale line is kept in the stream's state. A newer one withdraws it,
 possibly from another day or store, and adds itself. A batch so writes one increment for each
 day and store that it touches, and reads nothing that is stored.
+
+Each key of the state costs a call into Python, which takes far longer than the work on one line.
+Lines therefore share keys: a bucket of them, chosen by a hash of `sales_id`, is one packed entry.
 """
 
+import json
+import zlib
 from collections.abc import Iterable, Iterator
 
 import pandas as pd
@@ -23,6 +28,10 @@ from tillbook.streaming.live_table import LiveTable
 
 NAME = "landed_daily_sales"
 
+# Aim for at most a few thousand lines a bucket. A stream keeps the number that it started with.
+BUCKETS_SETTING = "spark.tillbook.landedSales.stateBuckets"
+BUCKETS = 16_384
+
 _STORE_DAY = ["date_id", "store_id"]
 _COUNTS = {"sales_lines": "1", "units_sold": "quantity_sold"}
 _AMOUNTS = ["net_sales_revenue", "gross_margin"]
@@ -30,7 +39,7 @@ _AMOUNTS = ["net_sales_revenue", "gross_margin"]
 
 def daily_sales(store: Store, landed: DataFrame) -> LiveTable:
     records = landing.records_for(landed, "fact_sales")
-    postings = _postings(landing.accepted(records, "fact_sales"))
+    postings = _postings(landing.accepted(records, "fact_sales"), _bucket_count(store))
     totals = ChangeLog(
         store, f"live/{NAME}", _add_up(postings), _STORE_DAY, lambda rows: _add_up(rows, BATCH)
     )
@@ -47,28 +56,44 @@ def daily_sales(store: Store, landed: DataFrame) -> LiveTable:
     return LiveTable(store, NAME, arrivals.writeStream.foreachBatch(merge), totals.read)
 
 
-def _postings(lines: DataFrame) -> DataFrame:
+def _bucket_count(store: Store) -> int:
+    """Fixed by the first run, since a correction has to reach the bucket that holds its line."""
+    layout = store.document(f"checkpoints/{NAME}_layout")
+    if not layout.exists():
+        layout.write({"buckets": int(store.spark.conf.get(BUCKETS_SETTING, str(BUCKETS)))})
+    return layout.read()["buckets"]
+
+
+def _postings(lines: DataFrame, buckets: int) -> DataFrame:
     """What each newly standing version adds to the totals, and what the earlier one withdraws."""
 
     def supersede(
-        _sales_id: tuple, arrivals: Iterable[pd.DataFrame], state: GroupState
+        _bucket: tuple, arrivals: Iterable[pd.DataFrame], state: GroupState
     ) -> Iterator[pd.DataFrame]:
-        newest = max(max(map(tuple, versions.to_numpy().tolist())) for versions in arrivals)
-        if not state.exists or newest > state.get:
-            withdrawn = state.get[-1] if state.exists else None
-            state.update(newest)
-            yield pd.DataFrame({"withdrawn": [withdrawn], "added": [newest[-1]]})
+        standing = json.loads(zlib.decompress(state.get[0])) if state.exists else {}
+        withdrawn = {}
+        for versions in arrivals:
+            for _, sales_id, *version in versions.to_numpy().tolist():
+                held = standing.get(sales_id)
+                if held is None or version > held:
+                    withdrawn.setdefault(sales_id, held[-1] if held else None)
+                    standing[sales_id] = version
+        if withdrawn:
+            state.update((zlib.compress(json.dumps(standing).encode(), zlib.Z_BEST_SPEED),))
+            added = [standing[sales_id][-1] for sales_id in withdrawn]
+            yield pd.DataFrame({"withdrawn": list(withdrawn.values()), "added": added})
 
     # As JSON, the amounts pass through pandas exactly and a null stays a null.
     values = lines.select(*_STORE_DAY, "quantity_sold", *_AMOUNTS).schema
     versions = lines.select(
+        *named(bucket=f"pmod(xxhash64(sales_id), {buckets})"),
         "sales_id",
         *named(received="unix_micros(received_at)"),
         "record_id",
         *named(line=F.to_json(F.struct(*values.names))),
     )
-    changes = versions.groupBy("sales_id").applyInPandasWithState(
-        supersede, "withdrawn string, added string", versions.schema, "append", "NoTimeout"
+    changes = versions.groupBy("bucket").applyInPandasWithState(
+        supersede, "withdrawn string, added string", "standing binary", "append", "NoTimeout"
     )
     signed = changes.selectExpr("stack(2, -1L, withdrawn, 1L, added) AS (sign, line)").dropna()
     measures = _COUNTS | {amount: amount for amount in _AMOUNTS}
