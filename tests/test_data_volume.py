@@ -12,6 +12,7 @@ from tillbook.ingest import jobs
 from tillbook.ingest.loading import load_table
 from tillbook.operators import distribution, key_filter
 from tillbook.operators.joins import left_join_many
+from tillbook.risk.study import RiskStudy
 from tillbook.sources.csv_files import write_csv
 from tillbook.sources.raw import RawLayer
 from tillbook.sources.stored import Store
@@ -31,6 +32,7 @@ def data(tmp_path_factory) -> str:
             "transaction_id": f"T{n}",
             "date_id": 20240105 + 100 * draw(7),
             "store_id": f"S{draw(5)}",
+            "product_id": "P1",
             **{amount: draw(10**6) / 100 for amount in AMOUNTS},
         }
         for n in range(LINES)
@@ -38,6 +40,7 @@ def data(tmp_path_factory) -> str:
     moved = [csv_line("fact_sales", row | {"date_id": 20240905}) for row in sales[::1000]]
     return write_raw(
         tmp_path_factory.mktemp("volume"),
+        dim_product=[{"product_id": "P1", "category": "Beauty"}],
         fact_sales=sales,
         fact_return=[{"sales_id": row["sales_id"]} for row in sales[::999]],
         landing_csv=[{"table_name": "fact_sales", "line": line} for line in moved],
@@ -117,3 +120,10 @@ def test_matched_and_unmatched_rows_share_one_shuffle(spark, data, all_sales, co
     joined = left_join_many(raw["fact_sales"], returns, "sales_id")
     assert shuffled_bytes(spark, joined.toArrow) < 1.5 * all_sales
     assert joined.count() == LINES
+
+
+def test_cases_are_built_without_shuffling_amounts_and_kept_packed(spark, data, all_sales):
+    study = RiskStudy(spark, data)
+    assert shuffled_bytes(spark, lambda: study.cases) < all_sales / 3
+    assert codecs_of(study.cases) == {"ZSTD"}
+    assert_matches_definition(study.cases, "risk_features", data)

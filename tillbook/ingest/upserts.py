@@ -19,6 +19,7 @@ from tillbook.operators.key_filter import may_occur_in
 from tillbook.operators.merge import partitions_of
 from tillbook.operators.ordered import latest
 from tillbook.session import run_together
+from tillbook.sources.files import PARQUET_CODEC
 from tillbook.sources.raw import RawLayer
 from tillbook.sources.schemas import LANDING, SCHEMAS, SHIPMENT_LANDING
 from tillbook.sources.scratch import materialize
@@ -53,11 +54,11 @@ class MergedTable:
 
     def merge(self, batch: DataFrame, applied_files: Iterable[str] = ()) -> None:
         """Quarantine a batch's rejects, and then commit its records together with the files."""
-        classified = materialize(self._classified(batch), "landed")
+        classified = materialize(self._classified(batch), "landed", PARQUET_CODEC)
         records = landing.accepted(classified, self._name)
         winners, _ = run_together(
             self._store.spark,
-            lambda: materialize(self._winners(records), "winners"),
+            lambda: materialize(self._winners(records), "winners", PARQUET_CODEC),
             lambda: landing.quarantine(self._store, self._name, classified),
         )
         notes = {"files": sorted(applied_files), "revision": self.revision() + 1}
@@ -117,7 +118,7 @@ class MergedTable:
         held = self._table.read().join(winners, self._key, "left_semi")
         compared = lookup(winners, held, self._key, PARTITION, held="version")
         is_newer = f"NOT held <=> {self._newest('held', 'version')}"
-        newer = materialize(compared.where(is_newer), "newer")
+        newer = materialize(compared.where(is_newer), "newer", PARQUET_CODEC)
         leaving, entering = newer.dropna(subset=PARTITION), with_partition(newer, self._name)
         months = partitions_of(self._table, leaving.union(entering))
         if months:

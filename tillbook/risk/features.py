@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.expressions import literal, named, ratio
 from tillbook.operators.joins import join_null_safe
 from tillbook.operators.quantiles import exact_quantiles
+from tillbook.sources.files import PARQUET_CODEC
 from tillbook.sources.schemas import require_columns
 from tillbook.sources.scratch import materialize
 from tillbook.warehouse import columns
@@ -81,7 +82,7 @@ def with_next_year(cases: DataFrame) -> DataFrame:
 
 def with_label(cases: DataFrame) -> DataFrame:
     """Label a case 1 if next year's rate is in the top quarter of all rates of all years."""
-    computed = materialize(cases, "cases")
+    computed = materialize(cases, "cases", PARQUET_CODEC)
     (cut,) = exact_quantiles(computed, ["margin_risk_rate"], [LABEL_QUANTILE])["margin_risk_rate"]
     outcome = {
         LABEL_THRESHOLD: f"double({literal(cut)})",
