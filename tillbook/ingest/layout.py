@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import month_key
 from tillbook.operators.distribution import needs_rebalancing
-from tillbook.session import SORTED_WRITE_DEFAULTS, apply_runtime_defaults
 from tillbook.sources.schemas import SCHEMAS
 
 PARTITION = "event_month"
@@ -41,8 +40,7 @@ def by_month(rows: DataFrame, table: str, in_place: bool = False) -> DataFrame:
 
 
 def in_file_order(rows: DataFrame, table: str) -> DataFrame:
-    """Rows from `by_month`, sorted for writing. The session is set not to sort them again."""
-    apply_runtime_defaults(rows.sparkSession, SORTED_WRITE_DEFAULTS)
+    """Rows from `by_month`, sorted for writing."""
     if table in _SUPPLY_DATES:
         sort_by = ["supplier_id", "store_id"]
     elif SCHEMAS[table].is_fact:
